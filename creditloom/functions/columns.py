@@ -21,6 +21,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unfused(name: str) -> Column:
+    """A column, unchanged, that keeps its projection out of whole-stage code generation.
+
+    Fused with its neighbours, a very wide projection becomes one method that is too large for the
+    JVM to compile, and runs at half the speed of Spark's per-expression code or less.
+    """
+    return F.get(F.transform(F.array(column(name)), lambda same: same), 0).alias(name)
+
+
 def columns_of_type(
     rows: DataFrame, kind: type[DataType], exclude: Collection[str] = ()
 ) -> list[str]:

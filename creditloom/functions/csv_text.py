@@ -5,6 +5,9 @@ neither, so a damaged line or number can be reported instead of being loaded as
 The patterns are possessive, which keeps matching linear in the length of the line.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +43,13 @@ _FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# Values so short that they cannot overflow their type, whatever their digits are.
+_SURELY_FIT = {
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?[0-9]{1,2}+)?+",
+    "boolean": "(?i:true|false)",
+}
+
 
 def unless_missing(text: Column) -> Column:
     """The text, or null if it is a missing-value marker."""
@@ -47,36 +57,45 @@ def unless_missing(text: Column) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The unquoted fields of one RFC 4180 record, with missing ones null.
-
-    The whole result is null if the quoting is broken.
-    """
+    """The fields of one RFC 4180 record without their outer quotes; null if quoting is broken."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
-    return F.transform(fields, lambda raw: F.replace(unless_missing(raw), F.lit('""'), F.lit('"')))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
 
 
-def as_integer(text: Column) -> Column:
-    """Optionally signed ASCII digits that fit in 64 bits; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+def is_ordinary_record(line: Column, types: Sequence[str]) -> Column:
+    """A quick test that a line is sound and each field fits its type, by one pattern.
 
+    It never passes a bad line. It may fail a good one with an unusual number, such as ``+7``.
+    """
+    missing = "|".join(map(re.escape, MISSING_MARKERS))
 
-def as_decimal(text: Column) -> Column:
-    """A finite decimal number, with or without an exponent; null for anything else."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    def field(kind: str) -> str:
+        if kind == "string":
+            return _FIELD
+        value = f"{_SURELY_FIT[kind]}|{missing}"
+        return f'(?:{value}|"(?:{value})")'
 
+    return line.rlike(rf"\A{','.join(map(field, types))}\z")
 
-def as_boolean(text: Column) -> Column:
-    """``true`` or ``false`` in any letter case; null for anything else."""
-    return F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean"))
 
+def fits(text: Column, kind: str) -> Column:
+    """Whether text spells a value of a type.
 
-def as_type(text: Column, type_name: str) -> Column:
-    """Read text as ``bigint``, ``double``, ``boolean`` or ``string``; null where it is unfit."""
-    if type_name == "string":
-        return text
-    readers = {"bigint": as_integer, "double": as_decimal, "boolean": as_boolean}
-    if type_name not in readers:
-        raise ValueError(f"CSV fields cannot be read as {type_name}")
-    return readers[type_name](text)
+    A ``bigint`` is optionally signed ASCII digits within 64 bits, a ``double`` a finite decimal
+    number with or without an exponent, and a ``boolean`` true or false in any letter case.
+    """
+    if kind == "bigint":
+        return text.rlike(_INTEGER) & text.try_cast(kind).isNotNull()
+    if kind == "double":
+        return text.rlike(_DECIMAL) & (F.abs(text.try_cast(kind)) < float("inf"))
+    if kind == "boolean":
+        return F.lower(text).isin("true", "false")
+    if kind == "string":
+        return text.isNotNull()
+    raise ValueError(f"CSV fields cannot be read as {kind}")
+
+
+def field_value(field: Column, kind: str) -> Column:
+    """The typed value of a field of :func:`split_record` that is missing or fits its type."""
+    text = unless_missing(field)
+    return F.replace(text, F.lit('""'), F.lit('"')) if kind == "string" else text.try_cast(kind)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from creditloom.concurrency import run_together
-from creditloom.operators.csv_lines import accepted_records, classify_lines, rejected_lines
+from creditloom.operators.csv_lines import accepted_records, rejected_lines
 from creditloom.operators.joins import spread
 from creditloom.policy import LOAN_KEY
+from creditloom.sources.files import child
 from creditloom.sources.schemas import LOAN_RECORD
 from creditloom.sources.tables import write_table
 
@@ -25,12 +26,21 @@ class Ingested:
     rejected: DataFrame
 
 
-def ingest_lines(lines: DataFrame, output: str, record: StructType = LOAN_RECORD) -> Ingested:
-    """Write readable lines to ``loans`` and the others, with a reason, to ``rejected_lines``."""
-    classified = classify_lines(spread(lines, "line_id"), record)
+def ingest_lines(
+    lines: DataFrame, output: str, record: StructType = LOAN_RECORD, partition: str | None = None
+) -> Ingested:
+    """Write readable lines to ``loans`` and the others, with a reason, to ``rejected_lines``.
+
+    Given a ``partition``, such as ``batch=7``, only that part of both tables is replaced.
+    """
+    lines = spread(lines, "line_id")
+    tables = {
+        LOAN_TABLE: accepted_records(lines, record),
+        QUARANTINE_TABLE: rejected_lines(lines, record),
+    }
     writes = (
-        partial(write_table, accepted_records(classified, record), output, LOAN_TABLE),
-        partial(write_table, rejected_lines(classified), output, QUARANTINE_TABLE),
+        partial(write_table, rows, output, child(name, partition) if partition else name)
+        for name, rows in tables.items()
     )
     return Ingested(*run_together(lines.sparkSession, writes))
 

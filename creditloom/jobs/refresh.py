@@ -79,6 +79,7 @@ def refresh_features(loans: DataFrame, updates: DataFrame, folder: str) -> DataF
         .filter(~F.col(LABEL).eqNullSafe(F.col("stored_label")))
         .drop("stored_label")
     )
-    changes = FeatureEncoder.load(spark, folder).transform(loans.drop(STATUS)).join(outdated, LOAN_KEY)
+    encoder = FeatureEncoder.load(spark, folder)
+    changes = encoder.transform(loans.drop(STATUS).join(outdated, LOAN_KEY))
     table.upsert(changes.withColumn(DELETED, F.col(LABEL).isNull()))
     return table.read()

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
+from creditloom.jobs.training import trainable_features
 from creditloom.models.estimators import random_forest
 from creditloom.models.registry import Decision, ModelRegistry
 from creditloom.models.risk_model import RiskModel, fit_model
 from creditloom.models.selection import holdout_auc
-from creditloom.jobs.training import trainable_features
 from creditloom.operators.drift import stability_index
 from creditloom.operators.features import drop_leakage, drop_nonpredictive
 from creditloom.operators.selection import distinct_applications, labelled_cohort
@@ -93,8 +93,9 @@ def _add_version(
     """Train and save the next version, compare it with the deployed one, and record the result."""
     spark = registry.spark
     version, champion = len(registry.decisions()) + 1, registry.deployed_version()
-    cohort = write_table(cohort, registry.model_dir(version), _COHORT_TABLE)
-    features, encoder = trainable_features(cohort.filter(~in_standing_holdout()))
+    model_dir = registry.model_dir(version)
+    cohort = write_table(cohort, model_dir, _COHORT_TABLE)
+    features, encoder = trainable_features(cohort.filter(~in_standing_holdout()), model_dir)
     sizes = class_sizes(features)
     challenger = fit_model(estimator, features, encoder, sizes)
 
@@ -109,7 +110,7 @@ def _add_version(
         return holdout_auc(deployed, holdout_of(deployed))
 
     holdout = holdout_of(challenger)
-    save = partial(challenger.save, spark, registry.model_dir(version))
+    save = partial(challenger.save, spark, model_dir)
     auc, champion_auc, holdout_rows, _ = run_together(
         spark, [partial(holdout_auc, challenger, holdout), test_champion, holdout.count, save]
     )

@@ -24,6 +24,7 @@ from creditloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_FEATURE_TABLE = "feature_rows"
 _HOLDOUT_TABLE = "holdout"
 
 
@@ -73,22 +74,25 @@ def train(
     return TrainingRun(model, split)
 
 
-def trainable_features(loans: DataFrame) -> tuple[DataFrame, FeatureEncoder]:
-    """The complete rows of the resolved loans' feature table, and its encoder."""
+def trainable_features(loans: DataFrame, output: str) -> tuple[DataFrame, FeatureEncoder]:
+    """The resolved loans' complete feature rows, stored as ``feature_rows``, and their encoder.
+
+    Splitting, fitting and scoring take several passes, which should not each encode the book.
+    """
     features, encoder = build_features(loans)
     complete, _ = split_by_completeness(features)
-    return complete, encoder
+    return write_table(complete, output, _FEATURE_TABLE), encoder
 
 
-def train_on_loans(loans: DataFrame, estimator: Estimator | None = None) -> TrainingRun:
+def train_on_loans(loans: DataFrame, output: str, estimator: Estimator | None = None) -> TrainingRun:
     """Train straight from raw loans. The model equals one trained on their feature file."""
-    return train(*trainable_features(loans), estimator)
+    return train(*trainable_features(loans, output), estimator)
 
 
 def saved_forest(loans: DataFrame, output: str) -> str:
     """Train the forest on raw loans and save it as ``model`` in a folder. Returns its path."""
     model_dir = child(output, "model")
-    train_on_loans(loans).save(model_dir)
+    train_on_loans(loans, model_dir).save(model_dir)
     return model_dir
 
 
@@ -105,7 +109,7 @@ def train_on_feature_file(
     such a row stops the run.
     """
     # The CSV is parsed once; the passes that follow read only the columns they need.
-    features = write_table(read_feature_file(spark, features_path), model_dir, "feature_rows")
+    features = write_table(read_feature_file(spark, features_path), model_dir, _FEATURE_TABLE)
     set_aside = 0
     if set_aside_incomplete:
         features, incomplete = split_by_completeness(features)
@@ -142,7 +146,7 @@ def train_horizon_model(
     encoder = FeatureEncoder.fit(prepare_cohort(loans))
     scorable, _ = split_by_completeness(encoder.transform(open_loans(loans).drop(STATUS)))
     labelled = with_period_outcome(scorable, updates, horizon).drop("paid_off", "recovered_principal")
-    features = write_table(labelled, model_dir, "feature_rows")
+    features = write_table(labelled, model_dir, _FEATURE_TABLE)
     run = train(features, encoder, logistic_regression(), balanced=False)
     run.save(model_dir)
     return run

@@ -1,7 +1,8 @@
 """The MLlib estimators behind the default models, with every setting that matters spelled out."""
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 
+from creditloom.models.forest import Forest
 from creditloom.policy import LABEL, SEED
 
 VECTOR = "_vector"
@@ -12,13 +13,13 @@ _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
 
 def random_forest(
     trees: int = 200, max_depth: int = 6, min_leaf_rows: int = 1, seed: int = SEED
-) -> RandomForestClassifier:
+) -> Forest:
     """A bootstrapped Gini forest that samples the square root of the features at each split.
 
     Each level doubles the split statistics that a pass has to shuffle, and deeper forests ranked
     held-out loans no better. Use :func:`~creditloom.models.selection.tune_forest` on a new book.
     """
-    return RandomForestClassifier(
+    return Forest(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
@@ -26,6 +27,8 @@ def random_forest(
         bootstrap=True,
         featureSubsetStrategy="sqrt",
         maxBins=32,
+        # Remembering each row's node pays only where the growing trees are costly to ship.
+        cacheNodeIds=max_depth > 8,
         seed=seed,
         **_COLUMNS,
     )

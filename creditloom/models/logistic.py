@@ -23,17 +23,12 @@ def standardize(rows: DataFrame) -> DataFrame:
 
     MLlib's own standardization would use the class weights, and so give other coefficients.
     """
-    features = model_features(rows)
-    moments = (
-        rows.select(F.posexplode(feature_array(features)).alias("index", "value"))
-        .groupBy("index")
-        .agg(F.avg("value"), F.stddev_samp("value"))
-        .collect()
-    )
+    names = [quoted(feature.column) for feature in model_features(rows)]
+    figures = (f"{figure}(double({name}))" for name in names for figure in ("avg", "stddev_samp"))
+    moments = rows.selectExpr(*figures).first()
     scaled = []
-    for index, mean, deviation in sorted(moments):
-        name = quoted(features[index].column)
-        value = f"(CAST({name} AS DOUBLE) - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+    for name, mean, deviation in zip(names, moments[::2], moments[1::2]):
+        value = f"(double({name}) - {mean!r}D) / {deviation!r}D" if deviation else "0D"
         scaled.append(f"{value} AS {name}")
     return rows.selectExpr(LOAN_KEY, quoted(LABEL), *scaled)
 

@@ -2,19 +2,17 @@
 
 import math
 from dataclasses import asdict, dataclass
+from typing import get_args
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import require_columns
 from creditloom.models.estimators import VECTOR, WEIGHT
+from creditloom.models.forest import ForestModel
 from creditloom.models.vectors import feature_array, model_features
 from creditloom.operators.encoder import Feature, FeatureEncoder
 from creditloom.operators.splitting import ClassRows, balanced_weights, class_sizes, weight_column
@@ -26,9 +24,9 @@ SCORE_COLUMNS = ("scorable", PROBABILITY, "predicted")
 
 CLASSIFIER_FOLDER = "classifier"
 
-Classifier = RandomForestClassificationModel | GBTClassificationModel | LogisticRegressionModel
+Classifier = ForestModel | GBTClassificationModel | LogisticRegressionModel
 
-_CLASSIFIERS = {kind.__name__: kind for kind in Classifier.__args__}
+_CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 _DESCRIPTION = "model.json"
 _CHANCES = "_chances"
 

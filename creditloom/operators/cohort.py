@@ -165,25 +165,24 @@ def leakage_screen(loans: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def cohort_selection_bias(loans: DataFrame, names: Sequence[str]) -> DataFrame:
     """Standardized difference of each numeric column between open and resolved loans."""
-    sides = {"resolved": F.col("_resolved"), "open": ~F.col("_resolved")}
 
     def moments(value: Column) -> dict[str, Column]:
-        figures = {}
-        for side, belongs in sides.items():
-            own = F.when(belongs, value)
-            figures[f"{side}_count"] = F.count(own)
-            figures[f"{side}_mean"] = F.avg(own)
-            figures[f"{side}_variance"] = F.var_samp(own)
-        return figures
-
-    compared = loans.filter(is_resolved() | is_open()).withColumn("_resolved", is_resolved())
+        mean = ratio(F.sum(value.cast("double")), F.count(value))
+        return {"count": F.count(value), "mean": mean, "variance": F.var_samp(value)}
+
+    side = F.when(is_resolved(), "resolved").otherwise("open")
+    compared = loans.filter(is_resolved() | is_open()).withColumn("_side", side)
+    side_by_side = (
+        F.max(F.when(F.col("_side") == name, F.col(figure))).alias(f"{name}_{figure}")
+        for figure in ("count", "mean", "variance")
+        for name in ("resolved", "open")
+    )
+    per_side = summarize_columns(compared, names, moments, by=["_side"])
+    report = per_side.groupBy(COLUMN_NAME).agg(*side_by_side)
     gap = F.col("open_mean") - F.col("resolved_mean")
     pooled_deviation = F.sqrt((F.col("open_variance") + F.col("resolved_variance")) / 2)
-    return summarize_columns(compared, names, moments).select(
-        COLUMN_NAME,
-        "resolved_count",
-        "open_count",
-        "resolved_mean",
-        "open_mean",
-        ratio(gap, pooled_deviation).alias("standardized_difference"),
+    return (
+        for_every_column(report, names, ["resolved_count", "open_count"])
+        .withColumn("standardized_difference", ratio(gap, pooled_deviation))
+        .drop("resolved_variance", "open_variance")
     )

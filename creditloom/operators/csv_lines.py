@@ -1,22 +1,43 @@
 """Sorting the lines of CSV exports into accepted, rejected and skipped ones.
 
-The input has one row per line, with at least ``line_id``, ``file_name`` and ``line_text``.
+The input has one row per line, with at least ``line_id``, ``file_name`` and ``line_text``. One
+pattern clears nearly all lines; only the rest are taken apart and examined field by field.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from creditloom.functions.columns import column
-from creditloom.functions.csv_text import as_decimal, as_integer, as_type, split_record
-from creditloom.functions.numbers import sum_or_zero
+from pyspark.sql.types import StructType
+
+from creditloom.functions.columns import unfused
+from creditloom.functions.csv_text import (
+    field_value,
+    fits,
+    is_ordinary_record,
+    split_record,
+    unless_missing,
+)
+from creditloom.functions.numbers import flag, sum_or_zero
 from creditloom.functions.status import is_resolved
-from creditloom.operators.selection import null_cells, select_columns
+from creditloom.operators.selection import null_cells
 from creditloom.sources.schemas import LOAN_RECORD
 
-ACCEPTED = "accepted"
-SKIPPED = "skipped"
-REJECTION_REASONS = ("bad_quoting", "field_count", "bad_number")
+LEDGER_TALLIES = (
+    "lines",
+    "skipped",
+    "rejected",
+    "accepted",
+    "resolved",
+    "null_cells",
+    "total_amount",
+)
+
+
+def _types(record: StructType) -> list[str]:
+    return [field.dataType.simpleString() for field in record]
+
+
+def _fields() -> Column:
+    return split_record(F.col("line_text"))
 
 
 def is_skipped(record: StructType = LOAN_RECORD) -> Column:
@@ -24,73 +45,80 @@ def is_skipped(record: StructType = LOAN_RECORD) -> Column:
     return F.col("line_text").isin("", ",".join(record.names))
 
 
-def classify_lines(lines: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
-    """Add the typed fields of ``record`` and each line's ``verdict``.
+def _first_unfit_column(record: StructType) -> Column:
+    def is_unfit(field: Column, kind: Column) -> Column:
+        checks = (F.when(kind == name, ~fits(field, name)) for name in dict.fromkeys(_types(record)))
+        return unless_missing(field).isNotNull() & F.coalesce(*checks)
 
-    The verdict is ``skipped`` for a header or an empty line, the first of ``REJECTION_REASONS``
-    that applies, or else ``accepted``. ``field_count`` and ``unfit_column`` explain a rejection.
-    """
-    fields = F.col("_fields")
-    texts = {name: F.get(fields, index) for index, name in enumerate(record.names)}
-    typed = {
-        field.name: as_type(texts[field.name], field.dataType.simpleString()) for field in record
-    }
-    unfit = (
-        F.when(texts[field.name].isNotNull() & column(field.name).isNull(), field.name)
-        for field in record
-        if not isinstance(field.dataType, StringType)
+    unfit = F.zip_with(_fields(), F.lit(_types(record)), is_unfit)
+    return F.get(F.lit(record.names), F.array_position(unfit, True).cast("int") - 1)
+
+
+def _rejection_reason(record: StructType) -> Column:
+    """The first fault of a line that is not skipped; null if it has none."""
+    return (
+        F.when(is_ordinary_record(F.col("line_text"), _types(record)), None)
+        .when(_fields().isNull(), "bad_quoting")
+        .when(F.array_size(_fields()) != len(record), "field_count")
+        .when(_first_unfit_column(record).isNotNull(), "bad_number")
     )
-    verdict = (
-        F.when(is_skipped(record), SKIPPED)
-        .when(F.col("field_count").isNull(), "bad_quoting")
-        .when(F.col("field_count") != len(record), "field_count")
-        .when(F.col("unfit_column").isNotNull(), "bad_number")
-        .otherwise(ACCEPTED)
+
+
+def accepted_records(lines: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
+    """``line_id``, ``file_name`` and the typed fields of every readable line."""
+    values = (
+        field_value(F.get("fields", index), kind).alias(name)
+        for index, (name, kind) in enumerate(zip(record.names, _types(record)))
     )
     return (
-        lines.withColumn("_fields", split_record(F.col("line_text")))
-        .withColumns(typed | {"field_count": F.array_size(fields).cast("bigint")})
-        .withColumn("unfit_column", F.coalesce(*unfit, F.lit(None).cast("string")))
-        .drop("_fields")
-        # A filter cannot be pushed through a generator. Without one, filtering on the verdict
-        # would inline the steps above and split each line again for every field.
-        .withColumn("verdict", F.explode(F.array(verdict)))
+        lines.filter(~is_skipped(record) & _rejection_reason(record).isNull())
+        .select("line_id", "file_name", _fields().alias("fields"))
+        .select(unfused("line_id"), "file_name", *values)
     )
 
 
-def accepted_records(classified: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
-    """The typed rows of the accepted lines."""
-    accepted = classified.filter(F.col("verdict") == ACCEPTED)
-    return select_columns(accepted, ["line_id", "file_name", *record.names])
+def rejected_lines(lines: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
+    """The unreadable lines with their ``reason``: bad_quoting, field_count or bad_number.
 
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The rejected lines with their text, their reason and, for a bad number, its column."""
-    verdict = F.col("verdict")
-    return classified.filter(verdict.isin(*REJECTION_REASONS)).select(
-        "line_id",
-        "file_name",
-        verdict.alias("reason"),
-        "field_count",
-        F.when(verdict == "bad_number", F.col("unfit_column")).alias("column_name"),
-        "line_text",
+    ``field_count`` is null for bad quoting; ``column_name`` names the leftmost bad number.
+    """
+    reason = F.col("reason")
+    return (
+        lines.withColumn("reason", _rejection_reason(record))
+        .filter(~is_skipped(record) & reason.isNotNull())
+        .select(
+            "line_id",
+            "file_name",
+            reason,
+            F.array_size(_fields()).cast("bigint").alias("field_count"),
+            F.when(reason == "bad_number", _first_unfit_column(record)).alias("column_name"),
+            "line_text",
+        )
     )
 
 
-def file_ledger(classified: DataFrame) -> DataFrame:
+def total_ledger(entries: DataFrame) -> DataFrame:
+    """Add up ledger entries by file."""
+    tallies = (sum_or_zero(name).alias(name) for name in LEDGER_TALLIES)
+    return entries.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"), *tallies)
+
+
+def file_ledger(lines: DataFrame, records: DataFrame, rejected: DataFrame) -> DataFrame:
     """Account for every line of each loan export, and sum up the loans accepted from it."""
-    verdict = F.col("verdict")
-    accepted = verdict == ACCEPTED
-    return classified.groupBy("file_name").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.count("*").alias("lines"),
-        F.count_if(verdict == SKIPPED).alias("skipped"),
-        F.count_if(verdict.isin(*REJECTION_REASONS)).alias("rejected"),
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(accepted & is_resolved()).alias("resolved"),
-        sum_or_zero(F.when(accepted, null_cells(LOAN_RECORD.names))).alias("null_cells"),
-        sum_or_zero(F.when(accepted, F.col("loan_amount"))).alias("total_amount"),
+    one = F.lit(1)
+    arrived = lines.select(
+        "file_name", "landed_at", one.alias("lines"), flag(is_skipped()).alias("skipped")
+    )
+    loaded = records.select(
+        "file_name",
+        one.alias("accepted"),
+        flag(is_resolved()).alias("resolved"),
+        null_cells(LOAN_RECORD.names).alias("null_cells"),
+        F.col("loan_amount").alias("total_amount"),
     )
+    refused = rejected.select("file_name", one.alias("rejected"))
+    entries = arrived.unionByName(loaded, allowMissingColumns=True)
+    return total_ledger(entries.unionByName(refused, allowMissingColumns=True))
 
 
 def field_types_by_file(lines: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
@@ -101,9 +129,9 @@ def field_types_by_file(lines: DataFrame, record: StructType = LOAN_RECORD) -> D
     """
     text = F.col("text")
     kind = (
-        F.when(text.isNull(), "missing")
-        .when(as_integer(text).isNotNull(), "integers")
-        .when(as_decimal(text).isNotNull(), "decimals")
+        F.when(unless_missing(text).isNull(), "missing")
+        .when(fits(text, "bigint"), "integers")
+        .when(fits(text, "double"), "decimals")
         .otherwise("others")
     )
     well_formed = F.when(F.array_size("fields") == len(record), F.col("fields"))
@@ -115,7 +143,7 @@ def field_types_by_file(lines: DataFrame, record: StructType = LOAN_RECORD) -> D
     )
     return (
         lines.filter(~is_skipped(record))
-        .select("file_name", split_record(F.col("line_text")).alias("fields"))
+        .select("file_name", _fields().alias("fields"))
         .select("file_name", F.posexplode(well_formed).alias("index", "text"))
         .select("file_name", "index", kind.alias("kind"))
         .groupBy("file_name", "index")

@@ -1,16 +1,17 @@
 """How a current table differs from the baseline that a model was trained on.
 
-Both sides are tagged and read in one pass that counts their cells. Everything after that works
-on those counts. NaN counts as missing.
+Both sides are reduced to counts and sums before anything is compared. NaN counts as missing.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.concurrency import run_together
 from creditloom.functions.columns import numeric_columns, quoted, text_columns
-from creditloom.functions.numbers import ratio, sum_or_zero
+from creditloom.functions.numbers import flag, ratio
 from creditloom.operators.ordering import running_totals
 from creditloom.operators.profiling import for_every_column
 from creditloom.operators.quantiles import ranked_values, value_at
@@ -22,10 +23,14 @@ from creditloom.operators.reshape import (
     present_cells,
 )
 from creditloom.operators.selection import nan_to_null, select_columns
+from creditloom.sources.tables import small_table
 from creditloom.sources.workspace import materialize
 
 _SIDES = ("baseline", "current")
 _SIDE = "_side"
+_DRIFT_REPORT = (
+    "column_name string, measure string, level string, baseline_value double, current_value double"
+)
 
 # A bin's share is raised to this, so that an empty bin keeps the stability index finite.
 _SMALLEST_SHARE = 0.0001
@@ -45,54 +50,36 @@ def _both_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return nan_to_null(tagged[0].unionByName(tagged[1]))
 
 
-def _on(side: str, value: Column | int) -> Column:
-    return F.when(F.col(_SIDE) == side, value)
+def _rows_on(side: str) -> Column:
+    return F.count_if(F.col(_SIDE) == side)
 
 
-def profile_drift(baseline: DataFrame, current: DataFrame, free_text: Sequence[str] = ()) -> DataFrame:
-    """Compare the null rate of each shared column, its mean, or the share of each of its levels.
+def profile_drift(
+    baseline: DataFrame, current: DataFrame, free_text: Sequence[str] = ()
+) -> DataFrame:
+    """Compare each shared column's null rate, and its mean or the share of each of its levels.
 
     ``free_text`` columns get only a null rate.
     """
     rows = _both_sides(baseline, current)
-    names = shared_columns(baseline, current)
-    numbers, categories = numeric_columns(rows), text_columns(rows, [_SIDE, *free_text])
-
-    def cell(name: str) -> str:
-        level = quoted(name) if name in categories else "NULL"
-        number = quoted(name) if name in numbers else "NULL"
-        return f"struct({level}, {number}, {quoted(name)} IS NULL) AS {quoted(name)}"
-
-    cell_type = "struct<level: string, number: double, missing: boolean>"
-    tallies = {"rows": F.lit(1), "nulls": F.col("missing").cast("int"), "sum": F.col("number")}
-    by_level = (
-        cells(rows.selectExpr(_SIDE, *map(cell, names)), names, cell_type, keep=[_SIDE])
-        .select(_SIDE, COLUMN_NAME, "value.*")
-        .groupBy(COLUMN_NAME, "level")
-        .agg(
-            *(
-                sum_or_zero(_on(side, value)).alias(f"{side}_{tally}")
-                for side in _SIDES
-                for tally, value in tallies.items()
-            )
-        )
+    names, numbers = shared_columns(baseline, current), numeric_columns(rows)
+    figures = {(name, "null_rate"): f"avg(int({quoted(name)} IS NULL))" for name in names}
+    figures |= {(name, "mean"): f"avg({quoted(name)})" for name in numbers}
+    summary = rows.groupBy(_SIDE).agg(F.count("*"), F.expr(f"array({', '.join(figures.values())})"))
+    sizes = dict.fromkeys(_SIDES, 0)
+    values = dict.fromkeys(_SIDES, [None] * len(figures))
+    for side, size, found in summary.collect():
+        sizes[side], values[side] = size, found
+
+    per_column = [(*figure, "", *pair) for figure, *pair in zip(figures, *values.values())]
+    per_level = (
+        present_cells(rows, text_columns(rows, [_SIDE, *free_text]), "string", keep=[_SIDE])
+        .groupBy(COLUMN_NAME, F.lit("share"), "value")
+        .agg(*(ratio(_rows_on(side), F.lit(sizes[side])) for side in _SIDES))
     )
-    by_level = materialize(by_level)
-    sums = by_level.columns[2:]
-    by_column = by_level.groupBy(COLUMN_NAME).agg(*(F.sum(name).alias(name) for name in sums))
-    by_column = for_every_column(by_column, names, sums)
-
-    def measure(source: DataFrame, name: str, level: Column, quotient: str) -> DataFrame:
-        values = (F.expr(quotient.format(side=side)).alias(f"{side}_value") for side in _SIDES)
-        return source.select(COLUMN_NAME, F.lit(name).alias("measure"), level.alias("level"), *values)
-
-    sizes = by_column.select(COLUMN_NAME, *(F.col(f"{s}_rows").alias(f"{s}_all") for s in _SIDES))
-    levels = by_level.dropna(subset="level").join(F.broadcast(sizes), COLUMN_NAME)
-    numeric = by_column.filter(F.col(COLUMN_NAME).isin(numbers))
     return (
-        measure(by_column, "null_rate", F.lit(""), "try_divide({side}_nulls, {side}_rows)")
-        .union(measure(numeric, "mean", F.lit(""), "try_divide({side}_sum, {side}_rows - {side}_nulls)"))
-        .union(measure(levels, "share", F.col("level"), "try_divide({side}_rows, {side}_all)"))
+        small_table(rows.sparkSession, per_column, _DRIFT_REPORT)
+        .union(per_level)
         .withColumn("difference", F.col("current_value") - F.col("baseline_value"))
     )
 
@@ -107,14 +94,16 @@ def distribution_shift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     counted = (
         number_cells(rows, names, keep=[_SIDE])
         .groupBy(COLUMN_NAME, *EXACT_NUMBER)
-        .agg(*(F.count(_on(side, 1)).alias(side) for side in _SIDES))
+        .agg(*(_rows_on(side).alias(side) for side in _SIDES))
     )
 
     def product(left: str, right: str) -> Column:
         return F.col(left).cast("decimal(18, 0)") * F.col(right).cast("decimal(18, 0)")
 
     # Over a common denominator the gaps are whole numbers, so equal gaps compare as equal.
-    gap = F.abs(product("baseline_through", "current_total") - product("current_through", "baseline_total"))
+    gap = F.abs(
+        product("baseline_through", "current_total") - product("current_through", "baseline_total")
+    )
     counts = [f"{side}_count" for side in _SIDES]
     widest = (
         running_totals(counted, [COLUMN_NAME], EXACT_NUMBER, _SIDES)
@@ -134,12 +123,34 @@ def distribution_shift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return for_every_column(report, names, counts)
 
 
-def _bin_edges(baseline: DataFrame, names: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """The distinct baseline values that cut each numeric column into ``bins`` equal parts."""
-    ranked = ranked_values(present_cells(baseline, names, "double"), [COLUMN_NAME])
-    places = (F.expr(f"({cut} * count_total - 1) div {bins}") for cut in range(1, bins))
-    edges = ranked.groupBy(COLUMN_NAME).agg(F.array_distinct(F.array(*map(value_at, places))))
-    return {name: [] for name in names} | dict(edges.collect())
+def _bin_edges(baseline: DataFrame, bins: int) -> DataFrame:
+    """One row per numeric column, with the values that cut it into ``bins`` equal parts."""
+    numbers = present_cells(baseline, numeric_columns(baseline), "double")
+    edges = (
+        value_at(F.expr(f"({cut} * count_total - 1) div {bins}")).alias(f"edge_{cut}")
+        for cut in range(1, bins)
+    )
+    return materialize(ranked_values(numbers, [COLUMN_NAME]).groupBy(COLUMN_NAME).agg(*edges))
+
+
+def _bin_counts(rows: DataFrame, edges: DataFrame, period: Sequence[str]) -> DataFrame:
+    """The rows in each bin of each column. ``bin`` is a struct, so the null bin can be joined."""
+    value = F.col("value")
+    edges_below = sum(flag(value > F.col(edge)) for edge in edges.drop(COLUMN_NAME).columns)
+    numbers = (
+        cells(rows, numeric_columns(rows, period), "double", period)
+        .join(F.broadcast(edges), COLUMN_NAME, "left")
+        .withColumn("value", F.when(value.isNotNull(), edges_below))
+    )
+    texts = cells(rows, text_columns(rows, period), "string", period)
+    number_bins, text_bins = (
+        binned.groupBy(*period, COLUMN_NAME, value)
+        .count()
+        .withColumn("bin", F.struct(value.cast("string").alias("label")))
+        .drop("value")
+        for binned in (numbers, texts)
+    )
+    return materialize(number_bins.union(text_bins))
 
 
 def _stability_term(baseline_share: Column, current_share: Column) -> Column:
@@ -157,30 +168,21 @@ def stability_index(
     its own. Returns the period, ``column_name``, the period's ``rows`` and ``psi``.
     """
     names = shared_columns(baseline, current)
-    baseline = select_columns(baseline, names)
-    edges = _bin_edges(baseline, numeric_columns(baseline), bins)
-
-    def bin_of(name: str) -> str:
-        if name not in edges:
-            return quoted(name)
-        passed = "".join(f" + CAST({quoted(name)} > {edge!r}D AS INT)" for edge in edges[name])
-        return f"IF({quoted(name)} IS NULL, NULL, 0{passed}) AS {quoted(name)}"
-
-    def bin_counts(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        binned = nan_to_null(rows).selectExpr(*keep, *map(bin_of, names))
-        counts = cells(binned, names, "string", keep).groupBy(*keep, COLUMN_NAME, "value").count()
-        # Inside a struct the null bin joins like any other.
-        return counts.select(*keep, COLUMN_NAME, F.struct("value").alias("bin"), "count")
-
-    baseline_rows = F.lit(baseline.count())
-    expected = materialize(bin_counts(baseline, []))
-    expected = expected.select(COLUMN_NAME, "bin", ratio("count", baseline_rows).alias("expected"))
+    baseline, current = select_columns(baseline, names), select_columns(current, [*period, *names])
+    edges = _bin_edges(baseline, bins)
+    counts = (
+        baseline.count,
+        partial(_bin_counts, baseline, edges, []),
+        partial(_bin_counts, current, edges, period),
+    )
+    baseline_rows, expected, observed = run_together(baseline.sparkSession, counts)
+
+    expected = expected.withColumn("expected", ratio("count", F.lit(baseline_rows))).drop("count")
     if_absent = _stability_term(F.col("expected"), F.lit(0.0))
     per_column = expected.groupBy(COLUMN_NAME).agg(
         F.count("*").alias("bins"), F.sum(if_absent).alias("if_all_absent")
     )
 
-    observed = materialize(bin_counts(current, period))
     group = [*period, COLUMN_NAME]
     sizes = observed.groupBy(*group).agg(F.sum("count").alias("rows"))
     seen = (

@@ -17,7 +17,7 @@ from creditloom.operators.features import (
     prepare,
     prepare_cohort,
 )
-from creditloom.operators.quantiles import quantile, ranked_values
+from creditloom.operators.quantiles import Median, exact_medians
 from creditloom.operators.reshape import COLUMN_NAME, present_cells
 from creditloom.policy import (
     CATEGORY_COLUMNS,
@@ -77,10 +77,10 @@ def list_indicators(encoded: DataFrame) -> DataFrame:
     """
     features = features_of(encoded)
     indicators = sorted((f.name, f.column) for f in features if f.is_indicator)
-    named = F.array(*(F.when(column(stored), name) for name, stored in indicators))
+    named = F.array(*(F.when(column(stored), name).otherwise("") for name, stored in indicators))
     return encoded.select(
         *(quoted(feature.column) for feature in features if not feature.is_indicator),
-        F.array_compact(named.cast("array<string>")).alias("indicators"),
+        F.array_remove(named.cast("array<string>"), "").alias("indicators"),
     )
 
 
@@ -130,21 +130,6 @@ def fit_levels(
     return levels
 
 
-@dataclass(frozen=True)
-class Median:
-    """The exact median of a column and how many values it rests on."""
-
-    value: float | None = None
-    count: int = 0
-
-
-def fit_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, Median]:
-    """Each column's exact median: the mean of the middle two values for an even count."""
-    ranked = ranked_values(present_cells(rows, names, "double"), [COLUMN_NAME])
-    found = ranked.groupBy(COLUMN_NAME).agg(quantile(0.5), F.sum("count")).collect()
-    return dict.fromkeys(names, Median()) | {name: Median(*figures) for name, *figures in found}
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Medians and levels learned once, and then applied alike to any table or stream.
@@ -160,7 +145,7 @@ class FeatureEncoder:
         """Learn from rows that went through :func:`~creditloom.operators.features.prepare`."""
         fits = (
             partial(fit_levels, prepared, CATEGORY_COLUMNS),
-            partial(fit_medians, prepared, MEDIAN_FILLED_COLUMNS),
+            partial(exact_medians, prepared, MEDIAN_FILLED_COLUMNS),
         )
         return cls(*run_together(prepared.sparkSession, fits))
 

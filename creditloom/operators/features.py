@@ -2,12 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import column, require_columns
 from creditloom.functions.numbers import flag
-from creditloom.operators.selection import is_present, nan_to_null, resolved_loans, with_label
+from creditloom.operators.selection import (
+    FLOATING_TYPES,
+    is_present,
+    nan_to_null,
+    resolved_loans,
+    with_label,
+)
 from creditloom.policy import (
     CATEGORY_COLUMNS,
     EVENT_FLAGS,
@@ -63,14 +69,13 @@ def fill_missing(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFram
     Unlike ``fillna``, this also puts a number into a text column.
     """
     types = dict(rows.dtypes)
-    return rows.withColumns(
-        {
-            name: F.when(is_present(rows, name), column(name)).otherwise(
-                F.lit(value).cast(types[name])
-            )
-            for name, value in fills.items()
-        }
-    )
+
+    def filled(name: str, value: float | None) -> Column:
+        fill = F.lit(value).cast(types[name])
+        stated = F.nanvl(column(name), fill) if types[name] in FLOATING_TYPES else column(name)
+        return F.coalesce(stated, fill)
+
+    return rows.withColumns({name: filled(name, value) for name, value in fills.items()})
 
 
 def flag_joint_application(loans: DataFrame) -> DataFrame:

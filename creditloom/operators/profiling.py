@@ -146,17 +146,14 @@ def approx_distinct_counts(rows: DataFrame, precision_bits: int = 14) -> DataFra
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """Each ``value`` that holds at least ``min_share`` of the non-null ones, counted exactly.
+    """Each ``value`` that at least ``min_share`` of the rows hold, counted exactly.
 
     A first pass tallies a fixed number of hash buckets. A frequent value can only lie in a bucket
     that is itself frequent, and there are at most ``1 / min_share`` of those, so the second pass
     leaves the long tail of rare values out of the shuffle. Returns ``value``, ``count``, ``total``.
     """
-    bucketed = (
-        rows.select(value.alias("value"))
-        .dropna()
-        .withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(_TALLY_BUCKETS)))
-    )
+    bucket = F.xxhash64("value").bitwiseAND(_TALLY_BUCKETS - 1)
+    bucketed = rows.select(value.alias("value")).withColumn("bucket", bucket)
     is_frequent = F.col("count") / F.col("total") >= min_share
     frequent_buckets = (
         bucketed.groupBy("bucket")

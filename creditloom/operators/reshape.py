@@ -59,11 +59,12 @@ def summarize_columns(
     names: Sequence[str],
     aggregates: Callable[[Column], Mapping[str, Column]],
     shared: Mapping[str, Column] | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per named column, holding ``aggregates`` of it and the table-wide ``shared`` ones.
 
     A single wide aggregate computes everything, so the input is read once and never multiplied.
-    NaN counts as null.
+    NaN counts as null. With ``by``, there is one such set of rows for each group.
     """
 
     def summary(name: str, value: Column) -> Column:
@@ -76,5 +77,5 @@ def summarize_columns(
         summaries = F.array_repeat(summary("", F.lit(None).cast("double")), 0)
     shared = shared or {}
     whole = (figure.alias(alias) for alias, figure in shared.items())
-    summarized = nan_to_null(rows).agg(summaries.alias("summaries"), *whole)
-    return summarized.select(F.inline("summaries"), *shared)
+    summarized = nan_to_null(rows).groupBy(*by).agg(summaries.alias("summaries"), *whole)
+    return summarized.select(*by, F.inline("summaries"), *shared)

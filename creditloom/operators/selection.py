@@ -10,7 +10,7 @@ from creditloom.functions.numbers import flag
 from creditloom.functions.status import is_default, is_open, is_resolved
 from creditloom.policy import APPLICATION_KEY, LABEL
 
-_FLOATING_TYPES = ("double", "float")
+FLOATING_TYPES = ("double", "float")
 
 
 def select_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -20,12 +20,12 @@ def select_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """The same table with one kind of missing value: every NaN becomes null."""
-    if not any(kind in _FLOATING_TYPES for _, kind in rows.dtypes):
+    if not any(kind in FLOATING_TYPES for _, kind in rows.dtypes):
         return rows
     return rows.selectExpr(
         *(
             f"nanvl({quoted(name)}, CAST(NULL AS {kind})) AS {quoted(name)}"
-            if kind in _FLOATING_TYPES
+            if kind in FLOATING_TYPES
             else quoted(name)
             for name, kind in rows.dtypes
         )
@@ -39,13 +39,14 @@ def is_complete(names: Iterable[str]) -> Column:
 
 def null_cells(names: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
-    return F.expr(" + ".join(f"CAST({quoted(name)} IS NULL AS BIGINT)" for name in names))
+    tests = ", ".join(f"{quoted(name)} IS NULL" for name in names)
+    return F.expr(f"array_size(array_remove(array({tests}), false))")
 
 
 def is_present(rows: DataFrame, name: str) -> Column:
     """Whether a column holds a value. Zero and empty text are values; null and NaN are not."""
     value = column(name)
-    if dict(rows.dtypes)[name] in _FLOATING_TYPES:
+    if dict(rows.dtypes)[name] in FLOATING_TYPES:
         return value.isNotNull() & ~F.isnan(value)
     return value.isNotNull()
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs import features as jobs
-from creditloom.jobs.training import trainable_features
 from creditloom.models.vectors import assemble_vectors
 from creditloom.operators import splitting
 from creditloom.operators.encoder import FeatureEncoder, build_features, list_indicators
 from creditloom.operators.features import prepare_cohort
 from creditloom.operators.selection import is_complete, labelled_cohort, select_columns
 from creditloom.operators.splitting import SPLIT, TRAIN
+from creditloom.operators.validation import split_by_completeness
 from creditloom.policy import LABEL, LOAN_KEY
 from creditloom.sources.tables import read_loans, read_table
 from creditloom.sources.workspace import output_folder
@@ -49,8 +49,8 @@ def encode_applications(spark: SparkSession, data_dir: str, output: str | None =
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainable loan's label, and its features as one vector in a fixed order."""
-    features, _ = trainable_features(read_loans(spark, data_dir))
-    return assemble_vectors(features)
+    complete, _ = split_by_completeness(feature_table(spark, data_dir))
+    return assemble_vectors(complete)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

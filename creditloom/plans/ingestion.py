@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.ingest import QUARANTINE_TABLE, ingest_lines
-from creditloom.operators.csv_lines import classify_lines, field_types_by_file, rejected_lines
+from creditloom.operators.csv_lines import field_types_by_file, rejected_lines
 from creditloom.operators.joins import spread
 from creditloom.sources.tables import read_table, write_table
 from creditloom.sources.workspace import output_folder
@@ -18,8 +18,7 @@ def ingest_loan_csv(spark: SparkSession, data_dir: str, output: str | None = Non
 def rejected_csv_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the lines that cannot be loaded, each with its reason, for the sender to repair."""
     lines = spread(read_table(spark, data_dir, "loan_csv_lines"), "line_id")
-    rejected = rejected_lines(classify_lines(lines))
-    return write_table(rejected, output_folder(spark, output), QUARANTINE_TABLE)
+    return write_table(rejected_lines(lines), output_folder(spark, output), QUARANTINE_TABLE)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,8 +113,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job titles of at least 0.5% of titled loans, ignoring outer spaces and ASCII case."""
+    titled = _book(spark, data_dir).filter(F.trim("emp_title") != "")
     title = F.translate(F.trim("emp_title"), ascii_uppercase, ascii_lowercase)
-    common = profiling.frequent_values(
-        _book(spark, data_dir), F.nullif(title, F.lit("")), COMMON_TITLE_SHARE
-    )
+    common = profiling.frequent_values(titled, title, COMMON_TITLE_SHARE)
     return common.select("value", "total", "count").toDF("title", "titled_loans", "loans_estimate")

@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # MLlib shuffles its split statistics as objects, which Kryo writes faster than Java does.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Spark removes a DataFrame checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot never compiles a larger method; Spark's fallback is several times faster than that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

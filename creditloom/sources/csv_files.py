@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import column, quoted
-from creditloom.functions.csv_text import as_type, unless_missing
+from creditloom.functions.csv_text import fits, unless_missing
 from creditloom.operators.joins import lookup_join
 from creditloom.operators.ordering import running_totals
 from creditloom.operators.reshape import summarize_columns
@@ -59,7 +59,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _narrowest_type(counts: Row) -> str:
     if counts["bigint"] == counts["rows"]:
         return "bigint"
-    return next((kind for kind in ("double", "boolean") if counts[kind] == counts["string"]), "string")
+    return next(kind for kind in ("double", "boolean", "string") if counts[kind] == counts["string"])
 
 
 def read_csv(
@@ -79,9 +79,9 @@ def read_csv(
 
     def readable(text: Column) -> dict[str, Column]:
         kinds = ("bigint", "double", "boolean", "string")
-        return {kind: F.count(as_type(text, kind)) for kind in kinds}
+        return {kind: F.count_if(fits(text, kind)) for kind in kinds}
 
     found = summarize_columns(texts, names, readable, {"rows": F.count("*")}).collect()
     return texts.withColumns(
-        {row.column_name: as_type(column(row.column_name), _narrowest_type(row)) for row in found}
+        {row.column_name: column(row.column_name).cast(_narrowest_type(row)) for row in found}
     )

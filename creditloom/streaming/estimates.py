@@ -12,6 +12,7 @@ from creditloom.concurrency import run_together
 from creditloom.functions.instants import MICROS_PER_DAY, micros_between
 from creditloom.functions.numbers import is_probability
 from creditloom.functions.status import is_default
+from creditloom.operators.joins import SALTS
 from creditloom.operators.losses import exposures, with_expected_loss
 from creditloom.operators.profiling import frequent_values
 from creditloom.operators.scorecards import SCORECARD, latest_estimates
@@ -92,16 +93,19 @@ class HotLoans:
     shards: int = 1
 
     @classmethod
-    def measure(cls, estimates: DataFrame, updates: DataFrame, min_share: float = 0.01) -> "HotLoans":
+    def measure(
+        cls, estimates: DataFrame, updates: DataFrame, min_share: float = 0.01, min_rows: int = 10_000
+    ) -> "HotLoans":
         """Find them in the rows landed so far; a side has at most ``1 / min_share`` of them."""
         spark = estimates.sparkSession
 
         def find(rows: DataFrame) -> list[int]:
-            return sorted(r.value for r in frequent_values(rows, F.col(LOAN_KEY), min_share).collect())
+            frequent = frequent_values(rows, F.col(LOAN_KEY), min_share).collect()
+            return sorted(row["value"] for row in frequent if row["count"] >= min_rows)
 
         sides = (_valid_estimates(estimates), _default_reports(updates))
         found = run_together(spark, (partial(find, rows) for rows in sides))
-        return cls(*found, shards=int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(*found, shards=max(SALTS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def own_shard(self, hot: list[int], row_id: str) -> Column:
         """The one shard that a row of the crowded side goes to."""

@@ -1,27 +1,17 @@
 """Loading CSV exports continuously as their lines land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.concurrency import run_together
-from creditloom.jobs.ingest import LOAN_TABLE, QUARANTINE_TABLE
-from creditloom.operators.csv_lines import (
-    accepted_records,
-    classify_lines,
-    file_ledger,
-    rejected_lines,
-)
-from creditloom.operators.joins import spread
+from creditloom.jobs.ingest import ingest_lines
+from creditloom.operators.csv_lines import LEDGER_TALLIES, file_ledger, total_ledger
 from creditloom.sources.files import child
 from creditloom.sources.keyed_table import KeyedTable
-from creditloom.sources.tables import write_table
 from creditloom.streaming.runner import start
 
-_TALLIES = ("lines", "skipped", "rejected", "accepted", "resolved", "null_cells", "total_amount")
-_LEDGER = "file_name string, landed_at timestamp, " + ", ".join(f"{n} bigint" for n in _TALLIES)
+_LEDGER = ", ".join(
+    ["file_name string", "landed_at timestamp", *(f"{name} bigint" for name in LEDGER_TALLIES)]
+)
 
 
 def _ledger(spark: SparkSession, output: str) -> KeyedTable:
@@ -41,27 +31,11 @@ def start_ingestion(lines: DataFrame, output: str, every: str | None = None) ->
     """
     spark = lines.sparkSession
 
-    def add_to_ledger(classified: DataFrame, batch_id: int) -> None:
-        arrived = file_ledger(classified)
-        earlier = read_file_ledger(spark, output).join(arrived, "file_name", "left_semi")
-        totals = (
-            earlier.unionByName(arrived)
-            .groupBy("file_name")
-            .agg(F.max("landed_at").alias("landed_at"), *(F.sum(n).alias(n) for n in _TALLIES))
-        )
-        _ledger(spark, output).upsert(totals, batch_id)
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(spread(batch, "line_id")).persist()
-        tables = {LOAN_TABLE: accepted_records, QUARANTINE_TABLE: rejected_lines}
-        writes = (
-            partial(write_table, select(classified), child(output, name), f"batch={batch_id}")
-            for name, select in tables.items()
-        )
-        try:
-            run_together(spark, writes)
-            add_to_ledger(classified, batch_id)
-        finally:
-            classified.unpersist()
+        ingested = ingest_lines(batch, output, partition=f"batch={batch_id}")
+        files = batch.select("file_name").distinct()
+        earlier = read_file_ledger(spark, output).join(files, "file_name", "left_semi")
+        entries = earlier.unionByName(file_ledger(batch, ingested.records, ingested.rejected))
+        _ledger(spark, output).upsert(total_ledger(entries), batch_id)
 
     return start(spark, lines.writeStream.foreachBatch(load), output, every)
