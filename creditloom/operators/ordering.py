@@ -60,9 +60,12 @@ def running_totals(
     )
     through = {f"{name}_through": combine(name).over(so_far) for name in measures}
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in measures}
+    pages = sliced.unionByName(openings, allowMissingColumns=True)
+    if (slice_count := sliced.rdd.getNumPartitions()) > 1:
+        # The window's own hash partitioning would give some tasks several slices and others none.
+        pages = pages.repartitionById(slice_count, _SLICE)
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns(through | totals)
+        pages.withColumns(through | totals)
         .filter(F.col(_OPENING).isNull())
         .drop(_TABLE, _SLICE, _OPENING)
     )

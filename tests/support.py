@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -129,3 +130,28 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def run_in_waves(spark, query, tables: dict[str, list[dict]], streamed: list[str], folder: Path):
+    """Run a streaming query after each of three deliveries, and return its last result.
+
+    The second run is made to look as if it had stopped after writing its output but before
+    recording that, so the third has to replay its batch.
+    """
+    data_dir, output = folder / "data", folder / "output"
+    for name in tables.keys() - set(streamed):
+        land_file(data_dir, name, tables[name])
+    for wave in range(3):
+        for name in streamed:
+            land_file(data_dir, name, tables[name][wave::3])
+        result = query(spark, str(data_dir), str(output))
+        if wave == 1:
+            for record in ("1", ".1.crc"):
+                (output / "checkpoint" / "commits" / record).unlink()
+    return result
+
+
+def pairwise_auc(scored, score: str = "probability") -> float:
+    """ROC AUC of a pandas frame, by comparing every default with every non-default."""
+    bad, good = (scored.loc[scored["default"] == label, score].to_numpy() for label in (1, 0))
+    return float((np.sign(bad[:, None] - good).mean() + 1) / 2)
