@@ -118,7 +118,8 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    options = {c: add(c) for c in (ingest, profile, validate, features, train, evaluate, score, run)}
+    stages = (ingest, profile, validate, features, train, evaluate, score, run)
+    options = {command: add(command) for command in stages}
     for command in (ingest, profile, validate, features, score, run):
         options[command].add_argument("--input", required=True, help="file or folder to read")
     for command in (profile, validate, features, score):
@@ -160,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("creditloom").setLevel(logging.INFO)
     try:
         args.command(build_session(args.master), args).show(args.show, truncate=60)
-    except ValueError as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         print(f"creditloom: {refusal}", file=sys.stderr)
         return 1
     return 0

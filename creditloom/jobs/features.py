@@ -28,7 +28,8 @@ def write_parts(holdout: Holdout, output: str) -> DataFrame:
     def write(part: str) -> DataFrame:
         return write_table(holdout.part(part), output, part).withColumn(SPLIT, F.lit(part))
 
-    train, test = run_together(holdout.rows.sparkSession, (partial(write, p) for p in (TRAIN, TEST)))
+    writes = (partial(write, part) for part in (TRAIN, TEST))
+    train, test = run_together(holdout.rows.sparkSession, writes)
     return train.union(test)
 
 

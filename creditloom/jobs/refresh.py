@@ -37,7 +37,8 @@ def merge_updates(loans: DataFrame, updates: DataFrame, folder: str) -> DataFram
     spark = loans.sparkSession
     book = stored_book(spark, folder)
     if not book.exists():
-        unreported = {name: F.lit(None).cast(updates.schema[name].dataType) for name in REPORT_ORDER}
+        types = dict(updates.dtypes)
+        unreported = {name: F.lit(None).cast(types[name]) for name in REPORT_ORDER}
         book.replace(loans.withColumns(unreported))
     stored = book.read()
     winners = materialize(winning_updates(updates))
@@ -48,7 +49,8 @@ def merge_updates(loans: DataFrame, updates: DataFrame, folder: str) -> DataFram
 
     reported = [name for name in winners.columns if name != LOAN_KEY]
     report = F.col("_report")
-    is_newer = F.struct(*(report[name].alias(name) for name in REPORT_ORDER)) > F.struct(*REPORT_ORDER)
+    report_order = F.struct(*(report[name].alias(name) for name in REPORT_ORDER))
+    is_newer = report_order > F.struct(*REPORT_ORDER)
     book.upsert(
         stored.join(winners.select(LOAN_KEY, F.struct(*reported).alias("_report")), LOAN_KEY)
         .filter(F.col("update_id").isNull() | is_newer)

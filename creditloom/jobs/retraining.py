@@ -116,7 +116,7 @@ def _add_version(
     )
     comparable = auc is not None and champion_auc is not None
     promoted = champion is None or (comparable and auc - champion_auc > policy.min_auc_gain)
-    log.info("Version %d: ROC AUC %s against %s; promoted: %s", version, auc, champion_auc, promoted)
+    log.info("Version %d: AUC %s against %s; promoted: %s", version, auc, champion_auc, promoted)
     registry.record(
         Decision(
             version=version,

@@ -22,7 +22,9 @@ def score_loans(loans: DataFrame, model_dir: str, output: str, key: str = LOAN_K
     return write_table(model.score(spread(loans, key), keep=[key]), output, "scores")
 
 
-def price_open_book(loans: DataFrame, lgd_rates: DataFrame, model_dir: str, output: str) -> DataFrame:
+def price_open_book(
+    loans: DataFrame, lgd_rates: DataFrame, model_dir: str, output: str
+) -> DataFrame:
     """Write the open loans' expected losses under a saved forest, and their totals by sub-grade.
 
     ``UNCALIBRATED_NOTICE`` goes with them, in ``notice.json`` and as the comment of the column.
@@ -32,6 +34,7 @@ def price_open_book(loans: DataFrame, lgd_rates: DataFrame, model_dir: str, outp
     at_risk = exposures(spread(open_loans(loans), LOAN_KEY), lgd_rates, "inner")
     scored = model.score(at_risk, keep=[LOAN_KEY, "sub_grade", "lgd", "ead"])
     losses = write_table(with_expected_loss(scored, pd=PROBABILITY), output, "loan_losses")
-    totals = losses_by_sub_grade(losses).withMetadata("expected_loss", {"comment": UNCALIBRATED_NOTICE})
+    comment = {"comment": UNCALIBRATED_NOTICE}
+    totals = losses_by_sub_grade(losses).withMetadata("expected_loss", comment)
     write_json(spark, child(output, "notice.json"), {"notice": UNCALIBRATED_NOTICE})
     return write_table(totals, output, "sub_grade_losses")

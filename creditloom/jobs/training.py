@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.concurrency import run_together
 from creditloom.models.estimators import logistic_regression, random_forest
 from creditloom.models.risk_model import PROBABILITY, RiskModel, fit_model
+from creditloom.models.vectors import model_features
 from creditloom.operators.encoder import FeatureEncoder, build_features
 from creditloom.operators.features import prepare_cohort
 from creditloom.operators.metrics import evaluate_scores
-from creditloom.operators.selection import open_loans
+from creditloom.operators.selection import open_loans, select_columns
 from creditloom.operators.servicing import Period, with_period_outcome
 from creditloom.operators.splitting import TEST, TRAIN, Holdout, stratified_split
 from creditloom.operators.validation import require_trainable, split_by_completeness
@@ -64,10 +65,11 @@ def train(
     """
     require_trainable(features)
     split = stratified_split(features)
+    inputs = len(model_features(features))
     for part in (TRAIN, TEST):
-        rows, defaults = split.size(part), split.quotas[part][1]
-        inputs = len(features.columns) - 2
-        log.info("%s: %d rows x %d features, default rate %.3f", part, rows, inputs, defaults / rows)
+        rows = split.size(part)
+        rate = split.quotas[part][1] / rows
+        log.info("%s: %d rows x %d features, default rate %.3f", part, rows, inputs, rate)
     model = fit_model(
         estimator or random_forest(), split.part(TRAIN), encoder, split.quotas[TRAIN], balanced
     )
@@ -84,7 +86,9 @@ def trainable_features(loans: DataFrame, output: str) -> tuple[DataFrame, Featur
     return write_table(complete, output, _FEATURE_TABLE), encoder
 
 
-def train_on_loans(loans: DataFrame, output: str, estimator: Estimator | None = None) -> TrainingRun:
+def train_on_loans(
+    loans: DataFrame, output: str, estimator: Estimator | None = None
+) -> TrainingRun:
     """Train straight from raw loans. The model equals one trained on their feature file."""
     return train(*trainable_features(loans, output), estimator)
 
@@ -145,8 +149,9 @@ def train_horizon_model(
     """
     encoder = FeatureEncoder.fit(prepare_cohort(loans))
     scorable, _ = split_by_completeness(encoder.transform(open_loans(loans).drop(STATUS)))
-    labelled = with_period_outcome(scorable, updates, horizon).drop("paid_off", "recovered_principal")
-    features = write_table(labelled, model_dir, _FEATURE_TABLE)
+    labelled = with_period_outcome(scorable, updates, horizon)
+    features = select_columns(labelled, [*scorable.columns, LABEL])
+    features = write_table(features, model_dir, _FEATURE_TABLE)
     run = train(features, encoder, logistic_regression(), balanced=False)
     run.save(model_dir)
     return run

@@ -37,7 +37,8 @@ def _load_nodes(spark: SparkSession, model: RiskModel, model_dir: str) -> TreeNo
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
             "greatest(leftChild - id, 0) AS to_left",
             "greatest(rightChild - id, 0) AS to_right",
-            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS share",
+            "impurityStats[0] + impurityStats[1] AS weight",
+            "coalesce(try_divide(impurityStats[1], weight), 0) AS share",
         )
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
@@ -114,6 +115,6 @@ def top_reasons(contributions: DataFrame, reasons: int = 4) -> DataFrame:
         F.transform(raising, lambda entry: F.struct(-entry["contribution"], entry.alias("reason")))
     )
     kept = [name for name in contributions.columns if name != "contributions"]
-    return contributions.select(*kept, F.posexplode_outer(F.slice(largest_first, 1, reasons))).select(
-        *kept, (F.col("pos") + 1).cast("bigint").alias("position"), "col.reason.*"
-    )
+    listed = contributions.select(*kept, F.posexplode_outer(F.slice(largest_first, 1, reasons)))
+    position = (F.col("pos") + 1).cast("bigint")
+    return listed.select(*kept, position.alias("position"), "col.reason.*")

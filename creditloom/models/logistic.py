@@ -3,12 +3,11 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted
 from creditloom.models.estimators import logistic_regression
 from creditloom.models.risk_model import fit_model
-from creditloom.models.vectors import feature_array, model_features
+from creditloom.models.vectors import model_features
 from creditloom.policy import LABEL, LOAN_KEY
 from creditloom.sources.tables import small_table
 

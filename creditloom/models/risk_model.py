@@ -17,7 +17,7 @@ from creditloom.models.vectors import feature_array, model_features
 from creditloom.operators.encoder import Feature, FeatureEncoder
 from creditloom.operators.splitting import ClassRows, balanced_weights, class_sizes, weight_column
 from creditloom.policy import DECISION_THRESHOLD, LABEL, LOAN_KEY
-from creditloom.sources.files import child, read_json, write_json
+from creditloom.sources.files import child, exists, own_path, read_json, write_json
 
 PROBABILITY = "probability"
 SCORE_COLUMNS = ("scorable", PROBABILITY, "predicted")
@@ -72,8 +72,14 @@ class RiskModel:
         return scored.select("_kept.*", *SCORE_COLUMNS)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the model and its settings in a folder, in place of an older one."""
-        self.classifier.write().overwrite().save(child(folder, CLASSIFIER_FOLDER))
+        """Save the model and its settings in a folder, in place of an older one.
+
+        The description is emptied first and written last, so that a save that stops midway cannot
+        leave a new classifier to be loaded with an old encoder.
+        """
+        classifier_path = own_path(spark, folder, CLASSIFIER_FOLDER)
+        write_json(spark, child(folder, _DESCRIPTION), {})
+        self.classifier.write().overwrite().save(classifier_path)
         if self.encoder:
             self.encoder.save(spark, folder)
         description = {
@@ -86,7 +92,10 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         """Load the model saved in a folder."""
-        saved = read_json(spark, child(folder, _DESCRIPTION))
+        description = child(folder, _DESCRIPTION)
+        saved = exists(spark, description) and read_json(spark, description)
+        if not saved:
+            raise FileNotFoundError(f"{folder} holds no completely saved model")
         return cls(
             _CLASSIFIERS[saved["classifier"]].load(child(folder, CLASSIFIER_FOLDER)),
             [Feature(**feature) for feature in saved["features"]],

@@ -28,4 +28,5 @@ def assemble_vectors(encoded: DataFrame) -> DataFrame:
     """
     features = model_features(encoded)
     names = {"names": [feature.name for feature in features]}
-    return encoded.select(LOAN_KEY, LABEL, feature_array(features).alias("features", metadata=names))
+    vector = feature_array(features).alias("features", metadata=names)
+    return encoded.select(LOAN_KEY, LABEL, vector)

@@ -10,10 +10,10 @@ from creditloom.functions.numbers import ratio, round_half_even
 from creditloom.functions.status import is_default, is_open, is_resolved
 from creditloom.operators.metrics import auc_of_ladder, score_ladder
 from creditloom.operators.ordering import with_position
-from creditloom.operators.profiling import for_every_column
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     EXACT_NUMBER,
+    for_every_column,
     number_cells,
     present_cells,
     summarize_columns,

@@ -46,11 +46,13 @@ def is_skipped(record: StructType = LOAN_RECORD) -> Column:
 
 
 def _first_unfit_column(record: StructType) -> Column:
+    types = _types(record)
+
     def is_unfit(field: Column, kind: Column) -> Column:
-        checks = (F.when(kind == name, ~fits(field, name)) for name in dict.fromkeys(_types(record)))
+        checks = (F.when(kind == name, ~fits(field, name)) for name in dict.fromkeys(types))
         return unless_missing(field).isNotNull() & F.coalesce(*checks)
 
-    unfit = F.zip_with(_fields(), F.lit(_types(record)), is_unfit)
+    unfit = F.zip_with(_fields(), F.lit(types), is_unfit)
     return F.get(F.lit(record.names), F.array_position(unfit, True).cast("int") - 1)
 
 

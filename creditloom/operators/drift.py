@@ -13,12 +13,12 @@ from creditloom.concurrency import run_together
 from creditloom.functions.columns import numeric_columns, quoted, text_columns
 from creditloom.functions.numbers import flag, ratio
 from creditloom.operators.ordering import running_totals
-from creditloom.operators.profiling import for_every_column
 from creditloom.operators.quantiles import ranked_values, value_at
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     EXACT_NUMBER,
     cells,
+    for_every_column,
     number_cells,
     present_cells,
 )
@@ -134,7 +134,10 @@ def _bin_edges(baseline: DataFrame, bins: int) -> DataFrame:
 
 
 def _bin_counts(rows: DataFrame, edges: DataFrame, period: Sequence[str]) -> DataFrame:
-    """The rows in each bin of each column. ``bin`` is a struct, so the null bin can be joined."""
+    """The rows in each bin of each column; ``edges`` has one row per column and is broadcast.
+
+    ``bin`` is a struct, so that the null bin joins like any other.
+    """
     value = F.col("value")
     edges_below = sum(flag(value > F.col(edge)) for edge in edges.drop(COLUMN_NAME).columns)
     numbers = (

@@ -158,15 +158,18 @@ class FeatureEncoder:
         wanted = [f"{name}_{level}" for name, level in kept]
         stored = _column_names(wanted, prepared.columns)
         indicators = (
-            column(name).eqNullSafe(level).alias(alias, metadata={"indicator": exact, "source": name})
+            column(name)
+            .eqNullSafe(level)
+            .alias(alias, metadata={"indicator": exact, "source": name})
             for (name, level), exact, alias in zip(kept, wanted, stored)
         )
         return prepared.select("*", *indicators).drop(*self.levels)
 
     def impute(self, prepared: DataFrame) -> DataFrame:
         """Fill in the medians. The columns become doubles, as a median may end in a half."""
-        as_double = prepared.withColumns({name: column(name).cast("double") for name in self.medians})
-        return fill_missing(as_double, {name: median.value for name, median in self.medians.items()})
+        doubles = {name: column(name).cast("double") for name in self.medians}
+        fills = {name: median.value for name, median in self.medians.items()}
+        return fill_missing(prepared.withColumns(doubles), fills)
 
     def encode(self, prepared: DataFrame) -> DataFrame:
         """Turn prepared rows into numbers and booleans."""

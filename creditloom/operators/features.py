@@ -104,7 +104,9 @@ def delinquency_features(loans: DataFrame) -> DataFrame:
     return fill_missing(flag_past_events(loans), dict.fromkeys(RECENCY_COLUMNS, NEVER))
 
 
-def encode_ordinal(rows: DataFrame, name: str = "grade", order: Sequence[str] = GRADES) -> DataFrame:
+def encode_ordinal(
+    rows: DataFrame, name: str = "grade", order: Sequence[str] = GRADES
+) -> DataFrame:
     """Replace ordered text levels by 1, 2, 3...; any other value becomes null."""
     return rows.withColumn(name, F.nullifzero(F.array_position(F.lit(list(order)), column(name))))
 

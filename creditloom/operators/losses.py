@@ -101,7 +101,7 @@ def losses_by_sub_grade(losses: DataFrame) -> DataFrame:
 def loss_backtest(
     loans: DataFrame, estimates: DataFrame, lgd_rates: DataFrame, updates: DataFrame, period: Period
 ) -> DataFrame:
-    """What each scorecard expected of the open loans before a period, beside what happened in it."""
+    """What each scorecard expected of the open loans before a period, beside what happened."""
     at_risk = with_period_outcome(exposures(open_loans(loans), lgd_rates, "inner"), updates, period)
     earlier = estimates.filter(F.col("estimated_at") < start_of(period.month(0)))
     rated = at_risk.join(latest_estimates(earlier, [LOAN_KEY, SCORECARD]), LOAN_KEY)

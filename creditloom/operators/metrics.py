@@ -68,7 +68,9 @@ def roc_auc(scored: DataFrame, score: str, group: Sequence[str] = ()) -> DataFra
     return ladder.groupBy(*group).agg(*summed_outcome_counts(), auc_of_ladder().alias("roc_auc"))
 
 
-def _confusion_counts(score: str, threshold: float, defaults: Column, goods: Column) -> list[Column]:
+def _confusion_counts(
+    score: str, threshold: float, defaults: Column, goods: Column
+) -> list[Column]:
     flagged = F.col(score) > threshold
     return [
         sum_or_zero(F.when(flagged, defaults)).alias("tp"),

@@ -1,19 +1,28 @@
 """Descriptive reports that apply to any flat table. NaN always counts as missing."""
 
-import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import numeric_columns
+from creditloom.concurrency import run_together
+from creditloom.functions.columns import numeric_columns, quoted
 from creditloom.functions.numbers import ratio
 from creditloom.operators.ordering import running_totals, with_position
 from creditloom.operators.quantiles import quantile
-from creditloom.operators.reshape import COLUMN_NAME, present_cells, summarize_columns
+from creditloom.operators.reshape import (
+    COLUMN_NAME,
+    for_every_column,
+    present_cells,
+    summarize_columns,
+)
 from creditloom.sources.tables import small_table
 
+_MERGE_LANES = 1024
 _TALLY_BUCKETS = 1 << 14
+_QUANTILE_REPORT = "column_name string, percentile bigint, value_count bigint, estimate double"
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -61,12 +70,6 @@ def total_nulls(rows: DataFrame) -> DataFrame:
     return null_profile(rows).agg(F.sum("missing_count").alias("null_cells"))
 
 
-def for_every_column(report: DataFrame, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give columns without values a row in a per-column report: 0 in ``counts``, null elsewhere."""
-    every = small_table(report.sparkSession, [(name,) for name in names], f"{COLUMN_NAME} string")
-    return every.join(F.broadcast(report), COLUMN_NAME, "left").fillna(0, list(counts))
-
-
 def describe_numeric(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
 
@@ -107,42 +110,45 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def approx_quantiles(
     rows: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Percentiles of every numeric column from mergeable sketches; no value is shuffled.
+    """Percentiles of every numeric column, from per-task sketches that are merged in a tree.
 
     Each ``estimate`` is a value of the column whose rank is off by at most ``rank_error``.
     """
-    shares = F.lit([percentile / 100 for percentile in percentiles])
-    accuracy = F.lit(math.ceil(2 / rank_error))
-
-    def sketch(value: Column) -> dict[str, Column]:
-        estimates = F.percentile_approx(value.cast("double"), shares, accuracy)
-        return {"value_count": F.count(value), "estimates": estimates}
-
-    return (
-        summarize_columns(rows, numeric_columns(rows), sketch)
-        .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile"))
-        .select(
-            COLUMN_NAME,
-            F.col("percentile").cast("bigint"),
-            "value_count",
-            F.get("estimates", "index").alias("estimate"),
-        )
-    )
+    spark, names = rows.sparkSession, numeric_columns(rows)
+    shares = [percentile / 100 for percentile in percentiles]
+    sketch = partial(rows.approxQuantile, list(map(quoted, names)), shares, rank_error / 2)
+    count = summarize_columns(rows, names, lambda value: {"values": F.count(value)}).collect
+    estimates, counts = run_together(spark, [sketch, count])
+    report = [
+        (name, percentile, value_count, estimate)
+        for (name, value_count), found in zip(counts, estimates)
+        for percentile, estimate in zip_longest(percentiles, found)
+    ]
+    return small_table(spark, report, _QUANTILE_REPORT)
 
 
 def approx_distinct_counts(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Every column's number of values and a HyperLogLog estimate of how many differ.
 
-    The default precision has a standard error of 0.8%.
+    The default precision has a standard error of 0.8%. The tasks' sketches are merged in two
+    steps, since one task could not take in those of a very large scan.
     """
 
     def sketch(value: Column) -> dict[str, Column]:
         # Hashing first lets the sketch count doubles and empty text, which it cannot take as is.
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits))
-        return {"value_count": F.count(value), "distinct_estimate": estimate}
+        return {"values": F.count(value), "sketch": F.hll_sketch_agg(hashed, precision_bits)}
 
-    return summarize_columns(rows, rows.columns, sketch)
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+    return (
+        summarize_columns(in_lanes, rows.columns, sketch, by=["_lane"])
+        .groupBy(COLUMN_NAME)
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+        .transform(for_every_column, rows.columns, ["value_count", "distinct_estimate"])
+    )
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:

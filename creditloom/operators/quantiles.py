@@ -5,19 +5,17 @@ counted, then ranked by a distributed running total, and a quantile is picked fr
 rows that cover its place.
 """
 
-from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.operators.ordering import running_totals
 from creditloom.operators.reshape import COLUMN_NAME, present_cells
 
-# Up to this many distinct values, their counts are collected rather than ranked on the cluster.
-FEW_VALUES = 50_000
+# This many distinct values fit safely in one aggregation buffer.
+FEW_VALUES = 100_000
 
 
 def ranked_values(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -52,28 +50,24 @@ class Median:
     count: int = 0
 
 
-def _median_of_counts(counts: list[tuple[float, int]]) -> Median:
-    if not counts:
-        return Median()
-    values, sizes = zip(*sorted(counts))
-    through = list(accumulate(sizes))
-    total = through[-1]
-    lower, upper = (values[bisect_right(through, place)] for place in ((total - 1) // 2, total // 2))
-    return Median(lower if lower == upper else lower / 2 + upper / 2, total)
-
-
 def exact_medians(
     rows: DataFrame, names: Sequence[str], few_values: int = FEW_VALUES
 ) -> dict[str, Median]:
     """Each column's median: the mean of the middle two values for an even count.
 
-    Years and rounded percentages have few distinct values however many rows there are, and are
-    settled by one aggregate. Other columns go through the distributed ranking.
+    Years and rounded percentages have few distinct values however many rows there are, and
+    Spark's weighted ``percentile`` settles those at once. If the values turn out to be many, that
+    attempt is discarded and all of them go through the distributed ranking.
     """
     values = present_cells(rows, names, "double")
-    counts = values.groupBy(COLUMN_NAME, "value").count().limit(few_values + 1).collect()
-    if len(counts) <= few_values:
-        return {name: _median_of_counts([c[1:] for c in counts if c[0] == name]) for name in names}
-    ranked = ranked_values(values, [COLUMN_NAME])
-    found = ranked.groupBy(COLUMN_NAME).agg(quantile(0.5), F.sum("count")).collect()
-    return dict.fromkeys(names, Median()) | {name: Median(*figures) for name, *figures in found}
+
+    def medians(counted: DataFrame, median: Column) -> list[Row]:
+        sizes = (F.sum("count").alias("values"), F.count("*").alias("distinct"))
+        return counted.groupBy(COLUMN_NAME).agg(median.alias("median"), *sizes).collect()
+
+    few = values.groupBy(COLUMN_NAME, "value").count().limit(few_values + 1)
+    found = medians(few, F.percentile("value", 0.5, F.col("count")))
+    if sum(row["distinct"] for row in found) > few_values:
+        found = medians(ranked_values(values, [COLUMN_NAME]), quantile(0.5))
+    known = {row[COLUMN_NAME]: Median(row["median"], row["values"]) for row in found}
+    return dict.fromkeys(names, Median()) | known

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import column, quoted
 from creditloom.operators.selection import nan_to_null
+from creditloom.sources.tables import small_table
 
 COLUMN_NAME = "column_name"
 
@@ -79,3 +80,12 @@ def summarize_columns(
     whole = (figure.alias(alias) for alias, figure in shared.items())
     summarized = nan_to_null(rows).groupBy(*by).agg(summaries.alias("summaries"), *whole)
     return summarized.select(*by, F.inline("summaries"), *shared)
+
+
+def for_every_column(report: DataFrame, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give columns without values a row in a report: 0 in ``counts``, and null elsewhere.
+
+    The report is broadcast, so it must have at most one row per column.
+    """
+    every = small_table(report.sparkSession, [(name,) for name in names], f"{COLUMN_NAME} string")
+    return every.join(F.broadcast(report), COLUMN_NAME, "left").fillna(0, list(counts))

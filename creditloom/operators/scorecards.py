@@ -115,6 +115,7 @@ def score_drift(estimates: DataFrame, threshold: float = DECISION_THRESHOLD) ->
         .groupBy(*group, "value")
         .agg(F.count("*").alias("estimates"), F.count(value).alias("count"))
     )
+    flagged = sum_or_zero(F.when(value > threshold, count))
     monthly = (
         running_totals(counted, group, ["value"], ["count"])
         .groupBy(*group)
@@ -124,8 +125,9 @@ def score_drift(estimates: DataFrame, threshold: float = DECISION_THRESHOLD) ->
             ratio(F.sum(value * count), F.sum(count)).alias("mean_pd"),
             quantile(0.5).alias("median_pd"),
             quantile(0.9).alias("p90_pd"),
-            ratio(sum_or_zero(F.when(value > threshold, count)), F.sum(count)).alias("flagged_share"),
+            ratio(flagged, F.sum(count)).alias("flagged_share"),
         )
     )
     calendar = Window.partitionBy(SCORECARD).orderBy(F.year("month") * 12 + F.month("month"))
-    return monthly.withColumn("previous_mean_pd", F.max("mean_pd").over(calendar.rangeBetween(-1, -1)))
+    month_before = calendar.rangeBetween(-1, -1)
+    return monthly.withColumn("previous_mean_pd", F.max("mean_pd").over(month_before))

@@ -96,10 +96,10 @@ def with_period_outcome(loans: DataFrame, updates: DataFrame, period: Period) ->
     ``default`` is 1 if it was ever reported in default, even if it recovered. ``paid_off`` is 1
     if it was repaid without that. ``recovered_principal`` comes from its first charge-off.
     """
-    reports = updates.filter(period.contains("effective_at"))
+    reports = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS, "paid_principal")
     charged_off_at = F.when(F.col(STATUS) == CHARGED_OFF, F.col("effective_at"))
     outcomes = (
-        counted_updates(nan_to_null(reports.select(LOAN_KEY, *REPORT_ORDER, STATUS, "paid_principal")))
+        counted_updates(nan_to_null(reports.filter(period.contains("effective_at"))))
         .groupBy(LOAN_KEY)
         .agg(
             F.bool_or(is_default()).alias("_defaulted"),

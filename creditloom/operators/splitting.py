@@ -150,8 +150,10 @@ class Lottery:
 
     @staticmethod
     def _histograms(rows: DataFrame, shift: int) -> dict[int, dict[int, int]]:
+        """Rows by class and leading bits: 2,048 counts at most for each class and open cut."""
         histograms = defaultdict(dict)
-        for label, prefix, count in rows.groupBy(LABEL, F.shiftright("lot", shift)).count().collect():
+        counted = rows.groupBy(LABEL, F.shiftright("lot", shift)).count()
+        for label, prefix, count in counted.collect():
             histograms[label][prefix] = count
         return histograms
 
@@ -213,7 +215,9 @@ class Holdout:
         return sum(self.quotas[name].values())
 
 
-def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Holdout:
+def stratified_split(
+    rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED
+) -> Holdout:
     """Split labelled rows at random, keeping the class ratio in both parts."""
     lottery = Lottery(rows, seed)
     quotas = holdout_quotas(lottery.sizes, test_share)

@@ -16,7 +16,9 @@ from creditloom.sources.tables import small_table
 UNKNOWN = "Unknown"
 
 _FINAL = [KNOWN_STATUSES.index(CHARGED_OFF), KNOWN_STATUSES.index(FULLY_PAID)]
-_OUTLOOK = "grade string, loan_status string, moves bigint, within_12_months double, eventually double"
+_OUTLOOK = (
+    "grade string, loan_status string, moves bigint, within_12_months double, eventually double"
+)
 
 
 def _status_code() -> Column:
@@ -36,8 +38,9 @@ def monthly_moves(
     """
     first = F.lit(period.month(0))
     boundaries = [f"at_{offset}" for offset in range(period.months + 1)]
-    # A report first shows at the start of the month after its own; earlier ones show from the start.
-    boundary = F.greatest(F.months_between(utc_month("effective_at"), first).cast("int") + 1, F.lit(0))
+    # A report first shows when the next month begins, or when the period does if that is later.
+    months_in = F.months_between(utc_month("effective_at"), first).cast("int")
+    boundary = F.greatest(months_in + 1, F.lit(0))
     reports = updates.filter(F.col("effective_at") < start_of(period.month(period.months)))
     coded = reports.withColumns({"boundary": boundary, "code": _status_code()})
     reported = (
@@ -114,5 +117,5 @@ def charge_off_outlook(loans: DataFrame, updates: DataFrame, period: Period) ->
     matrices = defaultdict(lambda: np.zeros((len(KNOWN_STATUSES),) * 2, np.int64))
     for grade, source, target, moves in pooled.collect():
         matrices[grade][KNOWN_STATUSES.index(source), KNOWN_STATUSES.index(target)] = moves
-    rows = [(grade, *row) for grade, moves in matrices.items() for row in _charge_off_chances(moves)]
+    rows = [(grade, *row) for grade in matrices for row in _charge_off_chances(matrices[grade])]
     return small_table(loans.sparkSession, rows, _OUTLOOK)

@@ -1,7 +1,7 @@
 -- The chain is stepped 12 times, and squared 20 times (a million months) for its limit.
 WITH RECURSIVE kept AS MATERIALIZED (
-  SELECT grade, from_status, to_status, sum(count(*)) OVER (PARTITION BY grade, from_status) AS moves,
-         count(*) / moves AS chance
+  SELECT grade, from_status, to_status,
+         sum(count(*)) OVER (PARTITION BY grade, from_status) AS moves, count(*) / moves AS chance
   FROM {{moves}}
   WHERE grade IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') AND to_status <> 'Unknown'
     AND from_status NOT IN ('Unknown', 'Charged Off', 'Fully Paid')

@@ -1,5 +1,6 @@
 SELECT scorecard, count(*) AS loans,
-       count(*) FILTER (pd > 0.5 AND label = 1) AS tp, count(*) FILTER (pd > 0.5 AND label = 0) AS fp,
+       count(*) FILTER (pd > 0.5 AND label = 1) AS tp,
+       count(*) FILTER (pd > 0.5 AND label = 0) AS fp,
        count(*) FILTER (pd <= 0.5 AND label = 1) AS fn,
        count(*) FILTER (pd <= 0.5 AND label = 0) AS tn,
        (tp + tn) / count(*) AS accuracy, tp / nullif(tp + fp, 0) AS "precision",

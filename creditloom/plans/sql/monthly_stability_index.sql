@@ -2,7 +2,8 @@ WITH cells AS MATERIALIZED (
   SELECT * FROM {{compared_cells}}
   WHERE column_name <> 'emp_title' AND (baseline OR month IS NOT NULL)),
 cuts AS (
-  SELECT column_name, list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS edges
+  SELECT column_name,
+         list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS edges
   FROM (SELECT column_name, list(number ORDER BY number) AS sorted FROM cells
         WHERE baseline AND number IS NOT NULL GROUP BY column_name)),
 shares AS MATERIALIZED (

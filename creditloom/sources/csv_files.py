@@ -59,7 +59,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _narrowest_type(counts: Row) -> str:
     if counts["bigint"] == counts["rows"]:
         return "bigint"
-    return next(kind for kind in ("double", "boolean", "string") if counts[kind] == counts["string"])
+    present = counts["string"]
+    return next(kind for kind in ("double", "boolean", "string") if counts[kind] == present)
 
 
 def read_csv(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.csv_files import CSV_DIALECT, STRICT_READING, read_csv
-from creditloom.sources.files import child, exists, read_json, write_json
+from creditloom.sources.files import child, exists, own_path, read_json, write_json
 
 _ROWS = "features"
 _SCHEMA = "schema.json"
@@ -17,8 +17,9 @@ _SCHEMA = "schema.json"
 
 def write_feature_file(features: DataFrame, folder: str) -> None:
     """Write a feature table and its schema into a folder, in place of an earlier run's."""
-    features.write.mode("overwrite").options(**CSV_DIALECT).csv(child(folder, _ROWS))
-    write_json(features.sparkSession, child(folder, _SCHEMA), features.schema.jsonValue())
+    spark = features.sparkSession
+    features.write.mode("overwrite").options(**CSV_DIALECT).csv(own_path(spark, folder, _ROWS))
+    write_json(spark, child(folder, _SCHEMA), features.schema.jsonValue())
 
 
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:

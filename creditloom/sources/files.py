@@ -32,6 +32,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def own_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output that is about to be written, or written over.
+
+    A hidden marker beside it records that this library made it. Whatever else already has that
+    name, such as a user's input, is never written over.
+    """
+    path = child(folder, name)
+    parent, _, leaf = path.rpartition("/")
+    marker = child(parent, f".{leaf}.creditloom")
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by this library; choose another folder")
+        write_json(spark, marker, {"output": leaf})
+    return path
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A token that changes when the files at a path do. Their contents are not read."""
     listing = spark.read.format("binaryFile").load(path)

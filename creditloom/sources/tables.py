@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.sources.files import child
+from creditloom.sources.files import child, own_path
 from creditloom.sources.schemas import TABLE_SCHEMAS
 
 
@@ -33,10 +33,16 @@ def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One of the lender's tables as a stream of arriving files, with its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    """One of the lender's tables as a stream of arriving files, with its declared schema.
+
+    A backlog is worked off in batches of a gigabyte per core, or of ``files_per_batch`` files.
+    """
+    # By default Spark skips a file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
     # The file source refuses a plain file, but a pattern may match a file or a folder.
     return reader.parquet(child(data_dir, f"{{{name}}}.parquet"))
 
@@ -46,7 +52,7 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
     Returns the stored table, so that later steps read it instead of computing it again.
     """
-    path = child(folder, name)
+    path = own_path(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

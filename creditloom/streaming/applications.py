@@ -84,7 +84,8 @@ def start_daily_monitor(
             F.avg("no_emp_length").alias("emp_length_null_rate"),
         )
     )
-    writer = daily.writeStream.outputMode("update").foreachBatch(_daily_table(spark, output).upsert)
+    table = _daily_table(spark, output)
+    writer = daily.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(spark, writer, output, every)
 
 
@@ -119,7 +120,8 @@ def start_level_alerts(
             F.max("received_at").alias("last_received_at"),
         )
     )
-    writer = alerts.writeStream.outputMode("update").foreachBatch(_alert_table(spark, output).upsert)
+    table = _alert_table(spark, output)
+    writer = alerts.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(spark, writer, output, every)
 
 

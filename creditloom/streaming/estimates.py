@@ -38,7 +38,11 @@ def _totals_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def start_expected_loss(
-    estimates: DataFrame, loans: DataFrame, lgd_rates: DataFrame, output: str, every: str | None = None
+    estimates: DataFrame,
+    loans: DataFrame,
+    lgd_rates: DataFrame,
+    output: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``loan_losses`` and their totals, ``state_losses``, current as estimates arrive.
 
@@ -94,7 +98,11 @@ class HotLoans:
 
     @classmethod
     def measure(
-        cls, estimates: DataFrame, updates: DataFrame, min_share: float = 0.01, min_rows: int = 10_000
+        cls,
+        estimates: DataFrame,
+        updates: DataFrame,
+        min_share: float = 0.01,
+        min_rows: int = 10_000,
     ) -> "HotLoans":
         """Find them in the rows landed so far; a side has at most ``1 / min_share`` of them."""
         spark = estimates.sparkSession

@@ -26,7 +26,8 @@ def start_labelling(updates: DataFrame, output: str, every: str | None = None) -
 
     A correction may withdraw any earlier report, so a loan's whole history has to be kept. One
     account's history has no bound, so it is kept as rows of a Parquet table rather than as one
-    value in a state store, and the batch's loans are aggregated from it afresh.
+    value in a state store, and the batch's loans are aggregated from it afresh. A batch scans that
+    four-column table but shuffles only its own loans' rows, which suits hourly or daily triggers.
     """
     spark = updates.sparkSession
     history_dir = child(output, "report_history")

@@ -18,18 +18,23 @@ HOT_LOAN = 7
 SUSPENSE_ACCOUNT = 9_999
 HEADER = ",".join(LOAN_RECORD.names)
 
-_STATUSES = [*KNOWN_STATUSES * 3, *["Current", "Fully Paid"] * 6, None, "Charged Off ", "current", ""]
+_ODD_STATUSES = [None, "Charged Off ", "current", ""]
+_STATUSES = [*KNOWN_STATUSES * 3, *["Current", "Fully Paid"] * 6, *_ODD_STATUSES]
 _AMOUNTS = [0.0, -0.0, 250.5, 1_000.0, 1_000.0, 7_300.25, 12_000.0, -5.0, None, NAN]
 _MONTHS_SINCE = [None, None, None, NAN, 0.0, 3.0, 12.0, 40.0, 999.0]
-_INSTANTS = [
-    utc(text) + timedelta(microseconds=nudge)
-    for text in ("2023-01-01", "2023-11-01", "2024-01-01", "2024-02-01", "2024-02-29T13:00",
-                 "2024-07-01", "2024-12-31", "2025-01-01", "2025-04-01")
-    for nudge in (-1, 0, 1)
+_BOUNDARIES = [
+    *("2023-01-01", "2023-11-01"),
+    *("2024-01-01", "2024-02-01", "2024-02-29T13:00", "2024-07-01", "2024-12-31"),
+    *("2025-01-01", "2025-04-01"),
 ]
+_INSTANTS = [utc(day) + timedelta(microseconds=n) for day in _BOUNDARIES for n in (-1, 0, 1)]
+_SIMILAR_TITLES = ["Nurse", " nurse ", "NURSE", "Nurse\t", "Ärztin", "ärztin"]
+
+# Two forms of one word, and two characters that UTF-16 and code points order differently.
+_UNICODE_LEVELS = ["caf\u00e9", "cafe\u0301", "\uffee", "\U0001f697"]
 
 _CHOICES = {
-    "emp_title": ["Nurse", " nurse ", "NURSE", "Nurse\t", "Ärztin", "ärztin", 'a "b", c\\', "", " ", None],
+    "emp_title": [*_SIMILAR_TITLES, 'a "b", c\\', "", " ", None],
     "emp_length": [0.0, -0.0, 1.0, 2.0, 7.0, 10.0, None, NAN],
     "state": ["QA", "QA", "QA", "XB", "qa", "", None],
     "homeownership": ["RENT", "RENT", "rent", "Rent", "OWN", "MORTGAGE", None],
@@ -45,8 +50,7 @@ _CHOICES = {
     "months_since_last_credit_inquiry": _MONTHS_SINCE,
     "num_accounts_120d_past_due": [None, NAN],
     "num_accounts_30d_past_due": [0, 0, 0, 1],
-    "loan_purpose": ["car", "misc. fees", "a`b", 'x,"y"\nz', "${p}", "café", "café",
-                     "￮", "\U0001f697", None],
+    "loan_purpose": ["car", "misc. fees", "a`b", 'x,"y"\nz', "${p}", *_UNICODE_LEVELS, None],
     "application_type": ["individual", "individual", "joint", "joint", "Joint", None],
     "loan_amount": [*[1_000, 5_000, 20_000] * 10, None],
     "installment": [0.1],
@@ -59,11 +63,15 @@ _CHOICES = {
     "paid_principal": _AMOUNTS,
 }
 
-_ODD_NUMBERS = ["+7", "007", "1e+05", ".5", "5.", "-0", "1e999", "Infinity", "1d", "0x10", " 7", "7 ",
-                "1_000", "٣", "36 months", "11.9%", "9223372036854775807",
-                "9223372036854775808", "-9223372036854775808", '"12"', '"1,200"', "7\n", ".", "-"]
-_ODD_TITLES = ['"a ""b"", c"', '""', '""""', '"NA"', "#1 \\", '"back\\"', " NA", "#N/A N/A", '"open',
-               'in"side', '"shut"x', ' "late"', '"two\nlines"', '"' + 'long "" ' * 3_000 + '"']
+_ODD_NUMBERS = [
+    *("+7", "007", "1e+05", ".5", "5.", "-0", "1e999", "Infinity", "1d", "0x10", " 7", "7 "),
+    *("1_000", "\u0663", "36 months", "11.9%", str(2**63 - 1), str(2**63), str(-(2**63))),
+    *('"12"', '"1,200"', "7\n", ".", "-"),
+]
+_ODD_TITLES = [
+    *('"a ""b"", c"', '""', '""""', '"NA"', "#1 \\", '"back\\"', " NA", "#N/A N/A", '"open'),
+    *('in"side', '"shut"x', ' "late"', '"two\nlines"', '"' + 'long "" ' * 3_000 + '"'),
+]
 
 
 def csv_line(**texts: str) -> str:
@@ -74,7 +82,8 @@ def csv_line(**texts: str) -> str:
 def _borrower(random: Random) -> dict:
     income = random.choice([0.0, 40_000.0, *[round(random.uniform(1e4, 2e5), 2)] * 20, None, NAN])
     chosen = {name: random.choice(values) for name, values in _CHOICES.items()}
-    return PLAIN_LOAN | chosen | {"annual_income": income, "interest_rate": random.randint(10, 60) / 2}
+    rate = random.randint(10, 60) / 2
+    return PLAIN_LOAN | chosen | {"annual_income": income, "interest_rate": rate}
 
 
 def _loans(random: Random) -> list[dict]:
@@ -85,7 +94,8 @@ def _loans(random: Random) -> list[dict]:
 
 
 def _csv_lines(random: Random) -> list[dict]:
-    texts = [HEADER, HEADER, HEADER.upper(), "", " ", "junk", csv_line() + ",", csv_line()[:50], "," * 35]
+    texts = [HEADER, HEADER, HEADER.upper(), "", " ", "junk"]
+    texts += [csv_line() + ",", csv_line()[:50], "," * 35]
     # These loans are open, so they are parsed but not averaged: a floating-point mean over both
     # 64-bit extremes is rounding noise in any engine.
     texts += [

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -66,11 +67,13 @@ def loans_like(spark, *changes: dict):
     return table(spark, "loans", rows)
 
 
-def land_file(data_dir: Path, name: str, rows: list[dict]) -> None:
+def land_file(data_dir: Path, name: str, rows: list[dict]) -> Path:
     """Add one Parquet file to a table."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    return path
 
 
 def write_tables(data_dir: Path, tables: dict[str, list[dict]], files: int = 1) -> str:
@@ -86,7 +89,8 @@ def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -116,8 +120,8 @@ def assert_same_rows(actual, expected) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     ordered = (sorted(t.to_pylist(), key=_sort_key) for t in (actual, expected))
     for got, wanted in zip(*ordered):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"{wrong} in {got}"
+        wrong = {name: wanted[name] for name in got if not _same(got[name], wanted[name])}
+        assert not wrong, f"expected {wrong} in {got}"
 
 
 @contextmanager
@@ -135,15 +139,16 @@ def session_settings(spark, settings: dict[str, str]):
 def run_in_waves(spark, query, tables: dict[str, list[dict]], streamed: list[str], folder: Path):
     """Run a streaming query after each of three deliveries, and return its last result.
 
-    The second run is made to look as if it had stopped after writing its output but before
-    recording that, so the third has to replay its batch.
+    Each delivery is dated a year before the last. The second run is made to look as if it had
+    stopped after writing its output but before recording that, so the third replays its batch.
     """
     data_dir, output = folder / "data", folder / "output"
     for name in tables.keys() - set(streamed):
         land_file(data_dir, name, tables[name])
     for wave in range(3):
         for name in streamed:
-            land_file(data_dir, name, tables[name][wave::3])
+            dated = utc(f"{2025 - wave}-01-01").timestamp()
+            os.utime(land_file(data_dir, name, tables[name][wave::3]), (dated, dated))
         result = query(spark, str(data_dir), str(output))
         if wave == 1:
             for record in ("1", ".1.crc"):

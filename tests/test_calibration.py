@@ -36,6 +36,7 @@ def test_the_map_applies_to_new_scores(spark):
     counts = small_table(spark, points, "card string, pd double, loans bigint, defaults bigint")
     steps = fit_calibration(counts, "pd", ["card"])
     scores = [("a", 0.0), ("a", 0.39), ("a", 0.4), ("a", 0.7), ("a", 1.0), ("a", None), ("b", 0.5)]
-    new = small_table(spark, [(i, *row) for i, row in enumerate(scores)], "id bigint, card string, pd double")
+    numbered = [(number, *row) for number, row in enumerate(scores)]
+    new = small_table(spark, numbered, "id bigint, card string, pd double")
     calibrated = apply_calibration(new, steps, "pd", ["card"])
     assert column_values(calibrated, "calibrated_pd", "id") == [0.1, 0.1, 0.4, 0.4, 0.9, None, None]

@@ -34,7 +34,8 @@ def test_the_logistic_baseline_reaches_the_true_minimum(spark, awkward_book):
     rows = run_sql(awkward_book, statement("assemble_feature_vectors"))
     columns = run_sql(awkward_book, statement("training_gate")).sort_by("position")["column_name"]
     names = ["(intercept)", *(name for name in columns.to_pylist() if name != "default")]
-    expected = newton_odds_ratios(np.array(rows["features"].to_pylist()), rows["default"].to_numpy())
+    vectors = np.array(rows["features"].to_pylist())
+    expected = newton_odds_ratios(vectors, rows["default"].to_numpy())
     found = dict(training.logistic_baseline(spark, awkward_book).collect())
     assert found == pytest.approx(dict(zip(names, expected)), rel=1e-6)
     assert found["term"] == 1
@@ -68,21 +69,24 @@ def test_cross_validation_scores_each_loan_once_in_even_folds(spark, medium_book
     assert all(0.6 < auc < 0.9 for auc in aucs)
     report = spark.read.parquet(str(tmp_path / "fold_report")).orderBy("fold").collect()
     assert [row.roc_auc for row in report] == pytest.approx(aucs)
-    assert (report[0].mean_auc, report[0].auc_std) == pytest.approx((np.mean(aucs), np.std(aucs, ddof=1)))
+    assert report[0].mean_auc == pytest.approx(np.mean(aucs))
+    assert report[0].auc_std == pytest.approx(np.std(aucs, ddof=1))
 
 
 def test_tuning_refits_and_tests_only_the_best_candidate(spark, small_book, tmp_path):
     report = training.tune_forest(spark, small_book, str(tmp_path)).collect()
     best = min(report, key=lambda row: (-row.validation_auc, row.max_depth, -row.min_leaf_rows))
     assert len(report) == 4
-    assert [row for row in report if row.chosen] == [row for row in report if row.test_auc] == [best]
+    assert [row for row in report if row.chosen] == [best]
+    assert [row for row in report if row.test_auc] == [best]
 
     split = stratified_split(trainable_features(read_loans(spark, small_book), str(tmp_path))[0])
     assert best.validation_rows == np.ceil(split.size("train") / 5)
     assert best.fit_rows + best.validation_rows == split.size("train")
     winner = RiskModel.load(spark, str(tmp_path / "model"))
     assert (winner.classifier.getMaxDepth(), winner.classifier.getMinInstancesPerNode()) == best[:2]
-    assert best.test_auc == pytest.approx(pairwise_auc(winner.score_features(split.part("test")).toPandas()))
+    tested = winner.score_features(split.part("test")).toPandas()
+    assert best.test_auc == pytest.approx(pairwise_auc(tested))
 
 
 def test_tied_candidates_give_the_simplest_forest(spark):
@@ -99,14 +103,16 @@ def test_the_newest_issue_year_is_held_out(spark, medium_book):
             WHERE issue_month = strftime(try_strptime(issue_month, '%b-%Y'), '%b-%Y')""",
     ).to_pandas()
     assert len(scores) == len(dated) == len(scores.merge(dated))
-    assert ((scores["split"] == "test") == (scores["issue_year"] == dated["issue_year"].max())).all()
+    is_newest = scores["issue_year"] == dated["issue_year"].max()
+    assert ((scores["split"] == "test") == is_newest).all()
     assert 0.6 < pairwise_auc(scores.query("split == 'test'")) < 0.9
 
 
 def test_the_twelve_month_model_is_calibrated(spark, medium_book):
     scores = training.train_twelve_month_model(spark, medium_book).toPandas()
     outcomes = run_sql(medium_book, statement("outcomes_of_2024")).to_pandas()
-    assert (scores["default"] == scores["loan_id"].isin(outcomes.query("worst == 1")["loan_id"])).all()
+    defaulted = scores["loan_id"].isin(outcomes.query("worst == 1")["loan_id"])
+    assert (scores["default"] == defaulted).all()
     holdout = scores.query("split == 'test'")
     assert 0.6 < pairwise_auc(holdout, "pd") < 0.9
     assert holdout["pd"].mean() == pytest.approx(holdout["default"].mean(), rel=0.1)

@@ -25,7 +25,7 @@ def lines_of(spark, texts):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_any_text_survives_a_round_trip(spark, quoting):
-    pieces = ['"', ",", "\\", " ", "#", "\n", "\0", "￿", "é"]
+    pieces = ['"', ",", "\\", " ", "#", "\n", "\0", "\uffff", "é"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
     records = list(zip(texts, reversed(texts)))
 
@@ -54,15 +54,16 @@ def test_a_line_is_rejected_for_its_first_fault(spark):
         csv_line(balance="1e999"): ("bad_number", 36, "balance"),
         csv_line(term=str(2**63)): ("bad_number", 36, "term"),
     }
-    lines = lines_of(spark, [*faults, HEADER, "", csv_line(term=f"+{2**63 - 1}", balance=".5E-300")])
-    rejected = rejected_lines(lines).orderBy("line_id").select("reason", "field_count", "column_name")
-    assert rejected.collect() == list(faults.values())
+    unusual = csv_line(term=f"+{2**63 - 1}", balance=".5E-300")
+    lines = lines_of(spark, [*faults, HEADER, "", unusual])
+    found = rejected_lines(lines).orderBy("line_id")
+    assert found.select("reason", "field_count", "column_name").collect() == list(faults.values())
     assert accepted_records(lines).select("term", "balance").collect() == [(2**63 - 1, 5e-301)]
 
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     texts = [f"line {i}" for i in range(300)]
-    (tmp_path / "a 1+1%.csv").write_text("﻿" + "\r\n".join(texts[:200]), encoding="utf-8")
+    (tmp_path / "a 1+1%.csv").write_text("\ufeff" + "\r\n".join(texts[:200]), encoding="utf-8")
     (tmp_path / "b.csv").write_text("\n".join(texts[200:]) + "\n")
     for block_bytes in ("300", "1000000"):
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
@@ -78,6 +79,15 @@ def test_a_second_ingestion_replaces_the_first(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejected_lines")).isEmpty()
 
 
+def test_a_folder_that_the_library_did_not_write_is_never_replaced(spark, tmp_path):
+    export = tmp_path / "loans" / "export.csv"
+    export.parent.mkdir()
+    export.write_text(csv_line())
+    with pytest.raises(FileExistsError):
+        ingest_lines(read_lines(spark, str(export)), str(tmp_path))
+    assert export.read_text() == csv_line()
+
+
 def test_inferred_types_and_values_match_pandas(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text(
@@ -89,7 +99,8 @@ def test_inferred_types_and_values_match_pandas(spark, tmp_path):
     read = read_csv(spark, str(path), key="row")
     kinds = ["bigint", "bigint", "double", "double", "string", "boolean", "double"]
     assert [kind for _, kind in read.dtypes] == kinds
-    pd.testing.assert_frame_equal(read.orderBy("row").drop("row").toArrow().to_pandas(), pd.read_csv(path))
+    in_order = read.orderBy("row").drop("row").toArrow().to_pandas()
+    pd.testing.assert_frame_equal(in_order, pd.read_csv(path))
 
 
 def test_inference_stops_at_a_malformed_file(spark, tmp_path):

@@ -97,8 +97,8 @@ def test_no_text_or_leakage_is_left(built):
 
 
 def test_dropped_columns_may_be_absent_and_further_ones_pass_through(book, built):
-    changed = book.drop(*LEAKAGE_COLUMNS, *NONPREDICTIVE_COLUMNS).withColumn("bureau.score", F.lit(7))
-    table, _ = build_features(changed)
+    narrower = book.drop(*LEAKAGE_COLUMNS, *NONPREDICTIVE_COLUMNS)
+    table, _ = build_features(narrower.withColumn("bureau.score", F.lit(7)))
     assert column_values(table, "bureau.score") == [7] * 5
     assert_same_rows(table.drop("bureau.score"), built[0])
 
@@ -183,7 +183,8 @@ def test_a_rebuild_replaces_the_file_and_keeps_case_twins_apart(spark, book, tmp
 
     parts = Path(folder, "features").glob("*.csv")
     rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert sorted((r["loan_id"], r["homeownership_RENT"], r["homeownership_rent__2"]) for r in rows) == [
+    names = ("loan_id", "homeownership_RENT", "homeownership_rent__2")
+    assert sorted(tuple(row[name] for name in names) for row in rows) == [
         ("1", "false", "false"),
         ("2", "true", "false"),
         ("3", "false", "true"),

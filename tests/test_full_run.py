@@ -94,13 +94,14 @@ def test_the_commands_chain_from_exports_to_scores(spark, exports, tmp_path, mon
     assert command("evaluate --model-dir {out}/model --output {out}") == 0
     assert "roc_auc" in capsys.readouterr().out
     assert command("score --model-dir {out}/model --input {exports} --output {out}/scored") == 0
-    scores, loans = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("scored/scores", "loans"))
-    assert scores.count() == loans.count()
+    scores = spark.read.parquet(f"{tmp_path}/scored/scores")
+    assert scores.count() == spark.read.parquet(f"{tmp_path}/loans").count()
 
 
 def test_a_named_query_can_be_listed_and_stored(spark, small_book, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    assert cli.main(["query", "cohort_signals", "--data", small_book, "--output", str(tmp_path)]) == 0
+    folders = ["--data", small_book, "--output", str(tmp_path)]
+    assert cli.main(["query", "cohort_signals", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4

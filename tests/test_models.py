@@ -1,6 +1,8 @@
 """The default forest: training, saving, scoring, evaluating and explaining it."""
 
+from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -65,16 +67,31 @@ def test_the_saved_forest_is_a_plain_mllib_model(model, model_dir):
     assert not {"loan_id", "default", "split"} & {feature.name for feature in model.features}
 
 
-def test_row_order_other_open_loans_and_saving_do_not_change_scores(spark, medium_book, open_book, tmp_path):
+def test_a_save_replaces_the_older_model_and_a_stopped_one_cannot_be_loaded(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    failing_encoder = Mock(**{"save.side_effect": OSError})
+    with pytest.raises(OSError):
+        replace(model, encoder=failing_encoder).save(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        RiskModel.load(spark, str(tmp_path))
+    replace(model, encoder=None).save(spark, str(tmp_path))
+    assert RiskModel.load(spark, str(tmp_path)).encoder is None
+
+
+def test_row_order_other_open_loans_and_saving_do_not_change_scores(
+    spark, medium_book, open_book, tmp_path
+):
     loans = read_loans(spark, medium_book)
-    rearranged = loans.filter("loan_status <> 'Current'").repartition(5).sortWithinPartitions("grade")
+    fewer_open = loans.filter("loan_status <> 'Current'")
+    rearranged = fewer_open.repartition(5).sortWithinPartitions("grade")
     fitted = train_on_loans(rearranged, str(tmp_path)).model
     disguised = open_loans(loans).withColumns(
         {"original_id": F.col("loan_id"), "loan_id": F.lit(1), "balance": F.lit(5.0)}
     )
     rescored = fitted.score(disguised.drop("loan_status", "paid_total"), ["original_id"]).toPandas()
     np.testing.assert_array_equal(
-        rescored.sort_values("original_id")["probability"], open_book.sort_values("loan_id")["probability"]
+        rescored.sort_values("original_id")["probability"],
+        open_book.sort_values("loan_id")["probability"],
     )
 
 
@@ -121,7 +138,8 @@ def test_expected_loss_totals_the_scores(spark, medium_book, model_dir, open_boo
         scored = loans.query("scorable")
         exposure, loss = scored["balance"].sum(), scored.eval("probability * lgd * balance").sum()
         lgd = loans["lgd"].iloc[0]
-        assert row[1:] == pytest.approx((len(loans), len(scored), lgd, exposure, lgd * exposure, loss))
+        expected = (len(loans), len(scored), lgd, exposure, lgd * exposure, loss)
+        assert row[1:] == pytest.approx(expected)
 
 
 def test_streamed_scores_equal_batch_scores(spark, model, model_dir, tmp_path):
@@ -137,7 +155,8 @@ def test_impurity_importances_sum_to_one_and_favour_real_signals(spark, model):
     assert list(shares) == sorted(shares, key=lambda name: (-shares[name], name))
     assert sum(shares.values()) == pytest.approx(1)
     assert {"homeownership_RENT", "homeownership_rent"} <= shares.keys()
-    assert shares["grade"] > shares["initial_listing_status_whole"] + shares["disbursement_method_DirectPay"]
+    noise = shares["initial_listing_status_whole"] + shares["disbursement_method_DirectPay"]
+    assert shares["grade"] > noise
 
 
 def test_donors_are_a_permutation_whatever_the_partitioning(spark, like_a_cluster):
@@ -154,11 +173,14 @@ def test_shuffling_a_constant_costs_nothing_and_a_signal_something(spark, model,
     holdout = spark.read.parquet(f"{model_dir}/holdout").withColumn("term", F.lit(36))
     report = permutation_importance(model, holdout).toPandas().set_index("feature")
     assert len(report) == 29 and (report["test_rows"] == holdout.count()).all()
-    assert np.allclose(report["baseline_auc"], pairwise_auc(model.score_features(holdout).toPandas()))
+    unshuffled = model.score_features(holdout).toPandas()
+    assert np.allclose(report["baseline_auc"], pairwise_auc(unshuffled))
     assert report.loc["term", "auc_drop"] == 0 and report["auc_drop"].max() > 0.005
 
 
-def test_contributions_add_up_to_the_score_and_the_largest_are_the_reasons(spark, awkward_book, model_dir):
+def test_contributions_add_up_to_the_score_and_the_largest_are_the_reasons(
+    spark, awkward_book, model_dir
+):
     loans = open_loans(read_loans(spark, awkward_book))
     reasons = scoring.explain_loan_scores(spark, awkward_book, model_dir=model_dir).collect()
     explained = score_contributions(loans, model_dir).collect()
@@ -167,6 +189,6 @@ def test_contributions_add_up_to_the_score_and_the_largest_are_the_reasons(spark
         credits = sorted(loan.contributions, key=lambda entry: -entry.contribution)
         total = loan.base_probability + sum(entry.contribution for entry in credits)
         assert total == pytest.approx(loan.probability, abs=1e-12)
-        given = sorted((row.position, row.feature) for row in reasons if row.loan_id == loan.loan_id)
+        given = [(row.position, row.feature) for row in reasons if row.loan_id == loan.loan_id]
         expected = [entry.feature for entry in credits if entry.contribution > 0][:4]
-        assert given == (list(enumerate(expected, 1)) or [(None, None)])
+        assert sorted(given) == (list(enumerate(expected, 1)) or [(None, None)])

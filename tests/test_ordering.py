@@ -16,7 +16,11 @@ from creditloom.sources.tables import small_table
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 few_examples = settings(
-    max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 groups = st.sampled_from(["hot", "hot", "hot", "cold", None])
 
@@ -24,7 +28,8 @@ groups = st.sampled_from(["hot", "hot", "hot", "cold", None])
 @few_examples
 @given(st.dictionaries(st.tuples(groups, st.integers(-50, 50)), st.integers(-9, 9), min_size=30))
 def test_running_totals_equal_a_plain_loop(spark, amounts):
-    rows = small_table(spark, [(*key, n) for key, n in amounts.items()], "g string, k bigint, n bigint")
+    entries = [(*key, n) for key, n in amounts.items()]
+    rows = small_table(spark, entries, "g string, k bigint, n bigint")
     result = running_totals(rows, ["g"], [F.desc("k")], ["n"]).collect()
     assert len(result) == len(amounts)
     for row in result:
@@ -37,7 +42,8 @@ def test_running_totals_equal_a_plain_loop(spark, amounts):
 def test_quantiles_equal_numpy(spark, values):
     shares = [0, 0.25, 0.5, 0.9, 1]
     ranked = ranked_values(small_table(spark, zip(values), "value double"), [])
-    assert list(ranked.agg(*map(quantile, shares)).first()) == pytest.approx(np.quantile(values, shares))
+    found = ranked.agg(*map(quantile, shares)).first()
+    assert list(found) == pytest.approx(np.quantile(values, shares))
 
 
 def test_one_large_group_is_numbered_without_gaps_by_several_tasks(spark):
@@ -47,7 +53,7 @@ def test_one_large_group_is_numbered_without_gaps_by_several_tasks(spark):
     assert max(Counter(row.task for row in rows).values()) < 20_000 / 4
 
 
-@pytest.mark.parametrize("few_values", [0, 1_000], ids=["ranked on the cluster", "collected"])
+@pytest.mark.parametrize("few_values", [0, 1_000], ids=["many values", "few values"])
 def test_both_routes_give_the_exact_median(spark, few_values):
     even, odd = [0.1, 0.7, 0.2, 9.0, 0.1, 3.0], [5.0, 1.0, 5.0, -2.0, 4.0]
     rows = zip(even, [*odd, float("nan")], [None] * 6)

@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, column_values, run_sql
 @pytest.fixture
 def many_values(spark):
     return spark.range(200_000, numPartitions=8).selectExpr(
-        "id AS unique", "IF(id % 3 = 0, 0, sqrt(abs(hash(id)))) AS skewed", "string(id % 5000) AS text"
+        "id AS unique",
+        "IF(id % 3 = 0, 0, sqrt(abs(hash(id)))) AS skewed",
+        "string(id % 5000) AS text",
     )
 
 
@@ -77,7 +79,8 @@ def test_correlation_survives_a_large_offset(spark, like_a_cluster):
     rows = spark.range(1_000, numPartitions=5).selectExpr(
         "1e9 + id % 10 AS a", "1e9 + id % 10 + id % 3 AS b", "0.1D AS constant"
     )
-    expected = np.corrcoef(np.arange(1_000) % 10, np.arange(1_000) % 10 + np.arange(1_000) % 3)[0, 1]
+    ids = np.arange(1_000)
+    expected = np.corrcoef(ids % 10, ids % 10 + ids % 3)[0, 1]
     found = column_values(column_correlations(rows, rows.columns), "correlation", "column_b")
     assert found == [pytest.approx(expected), None, None]
 

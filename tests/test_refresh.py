@@ -29,7 +29,13 @@ def content(table):
 def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
     expected = {}
-    for batch in ({"a": 1, "b": 2, "x": None}, {"a": None, "c": 3}, {"a": 4, "c": None}, {"b": 5}, {"d": 6}):
+    for batch in (
+        {"a": 1, "b": 2, "x": None},
+        {"a": None, "c": 3},
+        {"a": 4, "c": None},
+        {"b": 5},
+        {"d": 6},
+    ):
         table.upsert(changes(spark, **batch))
         expected = {key: value for key, value in (expected | batch).items() if value is not None}
         assert content(table) == expected
@@ -47,8 +53,9 @@ def test_an_unfinished_write_is_invisible_and_can_be_redone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     assert not table.exists() and table.read("key string, value bigint").isEmpty()
     table.upsert(changes(spark, a=1))
+    failure = F.expr("bigint(raise_error('stopped'))")
     with pytest.raises(PySparkException, match="stopped"):
-        table.upsert(changes(spark, a=2).repartition(2).withColumn("value", F.expr("bigint(raise_error('stopped'))")))
+        table.upsert(changes(spark, a=2).repartition(2).withColumn("value", failure))
     assert content(table) == {"a": 1}
 
     table.upsert(changes(spark, a=3, b=3))
@@ -67,8 +74,9 @@ def test_merging_in_any_batches_gives_the_same_book(spark, awkward_book, tmp_pat
     assert_same_rows(merged.select(expected.column_names), expected)
     unserviced = loans.drop(*SERVICED_COLUMNS)
     assert_same_rows(merged.select(unserviced.columns), unserviced)
-    strays = run_sql(awkward_book, "SELECT DISTINCT * FROM loan_updates ANTI JOIN loans USING (loan_id)")
-    assert_same_rows(unmatched_updates(spark, str(tmp_path)).read().select(updates.columns), strays)
+    strays = "SELECT DISTINCT * FROM loan_updates ANTI JOIN loans USING (loan_id)"
+    set_aside = unmatched_updates(spark, str(tmp_path)).read()
+    assert_same_rows(set_aside.select(updates.columns), run_sql(awkward_book, strays))
 
 
 def test_the_refreshed_table_holds_todays_cohort_in_the_old_encoding(spark, awkward_book, tmp_path):

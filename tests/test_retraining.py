@@ -34,8 +34,9 @@ def test_the_loop_retrains_on_change_and_promotes_only_a_better_model(spark, tmp
     loop = partial(retrain_if_needed, loans, registry=registry, estimator=forest)
 
     def history(updates, applications):
-        tables = table(spark, "loan_updates", updates), table(spark, "loan_applications", applications)
-        return loop(*tables).orderBy("version").collect()
+        reports = table(spark, "loan_updates", updates)
+        arriving = table(spark, "loan_applications", applications)
+        return loop(reports, arriving).orderBy("version").collect()
 
     (first,) = history([], usual)
     assert (first.trigger, first.promoted, first.deployed) == ("initial", True, True)

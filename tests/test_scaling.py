@@ -27,7 +27,7 @@ def plan_of(spark, small_book, capsys):
 
 @pytest.fixture
 def skewed(spark):
-    rows = spark.range(6_000).selectExpr("id", "element_at(array('hot', 'hot', 'stray', NULL), int(id % 4) + 1) AS key")
+    rows = spark.range(6_000).selectExpr("id", "array('hot', 'hot', 'stray', NULL)[id % 4] AS key")
     return rows, small_table(spark, [("hot", 1), ("unused", 2)], "key string, rate bigint")
 
 
@@ -39,8 +39,8 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 def test_time_and_range_filters_reach_the_scans(plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of("expected_loss_backtest")))
-    for condition in ("LessThan(effective_at", "LessThan(estimated_at", "LessThanOrEqual(pd", "GreaterThan(balance"):
-        assert condition in pushed
+    assert "LessThan(effective_at" in pushed and "LessThan(estimated_at" in pushed
+    assert "LessThanOrEqual(pd" in pushed and "GreaterThan(balance" in pushed
 
 
 @pytest.mark.parametrize("name", ["feature_table", "assemble_feature_vectors", "balanced_weights"])

@@ -35,7 +35,7 @@ def class_counts(rows, part):
 
 
 def flattened(quotas):
-    return Counter({(part, label): n for part, sizes in quotas.items() for label, n in sizes.items()})
+    return Counter({(part, label): quotas[part][label] for part in quotas for label in (0, 1)})
 
 
 @without_a_database
@@ -106,7 +106,8 @@ def test_repeated_keys_and_odd_labels_are_refused(spark):
 
 
 def test_the_standing_holdout_takes_a_fifth(spark):
-    assert labelled(spark, 100_000).filter(in_standing_holdout()).count() == pytest.approx(20_000, rel=0.03)
+    held_out = labelled(spark, 100_000).filter(in_standing_holdout())
+    assert held_out.count() == pytest.approx(20_000, rel=0.03)
 
 
 def test_both_parts_are_written_and_match_the_report(spark, awkward_book, tmp_path):

@@ -66,13 +66,15 @@ def test_the_wide_feature_table(spark, awkward_book):
 
 def test_categories_alone(spark, awkward_book):
     listed = list_indicators(steps.categories_encoded(spark, awkward_book))
-    expected = select(awkward_book, "loan_id, cohort.grade, indicators FROM built JOIN cohort USING (loan_id)")
+    selection = "loan_id, cohort.grade, indicators FROM built JOIN cohort USING (loan_id)"
+    expected = select(awkward_book, selection)
     assert_same_rows(listed.select(expected.column_names), expected)
 
 
 def test_medians_alone(spark, awkward_book):
     expected = select(awkward_book, "loan_id, emp_length, debt_to_income FROM built")
-    assert_same_rows(steps.medians_filled(spark, awkward_book).select(expected.column_names), expected)
+    filled = steps.medians_filled(spark, awkward_book)
+    assert_same_rows(filled.select(expected.column_names), expected)
 
 
 def test_the_whole_book_is_encoded_like_the_cohort(spark, awkward_book):
@@ -91,4 +93,4 @@ def test_the_trainer_reads_only_complete_rows(spark, awkward_book):
 
 def test_the_label_map_is_sorted_with_a_null_status_last(spark, awkward_book):
     expected = run_sql(awkward_book, statement("distinct_label_map")).to_pylist()
-    assert [row.asDict() for row in steps.distinct_label_map(spark, awkward_book).collect()] == expected
+    assert steps.distinct_label_map(spark, awkward_book).toArrow().to_pylist() == expected

@@ -30,7 +30,8 @@ def test_streamed_lines_land_exactly_once(spark, tmp_path):
     query = streams.stream_ingest_loan_csv
     ledger = run_in_waves(spark, query, awkward_tables(), ["loan_csv_lines"], tmp_path)
     assert_same_rows(ledger, run_sql(tmp_path / "data", statement(query.__name__)))
-    for name, batch_query in [("loans", "ingest_loan_csv"), ("rejected_lines", "rejected_csv_lines")]:
+    batch_queries = {"loans": "ingest_loan_csv", "rejected_lines": "rejected_csv_lines"}
+    for name, batch_query in batch_queries.items():
         written = spark.read.parquet(str(tmp_path / "output" / name)).drop("batch")
         assert_same_rows(written, run_sql(tmp_path / "data", statement(batch_query)))
 
@@ -41,7 +42,7 @@ def test_sharding_hot_loans_changes_no_match(spark, awkward_book, tmp_path):
     assert found.in_estimates == found.in_reports == [HOT_LOAN, SUSPENSE_ACCOUNT]
 
     hot = estimates.HotLoans([HOT_LOAN, *range(20, 60)], [HOT_LOAN, SUSPENSE_ACCOUNT], shards=3)
-    arriving = (stream_table(spark, awkward_book, name, files) for name, files in zip(names, (2, 1)))
+    arriving = (stream_table(spark, awkward_book, name, n) for name, n in zip(names, (2, 1)))
     estimates.start_outcome_matching(*arriving, str(tmp_path), lambda: hot).awaitTermination()
     expected = run_sql(awkward_book, statement("stream_estimate_outcomes"))
     assert_same_rows(estimates.read_outcomes(spark, str(tmp_path)), expected)
