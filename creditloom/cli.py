@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.features import build_feature_file
 from creditloom.jobs.full_run import FullRun
-from creditloom.jobs.ingest import as_loan_book, ingest_lines
+from creditloom.jobs.ingest import as_loan_book, ingest_lines, read_exports
 from creditloom.jobs.profile import profile_book
 from creditloom.jobs.scoring import score_loans
 from creditloom.jobs.training import evaluate_saved_model, train_on_feature_file
@@ -22,8 +22,9 @@ from creditloom.operators.validation import gate_report, rule_violations
 from creditloom.plans.catalog import QUERIES
 from creditloom.policy import LOAN_KEY
 from creditloom.session import build_session
-from creditloom.sources.csv_files import read_csv, read_lines
+from creditloom.sources.csv_files import read_csv
 from creditloom.sources.tables import write_table
+from creditloom.streaming.ingest import read_file_ledger, start_folder_ingestion
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -42,17 +43,23 @@ def _loans(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "csv":
         return read_csv(spark, args.input, key=LOAN_KEY)
     if args.format == "export":
-        return as_loan_book(ingest_lines(read_lines(spark, args.input), args.output).records)
+        return as_loan_book(ingest_lines(read_exports(spark, args.input), args.output).records)
     table = spark.read.parquet(args.input)
     return table if LOAN_KEY in table.columns else as_loan_book(table)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of headed CSV exports, and quarantine the lines that cannot be read."""
-    ingested = ingest_lines(read_lines(spark, args.input), args.output)
+    ingested = ingest_lines(read_exports(spark, args.input), args.output)
     return ingested.rejected.groupBy("reason").count()
 
 
+def follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the exports that are new in a folder, each exactly once, and keep a ledger of files."""
+    start_folder_ingestion(spark, args.input, args.output, args.every).awaitTermination()
+    return read_file_ledger(spark, args.output)
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the profiling reports of a loan book."""
     return profile_book(_loans(spark, args), args.output)["cohort_signals"]
@@ -97,9 +104,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a data folder; with --output, store its rows there as 'result'."""
     named = QUERIES[args.name]
     accepted = inspect.signature(named).parameters
-    if args.model_dir and "model_dir" not in accepted:
-        raise ValueError(f"{args.name} does not use a saved model")
-    options = {k: v for k, v in _given(args, "output", "model_dir").items() if k in accepted}
+    options = _given(args, "model_dir", "every")
+    if unusable := options.keys() - accepted.keys():
+        raise ValueError(f"{args.name} takes no --{min(unusable).replace('_', '-')}")
+    if "output" in accepted:
+        options["output"] = args.output
     result = named(spark, args.data, **options)
     return write_table(result, args.output, "result") if args.output else result
 
@@ -118,9 +127,9 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    stages = (ingest, profile, validate, features, train, evaluate, score, run)
+    stages = (ingest, follow, profile, validate, features, train, evaluate, score, run)
     options = {command: add(command) for command in stages}
-    for command in (ingest, profile, validate, features, score, run):
+    for command in (ingest, follow, profile, validate, features, score, run):
         options[command].add_argument("--input", required=True, help="file or folder to read")
     for command in (profile, validate, features, score):
         options[command].add_argument(
@@ -129,7 +138,7 @@ def _parser() -> ArgumentParser:
             default="export",
             help="export: CSV with the declared loan columns (default); csv: any headed CSV",
         )
-    for command in (ingest, profile, validate, features, evaluate, score, run):
+    for command in (ingest, follow, profile, validate, features, evaluate, score, run):
         options[command].add_argument("--output", required=True, help="folder to write in")
     for command in (train, evaluate, score):
         options[command].add_argument("--model-dir", required=True, help="folder of the model")
@@ -147,6 +156,8 @@ def _parser() -> ArgumentParser:
     named.add_argument("--data", required=True, help="folder with the <table>.parquet inputs")
     named.add_argument("--output", help="folder to write in")
     named.add_argument("--model-dir", help="a saved model to use instead of training one")
+    for streaming in (options[follow], named):
+        streaming.add_argument("--every", help="keep a stream running, such as every '5 minutes'")
     return parser
 
 

@@ -1,5 +1,6 @@
 """Naming columns safely, and picking them by name or type."""
 
+import json
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant_array(values: Iterable[str | int], kind: str = "string") -> Column:
+    """An array literal, sent to Spark in one call where ``F.lit`` makes one for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def unfused(name: str) -> Column:
     """A column, unchanged, that keeps its projection out of whole-stage code generation.
 

@@ -51,9 +51,15 @@ _SURELY_FIT = {
 }
 
 
-def unless_missing(text: Column) -> Column:
-    """The text, or null if it is a missing-value marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def is_missing(text: Column) -> Column:
+    """Whether text is null or a missing-value marker."""
+    return text.isNull() | text.isin(*MISSING_MARKERS)
+
+
+def unless_missing(text: str) -> Column:
+    """The text that a SQL expression gives, or null if it is a missing-value marker."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"IF({text} IN ({markers}), NULL, {text})")
 
 
 def split_record(line: Column) -> Column:
@@ -62,6 +68,17 @@ def split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
 
 
+def split_sound_record(line: Column, width: int) -> Column:
+    """:func:`split_record`, quicker, for a line known to be sound and to have ``width`` fields.
+
+    Unless a field holds a comma or a quote, such a line's quotes can simply be removed.
+    """
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    is_simple = (commas == width - 1) & ~line.contains('""')
+    unquoted = F.replace(line, F.lit('"'))
+    return F.when(is_simple, F.split(unquoted, ",")).otherwise(split_record(line))
+
+
 def is_ordinary_record(line: Column, types: Sequence[str]) -> Column:
     """A quick test that a line is sound and each field fits its type, by one pattern.
 
@@ -95,7 +112,15 @@ def fits(text: Column, kind: str) -> Column:
     raise ValueError(f"CSV fields cannot be read as {kind}")
 
 
-def field_value(field: Column, kind: str) -> Column:
-    """The typed value of a field of :func:`split_record` that is missing or fits its type."""
+def narrowest_type(text: Column) -> Column:
+    """The first of bigint, double, boolean and string that text fits; null if it is missing."""
+    narrowest = F.when(is_missing(text), None)
+    for kind in ("bigint", "double", "boolean"):
+        narrowest = narrowest.when(fits(text, kind), kind)
+    return narrowest.otherwise("string")
+
+
+def field_value(field: str, kind: str) -> Column:
+    """The typed value of a split field, given as SQL, that is missing or fits its type."""
     text = unless_missing(field)
     return F.replace(text, F.lit('""'), F.lit('"')) if kind == "string" else text.try_cast(kind)

@@ -10,6 +10,7 @@ from creditloom.operators.encoder import FeatureEncoder, build_features
 from creditloom.operators.features import prepare_cohort
 from creditloom.operators.selection import distinct_applications
 from creditloom.operators.splitting import SPLIT, TEST, TRAIN, Holdout, stratified_split
+from creditloom.policy import APPLICATION_TIMES
 from creditloom.sources.feature_file import read_feature_file, write_feature_file
 from creditloom.sources.tables import write_table
 
@@ -48,5 +49,5 @@ def encode_applications(applications: DataFrame, encoder_dir: str, output: str)
     """Write ``encoded_applications``: each application once, in the columns used for training."""
     encoder = FeatureEncoder.load(applications.sparkSession, encoder_dir)
     # Encoded rows are narrow and of fixed width, so copies are cheaper to drop afterwards.
-    encoded = encoder.transform(applications.drop("submitted_at", "received_at"))
+    encoded = encoder.transform(applications.drop(*APPLICATION_TIMES))
     return write_table(distinct_applications(encoded), output, "encoded_applications")

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.jobs.features import build_feature_file
-from creditloom.jobs.ingest import LOAN_TABLE, as_loan_book, ingest_lines
+from creditloom.jobs.ingest import LOAN_TABLE, as_loan_book, ingest_lines, read_exports
 from creditloom.jobs.training import evaluate_saved_model, train_on_feature_file
+from creditloom.models.estimators import random_forest, settings_of
 from creditloom.operators.csv_lines import is_skipped
 from creditloom.operators.features import require_feature_inputs
 from creditloom.operators.profiling import null_profile
 from creditloom.operators.selection import resolved_loans
 from creditloom.operators.splitting import TEST, TRAIN
 from creditloom.policy import LOAN_KEY
-from creditloom.sources.csv_files import read_lines
 from creditloom.sources.files import child, exists, fingerprint, read_json, write_json
 from creditloom.sources.tables import small_table, write_table
 
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 Figures = dict[str, int | float | None]
 LineReader = Callable[[SparkSession, str], DataFrame]
 
+_MODEL_STAGES = ("train", "evaluate")
 _COUNTS = (
     "lines",
     "skipped",
@@ -50,7 +51,8 @@ class FullRun:
     """The stages from the CSV files at ``source`` to the model in ``<output>/model``.
 
     ``read`` turns the source into lines; pass another reader for lines kept in a table. If the
-    source's files change, the next run starts again from the first stage.
+    source's files change, the next run starts again from the first stage; if only the estimator's
+    settings do, from the training.
     """
 
     def __init__(
@@ -58,14 +60,14 @@ class FullRun:
         spark: SparkSession,
         source: str,
         output: str,
-        read: LineReader = read_lines,
+        read: LineReader = read_exports,
         estimator: Estimator | None = None,
     ):
         self.spark = spark
         self.source = source
         self.output = output
         self.read = read
-        self.estimator = estimator
+        self.estimator = estimator or random_forest()
         self.features_dir = child(output, "feature_file")
         self.model_dir = child(output, "model")
         self._progress_path = child(output, "progress.json")
@@ -95,10 +97,14 @@ class FullRun:
         except JSONDecodeError:
             log.warning("%s was cut short; starting from the first stage", self._progress_path)
             return {}
-        return progress["finished"] if progress["source"] == source else {}
+        if progress["source"] != source:
+            return {}
+        stale = () if progress["estimator"] == settings_of(self.estimator) else _MODEL_STAGES
+        return {name: stage for name, stage in progress["finished"].items() if name not in stale}
 
     def _record(self, source: str, finished: dict[str, Figures]) -> None:
-        write_json(self.spark, self._progress_path, {"source": source, "finished": finished})
+        made_from = {"source": source, "estimator": settings_of(self.estimator)}
+        write_json(self.spark, self._progress_path, {**made_from, "finished": finished})
 
     def _loans(self) -> DataFrame:
         return as_loan_book(self.spark.read.parquet(child(self.output, LOAN_TABLE)))

@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.concurrency import run_together
-from creditloom.operators.csv_lines import accepted_records, rejected_lines
+from creditloom.operators.csv_lines import accepted_records, rejected_lines, require_declared_header
 from creditloom.operators.joins import spread
 from creditloom.policy import LOAN_KEY
+from creditloom.sources.csv_files import read_lines
 from creditloom.sources.files import child
 from creditloom.sources.schemas import LOAN_RECORD
 from creditloom.sources.tables import write_table
@@ -26,12 +27,19 @@ class Ingested:
     rejected: DataFrame
 
 
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the loan exports at a path. Exports with other columns are refused."""
+    lines = read_lines(spark, path)
+    require_declared_header(lines)
+    return lines
+
+
 def ingest_lines(
-    lines: DataFrame, output: str, record: StructType = LOAN_RECORD, partition: str | None = None
+    lines: DataFrame, output: str, record: StructType = LOAN_RECORD, batch: int | None = None
 ) -> Ingested:
     """Write readable lines to ``loans`` and the others, with a reason, to ``rejected_lines``.
 
-    Given a ``partition``, such as ``batch=7``, only that part of both tables is replaced.
+    Given a stream's ``batch``, only that batch's partition of both tables is replaced.
     """
     lines = spread(lines, "line_id")
     tables = {
@@ -39,12 +47,12 @@ def ingest_lines(
         QUARANTINE_TABLE: rejected_lines(lines, record),
     }
     writes = (
-        partial(write_table, rows, output, child(name, partition) if partition else name)
+        partial(write_table, rows, output, name if batch is None else child(name, f"batch={batch}"))
         for name, rows in tables.items()
     )
     return Ingested(*run_together(lines.sparkSession, writes))
 
 
 def as_loan_book(records: DataFrame) -> DataFrame:
-    """Ingested records as a loan book: the line's number is the key, and its file is no column."""
-    return records.drop("file_name").withColumnRenamed("line_id", LOAN_KEY)
+    """Ingested records as a loan book: the line's number is the key, its origin no column."""
+    return records.drop("file_name", "batch").withColumnRenamed("line_id", LOAN_KEY)

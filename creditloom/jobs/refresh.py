@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.concurrency import run_together
 from creditloom.functions.status import known_label
 from creditloom.operators.encoder import FeatureEncoder, build_features
 from creditloom.operators.joins import lookup_join
-from creditloom.operators.servicing import REPORT_ORDER, winning_updates
+from creditloom.operators.servicing import CHANGED, REPORT_ORDER, apply_updates, winning_updates
 from creditloom.policy import LABEL, LOAN_KEY, STATUS
 from creditloom.sources.files import child
 from creditloom.sources.keyed_table import DELETED, KeyedTable
+from creditloom.sources.tables import write_table
 from creditloom.sources.workspace import materialize
 
 
@@ -29,34 +31,27 @@ def stored_features(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def merge_updates(loans: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Merge reports into the stored book, which starts as a copy of ``loans``, and return it.
+    """Merge reports into the stored book, set aside those that name no loan, and return the book.
 
-    A report is applied only if it is newer than the one a row rests on. Reports may therefore
-    come in any batches, in any order, or twice. Only the changed rows are written.
+    The first merge stores a copy of ``loans`` with its reports applied. Later ones write only the
+    rows that change, and never let an older report overwrite a newer one.
     """
     spark = loans.sparkSession
     book = stored_book(spark, folder)
-    if not book.exists():
-        types = dict(updates.dtypes)
-        unreported = {name: F.lit(None).cast(types[name]) for name in REPORT_ORDER}
-        book.replace(loans.withColumns(unreported))
-    stored = book.read()
+    is_stored = book.exists()
+    before = book.read() if is_stored else loans
     winners = materialize(winning_updates(updates))
 
-    unknown_loans = materialize(winners.select(LOAN_KEY).join(stored, LOAN_KEY, "left_anti"))
-    unmatched = lookup_join(updates, unknown_loans, [LOAN_KEY], "left_semi")
-    unmatched_updates(spark, folder).upsert(unmatched.distinct())
-
-    reported = [name for name in winners.columns if name != LOAN_KEY]
-    report = F.col("_report")
-    report_order = F.struct(*(report[name].alias(name) for name in REPORT_ORDER))
-    is_newer = report_order > F.struct(*REPORT_ORDER)
-    book.upsert(
-        stored.join(winners.select(LOAN_KEY, F.struct(*reported).alias("_report")), LOAN_KEY)
-        .filter(F.col("update_id").isNull() | is_newer)
-        .withColumns({name: report[name] for name in reported})
-        .drop("_report")
-    )
+    def merge() -> None:
+        merged = apply_updates(before, winners)
+        book.upsert((merged.filter(CHANGED) if is_stored else merged).drop(CHANGED))
+
+    def set_aside() -> None:
+        unknown_loans = materialize(winners.select(LOAN_KEY).join(before, LOAN_KEY, "left_anti"))
+        unmatched = lookup_join(updates, unknown_loans, [LOAN_KEY], "left_semi")
+        unmatched_updates(spark, folder).upsert(unmatched.distinct())
+
+    run_together(spark, [merge, set_aside])
     return book.read()
 
 
@@ -64,7 +59,9 @@ def refresh_features(loans: DataFrame, updates: DataFrame, folder: str) -> DataF
     """Insert, relabel and delete rows of the stored feature table, and return it.
 
     The table starts as the features of the book as cut, and keeps that book's medians and levels.
-    ``updates`` must hold all reports so far on each loan that it names.
+    ``updates`` must hold all reports so far on each loan that it names. The new labels are stored
+    first, as ``last_relabelled``. Spark then knows their size, and leaves the wide loan rows
+    unshuffled whenever the labels are few enough to broadcast.
     """
     spark = loans.sparkSession
     table = stored_features(spark, folder)
@@ -81,7 +78,7 @@ def refresh_features(loans: DataFrame, updates: DataFrame, folder: str) -> DataF
         .filter(~F.col(LABEL).eqNullSafe(F.col("stored_label")))
         .drop("stored_label")
     )
-    encoder = FeatureEncoder.load(spark, folder)
-    changes = encoder.transform(loans.drop(STATUS).join(outdated, LOAN_KEY))
+    relabelled = loans.drop(STATUS).join(write_table(outdated, folder, "last_relabelled"), LOAN_KEY)
+    changes = FeatureEncoder.load(spark, folder).transform(relabelled)
     table.upsert(changes.withColumn(DELETED, F.col(LABEL).isNull()))
     return table.read()

@@ -24,7 +24,7 @@ from creditloom.operators.selection import distinct_applications, labelled_cohor
 from creditloom.operators.servicing import with_current_status
 from creditloom.operators.splitting import class_sizes, in_standing_holdout
 from creditloom.operators.validation import split_by_completeness
-from creditloom.policy import LABEL, LOAN_KEY, STATUS
+from creditloom.policy import APPLICATION_TIMES, LABEL, LOAN_KEY, STATUS
 from creditloom.sources.files import child
 from creditloom.sources.tables import write_table
 
@@ -73,7 +73,8 @@ def read_signals(
         return both.agg(F.count("earlier"), F.count_if(differs)).first()
 
     def measure_drift() -> dict[str, float]:
-        indexes = stability_index(trained_on, distinct_applications(applications))
+        inputs = drop_nonpredictive(applications).drop(*APPLICATION_TIMES)
+        indexes = stability_index(trained_on, distinct_applications(inputs))
         return dict(indexes.select("column_name", "psi").collect())
 
     (known, changed), psi = run_together(cohort.sparkSession, [count_outcomes, measure_drift])
@@ -131,6 +132,13 @@ def _add_version(
     )
 
 
+def _already_answered(signals: Signals, last: Decision) -> bool:
+    """Whether the last challenger was trained for these very reasons, and lost."""
+    reasons = (last.trigger, last.changed_outcomes, last.drifted_columns)
+    unchanged = reasons == (signals.trigger, signals.changed_outcomes, signals.drifted_columns)
+    return unchanged and not last.promoted
+
+
 def retrain_if_needed(
     loans: DataFrame,
     updates: DataFrame,
@@ -141,7 +149,8 @@ def retrain_if_needed(
 ) -> DataFrame:
     """Run the loop once, and return the registry's history.
 
-    An empty registry first gets a model of the book as cut.
+    An empty registry first gets a model of the book as cut. A challenger that lost is not trained
+    again until something further changes, so the loop can be run on a schedule.
     """
     estimator = estimator or random_forest()
     if registry.deployed_version() is None:
@@ -151,7 +160,7 @@ def retrain_if_needed(
     trained_on = registry.spark.read.parquet(child(champion_dir, _COHORT_TABLE))
     cohort = _cohort(with_current_status(loans, updates))
     signals = read_signals(trained_on, cohort, applications, policy)
-    if signals.trigger:
+    if signals.trigger and not _already_answered(signals, registry.decisions()[-1]):
         _add_version(registry, cohort, signals, policy, estimator)
     else:
         log.info("Nothing calls for retraining: %s", signals)

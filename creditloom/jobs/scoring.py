@@ -14,6 +14,10 @@ UNCALIBRATED_NOTICE = (
     "The probability is the score of a class-weighted model fitted on resolved loans. It is "
     "uncalibrated and has no time horizon, so these losses rank risk and are not a forecast."
 )
+TWELVE_MONTH_NOTICE = (
+    "The probability is that of being reported late or charged off within 12 months, as learned "
+    "from the year after the cut. Late loans that recover count as defaults, so losses err high."
+)
 
 
 def score_loans(loans: DataFrame, model_dir: str, output: str, key: str = LOAN_KEY) -> DataFrame:
@@ -23,18 +27,22 @@ def score_loans(loans: DataFrame, model_dir: str, output: str, key: str = LOAN_K
 
 
 def price_open_book(
-    loans: DataFrame, lgd_rates: DataFrame, model_dir: str, output: str
+    loans: DataFrame,
+    lgd_rates: DataFrame,
+    model_dir: str,
+    output: str,
+    notice: str = UNCALIBRATED_NOTICE,
 ) -> DataFrame:
-    """Write the open loans' expected losses under a saved forest, and their totals by sub-grade.
+    """Write the open loans' expected losses under a saved model, and their totals by sub-grade.
 
-    ``UNCALIBRATED_NOTICE`` goes with them, in ``notice.json`` and as the comment of the column.
+    ``notice`` says what the model's probability means. It goes with the losses, in ``notice.json``
+    and as the comment of the column.
     """
     spark = loans.sparkSession
     model = RiskModel.load(spark, model_dir)
     at_risk = exposures(spread(open_loans(loans), LOAN_KEY), lgd_rates, "inner")
     scored = model.score(at_risk, keep=[LOAN_KEY, "sub_grade", "lgd", "ead"])
     losses = write_table(with_expected_loss(scored, pd=PROBABILITY), output, "loan_losses")
-    comment = {"comment": UNCALIBRATED_NOTICE}
-    totals = losses_by_sub_grade(losses).withMetadata("expected_loss", comment)
-    write_json(spark, child(output, "notice.json"), {"notice": UNCALIBRATED_NOTICE})
+    totals = losses_by_sub_grade(losses).withMetadata("expected_loss", {"comment": notice})
+    write_json(spark, child(output, "notice.json"), {"notice": notice})
     return write_table(totals, output, "sub_grade_losses")

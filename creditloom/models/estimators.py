@@ -1,5 +1,6 @@
 """The MLlib estimators behind the default models, with every setting that matters spelled out."""
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 
 from creditloom.models.forest import Forest
@@ -11,6 +12,11 @@ WEIGHT = "_weight"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
 
 
+def settings_of(estimator: Estimator) -> dict[str, object]:
+    """Every parameter of an estimator by name, defaults included."""
+    return {param.name: value for param, value in estimator.extractParamMap().items()}
+
+
 def random_forest(
     trees: int = 200, max_depth: int = 6, min_leaf_rows: int = 1, seed: int = SEED
 ) -> Forest:
@@ -27,8 +33,8 @@ def random_forest(
         bootstrap=True,
         featureSubsetStrategy="sqrt",
         maxBins=32,
-        # Remembering each row's node pays only where the growing trees are costly to ship.
-        cacheNodeIds=max_depth > 8,
+        # Each row's node is remembered, instead of being found from the root in every pass.
+        cacheNodeIds=True,
         seed=seed,
         **_COLUMNS,
     )

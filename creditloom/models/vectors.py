@@ -17,8 +17,8 @@ def model_features(encoded: DataFrame) -> list[Feature]:
 
 def feature_array(features: Sequence[Feature]) -> Column:
     """The features as an array of doubles; indicators become 1 or 0, and a null becomes NaN."""
-    values = ", ".join(f"CAST({quoted(feature.column)} AS DOUBLE)" for feature in features)
-    return F.expr(f"transform(array({values}), value -> coalesce(value, double('NaN')))")
+    values = (f"coalesce(double({quoted(feature.column)}), double('NaN'))" for feature in features)
+    return F.expr(f"array({', '.join(values)})")
 
 
 def assemble_vectors(encoded: DataFrame) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import columns_ending
 from creditloom.functions.numbers import ratio, round_half_even
 from creditloom.functions.status import is_default, is_open, is_resolved
-from creditloom.operators.metrics import auc_of_ladder, score_ladder
+from creditloom.operators.metrics import auc_of_ladder, ladder_of_counts, outcome_counts
 from creditloom.operators.ordering import with_position
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     EXACT_NUMBER,
     for_every_column,
-    number_cells,
-    present_cells,
     summarize_columns,
+    tally_cells,
+    tally_numbers,
 )
 from creditloom.operators.selection import (
     is_present,
@@ -139,9 +139,8 @@ def default_rate_by_segment(loans: DataFrame, names: Sequence[str]) -> DataFrame
     cohort = labelled_cohort(loans)
     overall = cohort.agg(F.avg(LABEL)).scalar()
     return (
-        present_cells(cohort, names, "string", keep=[LABEL])
-        .groupBy(COLUMN_NAME, F.col("value").alias("level"))
-        .agg(F.count("*").alias("loans"), F.sum(LABEL).alias("defaults"))
+        tally_cells(cohort, names, "string", outcome_counts())
+        .withColumnRenamed("value", "level")
         .withColumn("default_rate", ratio("defaults", "loans"))
         .withColumn("lift", ratio("default_rate", overall))
     )
@@ -149,9 +148,9 @@ def default_rate_by_segment(loans: DataFrame, names: Sequence[str]) -> DataFrame
 
 def leakage_screen(loans: DataFrame, names: Sequence[str]) -> DataFrame:
     """How well each numeric column alone separates the outcomes; near 1 suggests leakage."""
-    values = number_cells(labelled_cohort(loans), names, keep=[LABEL])
+    counts = tally_numbers(labelled_cohort(loans), names, outcome_counts())
     measured = (
-        score_ladder(values, [COLUMN_NAME], EXACT_NUMBER)
+        ladder_of_counts(counts, [COLUMN_NAME], EXACT_NUMBER)
         .groupBy(COLUMN_NAME)
         .agg(F.sum("loans").alias("value_count"), auc_of_ladder().alias("auc"))
     )

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.functions.columns import unfused
+from creditloom.functions.columns import constant_array, unfused
 from creditloom.functions.csv_text import (
     field_value,
     fits,
+    is_missing,
     is_ordinary_record,
+    narrowest_type,
     split_record,
-    unless_missing,
+    split_sound_record,
 )
 from creditloom.functions.numbers import flag, sum_or_zero
 from creditloom.functions.status import is_resolved
@@ -45,15 +47,34 @@ def is_skipped(record: StructType = LOAN_RECORD) -> Column:
     return F.col("line_text").isin("", ",".join(record.names))
 
 
+def require_declared_header(lines: DataFrame, record: StructType = LOAN_RECORD) -> None:
+    """Fail if a file's header has other columns than declared, or has them in another order.
+
+    Fields are read by position, so such a file could put its values in the wrong columns without
+    a single line being rejected. A header is a line that names most of the declared columns.
+    """
+    unquoted = F.replace("line_text", F.lit('"'))
+    declared = F.array_intersect(F.split(unquoted, ","), constant_array(record.names))
+    # Records hold numbers, and leaving those lines out first saves splitting them.
+    foreign = (
+        lines.filter(~F.col("line_text").rlike(r',"?[0-9.]+"?,'))
+        .filter((F.array_size(declared) > len(record) / 2) & (unquoted != ",".join(record.names)))
+        .agg(F.count("*"), F.min("file_name"))
+    )
+    headers, example = foreign.first()
+    if headers:
+        raise ValueError(f"{headers} headers differ from the declared columns, one in {example}")
+
+
 def _first_unfit_column(record: StructType) -> Column:
     types = _types(record)
 
     def is_unfit(field: Column, kind: Column) -> Column:
         checks = (F.when(kind == name, ~fits(field, name)) for name in dict.fromkeys(types))
-        return unless_missing(field).isNotNull() & F.coalesce(*checks)
+        return ~is_missing(field) & F.coalesce(*checks)
 
-    unfit = F.zip_with(_fields(), F.lit(types), is_unfit)
-    return F.get(F.lit(record.names), F.array_position(unfit, True).cast("int") - 1)
+    unfit = F.zip_with(_fields(), constant_array(types), is_unfit)
+    return F.get(constant_array(record.names), F.array_position(unfit, True).cast("int") - 1)
 
 
 def _rejection_reason(record: StructType) -> Column:
@@ -69,12 +90,13 @@ def _rejection_reason(record: StructType) -> Column:
 def accepted_records(lines: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
     """``line_id``, ``file_name`` and the typed fields of every readable line."""
     values = (
-        field_value(F.get("fields", index), kind).alias(name)
+        field_value(f"get(fields, {index})", kind).alias(name)
         for index, (name, kind) in enumerate(zip(record.names, _types(record)))
     )
+    fields = split_sound_record(F.col("line_text"), len(record))
     return (
         lines.filter(~is_skipped(record) & _rejection_reason(record).isNull())
-        .select("line_id", "file_name", _fields().alias("fields"))
+        .select("line_id", "file_name", fields.alias("fields"))
         .select(unfused("line_id"), "file_name", *values)
     )
 
@@ -129,15 +151,14 @@ def field_types_by_file(lines: DataFrame, record: StructType = LOAN_RECORD) -> D
     Fields of well-formed lines are counted as missing, integers, decimals or others. One stray
     word makes a column text, and one missing value makes a whole-number column a double.
     """
-    text = F.col("text")
-    kind = (
-        F.when(unless_missing(text).isNull(), "missing")
-        .when(fits(text, "bigint"), "integers")
-        .when(fits(text, "double"), "decimals")
-        .otherwise("others")
-    )
     well_formed = F.when(F.array_size("fields") == len(record), F.col("fields"))
-    kinds = ("missing", "integers", "decimals", "others")
+    kind = F.col("kind")
+    kinds = {
+        "missing": kind.isNull(),
+        "integers": kind == "bigint",
+        "decimals": kind == "double",
+        "others": kind.isin("boolean", "string"),
+    }
     inferred = (
         F.when(F.col("others") > 0, "string")
         .when(F.col("decimals") + F.col("missing") > 0, "double")
@@ -147,12 +168,12 @@ def field_types_by_file(lines: DataFrame, record: StructType = LOAN_RECORD) -> D
         lines.filter(~is_skipped(record))
         .select("file_name", _fields().alias("fields"))
         .select("file_name", F.posexplode(well_formed).alias("index", "text"))
-        .select("file_name", "index", kind.alias("kind"))
+        .select("file_name", "index", narrowest_type(F.col("text")).alias("kind"))
         .groupBy("file_name", "index")
-        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
+        .agg(*(F.count_if(applies).alias(name) for name, applies in kinds.items()))
         .select(
             "file_name",
-            F.get(F.lit(record.names), "index").alias("column_name"),
+            F.get(constant_array(record.names), "index").alias("column_name"),
             *kinds,
             inferred.alias("inferred_type"),
         )

@@ -3,34 +3,31 @@
 Both sides are reduced to counts and sums before anything is compared. NaN counts as missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
-from creditloom.functions.columns import numeric_columns, quoted, text_columns
-from creditloom.functions.numbers import flag, ratio
+from creditloom.functions.columns import constant_array, numeric_columns, quoted, text_columns
+from creditloom.functions.numbers import ratio, sum_or_zero
 from creditloom.operators.ordering import running_totals
 from creditloom.operators.quantiles import ranked_values, value_at
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     EXACT_NUMBER,
-    cells,
+    PLACE,
+    array_of,
     for_every_column,
-    number_cells,
-    present_cells,
+    tally_cells,
+    tally_numbers,
 )
-from creditloom.operators.selection import nan_to_null, select_columns
-from creditloom.sources.tables import small_table
+from creditloom.operators.selection import nan_to_null, presence_only, select_columns
 from creditloom.sources.workspace import materialize
 
 _SIDES = ("baseline", "current")
 _SIDE = "_side"
-_DRIFT_REPORT = (
-    "column_name string, measure string, level string, baseline_value double, current_value double"
-)
 
 # A bin's share is raised to this, so that an empty bin keeps the stability index finite.
 _SMALLEST_SHARE = 0.0001
@@ -51,7 +48,26 @@ def _both_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _rows_on(side: str) -> Column:
-    return F.count_if(F.col(_SIDE) == side)
+    return F.count_if(F.col(_SIDE) == side).alias(side)
+
+
+def _is_among(names: Sequence[str]) -> Column:
+    return F.array_contains(constant_array(names), F.col(COLUMN_NAME))
+
+
+def _level_tallies(rows: DataFrame, names: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Each side's rows at each level of each column, null included, and their mean if numeric.
+
+    All values of a column that is no category share one level.
+    """
+    numbers = numeric_columns(rows)
+    amounts = array_of((quoted(name) if name in numbers else "NULL" for name in names), "double")
+    means = (
+        F.avg(F.when(F.col(_SIDE) == side, F.get("_amounts", PLACE))).alias(f"{side}_mean")
+        for side in _SIDES
+    )
+    levels = presence_only(rows.withColumn("_amounts", amounts), set(names) - set(categories))
+    return tally_cells(levels, names, "string", [*map(_rows_on, _SIDES), *means], keep_missing=True)
 
 
 def profile_drift(
@@ -59,29 +75,37 @@ def profile_drift(
 ) -> DataFrame:
     """Compare each shared column's null rate, and its mean or the share of each of its levels.
 
-    ``free_text`` columns get only a null rate.
+    ``free_text`` columns get only a null rate. Each side is read once.
     """
-    rows = _both_sides(baseline, current)
-    names, numbers = shared_columns(baseline, current), numeric_columns(rows)
-    figures = {(name, "null_rate"): f"avg(int({quoted(name)} IS NULL))" for name in names}
-    figures |= {(name, "mean"): f"avg({quoted(name)})" for name in numbers}
-    summary = rows.groupBy(_SIDE).agg(F.count("*"), F.expr(f"array({', '.join(figures.values())})"))
-    sizes = dict.fromkeys(_SIDES, 0)
-    values = dict.fromkeys(_SIDES, [None] * len(figures))
-    for side, size, found in summary.collect():
-        sizes[side], values[side] = size, found
-
-    per_column = [(*figure, "", *pair) for figure, *pair in zip(figures, *values.values())]
-    per_level = (
-        present_cells(rows, text_columns(rows, [_SIDE, *free_text]), "string", keep=[_SIDE])
-        .groupBy(COLUMN_NAME, F.lit("share"), "value")
-        .agg(*(ratio(_rows_on(side), F.lit(sizes[side])) for side in _SIDES))
+    rows, names = _both_sides(baseline, current), shared_columns(baseline, current)
+    categories = text_columns(rows, [_SIDE, *free_text])
+    tallies = materialize(_level_tallies(rows, names, categories))
+
+    level, figures = F.col("value"), {}
+    for side in _SIDES:
+        figures[f"{side}_rows"] = F.sum(side)
+        figures[f"{side}_nulls"] = sum_or_zero(F.when(level.isNull(), F.col(side)))
+        figures[f"{side}_mean"] = F.max(f"{side}_mean")
+    totals = tallies.groupBy(COLUMN_NAME).agg(*(f.alias(name) for name, f in figures.items()))
+    columns = for_every_column(totals, names).withColumn("value", F.lit(""))
+    levels = tallies.filter(level.isNotNull() & _is_among(categories))
+
+    def compare(subjects: DataFrame, measure: str, figure: Callable[[str], Column]) -> DataFrame:
+        values = (figure(side).alias(f"{side}_value") for side in _SIDES)
+        described = (COLUMN_NAME, F.lit(measure).alias("measure"), level.alias("level"))
+        return subjects.select(*described, *values)
+
+    null_rates = compare(columns, "null_rate", lambda side: ratio(f"{side}_nulls", f"{side}_rows"))
+    means = compare(
+        columns.filter(_is_among(numeric_columns(rows))), "mean", lambda side: F.col(f"{side}_mean")
     )
-    return (
-        small_table(rows.sparkSession, per_column, _DRIFT_REPORT)
-        .union(per_level)
-        .withColumn("difference", F.col("current_value") - F.col("baseline_value"))
+    shares = compare(
+        levels.join(F.broadcast(totals), COLUMN_NAME),
+        "share",
+        lambda side: ratio(side, f"{side}_rows"),
     )
+    difference = F.col("current_value") - F.col("baseline_value")
+    return null_rates.union(means).union(shares).withColumn("difference", difference)
 
 
 def distribution_shift(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -91,11 +115,7 @@ def distribution_shift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """
     rows = _both_sides(baseline, current)
     names = numeric_columns(rows)
-    counted = (
-        number_cells(rows, names, keep=[_SIDE])
-        .groupBy(COLUMN_NAME, *EXACT_NUMBER)
-        .agg(*(_rows_on(side).alias(side) for side in _SIDES))
-    )
+    counted = tally_numbers(rows, names, [_rows_on(side) for side in _SIDES])
 
     def product(left: str, right: str) -> Column:
         return F.col(left).cast("decimal(18, 0)") * F.col(right).cast("decimal(18, 0)")
@@ -123,37 +143,29 @@ def distribution_shift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return for_every_column(report, names, counts)
 
 
-def _bin_edges(baseline: DataFrame, bins: int) -> DataFrame:
-    """One row per numeric column, with the values that cut it into ``bins`` equal parts."""
-    numbers = present_cells(baseline, numeric_columns(baseline), "double")
-    edges = (
-        value_at(F.expr(f"({cut} * count_total - 1) div {bins}")).alias(f"edge_{cut}")
-        for cut in range(1, bins)
-    )
-    return materialize(ranked_values(numbers, [COLUMN_NAME]).groupBy(COLUMN_NAME).agg(*edges))
+def _bin_edges(baseline: DataFrame, bins: int) -> dict[str, list[float]]:
+    """For each numeric column, the distinct values that cut it into ``bins`` equal parts."""
+    names = numeric_columns(baseline)
+    cuts = (value_at(F.expr(f"({cut} * count_total - 1) div {bins}")) for cut in range(1, bins))
+    found = dict(ranked_values(baseline, names).groupBy(COLUMN_NAME).agg(F.array(*cuts)).collect())
+    return {name: sorted(set(found.get(name, []))) for name in names}
 
 
-def _bin_counts(rows: DataFrame, edges: DataFrame, period: Sequence[str]) -> DataFrame:
-    """The rows in each bin of each column; ``edges`` has one row per column and is broadcast.
+def _bin_label(name: str, edges: Sequence[float]) -> Column:
+    """How many of the edges lie below a column's value, as text."""
+    value = f"double({quoted(name)})"
+    cases = " ".join(f"WHEN {value} <= double('{edge}') THEN '{i}'" for i, edge in enumerate(edges))
+    return F.expr(f"CASE {cases} WHEN {value} IS NOT NULL THEN '{len(edges)}' END")
 
-    ``bin`` is a struct, so that the null bin joins like any other.
-    """
-    value = F.col("value")
-    edges_below = sum(flag(value > F.col(edge)) for edge in edges.drop(COLUMN_NAME).columns)
-    numbers = (
-        cells(rows, numeric_columns(rows, period), "double", period)
-        .join(F.broadcast(edges), COLUMN_NAME, "left")
-        .withColumn("value", F.when(value.isNotNull(), edges_below))
-    )
-    texts = cells(rows, text_columns(rows, period), "string", period)
-    number_bins, text_bins = (
-        binned.groupBy(*period, COLUMN_NAME, value)
-        .count()
-        .withColumn("bin", F.struct(value.cast("string").alias("label")))
-        .drop("value")
-        for binned in (numbers, texts)
-    )
-    return materialize(number_bins.union(text_bins))
+
+def _bin_counts(
+    rows: DataFrame, edges: Mapping[str, Sequence[float]], period: Sequence[str]
+) -> DataFrame:
+    """The rows in each bin of each column. ``bin`` is a struct, so that the null bin joins too."""
+    binned = nan_to_null(rows).withColumns({name: _bin_label(name, edges[name]) for name in edges})
+    names = text_columns(binned, exclude=period)
+    counted = tally_cells(binned, names, "string", by=period, keep_missing=True)
+    return materialize(counted.withColumn("bin", F.struct("value")).drop("value"))
 
 
 def _stability_term(baseline_share: Column, current_share: Column) -> Column:

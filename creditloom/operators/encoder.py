@@ -18,7 +18,7 @@ from creditloom.operators.features import (
     prepare_cohort,
 )
 from creditloom.operators.quantiles import Median, exact_medians
-from creditloom.operators.reshape import COLUMN_NAME, present_cells
+from creditloom.operators.reshape import COLUMN_NAME, tally_cells
 from creditloom.policy import (
     CATEGORY_COLUMNS,
     JOINT_COLUMNS,
@@ -114,7 +114,7 @@ def fit_levels(
 
     In a joint-borrower column the filled 0 comes first, so every real level gets an indicator.
     """
-    counts = present_cells(rows, names, "string").groupBy(COLUMN_NAME, "value").count()
+    counts = tally_cells(rows, names, "string")
     found = counts.limit(max_levels + 1).collect()
     if len(found) > max_levels:
         widest, levels = counts.groupBy(COLUMN_NAME).count().orderBy(F.desc("count")).first()

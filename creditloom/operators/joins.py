@@ -1,17 +1,21 @@
 """Joins and repartitioning that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import column, text_columns
+from creditloom.functions.columns import column, constant_array, text_columns
 from creditloom.functions.numbers import sum_or_zero
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 64
 
-_SALT = "_salt"
+# A stream's keys cannot be counted in advance, so they are dealt over this many tasks.
+STREAM_SHARDS = 64
+
+_BUCKETS = 1 << 14
+_SHARD = "_shard"
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -20,6 +24,22 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.agg(sum(text_bytes, F.count("*") * 8 * len(table.columns))).first()[0]
 
 
+def shards_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a key's rows are dealt: one, unless its hash bucket is crowded.
+
+    A shard gets at most twice the rows of an average bucket. So however skewed the rows are,
+    there are at most one and a half shards per bucket on average.
+    """
+    if rows.isStreaming:
+        return F.lit(STREAM_SHARDS)
+    types = dict(rows.dtypes)
+    bucket = F.pmod(F.hash(*(column(key).cast(types[key]) for key in keys)), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    shard_rows = max(1, 2 * sum(sizes.values()) / _BUCKETS)
+    shards = (math.ceil(sizes.get(number, 1) / shard_rows) for number in range(_BUCKETS))
+    return F.get(constant_array(shards, "int"), bucket)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -27,18 +47,21 @@ def lookup_join(
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join many rows, skewed on ``keys``, to a much smaller table.
+    """Join rows that may be skewed on ``keys`` to a table with one entry per key.
 
     The table is measured first. Within the limit it is broadcast and the rows stay where they
-    are. Beyond it, the rows of each key are dealt over ``SALTS`` tasks that each get a copy of
-    the key's entry. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is
-    read twice, so materialize one that is costly to compute.
+    are. Beyond it both sides are shuffled, and the rows of crowded keys are dealt over several
+    tasks that each get a copy of the key's entry. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``. The table is read twice, so materialize one that is costly to compute.
     """
     if size_in_bytes(table) <= broadcast_limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(column, rows.columns)), F.lit(SALTS)))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    shards = shards_per_key(rows, keys)
+    # The partition's number tells exact copies apart, and is the same when a task is retried.
+    draw = F.hash(F.spark_partition_id(), *map(column, rows.columns))
+    dealt = rows.withColumn(_SHARD, F.pmod(draw, shards))
+    copies = table.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return dealt.join(copies, [*keys, _SHARD], how).drop(_SHARD)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

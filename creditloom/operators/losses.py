@@ -1,6 +1,6 @@
 """Expected loss: probability of default x loss given default x exposure at default."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.instants import start_of
@@ -8,7 +8,7 @@ from creditloom.functions.numbers import is_positive, ratio, sum_or_zero
 from creditloom.operators.joins import lookup_join
 from creditloom.operators.scorecards import SCORECARD, latest_estimates
 from creditloom.operators.selection import open_loans
-from creditloom.operators.servicing import Period, with_period_outcome
+from creditloom.operators.servicing import Period, realized_default_losses, with_period_outcome
 from creditloom.policy import LABEL, LOAN_KEY
 from creditloom.sources.workspace import materialize
 
@@ -116,3 +116,30 @@ def loss_backtest(
             sum_or_zero(F.col("loan_amount") - F.col("recovered_principal")).alias("realized_loss"),
         )
     )
+
+
+def lgd_backtest(loans: DataFrame, updates: DataFrame, lgd_rates: DataFrame) -> DataFrame:
+    """Per sub-grade with a reported default: the assumed loss given default and two realized ones.
+
+    ``realized_lgd`` is the loss over the exposure of all settled defaults, repaid ones included.
+    ``written_off_lgd`` is that of the written-off ones alone. Pending defaults are only counted.
+    """
+    settled = F.col("loss").isNotNull()
+    written_off = settled & (F.col("outcome") == "written_off")
+
+    def lost_share(among: Column) -> Column:
+        return ratio(F.sum("loss"), F.sum(F.when(among, F.col("ead"))))
+
+    return (
+        realized_default_losses(loans, updates, keep=["sub_grade"])
+        .groupBy("sub_grade")
+        .agg(
+            F.count("*").alias("defaults"),
+            F.count_if(settled).alias("settled"),
+            F.count_if(written_off).alias("written_off"),
+            sum_or_zero("loss").alias("loss"),
+            lost_share(settled).alias("realized_lgd"),
+            lost_share(written_off).alias("written_off_lgd"),
+        )
+        .join(lgd_rates.withColumnRenamed("lgd", "assumed_lgd"), "sub_grade", "left")
+    )

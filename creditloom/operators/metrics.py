@@ -31,21 +31,22 @@ def summed_outcome_counts() -> list[Column]:
     return [sum_or_zero("loans").alias("loans"), sum_or_zero("defaults").alias("defaults")]
 
 
-def score_ladder(scored: DataFrame, group: Sequence[str], score: Sequence[str]) -> DataFrame:
-    """One row per group and distinct score, describing that score used as a threshold.
+def ladder_of_counts(counts: DataFrame, group: Sequence[str], score: Sequence[str]) -> DataFrame:
+    """Describe each distinct score as a threshold, given its ``loans`` and ``defaults``.
 
-    ``loans``, ``defaults`` and ``goods`` have exactly that score; ``tp`` and ``fp`` count the
-    defaults and goods at or above it, out of ``defaults_total`` and ``goods_total``.
+    Adds ``goods``, the other loans with that score. ``tp`` and ``fp`` count the defaults and goods
+    at or above it, out of ``defaults_total`` and ``goods_total``.
     """
-    rungs = (
-        scored.groupBy(*group, *score)
-        .agg(*outcome_counts())
-        .withColumn("goods", F.col("loans") - F.col("defaults"))
-    )
+    rungs = counts.withColumn("goods", F.col("loans") - F.col("defaults"))
     ladder = running_totals(rungs, group, [F.desc(name) for name in score], ["defaults", "goods"])
     return ladder.withColumnsRenamed({"defaults_through": "tp", "goods_through": "fp"})
 
 
+def score_ladder(scored: DataFrame, group: Sequence[str], score: str) -> DataFrame:
+    """The ladder of labelled rows: one rung per group and distinct score."""
+    return ladder_of_counts(scored.groupBy(*group, score).agg(*outcome_counts()), group, [score])
+
+
 def _share_of_defaults_above() -> Column:
     """For a good loan on a rung: the share of defaults that outrank it, ties counting half."""
     return ratio(F.col("tp") - F.col("defaults") / 2, "defaults_total")
@@ -64,7 +65,7 @@ def auc_of_ladder() -> Column:
 
 def roc_auc(scored: DataFrame, score: str, group: Sequence[str] = ()) -> DataFrame:
     """``loans``, ``defaults`` and ``roc_auc`` per group."""
-    ladder = score_ladder(scored, group, [score])
+    ladder = score_ladder(scored, group, score)
     return ladder.groupBy(*group).agg(*summed_outcome_counts(), auc_of_ladder().alias("roc_auc"))
 
 
@@ -106,7 +107,7 @@ def evaluate_scores(
     counts = _confusion_counts(score, threshold, F.col("defaults"), F.col("goods"))
     ratios = _confusion_ratios()
     return (
-        score_ladder(scored, group, [score])
+        score_ladder(scored, group, score)
         .groupBy(*group)
         .agg(auc_of_ladder().alias("roc_auc"), *summed_outcome_counts(), *counts)
         .withColumns(ratios)
@@ -120,7 +121,7 @@ def ranking_metrics(scored: DataFrame, score: str, group: Sequence[str] = ()) ->
     gap = F.abs(ratio(tp, "defaults_total") - ratio(fp, "goods_total"))
     average_precision = ratio(F.sum(tp / (tp + fp) * F.col("defaults")), F.sum("defaults"))
     return (
-        score_ladder(scored, group, [score])
+        score_ladder(scored, group, score)
         .groupBy(*group)
         .agg(
             *summed_outcome_counts(),
@@ -137,7 +138,7 @@ def roc_curve(scored: DataFrame, score: str, group: Sequence[str]) -> DataFrame:
     ``best`` marks each group's highest F-measure, ties going to the highest threshold.
     """
     tp, fp = F.col("tp"), F.col("fp")
-    curve = score_ladder(scored, group, [score]).select(
+    curve = score_ladder(scored, group, score).select(
         *group,
         F.col(score).alias("threshold"),
         tp,
@@ -178,7 +179,7 @@ def auc_interval(
     auc = auc_of_ladder()
     enough = (F.sum("defaults") >= 2) & (F.sum("goods") >= 2)
     return (
-        score_ladder(scored, group, [score])
+        score_ladder(scored, group, score)
         .groupBy(*group)
         .agg(
             *summed_outcome_counts(),
@@ -192,7 +193,7 @@ def auc_interval(
 def segment_performance(scored: DataFrame, score: str, group: Sequence[str]) -> DataFrame:
     """Per group: the observed default rate beside the mean stated probability, and ROC AUC."""
     return (
-        score_ladder(scored, group, [score])
+        score_ladder(scored, group, score)
         .groupBy(*group)
         .agg(
             *summed_outcome_counts(),

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
-from creditloom.functions.columns import numeric_columns, quoted
+from creditloom.functions.columns import constant_array, numeric_columns, quoted
 from creditloom.functions.numbers import ratio
 from creditloom.operators.ordering import running_totals, with_position
 from creditloom.operators.quantiles import quantile
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     for_every_column,
-    present_cells,
     summarize_columns,
+    tally_cells,
 )
 from creditloom.sources.tables import small_table
 
@@ -44,7 +44,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
     )
     ranked = counted.agg(F.sort_array(F.collect_list(F.struct("present", COLUMN_NAME, "rows"))))
     missing = F.col("rows") - F.col("present")
-    dtypes = F.create_map(*(F.lit(part) for pair in rows.dtypes for part in pair))
+    dtypes = F.map_from_arrays(*map(constant_array, zip(*rows.dtypes)))
     return (
         ranked.toDF("ranked")
         .select(F.posexplode("ranked"))
@@ -77,10 +77,8 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     """
     names = numeric_columns(rows)
     value, count = F.col("value"), F.col("count")
-    counted = present_cells(rows, names, "double").groupBy(COLUMN_NAME, "value").count()
-    ranked = running_totals(
-        counted.withColumn("amount", value * count), [COLUMN_NAME], ["value"], ["count", "amount"]
-    )
+    counted = tally_cells(rows, names, "double").withColumn("amount", value * count)
+    ranked = running_totals(counted, [COLUMN_NAME], ["value"], ["count", "amount"])
     mean = F.col("amount_total") / F.col("count_total")
     # A column with one distinct value has no spread, even if its mean is off by a last digit.
     deviation = F.when(count < F.col("count_total"), value - mean).otherwise(0.0)
@@ -99,11 +97,7 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """How many ``loans`` hold each non-null value of the named columns, commonest first."""
-    counted = (
-        present_cells(rows, names, "string")
-        .groupBy(COLUMN_NAME, "value")
-        .agg(F.count("*").alias("loans"))
-    )
+    counted = tally_cells(rows, names, "string").withColumnRenamed("count", "loans")
     return with_position(counted, [COLUMN_NAME], [F.desc("loans"), "value"]).drop("positions")
 
 

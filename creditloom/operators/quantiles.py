@@ -12,18 +12,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.operators.ordering import running_totals
-from creditloom.operators.reshape import COLUMN_NAME, present_cells
+from creditloom.operators.reshape import COLUMN_NAME, tally_cells
 
 # This many distinct values fit safely in one aggregation buffer.
 FEW_VALUES = 100_000
 
 
-def ranked_values(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per group and distinct ``value``, with ``count``, its running total and its total.
-
-    ``value`` must not be null.
-    """
-    return running_totals(rows.groupBy(*group, "value").count(), group, ["value"], ["count"])
+def ranked_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` of each named column, with its ``count``, running total and total."""
+    return running_totals(tally_cells(rows, names, "double"), [COLUMN_NAME], ["value"], ["count"])
 
 
 def value_at(place: Column) -> Column:
@@ -59,15 +56,14 @@ def exact_medians(
     Spark's weighted ``percentile`` settles those at once. If the values turn out to be many, that
     attempt is discarded and all of them go through the distributed ranking.
     """
-    values = present_cells(rows, names, "double")
 
     def medians(counted: DataFrame, median: Column) -> list[Row]:
         sizes = (F.sum("count").alias("values"), F.count("*").alias("distinct"))
         return counted.groupBy(COLUMN_NAME).agg(median.alias("median"), *sizes).collect()
 
-    few = values.groupBy(COLUMN_NAME, "value").count().limit(few_values + 1)
+    few = tally_cells(rows, names, "double").limit(few_values + 1)
     found = medians(few, F.percentile("value", 0.5, F.col("count")))
     if sum(row["distinct"] for row in found) > few_values:
-        found = medians(ranked_values(values, [COLUMN_NAME]), quantile(0.5))
+        found = medians(ranked_values(rows, names), quantile(0.5))
     known = {row[COLUMN_NAME]: Median(row["median"], row["values"]) for row in found}
     return dict.fromkeys(names, Median()) | known

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import column, quoted
+from creditloom.functions.columns import column, quoted, require_columns
 from creditloom.functions.numbers import flag
 from creditloom.functions.status import is_default, is_open, is_resolved
 from creditloom.policy import APPLICATION_KEY, LABEL
@@ -32,6 +32,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def presence_only(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Reduce the named columns to whether they are null: any other value becomes empty text."""
+    blanked = {name: F.expr(f"IF({quoted(name)} IS NULL, NULL, '')") for name in names}
+    return rows.withColumns(blanked)
+
+
 def is_complete(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
@@ -72,8 +78,13 @@ def labelled_cohort(loans: DataFrame) -> DataFrame:
 
 
 def distinct_applications(applications: DataFrame) -> DataFrame:
-    """Each application once; a redelivery is an exact copy. Works on tables and streams."""
-    return applications.dropDuplicates([APPLICATION_KEY])
+    """Each application once. All its columns are shuffled, so drop the unneeded ones first.
+
+    A redelivery is an exact copy, so whole rows can be compared. That is a hash aggregate, where
+    picking one row per key would sort the table twice.
+    """
+    require_columns(applications, [APPLICATION_KEY], "Dropping redeliveries")
+    return applications.distinct()
 
 
 def latest_per(

@@ -4,6 +4,7 @@ Reports come late, twice or corrected, and one account may hold a large share of
 operator here reduces them by aggregates to one row per loan before it meets the loan book.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from creditloom.functions.instants import start_of
 from creditloom.functions.numbers import flag, ratio
 from creditloom.functions.status import is_default, known_label
-from creditloom.operators.selection import latest_per, nan_to_null, open_loans
-from creditloom.policy import CHARGED_OFF, FULLY_PAID, LABEL, LOAN_KEY, STATUS
+from creditloom.operators.selection import latest_per, nan_to_null, open_loans, select_columns
+from creditloom.policy import BOOK_CUT, CHARGED_OFF, FULLY_PAID, LABEL, LOAN_KEY, STATUS
 from creditloom.sources.schemas import SERVICED_COLUMNS
 
 # Of two reports on a loan, the later in this order wins. When they arrived does not matter.
 REPORT_ORDER = ("effective_at", "update_id")
 
+# Marks the loans that apply_updates changed.
+CHANGED = "_changed"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -39,6 +43,10 @@ class Period:
         return (moment >= start_of(self.month(0))) & (moment < start_of(self.month(self.months)))
 
 
+# The horizon of a probability of default.
+YEAR_AFTER_CUT = Period(BOOK_CUT, 12)
+
+
 def _serviced(updates: DataFrame) -> list[str]:
     return [name for name in SERVICED_COLUMNS if name in updates.columns]
 
@@ -53,13 +61,36 @@ def counted_updates(updates: DataFrame) -> DataFrame:
     return latest_per(updates, [LOAN_KEY, "effective_at"], ["update_id"], _serviced(updates))
 
 
+def apply_updates(loans: DataFrame, winners: DataFrame) -> DataFrame:
+    """Give each loan the values of its :func:`winning_updates` report, nulls included.
+
+    The loan also takes the report's ``effective_at`` and ``update_id``. If it has those already,
+    only a newer report is applied, so reports may come in any batches, in any order, or twice.
+    """
+    types = dict(winners.drop(LOAN_KEY).dtypes)
+    absent = {name: F.lit(None).cast(types[name]) for name in types if name not in loans.columns}
+    reports = winners.select(LOAN_KEY, F.struct(*types).alias("_report"))
+    report = F.col("_report")
+    report_order = F.struct(*(report[name].alias(name) for name in REPORT_ORDER))
+    is_newer = F.col("update_id").isNull() | (report_order > F.struct(*REPORT_ORDER))
+    current = {name: F.when(F.col(CHANGED), report[name]).otherwise(F.col(name)) for name in types}
+    return (
+        loans.join(reports, LOAN_KEY, "left")
+        .withColumns(absent)
+        .withColumn(CHANGED, report.isNotNull() & is_newer)
+        .withColumns(current)
+        .drop("_report")
+    )
+
+
+def current_book(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """The book, in its own columns, as the latest reports leave it."""
+    return select_columns(apply_updates(loans, winning_updates(updates)), loans.columns)
+
+
 def with_current_status(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """The book with each reported loan's latest status, even if that is null or unknown."""
-    reported = winning_updates(updates.select(LOAN_KEY, *REPORT_ORDER, STATUS)).select(
-        LOAN_KEY, F.struct(STATUS).alias("_reported")
-    )
-    current = F.coalesce("_reported", F.struct(STATUS))[STATUS]
-    return loans.join(reported, LOAN_KEY, "left").withColumn(STATUS, current).drop("_reported")
+    return current_book(loans, updates.select(LOAN_KEY, *REPORT_ORDER, STATUS))
 
 
 def label_changes(loans: DataFrame, updates: DataFrame) -> DataFrame:
@@ -130,11 +161,13 @@ def default_rate_by_grade(loans: DataFrame, updates: DataFrame, period: Period)
     )
 
 
-def realized_default_losses(loans: DataFrame, updates: DataFrame) -> DataFrame:
+def realized_default_losses(
+    loans: DataFrame, updates: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Exposure at a loan's first reported default, and what was lost of it in the end.
 
     The loss is 0 for a loan that was repaid after all, the unpaid principal for one written off,
-    and null while the outcome is pending.
+    and null while the outcome is pending. ``keep`` names further columns of the loan to return.
     """
     reports = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS, "balance", "paid_principal")
     in_default_at = F.when(is_default() & (F.col("balance") > 0), F.col("effective_at"))
@@ -152,8 +185,9 @@ def realized_default_losses(loans: DataFrame, updates: DataFrame) -> DataFrame:
     repaid, written_off = last[STATUS] == FULLY_PAID, last[STATUS] == CHARGED_OFF
     outcome = F.when(repaid, "repaid").when(written_off, "written_off").otherwise("pending")
     loss = F.when(repaid, 0.0).when(written_off, F.col("loan_amount") - last["paid_principal"])
-    return defaulted.join(loans.select(LOAN_KEY, "loan_amount"), LOAN_KEY).select(
+    return defaulted.join(loans.select(LOAN_KEY, "loan_amount", *keep), LOAN_KEY).select(
         LOAN_KEY,
+        *keep,
         "defaulted_at",
         "ead",
         outcome.alias("outcome"),

@@ -1,10 +1,10 @@
-"""Expected loss under the outside scorecards' estimates."""
+"""Expected loss under the outside scorecards' estimates, and how its inputs held up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators import losses
-from creditloom.operators.servicing import Period
-from creditloom.policy import BOOK_CUT, LOAN_KEY
+from creditloom.operators.servicing import YEAR_AFTER_CUT
+from creditloom.policy import LOAN_KEY
 from creditloom.sources.tables import read_tables, write_table
 from creditloom.sources.workspace import output_folder
 
@@ -35,4 +35,9 @@ def top_expected_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaults and losses each scorecard expected at the cut, against the next 12 months."""
     tables = read_tables(spark, data_dir, "loans", "pd_estimates", "lgd_rates", "loan_updates")
-    return losses.loss_backtest(*tables, Period(BOOK_CUT, 12))
+    return losses.loss_backtest(*tables, YEAR_AFTER_CUT)
+
+
+def lgd_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sub-grade's assumed loss given default, against what its defaults really lost."""
+    return losses.lgd_backtest(*read_tables(spark, data_dir, "loans", "loan_updates", "lgd_rates"))

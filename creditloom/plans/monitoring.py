@@ -2,35 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.functions.columns import numeric_columns
 from creditloom.functions.instants import utc_month
 from creditloom.operators import drift, scorecards
-from creditloom.operators.selection import distinct_applications, resolved_loans
+from creditloom.operators.selection import (
+    distinct_applications,
+    presence_only,
+    resolved_loans,
+    select_columns,
+)
+from creditloom.policy import APPLICATION_TIMES, FREE_TEXT_COLUMNS
 from creditloom.sources.tables import read_table, read_tables, write_table
 from creditloom.sources.workspace import output_folder
 
 
 def _cohort_and_applications(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     loans, applications = read_tables(spark, data_dir, "loans", "loan_applications")
-    return resolved_loans(loans), distinct_applications(applications)
+    return resolved_loans(loans), applications
 
 
 def profile_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Changes in null rates, means and category shares from the cohort to the applications."""
-    report = drift.profile_drift(*_cohort_and_applications(spark, data_dir), ["emp_title"])
+    cohort, applications = _cohort_and_applications(spark, data_dir)
+    inputs = presence_only(applications.drop(*APPLICATION_TIMES), FREE_TEXT_COLUMNS)
+    report = drift.profile_drift(cohort, distinct_applications(inputs), FREE_TEXT_COLUMNS)
     return write_table(report, output_folder(spark, output), "drift_report")
 
 
 def monthly_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of every input, for each month's applications."""
     cohort, applications = _cohort_and_applications(spark, data_dir)
-    dated = applications.withColumn("month", utc_month("submitted_at")).dropna(subset="month")
-    indexes = drift.stability_index(cohort.drop("emp_title"), dated, ["month"])
+    dated = (
+        applications.dropna(subset="submitted_at")
+        .withColumn("month", utc_month("submitted_at"))
+        .drop(*APPLICATION_TIMES, *FREE_TEXT_COLUMNS)
+    )
+    indexes = drift.stability_index(cohort, distinct_applications(dated), ["month"])
     return indexes.withColumnRenamed("rows", "applications")
 
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest gap between each numeric input's two distributions, and where it lies."""
-    return drift.distribution_shift(*_cohort_and_applications(spark, data_dir))
+    cohort, applications = _cohort_and_applications(spark, data_dir)
+    numbers = select_columns(applications, numeric_columns(applications))
+    return drift.distribution_shift(cohort, distinct_applications(numbers))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from creditloom.jobs.ingest import as_loan_book, ingest_lines
 from creditloom.jobs.profile import profile_book, summarize_profile
 from creditloom.operators import cohort, correlation, profiling
 from creditloom.operators.selection import labelled_cohort, resolved_loans
-from creditloom.policy import LEAKAGE_COLUMNS, LOAN_KEY, STATUS
+from creditloom.policy import FREE_TEXT_COLUMNS, LEAKAGE_COLUMNS, LOAN_KEY, STATUS
 from creditloom.sources.tables import read_loans, read_table
 from creditloom.sources.workspace import output_folder
 
@@ -80,7 +80,7 @@ def missingness_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and lift of every category level, also in columns that the model drops."""
     book = _book(spark, data_dir)
-    return cohort.default_rate_by_segment(book, text_columns(book, ["emp_title", STATUS]))
+    return cohort.default_rate_by_segment(book, text_columns(book, [*FREE_TEXT_COLUMNS, STATUS]))
 
 
 def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
-"""The forest at work on the open book.
+"""Saved models at work on the open book.
 
-Each query takes the ``model_dir`` of a saved forest. Without one, it first trains and saves one.
+Each query takes the ``model_dir`` of a saved model. Without one, it first trains and saves one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.scoring import price_open_book, score_loans
-from creditloom.jobs.training import saved_forest
+from creditloom.jobs.scoring import TWELVE_MONTH_NOTICE, price_open_book, score_loans
+from creditloom.jobs.training import saved_forest, train_horizon_model
 from creditloom.models.explain import score_contributions, top_reasons
 from creditloom.operators.joins import spread
 from creditloom.operators.selection import open_loans
+from creditloom.operators.servicing import YEAR_AFTER_CUT, current_book
 from creditloom.policy import LOAN_KEY
-from creditloom.sources.tables import read_loans, read_table, write_table
+from creditloom.sources.files import child
+from creditloom.sources.tables import read_loans, read_table, read_tables, write_table
 from creditloom.sources.workspace import output_folder
 
 
@@ -32,6 +34,22 @@ def model_expected_loss(
     return price_open_book(loans, rates, model_dir or saved_forest(loans, folder), folder)
 
 
+def twelve_month_expected_loss(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """By sub-grade, the loss to expect in the next 12 months on the loans that are open today.
+
+    Statuses and balances are the servicer's latest, and the probability is the calibrated one.
+    """
+    loans, folder = read_loans(spark, data_dir), output_folder(spark, output)
+    updates, rates = read_tables(spark, data_dir, "loan_updates", "lgd_rates")
+    if not model_dir:
+        model_dir = child(folder, "model")
+        train_horizon_model(loans, updates, YEAR_AFTER_CUT, model_dir)
+    open_today = write_table(open_loans(current_book(loans, updates)), folder, "open_loans")
+    return price_open_book(open_today, rates, model_dir, folder, TWELVE_MONTH_NOTICE)
+
+
 def explain_loan_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.refresh import merge_updates, refresh_features
 from creditloom.operators import servicing, transitions
-from creditloom.operators.servicing import Period
+from creditloom.operators.servicing import YEAR_AFTER_CUT, Period
 from creditloom.policy import BOOK_CUT, LOAN_KEY
 from creditloom.sources.schemas import SERVICED_COLUMNS
 from creditloom.sources.tables import read_loans, read_table, read_tables
@@ -33,7 +33,7 @@ def upsert_feature_table(
 def twelve_month_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """By grade, the share of loans open at the cut that defaulted within 12 months."""
     loans, updates = read_tables(spark, data_dir, "loans", "loan_updates")
-    return servicing.default_rate_by_grade(loans, updates, Period(BOOK_CUT, 12))
+    return servicing.default_rate_by_grade(loans, updates, YEAR_AFTER_CUT)
 
 
 def realized_default_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""The streaming jobs, run until they have caught up with the files that have arrived.
+"""The streaming jobs over a data folder.
 
-Called again with the same ``output``, each resumes from its checkpoint and takes only new files.
+Each catches up with the files that have arrived and returns its table. Called again with the same
+``output``, it resumes from its checkpoint and takes only new files. Given ``every``, such as
+``"5 minutes"``, it keeps running until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +17,21 @@ from creditloom.streaming.runner import has_started
 
 
 def stream_ingest_loan_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load CSV lines as they land, each exactly once, and return the ledger of files."""
     folder = output_folder(spark, output)
     lines = stream_table(spark, data_dir, "loan_csv_lines")
-    ingest.start_ingestion(lines, folder).awaitTermination()
+    ingest.start_ingestion(lines, folder, every).awaitTermination()
     return ingest.read_file_ledger(spark, folder)
 
 
 def stream_score_applications(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score each arriving application once, with a saved forest or one trained at first start."""
     folder = output_folder(spark, output)
@@ -33,51 +39,54 @@ def stream_score_applications(
         saved_forest(read_table(spark, data_dir, "loans"), folder)
     arriving = stream_table(spark, data_dir, "loan_applications")
     model_dir = model_dir or child(folder, "model")
-    applications.start_scoring(arriving, model_dir, folder).awaitTermination()
+    applications.start_scoring(arriving, model_dir, folder, every).awaitTermination()
     return applications.read_scores(spark, folder)
 
 
 def stream_application_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Daily volume, lateness, amounts, means and missing values of the arriving applications."""
     folder = output_folder(spark, output)
     arriving = stream_table(spark, data_dir, "loan_applications")
-    applications.start_daily_monitor(arriving, folder).awaitTermination()
+    applications.start_daily_monitor(arriving, folder, every).awaitTermination()
     return applications.read_daily_figures(spark, folder)
 
 
 def stream_unseen_levels(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """An alert for each category level that applications hold but the training cohort lacks."""
     folder = output_folder(spark, output)
     arriving = stream_table(spark, data_dir, "loan_applications")
     cohort = resolved_loans(read_table(spark, data_dir, "loans"))
-    applications.start_level_alerts(arriving, cohort, folder).awaitTermination()
+    applications.start_level_alerts(arriving, cohort, folder, every).awaitTermination()
     return applications.read_level_alerts(spark, folder)
 
 
-def stream_loan_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_loan_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each reported loan's current status, label and first default."""
     folder = output_folder(spark, output)
-    labels.start_labelling(stream_table(spark, data_dir, "loan_updates"), folder).awaitTermination()
+    arriving = stream_table(spark, data_dir, "loan_updates")
+    labels.start_labelling(arriving, folder, every).awaitTermination()
     return labels.read_labels(spark, folder)
 
 
 def stream_expected_loss(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Each state's expected loss, kept current as newer estimates replace older ones."""
     folder = output_folder(spark, output)
     arriving = stream_table(spark, data_dir, "pd_estimates")
     loans, rates = read_tables(spark, data_dir, "loans", "lgd_rates")
-    estimates.start_expected_loss(arriving, loans, rates, folder).awaitTermination()
+    estimates.start_expected_loss(arriving, loans, rates, folder, every).awaitTermination()
     return estimates.read_state_losses(spark, folder)
 
 
 def stream_estimate_outcomes(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Every estimate paired with the default reports that followed it within a year."""
     folder = output_folder(spark, output)
@@ -87,5 +96,5 @@ def stream_estimate_outcomes(
         return estimates.HotLoans.measure(*read_tables(spark, data_dir, *names))
 
     streams = (stream_table(spark, data_dir, name) for name in names)
-    estimates.start_outcome_matching(*streams, folder, find_hot_loans).awaitTermination()
+    estimates.start_outcome_matching(*streams, folder, find_hot_loans, every).awaitTermination()
     return estimates.read_outcomes(spark, folder)

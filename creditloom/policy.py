@@ -4,6 +4,7 @@ from datetime import date
 
 LOAN_KEY = "loan_id"
 APPLICATION_KEY = "application_id"
+APPLICATION_TIMES = ("submitted_at", "received_at")
 STATUS = "loan_status"
 LABEL = "default"
 
@@ -25,6 +26,9 @@ INDIVIDUAL = "individual"
 # Known only after a loan is issued, so they give the outcome away.
 LEAKAGE_COLUMNS = ("balance", "paid_total", "paid_principal", "paid_interest", "paid_late_fees")
 
+# Typed in by borrowers, so nearly every value is a level of its own.
+FREE_TEXT_COLUMNS = ("emp_title",)
+
 # Text with too many levels, or too little signal, to be encoded.
 NONPREDICTIVE_COLUMNS = ("emp_title", "state", "sub_grade", "issue_month")
 

@@ -1,13 +1,14 @@
 """Headed CSV files: as raw lines to be checked, or as a table with inferred types."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import column, quoted
-from creditloom.functions.csv_text import fits, unless_missing
+from creditloom.functions.columns import quoted
+from creditloom.functions.csv_text import narrowest_type, unless_missing
 from creditloom.operators.joins import lookup_join
 from creditloom.operators.ordering import running_totals
-from creditloom.operators.reshape import summarize_columns
+from creditloom.operators.reshape import COLUMN_NAME, cells
+from creditloom.sources.tables import file_stream
 from creditloom.sources.workspace import materialize
 
 # RFC 4180 as Spark spells it: quotes are doubled inside a field, and nothing is trimmed.
@@ -21,46 +22,72 @@ CSV_DIALECT = {
 # Reading stops at a line with the wrong number of fields, or a file with another header.
 STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False}
 
+_BLOCK = "_block"
+
+# The kinds of cell that a column of each type can hold; None is a missing value.
+_TYPE_HOLDS = {
+    "bigint": {"bigint"},
+    "double": {"bigint", "double", None},
+    "boolean": {"boolean", None},
+    "string": {"bigint", "double", "boolean", "string", None},
+}
+
+
+def _with_block(scan: DataFrame) -> DataFrame:
+    """Add which block of which file each row of a file scan comes from."""
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return scan.withColumn(_BLOCK, block)
 
-def _numbered(rows: DataFrame, key: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then by place in the file.
+
+def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
+    """Number scanned rows from ``after + 1``, by file path and then by place in the file.
 
     Rows are numbered inside their block and only the blocks' sizes are accumulated, so the text
     is not shuffled and the numbers do not depend on how Spark splits the files.
     """
-    block = ["_file", "_block"]
-    placed = materialize(
-        rows.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
+    # Joining on a digest, not on the path, keeps the offsets of a million blocks broadcastable.
+    digest = {"_task": F.spark_partition_id(), "_digest": F.xxhash64(_BLOCK)}
+    placed = materialize(rows.withColumns({**digest, "_serial": F.monotonically_increasing_id()}))
+    sizes = placed.groupBy(_BLOCK, *digest).agg(
+        F.count("*").alias("rows"), F.max("_serial").alias("last")
     )
-    sizes = placed.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    offsets = running_totals(sizes, [], block, ["rows"]).select(
-        *block, (F.col("rows_through") - F.col("last")).alias("_offset")
+    offsets = running_totals(sizes, [], [_BLOCK], ["rows"]).select(
+        *digest, (F.col("rows_through") - F.col("last") + after).alias("_offset")
     )
-    return lookup_join(placed, materialize(offsets), block).select(
-        (F.col("_serial") + F.col("_offset")).alias(key), *map(quoted, rows.columns)
+    return lookup_join(placed, materialize(offsets), list(digest)).select(
+        (F.col("_serial") + F.col("_offset")).alias(key), *map(quoted, rows.drop(_BLOCK).columns)
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder as lines: ``line_id``, ``file_name``, ``landed_at``, ``line_text``."""
-    lines = spark.read.text(path).select(
+def _lines(text: DataFrame) -> DataFrame:
+    return _with_block(text).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("line_text"),
+        _BLOCK,
     )
-    return _numbered(lines, "line_id")
 
 
-def _narrowest_type(counts: Row) -> str:
-    if counts["bigint"] == counts["rows"]:
-        return "bigint"
-    present = counts["string"]
-    return next(kind for kind in ("double", "boolean", "string") if counts[kind] == present)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file or folder as lines: ``line_id``, ``file_name``, ``landed_at``, ``line_text``."""
+    return number_rows(_lines(spark.read.text(path)), "line_id")
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that land in a folder. Give each batch to :func:`number_rows`."""
+    return _lines(file_stream(spark).text(folder))
+
+
+def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, str]:
+    """The first type that can hold all of each column's cells."""
+    kinds = cells(texts, names, "string").select(COLUMN_NAME, narrowest_type(F.col("value")))
+    found = {name: set() for name in names}
+    for name, kind in kinds.distinct().collect():
+        found[name].add(kind)
+    return {
+        name: next(kind for kind, holds in _TYPE_HOLDS.items() if found[name] <= holds)
+        for name in names
+    }
 
 
 def read_csv(
@@ -75,14 +102,6 @@ def read_csv(
     raw = spark.read.options(**CSV_DIALECT, **STRICT_READING, multiLine=multi_line).csv(path)
     names = raw.columns
     if key and key not in names:
-        raw = _numbered(raw, key)
-    texts = raw.withColumns({name: unless_missing(column(name)) for name in names})
-
-    def readable(text: Column) -> dict[str, Column]:
-        kinds = ("bigint", "double", "boolean", "string")
-        return {kind: F.count_if(fits(text, kind)) for kind in kinds}
-
-    found = summarize_columns(texts, names, readable, {"rows": F.count("*")}).collect()
-    return texts.withColumns(
-        {row.column_name: column(row.column_name).cast(_narrowest_type(row)) for row in found}
-    )
+        raw = number_rows(_with_block(raw), key)
+    types = _infer_types(raw, names)
+    return raw.withColumns({name: unless_missing(quoted(name)).cast(types[name]) for name in names})

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from creditloom.sources.files import child, own_path
@@ -30,19 +31,23 @@ def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "loans"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """One of the lender's tables as a stream of arriving files, with its declared schema.
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes every one of them, however old its date is.
 
     A backlog is worked off in batches of a gigabyte per core, or of ``files_per_batch`` files.
     """
     # By default Spark skips a file that is dated over a week before the newest one it has seen.
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """One of the lender's tables as a stream of arriving files, with its declared schema."""
+    reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
     # The file source refuses a plain file, but a pattern may match a file or a folder.
     return reader.parquet(child(data_dir, f"{{{name}}}.parquet"))
 

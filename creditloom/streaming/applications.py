@@ -9,7 +9,7 @@ from creditloom.functions.numbers import flag, sum_or_zero
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.features import drop_nonpredictive
 from creditloom.operators.joins import lookup_join
-from creditloom.operators.reshape import COLUMN_NAME, present_cells
+from creditloom.operators.reshape import COLUMN_NAME, cells, tally_cells
 from creditloom.operators.selection import nan_to_null
 from creditloom.policy import APPLICATION_KEY, CATEGORY_COLUMNS, JOINT
 from creditloom.sources.files import child
@@ -106,11 +106,10 @@ def start_level_alerts(
     Known levels are dropped first, so only applications that raise an alert enter the state.
     """
     spark = applications.sparkSession
-    known = materialize(present_cells(baseline, CATEGORY_COLUMNS, "string").distinct())
-    arriving = present_cells(
-        applications, CATEGORY_COLUMNS, "string", keep=[APPLICATION_KEY, "received_at"]
-    )
-    unseen = lookup_join(arriving, known, [COLUMN_NAME, "value"], "left_anti")
+    level = [COLUMN_NAME, "value"]
+    known = materialize(tally_cells(baseline, CATEGORY_COLUMNS, "string").select(*level))
+    arriving = cells(applications, CATEGORY_COLUMNS, "string", [APPLICATION_KEY, "received_at"])
+    unseen = lookup_join(arriving.dropna(subset="value"), known, level, "left_anti")
     alerts = (
         first_deliveries(unseen, [APPLICATION_KEY, COLUMN_NAME])
         .groupBy(COLUMN_NAME, F.col("value").alias("level"))

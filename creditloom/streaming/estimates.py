@@ -12,7 +12,7 @@ from creditloom.concurrency import run_together
 from creditloom.functions.instants import MICROS_PER_DAY, micros_between
 from creditloom.functions.numbers import is_probability
 from creditloom.functions.status import is_default
-from creditloom.operators.joins import SALTS
+from creditloom.operators.joins import STREAM_SHARDS
 from creditloom.operators.losses import exposures, with_expected_loss
 from creditloom.operators.profiling import frequent_values
 from creditloom.operators.scorecards import SCORECARD, latest_estimates
@@ -113,7 +113,8 @@ class HotLoans:
 
         sides = (_valid_estimates(estimates), _default_reports(updates))
         found = run_together(spark, (partial(find, rows) for rows in sides))
-        return cls(*found, shards=max(SALTS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(*found, shards=max(STREAM_SHARDS, tasks))
 
     def own_shard(self, hot: list[int], row_id: str) -> Column:
         """The one shard that a row of the crowded side goes to."""

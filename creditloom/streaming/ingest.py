@@ -1,14 +1,23 @@
 """Loading CSV exports continuously as their lines land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.jobs.ingest import ingest_lines
-from creditloom.operators.csv_lines import LEDGER_TALLIES, file_ledger, total_ledger
+from creditloom.operators.csv_lines import (
+    LEDGER_TALLIES,
+    file_ledger,
+    require_declared_header,
+    total_ledger,
+)
+from creditloom.sources.csv_files import number_rows, stream_lines
 from creditloom.sources.files import child
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.streaming.runner import start
 
+_LINE_IDS_PER_BATCH = 10**12
 _LEDGER = ", ".join(
     ["file_name string", "landed_at timestamp", *(f"{name} bigint" for name in LEDGER_TALLIES)]
 )
@@ -23,6 +32,14 @@ def read_file_ledger(spark: SparkSession, output: str) -> DataFrame:
     return _ledger(spark, output).read(_LEDGER)
 
 
+def _load(spark: SparkSession, output: str, lines: DataFrame, batch_id: int) -> None:
+    ingested = ingest_lines(lines, output, batch=batch_id)
+    files = lines.select("file_name").distinct()
+    earlier = read_file_ledger(spark, output).join(files, "file_name", "left_semi")
+    entries = earlier.unionByName(file_ledger(lines, ingested.records, ingested.rejected))
+    _ledger(spark, output).upsert(total_ledger(entries), batch_id)
+
+
 def start_ingestion(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append good lines to ``loans`` and bad ones to ``rejected_lines``, and keep a file ledger.
 
@@ -30,12 +47,21 @@ def start_ingestion(lines: DataFrame, output: str, every: str | None = None) ->
     replayed after a stop takes its own place and no row is repeated.
     """
     spark = lines.sparkSession
+    writer = lines.writeStream.foreachBatch(partial(_load, spark, output))
+    return start(spark, writer, output, every)
+
+
+def start_folder_ingestion(
+    spark: SparkSession, landing: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """:func:`start_ingestion` of the CSV exports that are moved into a folder, each one complete.
+
+    An export with other columns than declared stops the job before any of its batch is written.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingested = ingest_lines(batch, output, partition=f"batch={batch_id}")
-        files = batch.select("file_name").distinct()
-        earlier = read_file_ledger(spark, output).join(files, "file_name", "left_semi")
-        entries = earlier.unionByName(file_ledger(batch, ingested.records, ingested.rejected))
-        _ledger(spark, output).upsert(total_ledger(entries), batch_id)
+        lines = number_rows(batch, "line_id", after=batch_id * _LINE_IDS_PER_BATCH)
+        require_declared_header(lines)
+        _load(spark, output, lines, batch_id)
 
-    return start(spark, lines.writeStream.foreachBatch(load), output, every)
+    return start(spark, stream_lines(spark, landing).writeStream.foreachBatch(load), output, every)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.operators.joins import lookup_join
-from creditloom.operators.servicing import REPORT_ORDER, counted_updates, loan_labels
+from creditloom.operators.servicing import REPORT_ORDER, loan_labels
 from creditloom.policy import LOAN_KEY, STATUS
 from creditloom.sources.files import child
 from creditloom.sources.keyed_table import KeyedTable
@@ -26,18 +25,20 @@ def start_labelling(updates: DataFrame, output: str, every: str | None = None) -
 
     A correction may withdraw any earlier report, so a loan's whole history has to be kept. One
     account's history has no bound, so it is kept as rows of a Parquet table rather than as one
-    value in a state store, and the batch's loans are aggregated from it afresh. A batch scans that
-    four-column table but shuffles only its own loans' rows, which suits hourly or daily triggers.
+    value in a state store, and the batch's loans are aggregated from it afresh. Every batch scans
+    that four-column table, which suits hourly or daily triggers.
     """
     spark = updates.sparkSession
     history_dir = child(output, "report_history")
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
-        arrived = write_table(counted_updates(batch), history_dir, f"batch={batch_id}")
+        arrived = write_table(batch, history_dir, f"batch={batch_id}")
         history = spark.read.schema(arrived.schema).parquet(history_dir)
         touched = history.filter(f"batch = {batch_id}").select(LOAN_KEY).distinct()
-        relevant = lookup_join(history, touched, [LOAN_KEY], "left_semi")
-        _label_table(spark, output).upsert(loan_labels(relevant), batch_id)
+        # Spark moves this join before the aggregates when the batch is small enough to broadcast.
+        # Otherwise it stays after them, where no key is crowded any more.
+        labels = loan_labels(history).join(touched, LOAN_KEY, "left_semi")
+        _label_table(spark, output).upsert(labels, batch_id)
 
     reports = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS)
     return start(spark, reports.writeStream.foreachBatch(relabel), output, every)

@@ -136,11 +136,16 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def forget_commit(output: Path, batch_id: int) -> None:
+    """Make a stream look as if it had stopped after writing a batch but before recording that."""
+    for record in (str(batch_id), f".{batch_id}.crc"):
+        (output / "checkpoint" / "commits" / record).unlink()
+
+
 def run_in_waves(spark, query, tables: dict[str, list[dict]], streamed: list[str], folder: Path):
     """Run a streaming query after each of three deliveries, and return its last result.
 
-    Each delivery is dated a year before the last. The second run is made to look as if it had
-    stopped after writing its output but before recording that, so the third replays its batch.
+    Each delivery is dated a year before the last, and the third run has to replay the second's.
     """
     data_dir, output = folder / "data", folder / "output"
     for name in tables.keys() - set(streamed):
@@ -151,8 +156,7 @@ def run_in_waves(spark, query, tables: dict[str, list[dict]], streamed: list[str
             os.utime(land_file(data_dir, name, tables[name][wave::3]), (dated, dated))
         result = query(spark, str(data_dir), str(output))
         if wave == 1:
-            for record in ("1", ".1.crc"):
-                (output / "checkpoint" / "commits" / record).unlink()
+            forget_commit(output, 1)
     return result
 
 

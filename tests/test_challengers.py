@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
+from creditloom.jobs.scoring import TWELVE_MONTH_NOTICE
 from creditloom.jobs.training import trainable_features
 from creditloom.models import selection
 from creditloom.models.estimators import random_forest
 from creditloom.models.logistic import odds_ratios
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.splitting import SplitError, stratified_split
-from creditloom.plans import training
+from creditloom.plans import scoring, training
 from creditloom.plans.sql import statement
 from creditloom.sources.tables import read_loans, small_table
 from tests.support import pairwise_auc, run_sql
@@ -108,11 +109,39 @@ def test_the_newest_issue_year_is_held_out(spark, medium_book):
     assert 0.6 < pairwise_auc(scores.query("split == 'test'")) < 0.9
 
 
-def test_the_twelve_month_model_is_calibrated(spark, medium_book):
-    scores = training.train_twelve_month_model(spark, medium_book).toPandas()
+@pytest.fixture(scope="module")
+def twelve_month_run(spark, medium_book, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("twelve_months")
+    scores = training.train_twelve_month_model(spark, medium_book, str(folder)).toPandas()
+    return scores, str(folder / "model")
+
+
+def test_the_twelve_month_model_is_calibrated(twelve_month_run, medium_book):
+    scores, _ = twelve_month_run
     outcomes = run_sql(medium_book, statement("outcomes_of_2024")).to_pandas()
     defaulted = scores["loan_id"].isin(outcomes.query("worst == 1")["loan_id"])
     assert (scores["default"] == defaulted).all()
     holdout = scores.query("split == 'test'")
     assert 0.6 < pairwise_auc(holdout, "pd") < 0.9
     assert holdout["pd"].mean() == pytest.approx(holdout["default"].mean(), rel=0.1)
+
+
+def test_twelve_month_losses_price_the_book_as_last_reported(spark, twelve_month_run, awkward_book):
+    _, model_dir = twelve_month_run
+    chances = RiskModel.load(spark, model_dir).score(read_loans(spark, awkward_book), ["loan_id"])
+    owing = run_sql(
+        awkward_book,
+        f"""SELECT loan_id, sub_grade, lgd, today.balance
+            FROM ({statement("merge_loan_updates")}) today
+            JOIN loans USING (loan_id) JOIN lgd_rates USING (sub_grade)
+            WHERE today.loan_status IN ('Current', 'In Grace Period')
+              AND today.balance > 0 AND NOT isnan(today.balance)""",
+    ).to_pandas()
+    priced = owing.merge(chances.toPandas()).eval("loss = probability * lgd * balance")
+    expected = priced.groupby("sub_grade")["loss"].agg(["size", "count", "sum"])
+
+    totals = scoring.twelve_month_expected_loss(spark, awkward_book, model_dir=model_dir)
+    assert totals.schema["expected_loss"].metadata["comment"] == TWELVE_MONTH_NOTICE
+    found = totals.toPandas().set_index("sub_grade").sort_index()
+    assert list(found.index) == list(expected.index) and expected["sum"].sum() > 0
+    np.testing.assert_allclose(found[["loans", "scored_loans", "expected_loss"]], expected)

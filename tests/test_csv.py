@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from creditloom.functions.csv_text import MISSING_MARKERS
-from creditloom.jobs.ingest import ingest_lines
+from creditloom.jobs.ingest import ingest_lines, read_exports
 from creditloom.operators.csv_lines import accepted_records, rejected_lines
 from creditloom.sources.csv_files import read_csv, read_lines
 from creditloom.sources.feature_file import read_feature_file
@@ -72,6 +72,18 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
         assert [line.file_name for line in lines] == ["a 1+1%.csv"] * 200 + ["b.csv"] * 100
 
 
+def test_an_export_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
+    (tmp_path / "plain.csv").write_text(f"{HEADER}\n{csv_line()}\n")
+    (tmp_path / "quoted.csv").write_text(f"{quoted_header}\n{csv_line()}\n")
+    assert read_exports(spark, str(tmp_path)).count() == 4
+
+    swapped = HEADER.replace("loan_amount,term", "term,loan_amount")
+    (tmp_path / "swapped.csv").write_text(f"{swapped}\n{csv_line()}\n")
+    with pytest.raises(ValueError, match="swapped.csv"):
+        read_exports(spark, str(tmp_path))
+
+
 def test_a_second_ingestion_replaces_the_first(spark, tmp_path):
     ingest_lines(lines_of(spark, [csv_line()] * 3 + ["junk"] * 2), str(tmp_path))
     ingest_lines(lines_of(spark, [HEADER, csv_line()]), str(tmp_path))

@@ -30,9 +30,9 @@ def exports(small_book, tmp_path):
     return folder
 
 
-def watched_run(spark, source, output, stop_after=None):
+def watched_run(spark, source, output, stop_after=None, trees=5):
     """Run with a small forest. Returns the stages that ran, and the summary if it got that far."""
-    run = FullRun(spark, str(source), str(output), estimator=random_forest(trees=5, max_depth=3))
+    run = FullRun(spark, str(source), str(output), estimator=random_forest(trees, max_depth=3))
     ran = []
 
     def watch(stage):
@@ -78,6 +78,8 @@ def test_a_stopped_run_resumes_and_changed_input_starts_it_over(spark, exports,
     changes = {"lines": summary.lines + 1, "rejected": summary.rejected + 1}
     assert rerun.asDict() == summary.asDict() | changes
 
+    assert attempt(trees=6)[0] == ["train", "evaluate"]
+
 
 def test_the_commands_chain_from_exports_to_scores(spark, exports, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
@@ -105,3 +107,5 @@ def test_a_named_query_can_be_listed_and_stored(spark, small_book, tmp_path, mon
     folders = ["--data", small_book, "--output", str(tmp_path)]
     assert cli.main(["query", "cohort_signals", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+    assert cli.main(["query", "cohort_signals", *folders, "--every", "1 hour"]) == 1
+    assert "takes no --every" in capsys.readouterr().err

@@ -41,7 +41,7 @@ def test_running_totals_equal_a_plain_loop(spark, amounts):
 @given(st.lists(st.integers(-8, 8).map(lambda n: n / 4), min_size=1, max_size=60))
 def test_quantiles_equal_numpy(spark, values):
     shares = [0, 0.25, 0.5, 0.9, 1]
-    ranked = ranked_values(small_table(spark, zip(values), "value double"), [])
+    ranked = ranked_values(small_table(spark, zip(values), "x double"), ["x"])
     found = ranked.agg(*map(quantile, shares)).first()
     assert list(found) == pytest.approx(np.quantile(values, shares))
 

@@ -52,6 +52,8 @@ def test_the_loop_retrains_on_change_and_promotes_only_a_better_model(spark, tmp
     assert second.deployed and not third.promoted
     assert RiskModel.load(spark, registry.model_dir(registry.deployed_version())).encoder
 
+    assert history(outcomes, drifted)[-1] == third
+
 
 def test_a_version_with_a_torn_decision_is_not_deployed(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.joins import lookup_join
+from creditloom.operators.joins import lookup_join, shards_per_key
+from creditloom.operators.selection import distinct_applications
 from creditloom.plans.catalog import QUERIES
-from creditloom.sources.tables import small_table
+from creditloom.sources.tables import read_table, small_table
 from creditloom.sources.workspace import shared_folder
 from tests.support import assert_same_rows
 
@@ -48,6 +49,11 @@ def test_encoding_and_splitting_shuffle_nothing(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+def test_redeliveries_are_dropped_without_sorting(spark, small_book, capsys):
+    distinct_applications(read_table(spark, small_book, "loan_applications")).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_the_watch_list_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_expected_losses"))
 
@@ -71,6 +77,21 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(skewed):
     assert len(tasks) == 8 and max(tasks.values()) < tasks.total() / 3
 
 
+def test_a_large_lookup_is_not_multiplied_to_spread_one_hot_key(spark):
+    rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    shards = rows.select("key").distinct().withColumn("shards", shards_per_key(rows, ["key"]))
+    assert shards.filter("key = 0").first()["shards"] > 1_000
+    assert shards.agg(F.avg("shards")).first()[0] < 1.5
+
+
+def test_exact_copies_are_spread_too(spark):
+    copies = spark.range(3_200, numPartitions=32).select(F.lit("hot").alias("key"))
+    rates = small_table(spark, [("hot", 1)], "key string, rate bigint")
+    joined = lookup_join(copies, rates, ["key"], broadcast_limit=0)
+    tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 3_200 and max(tasks.values()) < tasks.total() / 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

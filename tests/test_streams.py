@@ -4,12 +4,14 @@ import pyarrow as pa
 import pytest
 
 from creditloom.functions.kernels import first_of_each
+from creditloom.jobs.ingest import as_loan_book
 from creditloom.plans import streams
 from creditloom.plans.sql import statement
+from creditloom.sources.schemas import TABLE_SCHEMAS
 from creditloom.sources.tables import read_tables, stream_table
-from creditloom.streaming import estimates
-from tests.awkward_book import HOT_LOAN, SUSPENSE_ACCOUNT, awkward_tables
-from tests.support import assert_same_rows, run_in_waves, run_sql
+from creditloom.streaming import estimates, ingest
+from tests.awkward_book import HEADER, HOT_LOAN, SUSPENSE_ACCOUNT, awkward_tables, csv_line
+from tests.support import assert_same_rows, column_values, forget_commit, run_in_waves, run_sql
 
 _STREAMED_TABLES = {
     streams.stream_application_monitor: ["loan_applications"],
@@ -36,6 +38,25 @@ def test_streamed_lines_land_exactly_once(spark, tmp_path):
         assert_same_rows(written, run_sql(tmp_path / "data", statement(batch_query)))
 
 
+def test_exports_landing_in_a_folder_are_loaded_once_under_unique_keys(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    landing.mkdir()
+    for wave in range(3):
+        # The last line of each file is made up to be rejected.
+        lines = [HEADER, csv_line(term=str(wave)), csv_line(term=str(wave)), "junk"]
+        (landing / f"{wave}.csv").write_text("\n".join(lines))
+        ingest.start_folder_ingestion(spark, str(landing), str(output)).awaitTermination()
+        if wave == 1:
+            forget_commit(output, 1)
+
+    book = as_loan_book(spark.read.parquet(str(output / "loans")))
+    assert book.schema == TABLE_SCHEMAS["loans"]
+    assert column_values(book, "term") == [0, 0, 1, 1, 2, 2]
+    assert len(set(column_values(book, "loan_id"))) == 6
+    ledger = ingest.read_file_ledger(spark, str(output))
+    assert ledger.select("lines", "skipped", "rejected", "accepted").collect() == [(4, 1, 1, 2)] * 3
+
+
 def test_sharding_hot_loans_changes_no_match(spark, awkward_book, tmp_path):
     names = ("pd_estimates", "loan_updates")
     found = estimates.HotLoans.measure(*read_tables(spark, awkward_book, *names), 0.03, min_rows=10)
