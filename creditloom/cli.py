@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.features import build_feature_file
 from creditloom.jobs.full_run import FullRun
-from creditloom.jobs.ingest import as_loan_book, ingest_lines, read_exports
+from creditloom.jobs.ingest import as_loan_book, ingest_exports
 from creditloom.jobs.profile import profile_book
 from creditloom.jobs.scoring import score_loans
 from creditloom.jobs.training import evaluate_saved_model, train_on_feature_file
 from creditloom.jobs.validate import quarantine_loans
 from creditloom.models.estimators import boosted_trees, random_forest
+from creditloom.models.registry import model_in_use
 from creditloom.operators.splitting import describe_split
 from creditloom.operators.validation import gate_report, rule_violations
 from creditloom.plans.catalog import QUERIES
@@ -43,15 +44,13 @@ def _loans(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "csv":
         return read_csv(spark, args.input, key=LOAN_KEY)
     if args.format == "export":
-        return as_loan_book(ingest_lines(read_exports(spark, args.input), args.output).records)
-    table = spark.read.parquet(args.input)
-    return table if LOAN_KEY in table.columns else as_loan_book(table)
+        return as_loan_book(ingest_exports(spark, args.input, args.output).records)
+    return as_loan_book(spark.read.parquet(args.input))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of headed CSV exports, and quarantine the lines that cannot be read."""
-    ingested = ingest_lines(read_exports(spark, args.input), args.output)
-    return ingested.rejected.groupBy("reason").count()
+    return ingest_exports(spark, args.input, args.output).rejected.groupBy("reason").count()
 
 
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,8 +90,8 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score raw loans with a saved model."""
-    return score_loans(_loans(spark, args), args.model_dir, args.output)
+    """Score raw loans with a saved model, or with the one that a registry has deployed."""
+    return score_loans(_loans(spark, args), model_in_use(spark, args.model_dir), args.output)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,6 +106,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     options = _given(args, "model_dir", "every")
     if unusable := options.keys() - accepted.keys():
         raise ValueError(f"{args.name} takes no --{min(unusable).replace('_', '-')}")
+    if args.model_dir:
+        options["model_dir"] = model_in_use(spark, args.model_dir)
     if "output" in accepted:
         options["output"] = args.output
     result = named(spark, args.data, **options)
@@ -136,7 +137,7 @@ def _parser() -> ArgumentParser:
             "--format",
             choices=("export", "csv", "parquet"),
             default="export",
-            help="export: CSV with the declared loan columns (default); csv: any headed CSV",
+            help="export: loan CSV, bad lines quarantined (default); csv: any well-formed CSV",
         )
     for command in (ingest, follow, profile, validate, features, evaluate, score, run):
         options[command].add_argument("--output", required=True, help="folder to write in")

@@ -14,6 +14,14 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sample_variance(value: Column) -> Column:
+    """Aggregate: the sample variance, which is exactly 0 for a constant and null under two values.
+
+    Spark's own can come out just above 0, from rounding when the tasks' means are merged.
+    """
+    return F.when(F.min(value) < F.max(value), F.var_samp(value)).when(F.count(value) > 1, 0.0)
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0).cast("bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.jobs.features import build_feature_file
-from creditloom.jobs.ingest import LOAN_TABLE, as_loan_book, ingest_lines, read_exports
+from creditloom.jobs.ingest import LOAN_TABLE, Exports, as_loan_book, ingest_lines, read_exports
 from creditloom.jobs.training import evaluate_saved_model, train_on_feature_file
 from creditloom.models.estimators import random_forest, settings_of
 from creditloom.operators.csv_lines import is_skipped
@@ -29,7 +29,7 @@ from creditloom.sources.tables import small_table, write_table
 log = logging.getLogger(__name__)
 
 Figures = dict[str, int | float | None]
-LineReader = Callable[[SparkSession, str], DataFrame]
+ExportReader = Callable[[SparkSession, str], Exports]
 
 _MODEL_STAGES = ("train", "evaluate")
 _COUNTS = (
@@ -50,9 +50,9 @@ _COUNTS = (
 class FullRun:
     """The stages from the CSV files at ``source`` to the model in ``<output>/model``.
 
-    ``read`` turns the source into lines; pass another reader for lines kept in a table. If the
-    source's files change, the next run starts again from the first stage; if only the estimator's
-    settings do, from the training.
+    ``read`` opens the source; pass another reader for lines kept in a table. If the source's files
+    change, the next run starts again from the first stage; if only the estimator's settings do,
+    from the training.
     """
 
     def __init__(
@@ -60,7 +60,7 @@ class FullRun:
         spark: SparkSession,
         source: str,
         output: str,
-        read: LineReader = read_exports,
+        read: ExportReader = read_exports,
         estimator: Estimator | None = None,
     ):
         self.spark = spark
@@ -111,9 +111,10 @@ class FullRun:
 
     def ingest(self) -> Figures:
         """Write the typed loan table and quarantine unreadable lines."""
-        lines = self.read(self.spark, self.source)
-        ingested = ingest_lines(lines, self.output)
-        total, skipped = lines.agg(F.count("*"), F.count_if(is_skipped())).first()
+        exports = self.read(self.spark, self.source)
+        lines, record = exports.lines, exports.record
+        ingested = ingest_lines(lines, self.output, record)
+        total, skipped = lines.agg(F.count("*"), F.count_if(is_skipped(record))).first()
         return {
             "lines": total,
             "skipped": skipped,

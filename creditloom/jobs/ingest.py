@@ -4,21 +4,35 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from creditloom.concurrency import run_together
-from creditloom.operators.csv_lines import accepted_records, rejected_lines, require_declared_header
+from creditloom.operators.csv_lines import (
+    accepted_records,
+    field_types_by_file,
+    header_names,
+    rejected_lines,
+)
 from creditloom.operators.joins import spread
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.csv_files import read_lines
 from creditloom.sources.files import child
-from creditloom.sources.schemas import LOAN_RECORD
+from creditloom.sources.schemas import LOAN_RECORD, TABLE_SCHEMAS
 from creditloom.sources.tables import write_table
 
 LOAN_TABLE = "loans"
 QUARANTINE_TABLE = "rejected_lines"
 
 
+@dataclass(frozen=True)
+class Exports:
+    """Raw lines, and the fields that each of their records has."""
+
+    lines: DataFrame
+    record: StructType
+
+
 @dataclass(frozen=True)
 class Ingested:
     """The two tables that an ingestion wrote."""
@@ -27,11 +41,25 @@ class Ingested:
     rejected: DataFrame
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the loan exports at a path. Exports with other columns are refused."""
+def _infer_fields(lines: DataFrame, names: list[str]) -> dict[str, StructField]:
+    """A column is a number unless most of its values are not, so stray text is quarantined."""
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    is_text = F.sum("others") > F.sum("integers") + F.sum("decimals")
+    found = field_types_by_file(lines, as_text).groupBy("column_name").agg(is_text).collect()
+    return {name: StructField(name, StringType() if text else DoubleType()) for name, text in found}
+
+
+def read_exports(spark: SparkSession, path: str) -> Exports:
+    """The loan exports at a path, with the columns that their header names.
+
+    Loan columns have their declared types. Further ones are typed from their values.
+    """
     lines = read_lines(spark, path)
-    require_declared_header(lines)
-    return lines
+    names = header_names(lines)
+    fields = {field.name: field for field in TABLE_SCHEMAS["loans"]}
+    if set(names) - fields.keys():
+        fields = _infer_fields(lines, names) | fields
+    return Exports(lines, StructType([fields[name] for name in names]))
 
 
 def ingest_lines(
@@ -53,6 +81,14 @@ def ingest_lines(
     return Ingested(*run_together(lines.sparkSession, writes))
 
 
+def ingest_exports(spark: SparkSession, path: str, output: str) -> Ingested:
+    """:func:`ingest_lines` of a headed CSV file, or a folder of them."""
+    exports = read_exports(spark, path)
+    return ingest_lines(exports.lines, output, exports.record)
+
+
 def as_loan_book(records: DataFrame) -> DataFrame:
-    """Ingested records as a loan book: the line's number is the key, its origin no column."""
-    return records.drop("file_name", "batch").withColumnRenamed("line_id", LOAN_KEY)
+    """Ingested records as a loan book. Without a key of their own, the line's number is the key."""
+    if LOAN_KEY not in records.columns:
+        records = records.withColumnRenamed("line_id", LOAN_KEY)
+    return records.drop("line_id", "file_name", "batch")

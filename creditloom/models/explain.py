@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import column
 from creditloom.functions.kernels import TreeNodes, path_contributions
+from creditloom.models.forest import ForestModel
 from creditloom.models.risk_model import CLASSIFIER_FOLDER, PROBABILITY, RiskModel
 from creditloom.models.vectors import feature_array
 from creditloom.policy import LOAN_KEY
@@ -25,6 +26,8 @@ MAX_NODES = 5_000_000
 
 def _load_nodes(spark: SparkSession, model: RiskModel, model_dir: str) -> TreeNodes:
     """Read the node table of a saved forest, in which each tree numbers its nodes from 0."""
+    if not isinstance(model.classifier, ForestModel):
+        raise ValueError(f"Only a forest's scores can be explained, and {model_dir} holds none")
     if model.classifier.totalNumNodes > MAX_NODES:
         raise ValueError(f"A forest of more than {MAX_NODES} nodes is too large to explain")
     nodes = (

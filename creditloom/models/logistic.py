@@ -3,12 +3,14 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted
+from creditloom.functions.numbers import sample_variance
 from creditloom.models.estimators import logistic_regression
 from creditloom.models.risk_model import fit_model
 from creditloom.models.vectors import model_features
-from creditloom.policy import LABEL, LOAN_KEY
+from creditloom.operators.reshape import COLUMN_NAME, cells
 from creditloom.sources.tables import small_table
 
 INTERCEPT = "(intercept)"
@@ -22,14 +24,17 @@ def standardize(rows: DataFrame) -> DataFrame:
 
     MLlib's own standardization would use the class weights, and so give other coefficients.
     """
-    names = [quoted(feature.column) for feature in model_features(rows)]
-    figures = (f"{figure}(double({name}))" for name in names for figure in ("avg", "stddev_samp"))
-    moments = rows.selectExpr(*figures).first()
-    scaled = []
-    for name, mean, deviation in zip(names, moments[::2], moments[1::2]):
-        value = f"(double({name}) - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        scaled.append(f"{value} AS {name}")
-    return rows.selectExpr(LOAN_KEY, quoted(LABEL), *scaled)
+    names = [feature.column for feature in model_features(rows)]
+    moments = (
+        cells(rows, names, "double")
+        .groupBy(COLUMN_NAME)
+        .agg(F.avg("value"), F.sqrt(sample_variance(F.col("value"))))
+    )
+    scaled = dict.fromkeys(names, "0D")
+    for name, mean, deviation in moments.collect():
+        if deviation:
+            scaled[name] = f"(double({quoted(name)}) - {mean!r}D) / {deviation!r}D"
+    return rows.withColumns({name: F.expr(value) for name, value in scaled.items()})
 
 
 def odds_ratios(rows: DataFrame, penalty: float = 0.005) -> DataFrame:

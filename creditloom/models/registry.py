@@ -73,3 +73,10 @@ class ModelRegistry:
         deployed = self.deployed_version()
         rows = [(*astuple(decision), decision.version == deployed) for decision in self.decisions()]
         return small_table(self.spark, rows, _HISTORY)
+
+
+def model_in_use(spark: SparkSession, folder: str) -> str:
+    """The deployed version's folder if ``folder`` is a registry, and else ``folder`` itself."""
+    registry = ModelRegistry(spark, folder)
+    version = registry.deployed_version()
+    return registry.model_dir(version) if version else folder

@@ -18,6 +18,7 @@ from creditloom.operators.encoder import Feature, FeatureEncoder
 from creditloom.operators.splitting import ClassRows, balanced_weights, class_sizes, weight_column
 from creditloom.policy import DECISION_THRESHOLD, LABEL, LOAN_KEY
 from creditloom.sources.files import child, exists, own_path, read_json, write_json
+from creditloom.sources.workspace import materialize
 
 PROBABILITY = "probability"
 SCORE_COLUMNS = ("scorable", PROBABILITY, "predicted")
@@ -114,7 +115,8 @@ def fit_model(
 
     MLlib draws its bootstrap samples by partition and position. The rows are first put in an order
     that depends only on their keys and their number, so the model is the same for any input
-    layout or cluster size, and a partition that is lost and recomputed draws the same sample.
+    layout or cluster size. They are then kept in the shared folder, so a lost executor costs one
+    read and draws the same sample again, and the many passes of a fit carry no long lineage.
     """
     sizes = sizes or class_sizes(rows)
     weights = balanced_weights(sizes)
@@ -129,11 +131,7 @@ def fit_model(
             array_to_vector(F.col(VECTOR)).alias(VECTOR),
             (weight_column(weights) if balanced else F.lit(1.0)).alias(WEIGHT),
         )
-        .persist()
     )
-    try:
-        classifier = estimator.fit(instances)
-    finally:
-        instances.unpersist()
+    classifier = estimator.fit(materialize(instances))
     classifier.setProbabilityCol(_CHANCES).setRawPredictionCol("").setPredictionCol("")
     return RiskModel(classifier, features, encoder)

@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import columns_ending
-from creditloom.functions.numbers import ratio, round_half_even
+from creditloom.functions.numbers import ratio, round_half_even, sample_variance
 from creditloom.functions.status import is_default, is_open, is_resolved
 from creditloom.operators.metrics import auc_of_ladder, ladder_of_counts, outcome_counts
 from creditloom.operators.ordering import with_position
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     EXACT_NUMBER,
+    cells,
     for_every_column,
     summarize_columns,
     tally_cells,
     tally_numbers,
 )
 from creditloom.operators.selection import (
-    is_present,
+    is_complete,
     labelled_cohort,
     nan_to_null,
     resolved_loans,
@@ -103,7 +104,7 @@ def cohort_signals(loans: DataFrame) -> DataFrame:
 
 def joint_income_listing(loans: DataFrame) -> DataFrame:
     """Every resolved loan that states a joint income, numbered from the highest income down."""
-    stated = resolved_loans(loans).filter(is_present(loans, "annual_income_joint"))
+    stated = resolved_loans(loans).filter(is_complete(loans, ["annual_income_joint"]))
     order = [F.desc("annual_income_joint"), F.desc_nulls_last("annual_income"), LOAN_KEY]
     listed = with_position(nan_to_null(stated.select(LOAN_KEY, *INCOME_COLUMNS)), [], order)
     return listed.select(LOAN_KEY, "position", *INCOME_COLUMNS)
@@ -164,24 +165,21 @@ def leakage_screen(loans: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def cohort_selection_bias(loans: DataFrame, names: Sequence[str]) -> DataFrame:
     """Standardized difference of each numeric column between open and resolved loans."""
-
-    def moments(value: Column) -> dict[str, Column]:
-        mean = ratio(F.sum(value.cast("double")), F.count(value))
-        return {"count": F.count(value), "mean": mean, "variance": F.var_samp(value)}
-
-    side = F.when(is_resolved(), "resolved").otherwise("open")
-    compared = loans.filter(is_resolved() | is_open()).withColumn("_side", side)
-    side_by_side = (
-        F.max(F.when(F.col("_side") == name, F.col(figure))).alias(f"{name}_{figure}")
-        for figure in ("count", "mean", "variance")
-        for name in ("resolved", "open")
-    )
-    per_side = summarize_columns(compared, names, moments, by=["_side"])
-    report = per_side.groupBy(COLUMN_NAME).agg(*side_by_side)
-    gap = F.col("open_mean") - F.col("resolved_mean")
-    pooled_deviation = F.sqrt((F.col("open_variance") + F.col("resolved_variance")) / 2)
-    return (
-        for_every_column(report, names, ["resolved_count", "open_count"])
-        .withColumn("standardized_difference", ratio(gap, pooled_deviation))
-        .drop("resolved_variance", "open_variance")
+    compared = loans.filter(is_resolved() | is_open()).withColumn("_open", is_open())
+    running = F.when(F.col("_open"), F.col("value"))
+    resolved = F.when(~F.col("_open"), F.col("value"))
+    gap = F.avg(running) - F.avg(resolved)
+    pooled_deviation = F.sqrt((sample_variance(running) + sample_variance(resolved)) / 2)
+    report = (
+        cells(compared, names, "double", keep=["_open"])
+        .dropna(subset="value")
+        .groupBy(COLUMN_NAME)
+        .agg(
+            F.count(resolved).alias("resolved_count"),
+            F.count(running).alias("open_count"),
+            F.avg(resolved).alias("resolved_mean"),
+            F.avg(running).alias("open_mean"),
+            ratio(gap, pooled_deviation).alias("standardized_difference"),
+        )
     )
+    return for_every_column(report, names, ["resolved_count", "open_count"])

@@ -47,23 +47,25 @@ def is_skipped(record: StructType = LOAN_RECORD) -> Column:
     return F.col("line_text").isin("", ",".join(record.names))
 
 
-def require_declared_header(lines: DataFrame, record: StructType = LOAN_RECORD) -> None:
-    """Fail if a file's header has other columns than declared, or has them in another order.
+def header_names(lines: DataFrame, record: StructType = LOAN_RECORD) -> list[str]:
+    """The column names that the files' headers give, or the declared ones if there is no header.
 
-    Fields are read by position, so such a file could put its values in the wrong columns without
-    a single line being rejected. A header is a line that names most of the declared columns.
+    A header is a line that names most of the declared columns. Files whose headers differ are
+    refused: fields are read by position, so values could land in the wrong columns unnoticed.
     """
-    unquoted = F.replace("line_text", F.lit('"'))
-    declared = F.array_intersect(F.split(unquoted, ","), constant_array(record.names))
+    names = F.split(F.replace("line_text", F.lit('"')), ",")
+    declared = F.array_size(F.array_intersect(names, constant_array(record.names)))
     # Records hold numbers, and leaving those lines out first saves splitting them.
-    foreign = (
-        lines.filter(~F.col("line_text").rlike(r',"?[0-9.]+"?,'))
-        .filter((F.array_size(declared) > len(record) / 2) & (unquoted != ",".join(record.names)))
-        .agg(F.count("*"), F.min("file_name"))
+    headers = (
+        lines.filter(~F.col("line_text").rlike(r',"?[0-9.]+"?,') & (declared > len(record) / 2))
+        .groupBy(names.alias("names"))
+        .agg(F.min("file_name").alias("file_name"))
+        .take(2)
     )
-    headers, example = foreign.first()
-    if headers:
-        raise ValueError(f"{headers} headers differ from the declared columns, one in {example}")
+    if len(headers) > 1:
+        files = " and ".join(sorted(header.file_name for header in headers))
+        raise ValueError(f"{files} have different headers; load them separately")
+    return headers[0].names if headers else record.names
 
 
 def _first_unfit_column(record: StructType) -> Column:

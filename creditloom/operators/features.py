@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import column, require_columns
+from creditloom.functions.columns import column, numeric_columns, require_columns
 from creditloom.functions.numbers import flag
 from creditloom.operators.selection import (
     FLOATING_TYPES,
-    is_present,
+    is_complete,
     nan_to_null,
     resolved_loans,
     with_label,
@@ -86,7 +86,7 @@ def flag_joint_application(loans: DataFrame) -> DataFrame:
 def flag_past_events(loans: DataFrame) -> DataFrame:
     """Add ``ever_delinquent`` and ``ever_90d_late``. Zero months ago counts as an event."""
     return loans.withColumns(
-        {name: flag(is_present(loans, source)) for name, source in EVENT_FLAGS.items()}
+        {name: flag(is_complete(loans, [source])) for name, source in EVENT_FLAGS.items()}
     )
 
 
@@ -114,6 +114,9 @@ def encode_ordinal(
 def prepare(loans: DataFrame) -> DataFrame:
     """Raw loans or applications made ready for the encoder. No row is dropped or labelled."""
     require_columns(loans, ENCODED_INPUTS, "Encoding")
+    # A load without a schema takes a category that has no values for a number.
+    for name in set(numeric_columns(loans)) & {"grade", *CATEGORY_COLUMNS}:
+        loans = nan_to_null(loans).withColumn(name, column(name).cast("string"))
     return delinquency_features(joint_features(nan_to_null(drop_leakage(loans))))
 
 

@@ -2,8 +2,10 @@
 
 Pooling adjacent violators gives the same answer in whatever order neighbours are pooled. So the
 sorted scores are pooled one Arrow batch at a time, the steps that survive are pooled per range
-partition, and only the survivors of that meet in one task per group. MLlib's isotonic regression
-would fit one group at a time and finish outside the cluster's executors.
+partition, and only the survivors of that meet in one task per group. Their rates are distinct
+fractions, so a partition of n loans leaves about n ** (1/3) steps, and never many more than
+n ** (2/3). MLlib's isotonic regression would fit one group at a time and finish outside the
+cluster's executors.
 """
 
 from collections.abc import Iterator, Sequence

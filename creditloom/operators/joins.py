@@ -65,11 +65,13 @@ def lookup_join(
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work on a scan that has only a few splits.
+    """Use every core for costly per-row work on a scan whose rows lie in only a few splits.
 
-    An input with a split per core or more, as any large one has, is returned unshuffled.
+    An input that already keeps most cores busy, as any large one does, is returned unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, key)
+    splits = rows.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # Spark cuts a modest file into a split per core, but one split reads a whole row group.
+        splits = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if splits > cores / 2 else rows.repartition(cores, key)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import column, quoted, require_columns
+from creditloom.functions.columns import quoted, require_columns
 from creditloom.functions.numbers import flag
 from creditloom.functions.status import is_default, is_open, is_resolved
 from creditloom.policy import APPLICATION_KEY, LABEL
@@ -38,9 +38,13 @@ def presence_only(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns(blanked)
 
 
-def is_complete(names: Iterable[str]) -> Column:
-    """Whether none of the named columns is null."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+def is_complete(rows: DataFrame, names: Sequence[str] | None = None) -> Column:
+    """Whether the named columns, by default all, hold values. Zero and empty text are values."""
+    types = dict(rows.dtypes)
+    names = rows.columns if names is None else names
+    not_null = (f"{quoted(name)} IS NOT NULL" for name in names)
+    not_nan = (f"NOT isnan({quoted(name)})" for name in names if types[name] in FLOATING_TYPES)
+    return F.expr(" AND ".join([*not_null, *not_nan]))
 
 
 def null_cells(names: Iterable[str]) -> Column:
@@ -49,14 +53,6 @@ def null_cells(names: Iterable[str]) -> Column:
     return F.expr(f"array_size(array_remove(array({tests}), false))")
 
 
-def is_present(rows: DataFrame, name: str) -> Column:
-    """Whether a column holds a value. Zero and empty text are values; null and NaN are not."""
-    value = column(name)
-    if dict(rows.dtypes)[name] in FLOATING_TYPES:
-        return value.isNotNull() & ~F.isnan(value)
-    return value.isNotNull()
-
-
 def resolved_loans(loans: DataFrame) -> DataFrame:
     """The cohort whose outcome is known. Open, unknown and null statuses are all left out."""
     return loans.filter(is_resolved())

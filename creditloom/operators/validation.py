@@ -56,7 +56,7 @@ def _row_rules(loans: DataFrame) -> dict[str, Column]:
         "unknown_grade": unknown("grade", GRADES),
         "joint_missing": reduce(or_, map(missing_when_joint, joint)),
         "joint_stray": reduce(or_, map(present_when_individual, joint)),
-        "unfilled_null": ~is_complete([*unfilled, *columns_of_type(loans, LongType)]),
+        "unfilled_null": ~is_complete(loans, [*unfilled, *columns_of_type(loans, LongType)]),
         "sentinel_clash": F.greatest(*RECENCY_COLUMNS) >= NEVER,
     }
 
@@ -157,5 +157,5 @@ def require_trainable(features: DataFrame) -> None:
 
 def split_by_completeness(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows without a missing value, and the rest."""
-    rows, complete = nan_to_null(features), is_complete(features.columns)
-    return rows.filter(complete), rows.filter(~complete)
+    complete = is_complete(features)
+    return features.filter(complete), features.filter(~complete)

@@ -44,7 +44,7 @@ def encode_applications(spark: SparkSession, data_dir: str, output: str | None =
     _save_encoder(spark, data_dir, folder)
     applications = read_table(spark, data_dir, "loan_applications")
     listed = list_indicators(jobs.encode_applications(applications, folder, folder))
-    return listed.withColumn("complete", is_complete(listed.columns))
+    return listed.withColumn("complete", is_complete(listed))
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

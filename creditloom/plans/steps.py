@@ -48,7 +48,7 @@ def cohort_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def loans_with_joint_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved loans that state a joint income."""
     loans = selection.resolved_loans(read_loans(spark, data_dir))
-    return loans.filter(selection.is_present(loans, "annual_income_joint"))
+    return loans.filter(selection.is_complete(loans, ["annual_income_joint"]))
 
 
 def inconsistent_joint_loans(spark: SparkSession, data_dir: str) -> DataFrame:

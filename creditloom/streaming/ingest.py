@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.jobs.ingest import ingest_lines
-from creditloom.operators.csv_lines import (
-    LEDGER_TALLIES,
-    file_ledger,
-    require_declared_header,
-    total_ledger,
-)
+from creditloom.operators.csv_lines import LEDGER_TALLIES, file_ledger, header_names, total_ledger
 from creditloom.sources.csv_files import number_rows, stream_lines
 from creditloom.sources.files import child
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.schemas import LOAN_RECORD
 from creditloom.streaming.runner import start
 
 _LINE_IDS_PER_BATCH = 10**12
@@ -61,7 +57,8 @@ def start_folder_ingestion(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = number_rows(batch, "line_id", after=batch_id * _LINE_IDS_PER_BATCH)
-        require_declared_header(lines)
+        if header_names(lines) != LOAN_RECORD.names:
+            raise ValueError(f"New exports in {landing} lack the declared header")
         _load(spark, output, lines, batch_id)
 
     return start(spark, stream_lines(spark, landing).writeStream.foreachBatch(load), output, every)

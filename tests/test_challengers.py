@@ -51,12 +51,14 @@ def test_a_missing_class_is_refused(spark):
         selection.out_of_time_scores(table, "year", random_forest())
 
 
-def test_boosted_trees_share_the_split_and_rank_the_holdout_well(spark, medium_book):
-    scores = training.train_boosted_trees(spark, medium_book)
+def test_boosted_trees_share_the_split_and_rank_the_holdout_well(spark, medium_book, tmp_path):
+    scores = training.train_boosted_trees(spark, medium_book, str(tmp_path))
     expected = stratified_split(scores.select("loan_id", "default")).rows.toPandas()
     scores = scores.toPandas()
     assert len(scores.merge(expected)) == len(scores)
     assert 0.6 < pairwise_auc(scores.query("split == 'test'")) < 0.9
+    with pytest.raises(ValueError, match="Only a forest"):
+        scoring.explain_loan_scores(spark, medium_book, model_dir=str(tmp_path / "model"))
 
 
 def test_cross_validation_scores_each_loan_once_in_even_folds(spark, medium_book, tmp_path):

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from creditloom.functions.csv_text import MISSING_MARKERS
-from creditloom.jobs.ingest import ingest_lines, read_exports
+from creditloom.jobs.ingest import as_loan_book, ingest_exports, ingest_lines, read_exports
 from creditloom.operators.csv_lines import accepted_records, rejected_lines
 from creditloom.sources.csv_files import read_csv, read_lines
 from creditloom.sources.feature_file import read_feature_file
@@ -72,11 +72,11 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
         assert [line.file_name for line in lines] == ["a 1+1%.csv"] * 200 + ["b.csv"] * 100
 
 
-def test_an_export_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+def test_exports_whose_columns_are_in_different_orders_are_refused(spark, tmp_path):
     quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
     (tmp_path / "plain.csv").write_text(f"{HEADER}\n{csv_line()}\n")
     (tmp_path / "quoted.csv").write_text(f"{quoted_header}\n{csv_line()}\n")
-    assert read_exports(spark, str(tmp_path)).count() == 4
+    assert read_exports(spark, str(tmp_path)).lines.count() == 4
 
     swapped = HEADER.replace("loan_amount,term", "term,loan_amount")
     (tmp_path / "swapped.csv").write_text(f"{swapped}\n{csv_line()}\n")
@@ -84,6 +84,22 @@ def test_an_export_with_its_columns_in_another_order_is_refused(spark, tmp_path)
         read_exports(spark, str(tmp_path))
 
 
+def test_an_export_is_read_by_its_own_header(spark, tmp_path):
+    header = HEADER.replace("loan_amount,term", "term,loan_amount")
+    further = ["7,2,north", "8,NA,12", "9,3.5,south", "10,many,west"]
+    lines = [f"{header},loan_id,tax.liens,region", *(f"{csv_line()},{end}" for end in further)]
+    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    ingested = ingest_exports(spark, str(tmp_path / "wide.csv"), str(tmp_path))
+
+    book = as_loan_book(ingested.records)
+    assert book.columns == lines[0].split(",")
+    assert column_values(book, "loan_id") == [7, 8, 9]
+    assert column_values(book, "loan_amount") == [36] * 3
+    assert column_values(book, "tax.liens") == [2.0, None, 3.5]
+    assert column_values(book, "region") == ["north", "12", "south"]
+    assert column_values(ingested.rejected, "column_name", "line_id") == ["tax.liens"]
+
+
 def test_a_second_ingestion_replaces_the_first(spark, tmp_path):
     ingest_lines(lines_of(spark, [csv_line()] * 3 + ["junk"] * 2), str(tmp_path))
     ingest_lines(lines_of(spark, [HEADER, csv_line()]), str(tmp_path))

@@ -113,6 +113,16 @@ def test_an_unseen_level_sets_no_indicator(book, built):
     assert column_values(encoded, "indicators") == [[]]
 
 
+def test_a_category_without_values_may_have_been_read_as_a_number(book):
+    _, encoder = build_features(book)
+
+    def encoded(missing):
+        return encoder.transform(book.withColumn("verification_income_joint", F.expr(missing)))
+
+    assert_same_rows(encoded("double(NULL)"), encoded("string(NULL)"))
+    assert_same_rows(encoded("double('NaN')"), encoded("string(NULL)"))
+
+
 def test_a_whole_number_column_gets_the_unrounded_median(book):
     table, _ = build_features(book.withColumn("emp_length", F.col("emp_length").cast("bigint")))
     assert column_values(table, "emp_length")[-1] == 2.5

@@ -10,7 +10,9 @@ from creditloom.functions.columns import MissingColumnsError
 from creditloom.functions.numbers import round_half_even
 from creditloom.jobs.profile import profile_book
 from creditloom.jobs.validate import quarantine_loans
+from creditloom.models.logistic import standardize
 from creditloom.operators import profiling
+from creditloom.operators.cohort import cohort_selection_bias
 from creditloom.operators.correlation import column_correlations
 from creditloom.operators.validation import rule_violations
 from creditloom.plans.profiling import approx_distinct_counts, approx_quantiles
@@ -85,6 +87,16 @@ def test_correlation_survives_a_large_offset(spark, like_a_cluster):
     assert found == [pytest.approx(expected), None, None]
 
 
+def test_a_constant_has_no_spread_however_it_is_partitioned(spark):
+    rows = spark.range(588, numPartitions=6).selectExpr(
+        "IF(id % 2 = 0, 'Current', 'Fully Paid') AS loan_status", "1D AS one", "0.9D AS share"
+    )
+    report = cohort_selection_bias(rows, ["one", "share"])
+    assert column_values(report, "standardized_difference", "column_name") == [None, None]
+    standardized = standardize(rows.filter("loan_status = 'Current'").drop("loan_status"))
+    assert standardized.distinct().collect() == [(0, 0)]
+
+
 def test_reports_on_a_table_without_numbers_are_empty(spark):
     words = small_table(spark, [("a",)], "word string")
     assert profiling.describe_numeric(words).isEmpty()

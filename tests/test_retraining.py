@@ -5,7 +5,7 @@ from pathlib import Path
 
 from creditloom.jobs.retraining import retrain_if_needed
 from creditloom.models.estimators import random_forest
-from creditloom.models.registry import ModelRegistry
+from creditloom.models.registry import ModelRegistry, model_in_use
 from creditloom.models.risk_model import RiskModel
 from tests.support import PLAIN_LOAN, loans_like, table, utc
 
@@ -51,6 +51,8 @@ def test_the_loop_retrains_on_change_and_promotes_only_a_better_model(spark, tmp
     assert third.holdout_auc == third.champion_auc
     assert second.deployed and not third.promoted
     assert RiskModel.load(spark, registry.model_dir(registry.deployed_version())).encoder
+    assert model_in_use(spark, str(tmp_path)) == registry.model_dir(2)
+    assert model_in_use(spark, registry.model_dir(3)) == registry.model_dir(3)
 
     assert history(outcomes, drifted)[-1] == third
 

@@ -4,15 +4,17 @@ import re
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.joins import lookup_join, shards_per_key
+from creditloom.operators.joins import lookup_join, shards_per_key, spread
 from creditloom.operators.selection import distinct_applications
 from creditloom.plans.catalog import QUERIES
 from creditloom.sources.tables import read_table, small_table
 from creditloom.sources.workspace import shared_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -92,6 +94,23 @@ def test_exact_copies_are_spread_too(spark):
     assert tasks.total() == 3_200 and max(tasks.values()) < tasks.total() / 3
 
 
+def test_only_rows_in_few_row_groups_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def spread_file(row_groups):
+        path = tmp_path / f"{row_groups}.parquet"
+        keys = pa.table({"key": range(1_000 * cores)})
+        pq.write_table(keys, path, row_group_size=len(keys) // row_groups)
+        split_bytes = str(path.stat().st_size // cores + 1)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            scan = spark.read.parquet(str(path))
+            rows = spread(scan, "key")
+            return rows is not scan, rows.select(F.spark_partition_id()).distinct().count()
+
+    assert spread_file(row_groups=1) == (cores > 1, cores)
+    assert spread_file(row_groups=cores) == (False, cores)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

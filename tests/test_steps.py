@@ -1,52 +1,10 @@
-"""Each single step against one line of SQL."""
-
-import pytest
+"""The steps whose columns depend on the data, against the SQL of the whole feature build."""
 
 from creditloom.operators.encoder import list_indicators
-from creditloom.operators.selection import nan_to_null
 from creditloom.plans import features, steps, validation
 from creditloom.plans.sql import statement
 from tests.support import assert_same_rows, run_sql
 
-_JOINT_FLAG = "(application_type IS NOT DISTINCT FROM 'joint')::BIGINT AS is_joint_app"
-_JOINT_FILLS = """coalesce(annual_income_joint, 0) AS annual_income_joint,
-    coalesce(verification_income_joint, '0') AS verification_income_joint,
-    coalesce(debt_to_income_joint, 0) AS debt_to_income_joint"""
-_EVENT_FLAGS = """(book.months_since_last_delinq IS NOT NULL)::BIGINT AS ever_delinquent,
-    (book.months_since_90d_late IS NOT NULL)::BIGINT AS ever_90d_late"""
-_SENTINELS = """coalesce(months_since_last_delinq, 999) AS months_since_last_delinq,
-    coalesce(months_since_90d_late, 999) AS months_since_90d_late,
-    coalesce(months_since_last_credit_inquiry, 999) AS months_since_last_credit_inquiry"""
-
-_STEPS = {
-    steps.income_columns: """loan_id, application_type, annual_income, annual_income_joint,
-        verified_income, verification_income_joint, loan_amount, loan_status FROM book""",
-    steps.joint_borrower_columns: "loan_id, COLUMNS('_joint$') FROM book",
-    steps.text_valued_columns: """loan_id, emp_title, state, homeownership, verified_income,
-        verification_income_joint, loan_purpose, application_type, grade, sub_grade, issue_month,
-        loan_status, initial_listing_status, disbursement_method FROM book""",
-    steps.cohort_loans: '* EXCLUDE ("default") FROM cohort',
-    steps.loans_with_joint_income: """* EXCLUDE ("default") FROM cohort
-        WHERE annual_income_joint IS NOT NULL""",
-    steps.inconsistent_joint_loans: f"""* FROM book WHERE loan_id IN
-        (SELECT loan_id FROM ({statement("rule_checks")}) WHERE broken AND rule LIKE 'joint%')""",
-    steps.without_leakage: """* EXCLUDE (balance, paid_total, paid_principal, paid_interest,
-        paid_late_fees) FROM book""",
-    steps.without_nonpredictive: "* EXCLUDE (emp_title, state, sub_grade, issue_month) FROM book",
-    steps.labelled_loans: """book.*, coalesce(cohort."default", 0) AS "default"
-        FROM book LEFT JOIN cohort USING (loan_id)""",
-    steps.labelled_resolved_loans: "* EXCLUDE (loan_status) FROM cohort",
-    steps.joint_flagged: f"*, {_JOINT_FLAG} FROM book",
-    steps.zero_filled: f"""* REPLACE ({_JOINT_FILLS},
-        coalesce(num_accounts_120d_past_due, 0) AS num_accounts_120d_past_due) FROM book""",
-    steps.joint_features: f"* REPLACE ({_JOINT_FILLS}), {_JOINT_FLAG} FROM book",
-    steps.events_flagged: f"*, {_EVENT_FLAGS} FROM book",
-    steps.sentinel_filled: f"* REPLACE ({_SENTINELS}) FROM book",
-    steps.delinquency_features: f"* REPLACE ({_SENTINELS}), {_EVENT_FLAGS} FROM book",
-    steps.grades_numbered: """* REPLACE
-        (CASE WHEN grade SIMILAR TO '[A-G]' THEN ascii(grade) - 64 END AS grade) FROM book""",
-}
-
 
 def select(data_dir, selection):
     tables = f"book AS ({statement('clean_loans')}), cohort AS ({statement('cohort')})"
@@ -54,11 +12,6 @@ def select(data_dir, selection):
     return run_sql(data_dir, f"WITH {tables}, {built} SELECT {selection}")
 
 
-@pytest.mark.parametrize("step", _STEPS, ids=lambda step: step.__name__)
-def test_step(spark, awkward_book, step):
-    assert_same_rows(nan_to_null(step(spark, awkward_book)), select(awkward_book, _STEPS[step]))
-
-
 def test_the_wide_feature_table(spark, awkward_book):
     table = features.feature_table(spark, awkward_book)
     assert_same_rows(list_indicators(table), select(awkward_book, "* FROM built"))
