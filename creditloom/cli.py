@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,7 +92,8 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score raw loans with a saved model, or with the one that a registry has deployed."""
-    return score_loans(_loans(spark, args), model_in_use(spark, args.model_dir), args.output)
+    model_dir = model_in_use(spark, args.model_dir)
+    return score_loans(_loans(spark, args), model_dir, args.output, args.key)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -147,6 +149,7 @@ def _parser() -> ArgumentParser:
         options[command].add_argument("--algorithm", choices=_ESTIMATORS, default="forest")
         options[command].add_argument("--trees", type=int)
         options[command].add_argument("--max-depth", type=int)
+    options[score].add_argument("--key", default=LOAN_KEY, help="column that identifies a row")
     options[train].add_argument("--features", required=True, help="feature folder, or a bare CSV")
     options[train].add_argument(
         "--strict", action="store_true", help="refuse rows with nulls instead of setting them aside"
@@ -173,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("creditloom").setLevel(logging.INFO)
     try:
         args.command(build_session(args.master), args).show(args.show, truncate=60)
-    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         print(f"creditloom: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -6,7 +6,7 @@ NumPy and pandas but not the library itself.
 
 import sys
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,35 +17,47 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pair_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Summarize a partition: per pair of columns, the moments of the rows that hold both.
+def _moments(values: np.ndarray) -> np.ndarray:
+    """Four matrices whose entry ``[i, j]`` describes the rows that hold both column i and j.
 
-    Batches are centred on their own means and merged by Chan's update, which avoids the
-    cancellation of raw sums of squares. A constant gets exactly its value as mean and no spread.
+    They give those rows' number, the mean of i, the scatter of i, and the scatter of i with j.
+    Values are measured from their column's median, so a constant has exactly no scatter.
     """
-    pairs = {}
-    for batch in batches:
-        values = batch.to_numpy(np.float64).T.copy()
-        present = ~np.isnan(values)
-        for (i, name_a), (j, name_b) in combinations(enumerate(batch.columns), 2):
-            both = values[[i, j]].compress(present[i] & present[j], axis=1)
-            size = both.shape[1]
-            if not size:
-                continue
-            mean = both[:, 0] + (both - both[:, :1]).mean(axis=1)
-            centred = both - mean[:, None]
-            scatter = np.einsum("ik,jk->ij", centred, centred)
-            if (name_a, name_b) in pairs:
-                seen, seen_mean, seen_scatter = pairs[name_a, name_b]
-                shift, share = mean - seen_mean, size / (seen + size)
-                scatter += seen_scatter + np.outer(shift, shift) * seen * share
-                size, mean = seen + size, seen_mean + shift * share
-            pairs[name_a, name_b] = size, mean, scatter
-    if pairs:
-        yield pd.DataFrame(
-            (*names, size, *mean, scatter[0, 0], scatter[1, 1], scatter[0, 1])
-            for names, (size, mean, scatter) in pairs.items()
-        )
+    present = ~np.isnan(values)
+    middle = present.sum(axis=0, keepdims=True) // 2
+    origin = np.nan_to_num(np.take_along_axis(np.sort(values, axis=0), middle, axis=0))
+    offsets, ones = np.where(present, values - origin, 0), present.astype(float)
+    size, sums, squares = ones.T @ ones, offsets.T @ ones, (offsets**2).T @ ones
+    shift = sums / np.maximum(size, 1)
+    own, joint = squares - sums * shift, offsets.T @ offsets - sums * shift.T
+    moments = np.array([size, origin.T + shift, own, joint])
+
+    # Where a pair's rows lie far from the median, digits have cancelled: measure those rows alone.
+    cancelled = (own < squares / 1000) & (size < len(values))
+    for i, j in np.argwhere(np.triu(cancelled | cancelled.T, 1)):
+        alone = _moments(values[:, [i, j]][present[:, i] & present[:, j]])
+        moments[:, i, j], moments[:, j, i] = alone[:, 0, 1], alone[:, 1, 0]
+    return moments
+
+
+def _merge_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Chan's update, which avoids the cancellation of raw sums of squares."""
+    size, _, own, joint = left + right
+    (left_size, left_mean), (right_size, right_mean) = left[:2], right[:2]
+    shift, share = right_mean - left_mean, right_size / np.maximum(size, 1)
+    mean = np.where(left_size > 0, left_mean + shift * share, right_mean)
+    weighted = shift * left_size * share
+    return np.array([size, mean, own + weighted * shift, joint + weighted * shift.T])
+
+
+def pair_moments(names: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Summarize a partition: per pair of columns, the moments of the rows that hold both."""
+    per_batch = (_moments(batch.to_numpy(np.float64)) for batch in batches if len(batch))
+    size, mean, own, joint = reduce(_merge_moments, per_batch, np.zeros((4, *[len(names)] * 2)))
+    a, b = np.nonzero(np.triu(size, 1))
+    figures = (size[a, b].astype(int), mean[a, b], mean[b, a], own[a, b], own[b, a], joint[a, b])
+    if len(a):
+        yield pd.DataFrame(zip(np.take(names, a), np.take(names, b), *figures))
 
 
 def pool_adjacent_violators(steps: pd.DataFrame) -> pd.DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from creditloom.concurrency import run_together
 from creditloom.operators.encoder import FeatureEncoder, build_features
 from creditloom.operators.features import prepare_cohort
+from creditloom.operators.joins import spread
 from creditloom.operators.selection import distinct_applications
 from creditloom.operators.splitting import SPLIT, TEST, TRAIN, Holdout, stratified_split
-from creditloom.policy import APPLICATION_TIMES
+from creditloom.policy import APPLICATION_TIMES, LOAN_KEY
 from creditloom.sources.feature_file import read_feature_file, write_feature_file
 from creditloom.sources.tables import write_table
 
@@ -18,7 +19,7 @@ from creditloom.sources.tables import write_table
 def build_feature_file(loans: DataFrame, output: str) -> DataFrame:
     """Write the resolved loans' feature file and the encoder behind it. Returns the file's rows."""
     features, encoder = build_features(loans)
-    write_feature_file(features, output)
+    write_feature_file(spread(features, LOAN_KEY), output)
     encoder.save(loans.sparkSession, output)
     return read_feature_file(loans.sparkSession, output)
 

@@ -4,8 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from creditloom.concurrency import run_together
 from creditloom.operators.csv_lines import (
@@ -18,7 +17,7 @@ from creditloom.operators.joins import spread
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.csv_files import read_lines
 from creditloom.sources.files import child
-from creditloom.sources.schemas import LOAN_RECORD, TABLE_SCHEMAS
+from creditloom.sources.schemas import LOAN_RECORD, TABLE_SCHEMAS, schema_of
 from creditloom.sources.tables import write_table
 
 LOAN_TABLE = "loans"
@@ -41,12 +40,14 @@ class Ingested:
     rejected: DataFrame
 
 
-def _infer_fields(lines: DataFrame, names: list[str]) -> dict[str, StructField]:
+def _infer_types(lines: DataFrame, names: list[str]) -> dict[str, DataType]:
     """A column is a number unless most of its values are not, so stray text is quarantined."""
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    is_text = F.sum("others") > F.sum("integers") + F.sum("decimals")
-    found = field_types_by_file(lines, as_text).groupBy("column_name").agg(is_text).collect()
-    return {name: StructField(name, StringType() if text else DoubleType()) for name, text in found}
+    types = dict.fromkeys(names, StringType())
+    counted = field_types_by_file(lines, schema_of(**types)).groupBy("column_name")
+    for name, integers, decimals, others in counted.sum("integers", "decimals", "others").collect():
+        if others <= integers + decimals:
+            types[name] = LongType() if integers and not decimals else DoubleType()
+    return types
 
 
 def read_exports(spark: SparkSession, path: str) -> Exports:
@@ -56,10 +57,10 @@ def read_exports(spark: SparkSession, path: str) -> Exports:
     """
     lines = read_lines(spark, path)
     names = header_names(lines)
-    fields = {field.name: field for field in TABLE_SCHEMAS["loans"]}
-    if set(names) - fields.keys():
-        fields = _infer_fields(lines, names) | fields
-    return Exports(lines, StructType([fields[name] for name in names]))
+    types = {field.name: field.dataType for field in TABLE_SCHEMAS["loans"]}
+    if set(names) - types.keys():
+        types = _infer_types(lines, names) | types
+    return Exports(lines, schema_of(**{name: types[name] for name in names}))
 
 
 def ingest_lines(

@@ -13,6 +13,7 @@ from creditloom.models.risk_model import PROBABILITY, RiskModel, fit_model
 from creditloom.models.vectors import model_features
 from creditloom.operators.encoder import FeatureEncoder, build_features
 from creditloom.operators.features import prepare_cohort
+from creditloom.operators.joins import spread
 from creditloom.operators.metrics import evaluate_scores
 from creditloom.operators.selection import open_loans, select_columns
 from creditloom.operators.servicing import Period, with_period_outcome
@@ -63,8 +64,9 @@ def train(
 
     The estimator defaults to the random forest. With ``balanced``, both classes weigh the same.
     """
-    require_trainable(features)
-    split = stratified_split(features)
+    # If both of these fail, it is the gate's refusal that is raised.
+    passes = (partial(require_trainable, features), partial(stratified_split, features))
+    _, split = run_together(features.sparkSession, passes)
     inputs = len(model_features(features))
     for part in (TRAIN, TEST):
         rows = split.size(part)
@@ -83,7 +85,7 @@ def trainable_features(loans: DataFrame, output: str) -> tuple[DataFrame, Featur
     """
     features, encoder = build_features(loans)
     complete, _ = split_by_completeness(features)
-    return write_table(complete, output, _FEATURE_TABLE), encoder
+    return write_table(spread(complete, LOAN_KEY), output, _FEATURE_TABLE), encoder
 
 
 def train_on_loans(

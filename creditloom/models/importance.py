@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import quoted
+from creditloom.functions.columns import quoted, unfused
 from creditloom.models.risk_model import PROBABILITY, RiskModel
 from creditloom.models.vectors import feature_array
 from creditloom.operators.metrics import roc_auc
@@ -50,7 +50,7 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
     sources = list(dict.fromkeys(feature.source for feature in model.features))
     vectors = holdout.select(LOAN_KEY, LABEL, feature_array(model.features).alias("own"))
     mixed = (
-        f"IF(variant = {sources.index(feature.source)}, donor[{i}], own[{i}]) "
+        f"IF(_variant = {sources.index(feature.source)}, donor[{i}], own[{i}]) "
         f"AS {quoted(feature.column)}"
         for i, feature in enumerate(model.features)
     )
@@ -59,8 +59,8 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
     variants = (
         with_donors(vectors, "own", seed)
         .repartition(tasks, LOAN_KEY)
-        .withColumn("variant", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(sources) - 1))))
-        .selectExpr("variant AS _variant", LABEL, *mixed)
+        .withColumn("_variant", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(sources) - 1))))
+        .select(unfused("_variant"), LABEL, *map(F.expr, mixed))
     )
     scores = materialize(model.score_features(variants).select("_variant", LABEL, PROBABILITY))
     results = {row["_variant"]: row for row in roc_auc(scores, PROBABILITY, ["_variant"]).collect()}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import quoted
+from creditloom.functions.columns import quoted, unfused
 from creditloom.operators.encoder import Feature, features_of
 from creditloom.policy import LABEL, LOAN_KEY
 
@@ -29,4 +29,4 @@ def assemble_vectors(encoded: DataFrame) -> DataFrame:
     features = model_features(encoded)
     names = {"names": [feature.name for feature in features]}
     vector = feature_array(features).alias("features", metadata=names)
-    return encoded.select(LOAN_KEY, LABEL, vector)
+    return encoded.select(unfused(LOAN_KEY), LABEL, vector)

@@ -49,8 +49,9 @@ INCOME_COLUMNS = (
 
 def status_label_map(loans: DataFrame) -> DataFrame:
     """Each status with its label, whether the cohort keeps it, and its share of the book."""
-    book = loans.agg(F.count("*")).scalar()
-    return with_label(loans.groupBy(STATUS).count()).select(
+    statuses = loans.groupBy(STATUS).count()
+    book = statuses.agg(F.sum("count")).scalar()
+    return with_label(statuses).select(
         STATUS,
         LABEL,
         is_resolved().eqNullSafe(True).alias("resolved"),

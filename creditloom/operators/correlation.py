@@ -1,6 +1,7 @@
 """Pearson correlation of every pair of columns, over the rows where both are present."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +30,7 @@ def column_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     names = sorted(names)
     numbers = rows.selectExpr(*(f"CAST({quoted(n)} AS DOUBLE) AS {quoted(n)}" for n in names))
     no_rows = [(*pair, 0, None, None, None, None, None) for pair in combinations(names, 2)]
-    moments = numbers.mapInPandas(pair_moments, _MOMENTS).unionByName(
+    moments = numbers.mapInPandas(partial(pair_moments, names), _MOMENTS).unionByName(
         small_table(rows.sparkSession, no_rows, _MOMENTS)
     )
 

@@ -75,7 +75,8 @@ def profile_drift(
 ) -> DataFrame:
     """Compare each shared column's null rate, and its mean or the share of each of its levels.
 
-    ``free_text`` columns get only a null rate. Each side is read once.
+    ``free_text`` columns get only a null rate. Each side is read once, and only the totals, one
+    row per column, are broadcast.
     """
     rows, names = _both_sides(baseline, current), shared_columns(baseline, current)
     categories = text_columns(rows, [_SIDE, *free_text])

@@ -15,7 +15,8 @@ from creditloom.policy import LEAKAGE_COLUMNS, STATUS
 _TEXT, _WHOLE, _REAL, _INSTANT = StringType(), LongType(), DoubleType(), TimestampType()
 
 
-def _schema(**types: DataType) -> StructType:
+def schema_of(**types: DataType) -> StructType:
+    """A schema of nullable columns."""
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
@@ -69,23 +70,25 @@ _APPLICATION_FIELDS = {
 }
 
 # One record of a raw CSV export.
-LOAN_RECORD = _schema(**_LOAN_FIELDS)
+LOAN_RECORD = schema_of(**_LOAN_FIELDS)
 
 TABLE_SCHEMAS = {
-    "loans": _schema(loan_id=_WHOLE, **_LOAN_FIELDS),
-    "loan_csv_lines": _schema(line_id=_WHOLE, file_name=_TEXT, landed_at=_INSTANT, line_text=_TEXT),
-    "loan_applications": _schema(
+    "loans": schema_of(loan_id=_WHOLE, **_LOAN_FIELDS),
+    "loan_csv_lines": schema_of(
+        line_id=_WHOLE, file_name=_TEXT, landed_at=_INSTANT, line_text=_TEXT
+    ),
+    "loan_applications": schema_of(
         application_id=_WHOLE, submitted_at=_INSTANT, received_at=_INSTANT, **_APPLICATION_FIELDS
     ),
-    "loan_updates": _schema(
+    "loan_updates": schema_of(
         update_id=_WHOLE,
         loan_id=_WHOLE,
         effective_at=_INSTANT,
         received_at=_INSTANT,
         **_SERVICED_FIELDS,
     ),
-    "pd_estimates": _schema(
+    "pd_estimates": schema_of(
         estimate_id=_WHOLE, loan_id=_WHOLE, scorecard=_TEXT, estimated_at=_INSTANT, pd=_REAL
     ),
-    "lgd_rates": _schema(sub_grade=_TEXT, lgd=_REAL),
+    "lgd_rates": schema_of(sub_grade=_TEXT, lgd=_REAL),
 }

@@ -195,3 +195,20 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+
+
+def blank_tables() -> dict[str, list[dict]]:
+    """Nothing is known but keys, times, statuses and scores."""
+    borrower_columns = set(LOAN_RECORD.names) - {"loan_status"}
+    tables = awkward_tables(seed=2)
+    for name in ("loans", "loan_applications", "loan_updates"):
+        tables[name] = [row | dict.fromkeys(borrower_columns) for row in tables[name]]
+    return tables
+
+
+def uniform_tables() -> dict[str, list[dict]]:
+    """The book is three large groups of copies, which differ only in their status."""
+    statuses = ["Current", "Fully Paid", "Charged Off"]
+    loan = PLAIN_LOAN | {"balance": 0.9, "emp_length": 0.9}
+    loans = [loan | {"loan_id": key, "loan_status": statuses[key // 147]} for key in range(441)]
+    return awkward_tables(seed=3) | {"loans": loans}

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from creditloom.session import build_session
-from tests.awkward_book import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.awkward_book import awkward_tables, blank_tables, uniform_tables
+from tests.support import LIKE_A_CLUSTER, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,14 +27,7 @@ def spark():
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan small inputs as large ones are planned, in a session far from UTC."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield
 
 
@@ -53,6 +46,16 @@ def awkward_book(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=3)
 
 
+@pytest.fixture(scope="session")
+def blank_book(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("blank"), blank_tables(), files=3)
+
+
+@pytest.fixture(scope="session")
+def uniform_book(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("uniform"), uniform_tables(), files=3)
+
+
 @pytest.fixture(scope="session")
 def empty_book(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -14,6 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from creditloom.sources.schemas import TABLE_SCHEMAS
 
+# Plans small inputs as large ones are planned, in a session far from UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 PLAIN_LOAN = {
     "emp_title": "Teacher",
     "emp_length": 5.0,

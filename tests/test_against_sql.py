@@ -1,26 +1,39 @@
 """Every query that SQL can state must return what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from creditloom.operators.splitting import SplitError
 from creditloom.plans.catalog import QUERIES
 from creditloom.plans.sql import statement, statement_names
-from tests.support import assert_same_rows, run_sql
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_sql, session_settings
 
+_BOOKS = {
+    "awkward_book": LIKE_A_CLUSTER,
+    "small_book": {},
+    "uniform_book": {},
+    "blank_book": {"spark.sql.ansi.enabled": "false"},
+    "empty_book": {},
+}
 
-def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
 
+@pytest.fixture(scope="module", params=_BOOKS)
+def comparisons(request, spark):
+    """Each query's comparison on one book. Several run at once, as none can fill the cores."""
+    data_dir = request.getfixturevalue(request.param)
 
-@pytest.mark.parametrize("name", statement_names())
-def test_on_an_awkward_book(spark, like_a_cluster, awkward_book, name):
-    check(spark, name, awkward_book)
+    def compare(name):
+        if (request.param, name) == ("empty_book", "split_class_weights"):
+            with pytest.raises(SplitError, match="two rows or more"):
+                QUERIES[name](spark, data_dir)
+        else:
+            assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
 
+    with session_settings(spark, _BOOKS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in statement_names()}
 
-@pytest.mark.parametrize("name", statement_names())
-def test_on_an_ordinary_book(spark, small_book, name):
-    check(spark, name, small_book)
 
-
-@pytest.mark.parametrize("name", [n for n in statement_names() if n != "split_class_weights"])
-def test_on_an_empty_book(spark, empty_book, name):
-    check(spark, name, empty_book)
+@pytest.mark.parametrize("name", statement_names())
+def test_a_query_returns_what_its_sql_does(comparisons, name):
+    comparisons[name].result()

@@ -100,6 +100,13 @@ def test_an_export_is_read_by_its_own_header(spark, tmp_path):
     assert column_values(ingested.rejected, "column_name", "line_id") == ["tax.liens"]
 
 
+def test_an_export_of_nothing_but_a_header_loads_as_an_empty_table(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text(f"{HEADER},region\n")
+    ingested = ingest_exports(spark, str(tmp_path / "empty.csv"), str(tmp_path))
+    assert ingested.records.columns[-1] == "region"
+    assert ingested.records.isEmpty() and ingested.rejected.isEmpty()
+
+
 def test_a_second_ingestion_replaces_the_first(spark, tmp_path):
     ingest_lines(lines_of(spark, [csv_line()] * 3 + ["junk"] * 2), str(tmp_path))
     ingest_lines(lines_of(spark, [HEADER, csv_line()]), str(tmp_path))

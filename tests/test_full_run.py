@@ -11,6 +11,7 @@ from creditloom.models.estimators import random_forest
 from creditloom.plans.catalog import QUERIES
 from creditloom.plans.sql import statement
 from creditloom.plans.training import csv_to_model_run
+from tests.awkward_book import HEADER, csv_line
 from tests.support import run_sql
 
 STAGES = ["ingest", "validate", "build_features", "train", "evaluate"]
@@ -99,6 +100,13 @@ def test_the_commands_chain_from_exports_to_scores(spark, exports, tmp_path, mon
     scores = spark.read.parquet(f"{tmp_path}/scored/scores")
     assert scores.count() == spark.read.parquet(f"{tmp_path}/loans").count()
 
+    (tmp_path / "new.csv").write_text(f"application_id,{HEADER}\n{2**60 + 1},{csv_line()}\n")
+    score = "score --model-dir {out}/model --key application_id --output {out}/new --input {out}"
+    assert command(f"{score}/new.csv") == 0
+    assert spark.read.parquet(f"{tmp_path}/new/scores").first()[:2] == (2**60 + 1, True)
+    assert command(f"{score}/absent.csv") == 1
+    assert "absent.csv" in capsys.readouterr().err
+
 
 def test_a_named_query_can_be_listed_and_stored(spark, small_book, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)

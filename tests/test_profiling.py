@@ -87,6 +87,18 @@ def test_correlation_survives_a_large_offset(spark, like_a_cluster):
     assert found == [pytest.approx(expected), None, None]
 
 
+def test_correlation_on_rows_that_lie_far_from_the_rest_of_their_column(spark):
+    rows = spark.range(1_000, numPartitions=2).selectExpr(
+        "IF(id % 10 = 0, 1e9 + id % 7, id % 3) AS clustered",
+        "IF(id % 10 = 0, 1234.1D, id % 3) AS constant",
+        "IF(id % 10 = 0, id % 7 + id % 3, NULL) AS sparse",
+    )
+    ids = np.arange(0, 1_000, 10)
+    expected = np.corrcoef(ids % 7, ids % 7 + ids % 3)[0, 1]
+    with_sparse = column_correlations(rows, rows.columns).filter("column_b = 'sparse'")
+    assert column_values(with_sparse, "correlation", "column_a") == [pytest.approx(expected), None]
+
+
 def test_a_constant_has_no_spread_however_it_is_partitioned(spark):
     rows = spark.range(588, numPartitions=6).selectExpr(
         "IF(id % 2 = 0, 'Current', 'Fully Paid') AS loan_status", "1D AS one", "0.9D AS share"

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from creditloom.functions.kernels import first_of_each
 from creditloom.jobs.ingest import as_loan_book
@@ -57,6 +58,28 @@ def test_exports_landing_in_a_folder_are_loaded_once_under_unique_keys(spark, tm
     assert ledger.select("lines", "skipped", "rejected", "accepted").collect() == [(4, 1, 1, 2)] * 3
 
 
+def test_a_running_job_takes_new_exports_and_stops_at_a_foreign_header(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    job = ingest.start_folder_ingestion(spark, str(landing), output, every="1 second")
+
+    def land(name, header):
+        (tmp_path / name).write_text(f"{header}\n{csv_line()}\n")
+        (tmp_path / name).rename(landing / name)
+        # The first wait may end with a trigger that had listed the folder just before.
+        job.processAllAvailable()
+        job.processAllAvailable()
+
+    try:
+        land("usual.csv", HEADER)
+        assert job.isActive
+        with pytest.raises(StreamingQueryException, match="declared header"):
+            land("swapped.csv", HEADER.replace("loan_amount,term", "term,loan_amount"))
+    finally:
+        job.stop()
+    assert column_values(spark.read.parquet(f"{output}/loans"), "term", "line_id") == [36]
+
+
 def test_sharding_hot_loans_changes_no_match(spark, awkward_book, tmp_path):
     names = ("pd_estimates", "loan_updates")
     found = estimates.HotLoans.measure(*read_tables(spark, awkward_book, *names), 0.03, min_rows=10)
