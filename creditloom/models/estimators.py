@@ -22,8 +22,8 @@ def random_forest(
 ) -> Forest:
     """A bootstrapped Gini forest that samples the square root of the features at each split.
 
-    Each level doubles the split statistics that a pass has to shuffle, and deeper forests ranked
-    held-out loans no better. Use :func:`~creditloom.models.selection.tune_forest` on a new book.
+    Each level is one more pass, and doubles the split statistics that it shuffles. Deeper forests
+    can rank a little better; :func:`~creditloom.models.selection.tune_forest` measures how much.
     """
     return Forest(
         numTrees=trees,

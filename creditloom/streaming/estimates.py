@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.concurrency import run_together
-from creditloom.functions.instants import MICROS_PER_DAY, micros_between
+from creditloom.functions.instants import MICROS_PER_DAY, SECONDS_PER_DAY, micros_between
 from creditloom.functions.numbers import is_probability
 from creditloom.functions.status import is_default
 from creditloom.operators.joins import STREAM_SHARDS
@@ -127,20 +127,32 @@ class HotLoans:
         return F.explode(F.sequence(F.lit(0), last))
 
 
+def _period(instant: str) -> Column:
+    """The number of the horizon-long period that a timestamp falls in."""
+    return F.floor(F.unix_seconds(instant) / (HORIZON_DAYS * SECONDS_PER_DAY))
+
+
 def match_outcomes(estimates: DataFrame, updates: DataFrame, hot: HotLoans) -> DataFrame:
-    """Pair each valid estimate with the loan's default reports in the 365 days after it."""
+    """Pair each valid estimate with the loan's default reports in the 365 days after it.
+
+    A report meets only the estimates of its own period and of the one before, so its cost does
+    not grow with the length of an account's history.
+    """
     rated = (
         _valid_estimates(estimates)
+        .withColumn("period", _period("estimated_at"))
         .withColumn("estimate_shard", hot.own_shard(hot.in_estimates, "estimate_id"))
         .withColumn("report_shard", hot.every_shard(hot.in_reports))
     )
+    own_period = _period("effective_at")
     reported = (
         first_deliveries(_default_reports(updates), ["update_id"])
+        .withColumn("period", F.explode(F.array(own_period - 1, own_period)))
         .withColumn("estimate_shard", hot.every_shard(hot.in_estimates))
         .withColumn("report_shard", hot.own_shard(hot.in_reports, "update_id"))
     )
     return (
-        rated.join(reported, [LOAN_KEY, "estimate_shard", "report_shard"])
+        rated.join(reported, [LOAN_KEY, "period", "estimate_shard", "report_shard"])
         .withColumn("waited", micros_between("estimated_at", "effective_at"))
         .filter(F.col("waited").between(1, HORIZON_DAYS * MICROS_PER_DAY))
         .select(

@@ -1,8 +1,10 @@
 """Keeping each loan's status and label current from the servicer's reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditloom.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes
 from creditloom.operators.servicing import REPORT_ORDER, loan_labels
 from creditloom.policy import LOAN_KEY, STATUS
 from creditloom.sources.files import child
@@ -20,6 +22,20 @@ def _label_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, child(output, "labels"), [LOAN_KEY])
 
 
+def labels_of_reported(
+    history: DataFrame, arrived: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The labels, from all reports, of just the loans that newly arrived reports name.
+
+    If those are few enough to broadcast, no other loan's history is shuffled. Otherwise they are
+    picked after the aggregates, where no key is crowded any more.
+    """
+    named = arrived.select(LOAN_KEY)
+    if size_in_bytes(named) <= broadcast_limit:
+        return loan_labels(history.join(F.broadcast(named.distinct()), LOAN_KEY, "left_semi"))
+    return loan_labels(history).join(named.distinct(), LOAN_KEY, "left_semi")
+
+
 def start_labelling(updates: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Upsert the loans named in each batch into the table ``labels``.
 
@@ -34,11 +50,7 @@ def start_labelling(updates: DataFrame, output: str, every: str | None = None) -
     def relabel(batch: DataFrame, batch_id: int) -> None:
         arrived = write_table(batch, history_dir, f"batch={batch_id}")
         history = spark.read.schema(arrived.schema).parquet(history_dir)
-        touched = history.filter(f"batch = {batch_id}").select(LOAN_KEY).distinct()
-        # Spark moves this join before the aggregates when the batch is small enough to broadcast.
-        # Otherwise it stays after them, where no key is crowded any more.
-        labels = loan_labels(history).join(touched, LOAN_KEY, "left_semi")
-        _label_table(spark, output).upsert(labels, batch_id)
+        _label_table(spark, output).upsert(labels_of_reported(history, arrived), batch_id)
 
     reports = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS)
     return start(spark, reports.writeStream.foreachBatch(relabel), output, every)

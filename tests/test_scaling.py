@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from creditloom.operators.joins import lookup_join, shards_per_key, spread
 from creditloom.operators.selection import distinct_applications
 from creditloom.plans.catalog import QUERIES
+from creditloom.plans.sql import statement
 from creditloom.sources.tables import read_table, small_table
 from creditloom.sources.workspace import shared_folder
-from tests.support import assert_same_rows, session_settings
+from creditloom.streaming.labels import labels_of_reported
+from tests.support import assert_same_rows, run_sql, session_settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -56,6 +58,19 @@ def test_redeliveries_are_dropped_without_sorting(spark, small_book, capsys):
     assert "Sort" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("limit", "last_step"), [(2**20, "Aggregate"), (0, "Join")])
+def test_history_is_pruned_first_only_by_a_batch_that_can_be_broadcast(
+    spark, awkward_book, capsys, limit, last_step
+):
+    history = read_table(spark, awkward_book, "loan_updates")
+    labels = labels_of_reported(history, history.filter("update_id % 9 = 0"), limit)
+    labels.explain()
+    assert re.search("Aggregate|Join", capsys.readouterr().out)[0] == last_step
+    named = "SELECT loan_id FROM loan_updates WHERE update_id % 9 = 0"
+    expected = f"FROM ({statement('stream_loan_labels')}) WHERE loan_id IN ({named})"
+    assert_same_rows(labels, run_sql(awkward_book, expected))
+
+
 def test_the_watch_list_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_expected_losses"))
 

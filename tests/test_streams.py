@@ -1,18 +1,31 @@
 """Streams must end with the same result however their input is batched, and across restarts."""
 
+from datetime import timedelta
+from functools import partial
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from creditloom.functions.kernels import first_of_each
 from creditloom.jobs.ingest import as_loan_book
+from creditloom.operators.joins import lookup_join
 from creditloom.plans import streams
 from creditloom.plans.sql import statement
 from creditloom.sources.schemas import TABLE_SCHEMAS
 from creditloom.sources.tables import read_tables, stream_table
-from creditloom.streaming import estimates, ingest
+from creditloom.streaming import applications, estimates, ingest
 from tests.awkward_book import HEADER, HOT_LOAN, SUSPENSE_ACCOUNT, awkward_tables, csv_line
-from tests.support import assert_same_rows, column_values, forget_commit, run_in_waves, run_sql
+from tests.support import (
+    assert_same_rows,
+    column_values,
+    forget_commit,
+    run_in_waves,
+    run_sql,
+    table,
+    utc,
+)
 
 _STREAMED_TABLES = {
     streams.stream_application_monitor: ["loan_applications"],
@@ -80,6 +93,14 @@ def test_a_running_job_takes_new_exports_and_stops_at_a_foreign_header(spark, tm
     assert column_values(spark.read.parquet(f"{output}/loans"), "term", "line_id") == [36]
 
 
+def test_level_alerts_are_the_same_when_known_levels_are_too_many_to_broadcast(
+    spark, like_a_cluster, awkward_book, monkeypatch
+):
+    monkeypatch.setattr(applications, "lookup_join", partial(lookup_join, broadcast_limit=0))
+    expected = run_sql(awkward_book, statement("stream_unseen_levels"))
+    assert_same_rows(streams.stream_unseen_levels(spark, awkward_book), expected)
+
+
 def test_sharding_hot_loans_changes_no_match(spark, awkward_book, tmp_path):
     names = ("pd_estimates", "loan_updates")
     found = estimates.HotLoans.measure(*read_tables(spark, awkward_book, *names), 0.03, min_rows=10)
@@ -92,6 +113,28 @@ def test_sharding_hot_loans_changes_no_match(spark, awkward_book, tmp_path):
     assert_same_rows(estimates.read_outcomes(spark, str(tmp_path)), expected)
 
 
+def test_the_horizon_is_exact_wherever_in_time_it_starts(spark):
+    horizon, tick = timedelta(days=estimates.HORIZON_DAYS), timedelta(microseconds=1)
+    halves = [utc("1970-01-01") + n * horizon / 2 for n in range(-3, 4)]
+    instants = [*halves, *(half - tick for half in halves)]
+    rated = [
+        {"estimate_id": key, "loan_id": 1, "estimated_at": instant, "pd": 0.5}
+        for key, instant in enumerate(instants)
+    ]
+    reported = [
+        {"update_id": key, "loan_id": 1, "effective_at": instant, "loan_status": "Charged Off"}
+        for key, instant in enumerate(instants)
+    ]
+    matches = estimates.match_outcomes(
+        table(spark, "pd_estimates", rated),
+        table(spark, "loan_updates", reported),
+        estimates.HotLoans(),
+    )
+    pairs = product(range(len(instants)), repeat=2)
+    expected = [(i, j) for i, j in pairs if tick <= instants[j] - instants[i] <= horizon]
+    assert sorted(matches.select("estimate_id", "update_id").collect()) == expected
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_book):
     before = spark.conf.getAll
     streams.stream_application_monitor(spark, empty_book)
