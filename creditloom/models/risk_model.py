@@ -50,8 +50,10 @@ class RiskModel:
         """
         require_columns(encoded, (feature.column for feature in self.features), "The model")
         values = feature_array(self.features)
+        # A higher-order function also keeps this wide projection out of whole-stage code
+        # generation, where it runs at a third of the speed.
         inputs = encoded.withColumns(
-            {VECTOR: array_to_vector(values), "scorable": ~F.isnan(F.array_max(values))}
+            {VECTOR: array_to_vector(values), "scorable": ~F.exists(values, F.isnan)}
         )
         probability = F.when(F.col("scorable"), vector_to_array(F.col(_CHANCES))[1])
         return (
