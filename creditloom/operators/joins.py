@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from creditloom.functions.columns import column, constant_array, text_columns
+from creditloom.functions.columns import column, columns_of_type, constant_array, text_columns
 from creditloom.functions.numbers import sum_or_zero
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -19,9 +20,11 @@ _SHARD = "_shard"
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """Measure a flat table: eight bytes a cell, plus the bytes of its text."""
-    text_bytes = (sum_or_zero(F.octet_length(column(name))) for name in text_columns(table))
-    return table.agg(sum(text_bytes, F.count("*") * 8 * len(table.columns))).first()[0]
+    """Measure a table: eight bytes a cell and an array element, plus the bytes of its text."""
+    text = [F.octet_length(column(name)) for name in text_columns(table)]
+    arrays = [8 * F.array_size(column(name)) for name in columns_of_type(table, ArrayType)]
+    cells = F.count("*") * 8 * len(table.columns)
+    return table.agg(sum(map(sum_or_zero, text + arrays), cells)).first()[0]
 
 
 def shards_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -52,9 +55,10 @@ def lookup_join(
     The table is measured first. Within the limit it is broadcast and the rows stay where they
     are. Beyond it both sides are shuffled, and the rows of crowded keys are dealt over several
     tasks that each get a copy of the key's entry. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``. The table is read twice, so materialize one that is costly to compute.
+    ``left_anti``. The table is read twice, so materialize one that is costly to compute; with a
+    limit of 0 it is not measured.
     """
-    if size_in_bytes(table) <= broadcast_limit:
+    if broadcast_limit and size_in_bytes(table) <= broadcast_limit:
         return rows.join(F.broadcast(table), list(keys), how)
     shards = shards_per_key(rows, keys)
     # The partition's number tells exact copies apart, and is the same when a task is retried.
