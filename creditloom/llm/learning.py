@@ -42,13 +42,13 @@ class Adam:
 
 
 def bounded_sample(rows: DataFrame, identity: Column, limit: int, total: int) -> DataFrame:
-    """At most ``limit`` of ``total`` rows: those whose ``identity`` has the smallest hashes.
+    """At most ``limit`` distinct rows out of ``total``: those whose ``identity`` hashes lowest.
 
     Rows are thinned where they lie, so only about twice the limit are ever sorted.
     """
     draw = F.pmod(F.xxhash64(identity, F.lit("sample")), F.lit(_DRAWS))
     likely = rows.filter(draw < min(1.0, (2 * limit + 50) / max(total, 1)) * _DRAWS)
-    return likely.orderBy(draw).limit(limit)
+    return likely.distinct().orderBy(draw).limit(limit)
 
 
 def training_examples(

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.bpe import encode_and_decode, load_tokenizer
 from creditloom.llm.documents import is_held_out, whole_text
+from creditloom.llm.language_model import fit_language_model
+from creditloom.llm.licences import fit_licence_classifier, scan_licences
 from creditloom.llm.line_dedup import remove_recurring_lines
 from creditloom.llm.mixing import Mixture, mix_sources
 from creditloom.llm.quality_model import QualityModel, fit_quality_model
 from creditloom.llm.quality_rules import MEASURES, apply_quality_rules
+from creditloom.llm.search import build_index
 from creditloom.llm.simhash import near_duplicate_groups
+from creditloom.llm.toxicity import fit_severity_model
 from creditloom.operators.joins import spread
 from creditloom.sources.tables import table_path
 
 CLASSIFIER_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+QUERY_EVERY = 20
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -63,11 +69,33 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches, itself included, for the whole text of every twentieth id."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    queries = docs.filter(F.col("doc_id") % QUERY_EVERY == 0)
+    return build_index(docs).search(queries.select(F.col("doc_id").alias("query_id"), "text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from every document."""
     return standard_mixture(read_documents(spark, data_dir)).usage()
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity from 0 to 3, and whether it is toxic."""
+    docs = read_documents(spark, data_dir)
+    scored = fit_severity_model(docs, training_labels(spark, data_dir)).score(docs)
+    held_out = is_held_out(CLASSIFIER_FOLDS).alias("held_out")
+    return scored.select("doc_id", "toxic", "toxic_probability", "severity", "grade", held_out)
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence, and the paragraphs that state one."""
+    docs = read_documents(spark, data_dir)
+    scanned = scan_licences(docs, fit_licence_classifier(docs))
+    return scanned.select("doc_id", "licence", "families", "findings")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded and decoded again, as checksums."""
     coded = encode_and_decode(read_documents(spark, data_dir), load_tokenizer(spark))
@@ -92,3 +120,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_recurring_lines(read_documents(spark, data_dir))
     n_removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
     return cleaned.select("doc_id", "text", n_removed, "removed_lines")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability under models that learned from nine tenths of the corpus."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = fit_language_model(docs.filter(~held_out), load_tokenizer(spark))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.counts.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -1,5 +1,8 @@
 """What the tests of the corpus operators share."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from creditloom.llm.bpe import Tokenizer, load_tokenizer
@@ -18,3 +21,8 @@ def small_corpus(small_book) -> str:
 @pytest.fixture(scope="session")
 def medium_corpus(medium_book) -> str:
     return medium_book
+
+
+@pytest.fixture(scope="session")
+def large_corpus() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
