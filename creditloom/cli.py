@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.features import build_feature_file
 from creditloom.jobs.full_run import FullRun
-from creditloom.jobs.ingest import as_loan_book, ingest_exports
+from creditloom.jobs.ingest import as_loan_book, ingest_by_header, ingest_exports
 from creditloom.jobs.profile import profile_book
 from creditloom.jobs.scoring import score_loans
 from creditloom.jobs.training import evaluate_saved_model, train_on_feature_file
@@ -24,7 +24,7 @@ from creditloom.operators.validation import gate_report, rule_violations
 from creditloom.plans.catalog import QUERIES
 from creditloom.policy import LOAN_KEY
 from creditloom.session import build_session
-from creditloom.sources.csv_files import read_csv
+from creditloom.sources.csv_files import read_csv, read_lines
 from creditloom.sources.tables import write_table
 from creditloom.streaming.ingest import read_file_ledger, start_folder_ingestion
 
@@ -43,12 +43,20 @@ def _estimator(args: Namespace) -> Estimator:
 
 def _loans(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "csv":
-        return read_csv(spark, args.input, key=LOAN_KEY)
+        return read_csv(spark, args.input, LOAN_KEY, args.multi_line)
+    if args.multi_line:
+        raise ValueError("--multi-line needs --format csv")
     if args.format == "export":
         return as_loan_book(ingest_exports(spark, args.input, args.output).records)
     return as_loan_book(spark.read.parquet(args.input))
 
 
+def load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load CSV files whose columns differ into one table, each by its own header, without a schema."""
+    lines = read_lines(spark, args.input, args.multi_line)
+    return ingest_by_header(lines, args.output).rejected.groupBy("reason").count()
+
+
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of headed CSV exports, and quarantine the lines that cannot be read."""
     return ingest_exports(spark, args.input, args.output).rejected.groupBy("reason").count()
@@ -130,18 +138,22 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    stages = (ingest, follow, profile, validate, features, train, evaluate, score, run)
+    stages = (ingest, load, follow, profile, validate, features, train, evaluate, score, run)
     options = {command: add(command) for command in stages}
-    for command in (ingest, follow, profile, validate, features, score, run):
+    for command in (ingest, load, follow, profile, validate, features, score, run):
         options[command].add_argument("--input", required=True, help="file or folder to read")
     for command in (profile, validate, features, score):
         options[command].add_argument(
             "--format",
             choices=("export", "csv", "parquet"),
             default="export",
-            help="export: loan CSV, bad lines quarantined (default); csv: any well-formed CSV",
+            help="export: loan CSV, bad lines quarantined (default); csv: any headed CSV",
+        )
+    for command in (load, profile, validate, features, score):
+        options[command].add_argument(
+            "--multi-line", action="store_true", help="quoted fields may hold line breaks"
         )
-    for command in (ingest, follow, profile, validate, features, evaluate, score, run):
+    for command in (ingest, load, follow, profile, validate, features, evaluate, score, run):
         options[command].add_argument("--output", required=True, help="folder to write in")
     for command in (train, evaluate, score):
         options[command].add_argument("--model-dir", required=True, help="folder of the model")

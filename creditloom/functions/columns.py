@@ -22,6 +22,27 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def _caseless(name: str) -> str:
+    return "".join(letter.upper()[0].lower()[0] for letter in name)
+
+
+def distinct_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:
+    """The wanted column names, with a suffix on each that a table could not tell from another.
+
+    Spark and most SQL tools ignore letter case in names, so ``rent`` after ``RENT`` is ``rent__2``.
+    """
+    taken = set(map(_caseless, existing))
+    names = []
+    for stem in wanted:
+        free, copies = stem, 1
+        while _caseless(free) in taken:
+            copies += 1
+            free = f"{stem}__{copies}"
+        taken.add(_caseless(free))
+        names.append(free)
+    return names
+
+
 def constant_array(values: Iterable[str | int], kind: str = "string") -> Column:
     """An array literal, sent to Spark in one call where ``F.lit`` makes one for each element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

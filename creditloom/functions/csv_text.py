@@ -42,6 +42,7 @@ _FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INFINITY = r"\A[+-]?(?i:inf|infinity)\z"
 
 # Values so short that they cannot overflow their type, whatever their digits are.
 _SURELY_FIT = {
@@ -112,12 +113,20 @@ def fits(text: Column, kind: str) -> Column:
     raise ValueError(f"CSV fields cannot be read as {kind}")
 
 
-def narrowest_type(text: Column) -> Column:
-    """The first of bigint, double, boolean and string that text fits; null if it is missing."""
-    narrowest = F.when(is_missing(text), None)
-    for kind in ("bigint", "double", "boolean"):
-        narrowest = narrowest.when(fits(text, kind), kind)
-    return narrowest.otherwise("string")
+def narrowest_type(text: Column, lenient: bool = False) -> Column:
+    """The first of bigint, double, boolean and string that text fits; null if it is missing.
+
+    If ``lenient``, a number may have spaces around it, and infinity is a double.
+    """
+    number = F.trim(text) if lenient else text
+    is_infinity = F.lit(lenient) & number.rlike(_INFINITY)
+    return (
+        F.when(is_missing(text), None)
+        .when(fits(number, "bigint"), "bigint")
+        .when(fits(number, "double") | is_infinity, "double")
+        .when(fits(text, "boolean"), "boolean")
+        .otherwise("string")
+    )
 
 
 def field_value(field: str, kind: str) -> Column:

@@ -11,13 +11,11 @@ from json import JSONDecodeError
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.jobs.features import build_feature_file
 from creditloom.jobs.ingest import LOAN_TABLE, Exports, as_loan_book, ingest_lines, read_exports
 from creditloom.jobs.training import evaluate_saved_model, train_on_feature_file
 from creditloom.models.estimators import random_forest, settings_of
-from creditloom.operators.csv_lines import is_skipped
 from creditloom.operators.features import require_feature_inputs
 from creditloom.operators.profiling import null_profile
 from creditloom.operators.selection import resolved_loans
@@ -112,12 +110,10 @@ class FullRun:
     def ingest(self) -> Figures:
         """Write the typed loan table and quarantine unreadable lines."""
         exports = self.read(self.spark, self.source)
-        lines, record = exports.lines, exports.record
-        ingested = ingest_lines(lines, self.output, record)
-        total, skipped = lines.agg(F.count("*"), F.count_if(is_skipped(record))).first()
+        ingested = ingest_lines(exports.lines, self.output, exports.record)
         return {
-            "lines": total,
-            "skipped": skipped,
+            "lines": ingested.lines,
+            "skipped": ingested.skipped,
             "rejected": ingested.rejected.count(),
             "accepted": ingested.records.count(),
         }

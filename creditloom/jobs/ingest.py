@@ -1,19 +1,21 @@
 """Loading raw CSV exports into a typed loan table."""
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
-from creditloom.concurrency import run_together
 from creditloom.operators.csv_lines import (
     accepted_records,
     field_types_by_file,
     header_names,
+    is_skipped,
+    parse_records,
     rejected_lines,
 )
-from creditloom.operators.joins import spread
+from creditloom.operators.csv_tables import SortedRecords, read_by_header
+from creditloom.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes, spread
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.csv_files import read_lines
 from creditloom.sources.files import child
@@ -34,18 +36,20 @@ class Exports:
 
 @dataclass(frozen=True)
 class Ingested:
-    """The two tables that an ingestion wrote."""
+    """The two tables that an ingestion wrote, and how many lines it read and skipped."""
 
     records: DataFrame
     rejected: DataFrame
+    lines: int
+    skipped: int
 
 
 def _infer_types(lines: DataFrame, names: list[str]) -> dict[str, DataType]:
-    """A column is a number unless most of its values are not, so stray text is quarantined."""
+    """A column is a number only if all of its values are, so no loan is lost to a guess."""
     types = dict.fromkeys(names, StringType())
     counted = field_types_by_file(lines, schema_of(**types)).groupBy("column_name")
     for name, integers, decimals, others in counted.sum("integers", "decimals", "others").collect():
-        if others <= integers + decimals:
+        if not others:
             types[name] = LongType() if integers and not decimals else DoubleType()
     return types
 
@@ -59,7 +63,8 @@ def read_exports(spark: SparkSession, path: str) -> Exports:
     names = header_names(lines)
     types = {field.name: field.dataType for field in TABLE_SCHEMAS["loans"]}
     if set(names) - types.keys():
-        types = _infer_types(lines, names) | types
+        is_header = F.replace("line_text", F.lit('"')) == ",".join(names)
+        types = _infer_types(lines.filter(~is_header), names) | types
     return Exports(lines, schema_of(**{name: types[name] for name in names}))
 
 
@@ -68,18 +73,33 @@ def ingest_lines(
 ) -> Ingested:
     """Write readable lines to ``loans`` and the others, with a reason, to ``rejected_lines``.
 
+    The first pass judges and counts the lines, and the second parses those that were not rejected.
     Given a stream's ``batch``, only that batch's partition of both tables is replaced.
     """
-    lines = spread(lines, "line_id")
-    tables = {
-        LOAN_TABLE: accepted_records(lines, record),
-        QUARANTINE_TABLE: rejected_lines(lines, record),
-    }
-    writes = (
-        partial(write_table, rows, output, name if batch is None else child(name, f"batch={batch}"))
-        for name, rows in tables.items()
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        return write_table(rows, output, name if batch is None else child(name, f"batch={batch}"))
+
+    lines, counts = spread(lines, "line_id"), Observation()
+    tallies = (F.count("*").alias("lines"), F.count_if(is_skipped(record)).alias("skipped"))
+    rejected = write(rejected_lines(lines.observe(counts, *tallies), record), QUARANTINE_TABLE)
+
+    refused = rejected.select("line_id")
+    if size_in_bytes(refused) <= BROADCAST_LIMIT_BYTES:
+        records = parse_records(lines.join(F.broadcast(refused), "line_id", "left_anti"), record)
+    else:
+        # Judging every line again costs less than shuffling all the text for a join.
+        records = accepted_records(lines, record)
+    return Ingested(write(records, LOAN_TABLE), rejected, **counts.get)
+
+
+def ingest_by_header(lines: DataFrame, output: str) -> SortedRecords:
+    """Write ``loans`` with the columns and types that the files show, and ``rejected_lines``."""
+    read = read_by_header(spread(lines, "line_id"))
+    return SortedRecords(
+        write_table(read.table, output, LOAN_TABLE),
+        write_table(read.rejected, output, QUARANTINE_TABLE),
     )
-    return Ingested(*run_together(lines.sparkSession, writes))
 
 
 def ingest_exports(spark: SparkSession, path: str, output: str) -> Ingested:

@@ -50,15 +50,22 @@ def is_skipped(record: StructType = LOAN_RECORD) -> Column:
 def header_names(lines: DataFrame, record: StructType = LOAN_RECORD) -> list[str]:
     """The column names that the files' headers give, or the declared ones if there is no header.
 
-    A header is a line that names most of the declared columns. Files whose headers differ are
-    refused: fields are read by position, so values could land in the wrong columns unnoticed.
+    A file has a header if its first line that is not empty names most of the declared columns; any
+    later line is a record. Files whose headers differ are refused: fields are read by position, so
+    values could land in the wrong columns unnoticed.
     """
     names = F.split(F.replace("line_text", F.lit('"')), ",")
     declared = F.array_size(F.array_intersect(names, constant_array(record.names)))
     # Records hold numbers, and leaving those lines out first saves splitting them.
+    like_a_header = ~F.col("line_text").rlike(r',"?[0-9.]+"?,') & (declared > len(record) / 2)
     headers = (
-        lines.filter(~F.col("line_text").rlike(r',"?[0-9.]+"?,') & (declared > len(record) / 2))
-        .groupBy(names.alias("names"))
+        lines.filter(F.col("line_text") != "")
+        .groupBy("file_name", F.when(like_a_header, names).alias("names"))
+        .agg(F.min("line_id").alias("line_id"))
+        .groupBy("file_name")
+        .agg(F.min_by("names", "line_id").alias("names"))
+        .dropna(subset="names")
+        .groupBy("names")
         .agg(F.min("file_name").alias("file_name"))
         .take(2)
     )
@@ -91,13 +98,18 @@ def _rejection_reason(record: StructType) -> Column:
 
 def accepted_records(lines: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
     """``line_id``, ``file_name`` and the typed fields of every readable line."""
+    return parse_records(lines.filter(_rejection_reason(record).isNull()), record)
+
+
+def parse_records(lines: DataFrame, record: StructType = LOAN_RECORD) -> DataFrame:
+    """:func:`accepted_records`, for lines that are all known to be readable or to be skipped."""
     values = (
         field_value(f"get(fields, {index})", kind).alias(name)
         for index, (name, kind) in enumerate(zip(record.names, _types(record)))
     )
     fields = split_sound_record(F.col("line_text"), len(record))
     return (
-        lines.filter(~is_skipped(record) & _rejection_reason(record).isNull())
+        lines.filter(~is_skipped(record))
         .select("line_id", "file_name", fields.alias("fields"))
         .select(unfused("line_id"), "file_name", *values)
     )

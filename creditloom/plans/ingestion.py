@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.ingest import QUARANTINE_TABLE, ingest_lines
+from creditloom.jobs.ingest import QUARANTINE_TABLE, ingest_by_header, ingest_lines
 from creditloom.operators.csv_lines import field_types_by_file, rejected_lines
+from creditloom.operators.csv_tables import values_by_type
 from creditloom.operators.joins import spread
 from creditloom.sources.tables import read_table, write_table
 from creditloom.sources.workspace import output_folder
@@ -15,6 +16,12 @@ def ingest_loan_csv(spark: SparkSession, data_dir: str, output: str | None = Non
     return ingest_lines(lines, output_folder(spark, output)).records
 
 
+def load_csv_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the exports without a schema, each by its own header, and list the values by type."""
+    lines = read_table(spark, data_dir, "loan_csv_lines")
+    return values_by_type(ingest_by_header(lines, output_folder(spark, output)).table)
+
+
 def rejected_csv_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the lines that cannot be loaded, each with its reason, for the sender to repair."""
     lines = spread(read_table(spark, data_dir, "loan_csv_lines"), "line_id")

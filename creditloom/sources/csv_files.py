@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom.functions.columns import quoted
-from creditloom.functions.csv_text import narrowest_type, unless_missing
+from creditloom.functions.csv_text import unless_missing
+from creditloom.operators.csv_tables import NUMBER_AND_BOOLEAN_TYPES, infer_types
 from creditloom.operators.joins import lookup_join
 from creditloom.operators.ordering import running_totals
-from creditloom.operators.reshape import COLUMN_NAME, cells
+from creditloom.operators.reshape import array_of
 from creditloom.sources.tables import file_stream
 from creditloom.sources.workspace import materialize
 
@@ -23,14 +25,7 @@ CSV_DIALECT = {
 STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False}
 
 _BLOCK = "_block"
-
-# The kinds of cell that a column of each type can hold; None is a missing value.
-_TYPE_HOLDS = {
-    "bigint": {"bigint"},
-    "double": {"bigint", "double", None},
-    "boolean": {"boolean", None},
-    "string": {"bigint", "double", "boolean", "string", None},
-}
+_RAGGED = "_ragged"
 
 
 def _with_block(scan: DataFrame) -> DataFrame:
@@ -39,15 +34,25 @@ def _with_block(scan: DataFrame) -> DataFrame:
     return scan.withColumn(_BLOCK, block)
 
 
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The same rows, in splits that are planned once and not again for each action.
+
+    Spark sizes splits by the cores it has, and those change when executors come and go.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
+
+
 def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
     """Number scanned rows from ``after + 1``, by file path and then by place in the file.
 
-    Rows are numbered inside their block and only the blocks' sizes are accumulated, so the text
-    is not shuffled and the numbers do not depend on how Spark splits the files.
+    One pass counts each block's rows, and later scans add its offset to their place in it. So the
+    text is neither stored nor shuffled, and the numbers do not depend on how files are split.
     """
     # Joining on a digest, not on the path, keeps the offsets of a million blocks broadcastable.
     digest = {"_task": F.spark_partition_id(), "_digest": F.xxhash64(_BLOCK)}
-    placed = materialize(rows.withColumns({**digest, "_serial": F.monotonically_increasing_id()}))
+    serial = {"_serial": F.monotonically_increasing_id()}
+    placed = _with_fixed_splits(rows.withColumns(digest | serial))
     sizes = placed.groupBy(_BLOCK, *digest).agg(
         F.count("*").alias("rows"), F.max("_serial").alias("last")
     )
@@ -68,9 +73,27 @@ def _lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder as lines: ``line_id``, ``file_name``, ``landed_at``, ``line_text``."""
-    return number_rows(_lines(spark.read.text(path)), "line_id")
+def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A CSV file or folder as lines: ``line_id``, ``file_name``, ``landed_at``, ``line_text``.
+
+    With ``multi_line``, a line that ends inside quotes is joined to the next. Files stay
+    splittable, but a stray quote swallows the lines up to the next stray one.
+    """
+    if not multi_line:
+        return number_rows(_lines(spark.read.text(path)), "line_id")
+    lines = number_rows(_lines(spark.read.text(path, lineSep="\n")), "line_id")
+    counted = lines.withColumn("quotes", F.regexp_count("line_text", F.lit('"')))
+    is_outside_quotes = (F.col("quotes_through") - F.col("quotes")) % 2 == 0
+    marked = running_totals(counted, ["file_name"], ["line_id"], ["quotes"]).select(
+        *lines.columns, F.when(is_outside_quotes, F.col("line_id")).alias("first")
+    )
+    parts = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    return (
+        running_totals(marked, ["file_name"], ["line_id"], ["first"], F.max)
+        .groupBy("first_through", "file_name", "landed_at")
+        .agg(F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("line_text"))
+        .withColumnRenamed("first_through", "line_id")
+    )
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,30 +101,36 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(file_stream(spark).text(folder))
 
 
-def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, str]:
-    """The first type that can hold all of each column's cells."""
-    kinds = cells(texts, names, "string").select(COLUMN_NAME, narrowest_type(F.col("value")))
-    found = {name: set() for name in names}
-    for name, kind in kinds.distinct().collect():
-        found[name].add(kind)
-    return {
-        name: next(kind for kind, holds in _TYPE_HOLDS.items() if found[name] <= holds)
-        for name in names
-    }
+def _stop_at_long_rows(rows: DataFrame, width: int) -> DataFrame:
+    """Spark keeps the text of short and of long rows alike; a field too many tells them apart."""
+    wider = ", ".join(f"field_{place} string" for place in range(width + 1))
+    dialect = {"escape": CSV_DIALECT["escape"]}
+    is_long = F.from_csv(_RAGGED, wider, dialect)[f"field_{width}"].isNotNull()
+    refusal = F.raise_error(F.concat(F.lit("More fields than the header has: "), _RAGGED))
+    return rows.filter(F.when(is_long, refusal).otherwise(True))
 
 
 def read_csv(
     spark: SparkSession, path: str, key: str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Any well-formed headed CSV, with missing-value markers as nulls and types inferred.
+    """A headed CSV, with missing-value markers as nulls and types inferred from every value.
 
-    Inference looks at every value in one pass. A whole-number column with gaps becomes a double.
+    Numbers may be padded with spaces or be infinite, and a whole-number column with gaps becomes
+    a double. A short row is padded with nulls, and a row with further values stops the load.
     If ``key`` names a column that the file lacks, the rows are numbered under that name.
     ``multi_line`` allows line breaks inside quotes, at the cost of one task per file.
     """
-    raw = spark.read.options(**CSV_DIALECT, **STRICT_READING, multiLine=multi_line).csv(path)
-    names = raw.columns
+    reader = spark.read.options(
+        **CSV_DIALECT, enforceSchema=False, multiLine=multi_line, columnNameOfCorruptRecord=_RAGGED
+    )
+    header = reader.csv(path).schema
+    names = header.names
+    raw = reader.schema(StructType([*header]).add(_RAGGED, "string")).csv(path)
+
+    cells = array_of(map(quoted, names), "string").alias("cells")
+    checked = _stop_at_long_rows(raw, len(names)).select(cells)
+    kinds = infer_types(checked, len(names), NUMBER_AND_BOOLEAN_TYPES)
     if key and key not in names:
         raw = number_rows(_with_block(raw), key)
-    types = _infer_types(raw, names)
-    return raw.withColumns({name: unless_missing(quoted(name)).cast(types[name]) for name in names})
+    values = {name: unless_missing(quoted(name)).cast(kind) for name, kind in zip(names, kinds)}
+    return raw.withColumns(values).drop(_RAGGED)

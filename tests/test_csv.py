@@ -2,20 +2,23 @@
 
 import csv
 import io
+import math
 from itertools import product
 
 import pandas as pd
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from creditloom import cli
 from creditloom.functions.csv_text import MISSING_MARKERS
 from creditloom.jobs.ingest import as_loan_book, ingest_exports, ingest_lines, read_exports
 from creditloom.operators.csv_lines import accepted_records, rejected_lines
+from creditloom.plans.ingestion import load_csv_by_header
 from creditloom.sources.csv_files import read_csv, read_lines
 from creditloom.sources.feature_file import read_feature_file
 from tests.awkward_book import HEADER, csv_line
-from tests.support import column_values, session_settings, table
+from tests.support import column_values, session_settings, table, write_tables
 
 
 def lines_of(spark, texts):
@@ -86,18 +89,66 @@ def test_exports_whose_columns_are_in_different_orders_are_refused(spark, tmp_pa
 
 def test_an_export_is_read_by_its_own_header(spark, tmp_path):
     header = HEADER.replace("loan_amount,term", "term,loan_amount")
-    further = ["7,2,north", "8,NA,12", "9,3.5,south", "10,many,west"]
-    lines = [f"{header},loan_id,tax.liens,region", *(f"{csv_line()},{end}" for end in further)]
+    further = ["7,2,1010", "8,NA,12", "9,3.5,8000", "10,4,SW1A"]
+    lines = [f"{header},loan_id,tax.liens,postcode", *(f"{csv_line()},{end}" for end in further)]
     (tmp_path / "wide.csv").write_text("\n".join(lines))
     ingested = ingest_exports(spark, str(tmp_path / "wide.csv"), str(tmp_path))
 
     book = as_loan_book(ingested.records)
     assert book.columns == lines[0].split(",")
-    assert column_values(book, "loan_id") == [7, 8, 9]
-    assert column_values(book, "loan_amount") == [36] * 3
-    assert column_values(book, "tax.liens") == [2.0, None, 3.5]
-    assert column_values(book, "region") == ["north", "12", "south"]
-    assert column_values(ingested.rejected, "column_name", "line_id") == ["tax.liens"]
+    assert column_values(book, "loan_id") == [7, 8, 9, 10]
+    assert column_values(book, "loan_amount") == [36] * 4
+    assert column_values(book, "tax.liens") == [2.0, None, 3.5, 4.0]
+    assert column_values(book, "postcode") == ["1010", "12", "8000", "SW1A"]
+    assert ingested.rejected.isEmpty()
+
+
+@pytest.mark.parametrize("limit", [2**20, 0], ids=["few rejects", "too many to broadcast"])
+def test_a_cut_short_copy_of_the_header_is_a_bad_record(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("creditloom.jobs.ingest.BROADCAST_LIMIT_BYTES", limit)
+    lines = ["", HEADER, csv_line(), HEADER[:-40], HEADER, csv_line()]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    ingested = ingest_exports(spark, str(tmp_path / "a.csv"), str(tmp_path))
+    assert ingested.rejected.select("line_id", "reason").collect() == [(4, "field_count")]
+    assert column_values(ingested.records, "line_id", "line_id") == [3, 6]
+    assert (ingested.lines, ingested.skipped) == (6, 3)
+
+
+def test_files_without_a_schema_combine_by_exact_column_name(spark, tmp_path):
+    files = {
+        "a": ["", "n,x,Note", " 1 ,-Infinity, hi", "n,x,Note", "2", '3,4,"x",', '4,"open'],
+        "b": ['"note",n,"x"', '"say ""NA""",+5,7', "NA,6,1e2"],
+        "twice": ["n,n,lost", "1,2,3"],
+        "broken": ['n,"x', "1,2"],
+    }
+    texts = [(name, text) for name, lines in files.items() for text in lines]
+    rows = [{"line_id": i, "file_name": f, "line_text": text} for i, (f, text) in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "data", {"loan_csv_lines": rows}, files=3)
+    assert sorted(load_csv_by_header(spark, data_dir, str(tmp_path)).collect()) == [
+        (2, "a", [1], [-math.inf], [" hi", None]),
+        (4, "a", [2], [None], [None, None]),
+        (8, "b", [5], [7.0], [None, 'say "NA"']),
+        (9, "b", [6], [100.0], [None, None]),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/loans").columns[2:] == ["Note", "n", "note__2", "x"]
+    reasons = column_values(spark.read.parquet(f"{tmp_path}/rejected_lines"), "reason", "line_id")
+    assert reasons == ["too_many_fields", "bad_quoting", "bad_header", "bad_header"]
+
+
+def test_no_lines_load_as_no_rows(spark, empty_book):
+    assert load_csv_by_header(spark, empty_book).collect() == []
+
+
+def test_quoted_line_breaks_survive_however_files_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    notes = ["plain", 'two\n"lines"', "\r\n\nthree,"] * 20
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("loan_id", "note"), *enumerate(notes)])
+    command = f"load --multi-line --input {tmp_path}/notes.csv --output {tmp_path}"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert cli.main(command.split()) == 0
+    assert column_values(spark.read.parquet(f"{tmp_path}/loans"), "note") == notes
+    assert column_values(read_csv(spark, f"{tmp_path}/notes.csv", multi_line=True), "note")[:2] == notes[:2]
 
 
 def test_an_export_of_nothing_but_a_header_loads_as_an_empty_table(spark, tmp_path):
@@ -130,6 +181,7 @@ def test_inferred_types_and_values_match_pandas(spark, tmp_path):
         '1,5,1e+05,"say ""hi"", ok\\",True,NA\n'
         '-2,N/A,2.5, NA,False,""\n'
         "3,7,4,36 months,True,\n"
+        " 7,8 ,-inf,a short row,False\n"
     )
     read = read_csv(spark, str(path), key="row")
     kinds = ["bigint", "bigint", "double", "double", "string", "boolean", "double"]
@@ -140,10 +192,18 @@ def test_inferred_types_and_values_match_pandas(spark, tmp_path):
 
 def test_inference_stops_at_a_malformed_file(spark, tmp_path):
     (tmp_path / "ragged.csv").write_text("a,b\n1,2\n1,2,3\n")
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+    with pytest.raises(PySparkException, match="More fields than the header has: 1,2,3"):
         read_csv(spark, str(tmp_path))
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("\n".join(["n,half", *(f"{n},{n / 2}" for n in range(500))]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        read = read_csv(spark, str(tmp_path), key="row")
+    assert read.rdd.getNumPartitions() > 8
+    assert column_values(read, "n", "row") == list(range(500))
+
+
 def test_a_bare_feature_csv_is_given_a_key(spark, tmp_path):
     (tmp_path / "features.csv").write_text("income,default,owns\n10.5,0,True\n20,1,False\n")
     features = read_feature_file(spark, str(tmp_path / "features.csv"))

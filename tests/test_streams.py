@@ -57,7 +57,7 @@ def test_exports_landing_in_a_folder_are_loaded_once_under_unique_keys(spark, tm
     landing.mkdir()
     for wave in range(3):
         # The last line of each file is made up to be rejected.
-        lines = [HEADER, csv_line(term=str(wave)), csv_line(term=str(wave)), "junk"]
+        lines = [HEADER, csv_line(term=str(wave)), csv_line(term=str(wave)), HEADER[:-40]]
         (landing / f"{wave}.csv").write_text("\n".join(lines))
         ingest.start_folder_ingestion(spark, str(landing), str(output)).awaitTermination()
         if wave == 1:
