@@ -88,7 +88,7 @@ def features(spark: SparkSession, args: Namespace) -> DataFrame:
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a model on a feature file, and save it."""
     trained = train_on_feature_file(
-        spark, args.features, args.model_dir, _estimator(args), set_aside_incomplete=not args.strict
+        spark, args.features, args.model_dir, _estimator(args), not args.strict, args.max_fit_rows
     )
     return describe_split(spark, trained.split.quotas)
 
@@ -163,6 +163,9 @@ def _parser() -> ArgumentParser:
         options[command].add_argument("--max-depth", type=int)
     options[score].add_argument("--key", default=LOAN_KEY, help="column that identifies a row")
     options[train].add_argument("--features", required=True, help="feature folder, or a bare CSV")
+    options[train].add_argument(
+        "--max-fit-rows", type=int, help="fit on a stratified sample of this many training rows"
+    )
     options[train].add_argument(
         "--strict", action="store_true", help="refuse rows with nulls instead of setting them aside"
     )

@@ -90,11 +90,15 @@ def first_of_each(batch: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
 
 
 class TreeNodes(NamedTuple):
-    """A forest as flat arrays with one entry per node. A leaf is its own left and right child."""
+    """Trees as flat arrays with one entry per node. A leaf is its own left and right child.
+
+    A row goes right if its input ``feature`` lies above ``threshold`` and not above ``ceiling``.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
+    ceiling: np.ndarray
     left: np.ndarray
     right: np.ndarray
     default_share: np.ndarray
@@ -102,7 +106,7 @@ class TreeNodes(NamedTuple):
 
 
 def path_contributions(nodes: TreeNodes, vectors: np.ndarray) -> np.ndarray:
-    """Per row and feature, how far its splits moved the default share, averaged over the trees."""
+    """Per row and feature, how far its splits moved the default share, summed over the trees."""
     flat = vectors.ravel()
     row_starts = np.arange(len(vectors)) * vectors.shape[1]
     moved = np.zeros(flat.shape)
@@ -110,7 +114,9 @@ def path_contributions(nodes: TreeNodes, vectors: np.ndarray) -> np.ndarray:
         at = np.full(len(vectors), root)
         for _ in range(nodes.depth):
             cell = row_starts + nodes.feature[at]
-            below = np.where(flat[cell] <= nodes.threshold[at], nodes.left[at], nodes.right[at])
+            value = flat[cell]
+            goes_right = (value > nodes.threshold[at]) & (value <= nodes.ceiling[at])
+            below = np.where(goes_right, nodes.right[at], nodes.left[at])
             moved[cell] += nodes.default_share[below] - nodes.default_share[at]
             at = below
-    return moved.reshape(vectors.shape) / len(nodes.roots)
+    return moved.reshape(vectors.shape)

@@ -1,13 +1,16 @@
 """Building and storing feature tables."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
-from creditloom.operators.encoder import FeatureEncoder, build_features
-from creditloom.operators.features import prepare_cohort
+from creditloom.functions.columns import text_columns
+from creditloom.operators.encoder import FeatureEncoder
+from creditloom.operators.features import prepare, prepare_cohort
+from creditloom.operators.indicators import widen
 from creditloom.operators.joins import spread
 from creditloom.operators.selection import distinct_applications
 from creditloom.operators.splitting import SPLIT, TEST, TRAIN, Holdout, stratified_split
@@ -15,12 +18,32 @@ from creditloom.policy import APPLICATION_TIMES, LOAN_KEY
 from creditloom.sources.feature_file import read_feature_file, write_feature_file
 from creditloom.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
+
+def without_text(features: DataFrame) -> DataFrame:
+    """Leave out the further text columns that a book passed through; no model can read them."""
+    if text := text_columns(features):
+        log.warning("Text columns are left out of the trainer's input: %s", ", ".join(text))
+    return features.drop(*text)
+
+
+def write_features(loans: DataFrame, output: str) -> FeatureEncoder:
+    """Write the resolved loans' feature file, and beside it the encoder, which is returned."""
+    cohort = prepare_cohort(loans)
+    encoder = FeatureEncoder.fit(cohort)
+    coded = spread(without_text(encoder.encode_coded(cohort)), LOAN_KEY)
+    writes = (
+        partial(write_feature_file, widen(coded), output),
+        partial(encoder.save, loans.sparkSession, output),
+    )
+    run_together(loans.sparkSession, writes)
+    return encoder
+
 
 def build_feature_file(loans: DataFrame, output: str) -> DataFrame:
-    """Write the resolved loans' feature file and the encoder behind it. Returns the file's rows."""
-    features, encoder = build_features(loans)
-    write_feature_file(spread(features, LOAN_KEY), output)
-    encoder.save(loans.sparkSession, output)
+    """:func:`write_features`, returning the file's rows."""
+    write_features(loans, output)
     return read_feature_file(loans.sparkSession, output)
 
 
@@ -38,17 +61,24 @@ def write_parts(holdout: Holdout, output: str) -> DataFrame:
 def build_split_features(loans: DataFrame, output: str) -> DataFrame:
     """Split first, then encode both parts with medians and levels from the training part alone.
 
-    Writes ``train``, ``test`` and the encoder. Nothing about a test loan reaches any other row.
+    Writes ``train``, ``test`` and the encoder, and returns the rows with their indicators listed.
+    Nothing about a test loan reaches any other row.
     """
     cohort = stratified_split(prepare_cohort(loans))
     encoder = FeatureEncoder.fit(cohort.part(TRAIN))
     encoder.save(loans.sparkSession, output)
-    return write_parts(Holdout(encoder.encode(cohort.rows), cohort.quotas), output)
+    write_parts(Holdout(encoder.encode(cohort.rows), cohort.quotas), output)
+    return encoder.encode_listed(cohort.rows)
 
 
 def encode_applications(applications: DataFrame, encoder_dir: str, output: str) -> DataFrame:
-    """Write ``encoded_applications``: each application once, in the columns used for training."""
+    """Write ``encoded_applications``: each application once, in the columns used for training.
+
+    Returns the same rows with their indicators listed.
+    """
     encoder = FeatureEncoder.load(applications.sparkSession, encoder_dir)
-    # Encoded rows are narrow and of fixed width, so copies are cheaper to drop afterwards.
-    encoded = encoder.transform(applications.drop(*APPLICATION_TIMES))
-    return write_table(distinct_applications(encoded), output, "encoded_applications")
+    prepared = prepare(applications.drop(*APPLICATION_TIMES))
+    # Coded rows are narrow and of fixed width, so that is when copies are cheapest to drop.
+    coded = distinct_applications(encoder.encode_coded(prepared))
+    write_table(widen(coded), output, "encoded_applications")
+    return distinct_applications(encoder.encode_listed(prepared))

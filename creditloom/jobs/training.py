@@ -2,17 +2,20 @@
 
 import logging
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.concurrency import run_together
+from creditloom.jobs.features import without_text
 from creditloom.models.estimators import logistic_regression, random_forest
 from creditloom.models.risk_model import PROBABILITY, RiskModel, fit_model
 from creditloom.models.vectors import model_features
-from creditloom.operators.encoder import FeatureEncoder, build_features
-from creditloom.operators.features import prepare_cohort
+from creditloom.operators.encoder import FeatureEncoder
+from creditloom.operators.features import prepare, prepare_cohort
+from creditloom.operators.indicators import fold
 from creditloom.operators.joins import spread
 from creditloom.operators.metrics import evaluate_scores
 from creditloom.operators.selection import open_loans, select_columns
@@ -59,10 +62,13 @@ def train(
     encoder: FeatureEncoder | None = None,
     estimator: Estimator | None = None,
     balanced: bool = True,
+    max_fit_rows: int | None = None,
 ) -> TrainingRun:
     """Check a feature table, split it 80/20 by class and fit the training part.
 
     The estimator defaults to the random forest. With ``balanced``, both classes weigh the same.
+    A forest holds about 20 bytes per row and tree while it is fitted. ``max_fit_rows`` bounds that
+    by fitting on a stratified sample of the training part; by default all of it is used.
     """
     # If both of these fail, it is the gate's refusal that is raised.
     passes = (partial(require_trainable, features), partial(stratified_split, features))
@@ -72,19 +78,24 @@ def train(
         rows = split.size(part)
         rate = split.quotas[part][1] / rows
         log.info("%s: %d rows x %d features, default rate %.3f", part, rows, inputs, rate)
+    fitted = split
+    if max_fit_rows and max_fit_rows < split.size(TRAIN) - 1:
+        fitted = stratified_split(split.part(TRAIN), 1 - Fraction(max_fit_rows, split.size(TRAIN)))
+        log.info("Fitting on a sample of %d training rows", fitted.size(TRAIN))
     model = fit_model(
-        estimator or random_forest(), split.part(TRAIN), encoder, split.quotas[TRAIN], balanced
+        estimator or random_forest(), fitted.part(TRAIN), encoder, fitted.quotas[TRAIN], balanced
     )
     return TrainingRun(model, split)
 
 
 def trainable_features(loans: DataFrame, output: str) -> tuple[DataFrame, FeatureEncoder]:
-    """The resolved loans' complete feature rows, stored as ``feature_rows``, and their encoder.
+    """The resolved loans' complete, coded rows, stored as ``feature_rows``, and their encoder.
 
     Splitting, fitting and scoring take several passes, which should not each encode the book.
     """
-    features, encoder = build_features(loans)
-    complete, _ = split_by_completeness(features)
+    cohort = prepare_cohort(loans)
+    encoder = FeatureEncoder.fit(cohort)
+    complete, _ = split_by_completeness(without_text(encoder.encode_coded(cohort)))
     return write_table(spread(complete, LOAN_KEY), output, _FEATURE_TABLE), encoder
 
 
@@ -108,6 +119,7 @@ def train_on_feature_file(
     model_dir: str,
     estimator: Estimator | None = None,
     set_aside_incomplete: bool = True,
+    max_fit_rows: int | None = None,
 ) -> TrainingRun:
     """Train on a feature file, and save the model with its encoder and holdout.
 
@@ -115,7 +127,7 @@ def train_on_feature_file(
     such a row stops the run.
     """
     # The CSV is parsed once; the passes that follow read only the columns they need.
-    features = write_table(read_feature_file(spark, features_path), model_dir, _FEATURE_TABLE)
+    features = write_table(fold(read_feature_file(spark, features_path)), model_dir, _FEATURE_TABLE)
     set_aside = 0
     if set_aside_incomplete:
         features, incomplete = split_by_completeness(features)
@@ -123,15 +135,20 @@ def train_on_feature_file(
         log.info("Set aside %d rows that hold a null", set_aside)
     has_encoder = FeatureEncoder.is_saved(spark, features_path)
     encoder = FeatureEncoder.load(spark, features_path) if has_encoder else None
-    run = replace(train(features, encoder, estimator), set_aside=set_aside)
+    run = train(features, encoder, estimator, max_fit_rows=max_fit_rows)
     run.save(model_dir)
-    return run
+    return replace(run, set_aside=set_aside)
+
+
+def saved_holdout(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The test rows that were stored beside a model."""
+    return spark.read.parquet(child(model_dir, _HOLDOUT_TABLE))
 
 
 def evaluate_saved_model(spark: SparkSession, model_dir: str, output: str) -> DataFrame:
     """Score a saved model's holdout into ``holdout_scores``, and write and return ``metrics``."""
     model = RiskModel.load(spark, model_dir)
-    scored = model.score_features(spark.read.parquet(child(model_dir, _HOLDOUT_TABLE)))
+    scored = model.score_features(saved_holdout(spark, model_dir))
     scores = write_table(
         scored.select(LOAN_KEY, LABEL, PROBABILITY, "predicted"), output, "holdout_scores"
     )
@@ -150,7 +167,8 @@ def train_horizon_model(
     the training rows is their default rate. That is what the expected-loss formula needs.
     """
     encoder = FeatureEncoder.fit(prepare_cohort(loans))
-    scorable, _ = split_by_completeness(encoder.transform(open_loans(loans).drop(STATUS)))
+    coded = encoder.encode_coded(prepare(open_loans(loans).drop(STATUS)))
+    scorable, _ = split_by_completeness(without_text(coded))
     labelled = with_period_outcome(scorable, updates, horizon)
     features = select_columns(labelled, [*scorable.columns, LABEL])
     features = write_table(features, model_dir, _FEATURE_TABLE)

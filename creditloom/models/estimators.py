@@ -18,12 +18,12 @@ def settings_of(estimator: Estimator) -> dict[str, object]:
 
 
 def random_forest(
-    trees: int = 200, max_depth: int = 6, min_leaf_rows: int = 1, seed: int = SEED
+    trees: int = 200, max_depth: int = 10, min_leaf_rows: int = 1, seed: int = SEED
 ) -> Forest:
     """A bootstrapped Gini forest that samples the square root of the features at each split.
 
-    Each level is one more pass, and doubles the split statistics that it shuffles. Deeper forests
-    can rank a little better; :func:`~creditloom.models.selection.tune_forest` measures how much.
+    Each level is one more pass, and doubles the split statistics that it shuffles. MLlib allows
+    depths up to 30; :func:`~creditloom.models.selection.tune_forest` compares them on a book.
     """
     return Forest(
         numTrees=trees,
@@ -41,9 +41,9 @@ def random_forest(
 
 
 def boosted_trees(
-    trees: int = 30, max_depth: int = 2, learning_rate: float = 0.25, seed: int = SEED
+    trees: int = 80, max_depth: int = 2, learning_rate: float = 0.2, seed: int = SEED
 ) -> GBTClassifier:
-    """Gradient-boosted trees. They are shallow because every level of every tree is a pass."""
+    """Gradient-boosted trees; :func:`~creditloom.models.selection.tune_boosting` picks settings."""
     return GBTClassifier(
         maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed, **_COLUMNS
     )

@@ -16,23 +16,34 @@ from creditloom.functions.columns import column
 from creditloom.functions.kernels import TreeNodes, path_contributions
 from creditloom.models.forest import ForestModel
 from creditloom.models.risk_model import CLASSIFIER_FOLDER, PROBABILITY, RiskModel
-from creditloom.models.vectors import feature_array
+from creditloom.models.vectors import input_array, input_names
+from creditloom.operators.indicators import indicators_by_category
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.files import child
+from creditloom.sources.workspace import materialize
 
-# The nodes are broadcast, at 40 bytes each.
-MAX_NODES = 5_000_000
+# Trees are broadcast in groups of about this many nodes, at 50 bytes each; a group takes a pass.
+NODES_PER_PASS = 1_000_000
 
 
-def _load_nodes(spark: SparkSession, model: RiskModel, model_dir: str) -> TreeNodes:
-    """Read the node table of a saved forest, in which each tree numbers its nodes from 0."""
+def _tree_groups(
+    spark: SparkSession, model: RiskModel, model_dir: str, nodes_per_pass: int
+) -> Iterator[TreeNodes]:
+    """Read the node table of a saved forest, a group of whole trees at a time."""
     if not isinstance(model.classifier, ForestModel):
         raise ValueError(f"Only a forest's scores can be explained, and {model_dir} holds none")
-    if model.classifier.totalNumNodes > MAX_NODES:
-        raise ValueError(f"A forest of more than {MAX_NODES} nodes is too large to explain")
+    saved = spark.read.parquet(child(model_dir, CLASSIFIER_FOLDER, "data"))
+    sizes = [size for _, size in sorted(saved.groupBy("treeID").count().collect())]
+    groups = (np.cumsum(sizes) - sizes) // nodes_per_pass
+    for group in np.unique(groups):
+        trees = np.flatnonzero(groups == group).tolist()
+        yield _load_nodes(saved.filter(F.col("treeID").between(trees[0], trees[-1])), model)
+
+
+def _load_nodes(saved: DataFrame, model: RiskModel) -> TreeNodes:
+    """Each tree numbers its nodes from 0. A split on an indicator becomes a test for its code."""
     nodes = (
-        spark.read.parquet(child(model_dir, CLASSIFIER_FOLDER, "data"))
-        .select("treeID", "nodeData.*")
+        saved.select("treeID", "nodeData.*")
         .selectExpr(
             "treeID",
             "id",
@@ -46,19 +57,41 @@ def _load_nodes(spark: SparkSession, model: RiskModel, model_dir: str) -> TreeNo
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
+    sources, categories = input_names(model.features), indicators_by_category(model.features)
+    codes = {f: code for group in categories.values() for code, f in enumerate(group, 1)}
+    tests = np.array([(sources.index(f.source), codes.get(f, 0)) for f in model.features])
+    source, code = np.ascontiguousarray(tests[nodes["feature"].to_numpy()].T)
     places = np.arange(len(nodes))
     return TreeNodes(
         roots=places[nodes["id"].to_numpy() == 0],
-        feature=nodes["feature"].to_numpy(),
-        threshold=nodes["threshold"].to_numpy(),
+        feature=source,
+        threshold=np.where(code, code - 1, nodes["threshold"].to_numpy()),
+        ceiling=np.where(code, code, np.inf),
         left=places + nodes["to_left"].to_numpy(),
         right=places + nodes["to_right"].to_numpy(),
-        default_share=nodes["share"].to_numpy(),
+        default_share=nodes["share"].to_numpy() / model.classifier.getNumTrees,
         depth=model.classifier.getMaxDepth(),
     )
 
 
-def score_contributions(loans: DataFrame, model_dir: str, key: str = LOAN_KEY) -> DataFrame:
+def _add_credits(rows: DataFrame, nodes: TreeNodes) -> DataFrame:
+    """Add to ``credits`` what a group of trees makes of each row's ``numbers``."""
+    shared_nodes = rows.sparkSession.sparkContext.broadcast(tuple(nodes))
+
+    def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
+            moved = path_contributions(TreeNodes(*shared_nodes.value), vectors).ravel()
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * vectors.shape[1]
+            credits = pa.ListArray.from_arrays(offsets, moved + batch["credits"].flatten())
+            yield batch.drop_columns("credits").append_column("credits", credits)
+
+    return rows.mapInArrow(attribute, rows.schema.toDDL())
+
+
+def score_contributions(
+    loans: DataFrame, model_dir: str, key: str = LOAN_KEY, nodes_per_pass: int = NODES_PER_PASS
+) -> DataFrame:
     """Break each scorable raw loan's score down by input, using the forest saved in a folder.
 
     Returns the key, ``probability``, ``base_probability`` and ``contributions``: for each input its
@@ -67,44 +100,33 @@ def score_contributions(loans: DataFrame, model_dir: str, key: str = LOAN_KEY) -
     """
     spark = loans.sparkSession
     model = RiskModel.load(spark, model_dir)
-    nodes = _load_nodes(spark, model, model_dir)
-    shared_nodes = spark.sparkContext.broadcast(tuple(nodes))
-    sources = list(dict.fromkeys(feature.source for feature in model.features))
-    first_features = [[f.source for f in model.features].index(source) for source in sources]
-
-    def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            vectors = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
-            by_feature = path_contributions(TreeNodes(*shared_nodes.value), vectors)
-            by_source = np.add.reduceat(by_feature, first_features, axis=1)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * by_source.shape[1]
-            credits = pa.ListArray.from_arrays(offsets, by_source.ravel())
-            yield batch.drop_columns("numbers").append_column("credits", credits)
-
+    sources = input_names(model.features)
     stated = [name for name in sources if name in loans.columns]
     raw = loans.withColumn("_raw", F.struct(*map(column, stated)))
     texts = (F.col("_raw")[name] if name in stated else column(name) for name in sources)
-    scored = (
+    credited = (
         model.score_features(model.encode(raw))
         .filter("scorable")
         .select(
             key,
             PROBABILITY,
             F.array(*(text.cast("string") for text in texts)).alias("texts"),
-            feature_array(model.features).alias("numbers"),
+            input_array(model.features).alias("numbers"),
+            F.array_repeat(F.lit(0.0), len(sources)).alias("credits"),
         )
     )
-    result_schema = f"{scored.drop('numbers').schema.toDDL()}, credits array<double>"
+    base = 0.0
+    for earlier_passes, nodes in enumerate(_tree_groups(spark, model, model_dir, nodes_per_pass)):
+        credited = _add_credits(materialize(credited) if earlier_passes else credited, nodes)
+        base += float(nodes.default_share[nodes.roots].sum())
+
     contributions = F.arrays_zip(
         F.lit(sources).alias("feature"),
         F.col("texts").alias("value"),
         F.col("credits").alias("contribution"),
     )
-    return scored.mapInArrow(attribute, result_schema).select(
-        key,
-        PROBABILITY,
-        F.lit(float(nodes.default_share[nodes.roots].mean())).alias("base_probability"),
-        contributions.alias("contributions"),
+    return credited.select(
+        key, PROBABILITY, F.lit(base).alias("base_probability"), contributions.alias("contributions")
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted, unfused
 from creditloom.models.risk_model import PROBABILITY, RiskModel
-from creditloom.models.vectors import feature_array
+from creditloom.models.vectors import input_array, input_names
+from creditloom.operators.indicators import fold
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.ordering import with_position
 from creditloom.operators.splitting import lot
@@ -47,12 +48,11 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
     The indicators of a category move together. Every variant is scored in the same pass.
     """
     spark = holdout.sparkSession
-    sources = list(dict.fromkeys(feature.source for feature in model.features))
-    vectors = holdout.select(LOAN_KEY, LABEL, feature_array(model.features).alias("own"))
+    sources, coded = input_names(model.features), fold(holdout, model.features)
+    vectors = coded.select(LOAN_KEY, LABEL, input_array(model.features).alias("own"))
     mixed = (
-        f"IF(_variant = {sources.index(feature.source)}, donor[{i}], own[{i}]) "
-        f"AS {quoted(feature.column)}"
-        for i, feature in enumerate(model.features)
+        f"IF(_variant = {i}, donor[{i}], own[{i}]) AS {quoted(source)}"
+        for i, source in enumerate(sources)
     )
     # Each row is about to be scored once per input, so the tasks must not be merged by size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from creditloom.functions.numbers import sample_variance
 from creditloom.models.estimators import logistic_regression
 from creditloom.models.risk_model import fit_model
 from creditloom.models.vectors import model_features
+from creditloom.operators.indicators import widen
 from creditloom.operators.reshape import COLUMN_NAME, cells
 from creditloom.sources.tables import small_table
 
@@ -44,7 +45,7 @@ def odds_ratios(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
     default. The intercept has a row of its own and is not penalised.
     """
     estimator = logistic_regression(penalty, standardize=False, tolerance=_TO_CONVERGENCE)
-    fitted = fit_model(estimator, standardize(rows)).classifier
+    fitted = fit_model(estimator, standardize(widen(rows))).classifier
     names = [INTERCEPT, *(feature.name for feature in model_features(rows))]
     ratios = map(math.exp, [fitted.intercept, *fitted.coefficients.toArray()])
     return small_table(rows.sparkSession, zip(names, ratios), "feature string, odds_ratio double")

@@ -6,15 +6,17 @@ from typing import get_args
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import require_columns
 from creditloom.models.estimators import VECTOR, WEIGHT
 from creditloom.models.forest import ForestModel
-from creditloom.models.vectors import feature_array, model_features
-from creditloom.operators.encoder import Feature, FeatureEncoder
+from creditloom.models.vectors import input_array, input_names, model_features, with_vector
+from creditloom.operators.encoder import FeatureEncoder
+from creditloom.operators.features import prepare
+from creditloom.operators.indicators import Feature, fold
 from creditloom.operators.splitting import ClassRows, balanced_weights, class_sizes, weight_column
 from creditloom.policy import DECISION_THRESHOLD, LABEL, LOAN_KEY
 from creditloom.sources.files import child, exists, own_path, read_json, write_json
@@ -48,13 +50,12 @@ class RiskModel:
 
         A row with a missing feature is kept; it is not scorable and has no probability.
         """
-        require_columns(encoded, (feature.column for feature in self.features), "The model")
-        values = feature_array(self.features)
+        coded = fold(encoded, self.features)
+        require_columns(coded, input_names(self.features), "The model")
         # A higher-order function also keeps this wide projection out of whole-stage code
         # generation, where it runs at a third of the speed.
-        inputs = encoded.withColumns(
-            {VECTOR: array_to_vector(values), "scorable": ~F.exists(values, F.isnan)}
-        )
+        scorable = ~F.exists(input_array(self.features), F.isnan)
+        inputs = with_vector(coded, self.features, VECTOR).withColumn("scorable", scorable)
         probability = F.when(F.col("scorable"), vector_to_array(F.col(_CHANCES))[1])
         return (
             self.classifier.transform(inputs)
@@ -67,7 +68,7 @@ class RiskModel:
         """Encode raw loans or applications as the training rows were."""
         if self.encoder is None:
             raise ValueError("This model was trained without its encoder; give it encoded rows")
-        return self.encoder.transform(raw)
+        return self.encoder.encode_coded(prepare(raw))
 
     def score(self, raw: DataFrame, keep: list[str]) -> DataFrame:
         """Score raw loans or applications: the ``keep`` columns, unchanged, and the scores."""
@@ -106,6 +107,22 @@ class RiskModel:
         )
 
 
+def training_instances(rows: DataFrame, sizes: ClassRows, balanced: bool = True) -> DataFrame:
+    """Complete feature rows, with classes of the given ``sizes``, as labels, vectors and weights.
+
+    MLlib draws its bootstrap samples by partition and position. The rows are first put in an order
+    that depends only on their keys and their number, so a model is the same for any input
+    layout or cluster size. They are then kept in the shared folder, so a lost executor costs one
+    read and draws the same sample again, and the many passes of a fit carry no long lineage.
+    """
+    weights, features = balanced_weights(sizes), model_features(rows)
+    partitions = max(_MIN_PARTITIONS, math.ceil(sum(sizes.values()) / _ROWS_PER_PARTITION))
+    ordered = fold(rows, features).repartition(partitions, LOAN_KEY).sortWithinPartitions(LOAN_KEY)
+    weight = weight_column(weights) if balanced else F.lit(1.0)
+    vectors = with_vector(ordered, features, VECTOR)
+    return materialize(vectors.select(LABEL, VECTOR, weight.alias(WEIGHT)))
+
+
 def fit_model(
     estimator: Estimator,
     rows: DataFrame,
@@ -113,27 +130,7 @@ def fit_model(
     sizes: ClassRows | None = None,
     balanced: bool = True,
 ) -> RiskModel:
-    """Fit an estimator on complete feature rows; ``sizes`` saves counting the classes again.
-
-    MLlib draws its bootstrap samples by partition and position. The rows are first put in an order
-    that depends only on their keys and their number, so the model is the same for any input
-    layout or cluster size. They are then kept in the shared folder, so a lost executor costs one
-    read and draws the same sample again, and the many passes of a fit carry no long lineage.
-    """
-    sizes = sizes or class_sizes(rows)
-    weights = balanced_weights(sizes)
-    features = model_features(rows)
-    partitions = max(_MIN_PARTITIONS, math.ceil(sum(sizes.values()) / _ROWS_PER_PARTITION))
-    instances = (
-        rows.select(LOAN_KEY, LABEL, feature_array(features).alias(VECTOR))
-        .repartition(partitions, LOAN_KEY)
-        .sortWithinPartitions(LOAN_KEY)
-        .select(
-            LABEL,
-            array_to_vector(F.col(VECTOR)).alias(VECTOR),
-            (weight_column(weights) if balanced else F.lit(1.0)).alias(WEIGHT),
-        )
-    )
-    classifier = estimator.fit(materialize(instances))
+    """Fit an estimator on complete feature rows; ``sizes`` saves counting the classes again."""
+    classifier = estimator.fit(training_instances(rows, sizes or class_sizes(rows), balanced))
     classifier.setProbabilityCol(_CHANCES).setRawPredictionCol("").setPredictionCol("")
-    return RiskModel(classifier, features, encoder)
+    return RiskModel(classifier, model_features(rows), encoder)

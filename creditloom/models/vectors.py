@@ -1,32 +1,70 @@
 """Feature columns as one numeric vector per row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import quoted, unfused
-from creditloom.operators.encoder import Feature, features_of
+from creditloom.functions.columns import column, quoted, unfused
+from creditloom.operators.indicators import Feature, features_of, indicators_by_category
 from creditloom.policy import LABEL, LOAN_KEY
 
+# Trees read a short vector fastest when it is dense. A longer one is stored sparsely.
+DENSE_FEATURES = 256
+
 
 def model_features(encoded: DataFrame) -> list[Feature]:
     """The inputs of a model, in vector order: every column but the key and the label."""
     return features_of(encoded, exclude=[LOAN_KEY, LABEL])
 
 
-def feature_array(features: Sequence[Feature]) -> Column:
-    """The features as an array of doubles; indicators become 1 or 0, and a null becomes NaN."""
-    values = (f"coalesce(double({quoted(feature.column)}), double('NaN'))" for feature in features)
+def input_names(features: Sequence[Feature]) -> list[str]:
+    """The columns of a coded table that the features come from, in order."""
+    return list(dict.fromkeys(feature.source for feature in features))
+
+
+def _doubles(expressions: Iterable[str]) -> Column:
+    values = (f"coalesce(double({expression}), double('NaN'))" for expression in expressions)
     return F.expr(f"array({', '.join(values)})")
 
 
-def assemble_vectors(encoded: DataFrame) -> DataFrame:
-    """Separate ``loan_id``, the label and the ``features`` array.
+def input_array(features: Sequence[Feature]) -> Column:
+    """A coded row's numbers and codes as an array of doubles; a null becomes NaN."""
+    return _doubles(map(quoted, input_names(features)))
+
+
+def with_vector(coded: DataFrame, features: Sequence[Feature], name: str) -> DataFrame:
+    """Add the features of coded rows as an MLlib vector, with 1 or 0 for each indicator."""
+    categories, inputs = indicators_by_category(features), input_names(features)
+    if len(features) <= DENSE_FEATURES:
+        codes = {f: code for group in categories.values() for code, f in enumerate(group, 1)}
+        values = (quoted(f.source) + (f" = {codes[f]}" if f in codes else "") for f in features)
+        return coded.withColumn(name, array_to_vector(_doubles(values)))
+
+    parts = [f"_part_{place}" for place in range(len(inputs))]
+    for source, part in zip(inputs, parts):
+        if source in categories:
+            # The encoder leaves out its last category, so that is where code 0 goes.
+            size = len(categories[source]) + 1
+            index = F.pmod(F.zeroifnull(column(source)) - 1, F.lit(size))
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            indexed = coded.select("*", index.alias("_index", metadata=nominal))
+            one_hot = OneHotEncoder(inputCol="_index", outputCol=part).fit(indexed)
+            coded = one_hot.transform(indexed).drop("_index")
+        else:
+            coded = coded.withColumn(part, column(source).cast("double"))
+    assembler = VectorAssembler(inputCols=parts, outputCol=name, handleInvalid="keep")
+    return assembler.transform(coded).drop(*parts).withMetadata(name, {})
+
+
+def assemble_vectors(wide: DataFrame) -> DataFrame:
+    """Separate a wide table into ``loan_id``, the label and the ``features`` array.
 
     The array column's metadata lists the feature names in vector order, under ``names``.
     """
-    features = model_features(encoded)
+    features = model_features(wide)
     names = {"names": [feature.name for feature in features]}
-    vector = feature_array(features).alias("features", metadata=names)
-    return encoded.select(unfused(LOAN_KEY), LABEL, vector)
+    vector = _doubles(quoted(feature.column) for feature in features)
+    return wide.select(unfused(LOAN_KEY), LABEL, vector.alias("features", metadata=names))

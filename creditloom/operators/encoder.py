@@ -1,15 +1,14 @@
 """The part of the feature build that is learned from data: medians and category levels."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
-from creditloom.functions.columns import column, quoted
+from creditloom.functions.columns import column, constant_array, quoted
 from creditloom.operators.features import (
     drop_nonpredictive,
     encode_ordinal,
@@ -17,6 +16,9 @@ from creditloom.operators.features import (
     prepare,
     prepare_cohort,
 )
+from creditloom.operators.indicators import code_column, widen
+from creditloom.operators.joins import lookup_join
+from creditloom.operators.ordering import with_position
 from creditloom.operators.quantiles import Median, exact_medians
 from creditloom.operators.reshape import COLUMN_NAME, tally_cells
 from creditloom.policy import (
@@ -27,172 +29,152 @@ from creditloom.policy import (
     ZERO_FILLED_COLUMNS,
 )
 from creditloom.sources.files import child, exists, read_json, write_json
-from creditloom.sources.tables import small_table
+from creditloom.sources.tables import small_table, write_table
+from creditloom.sources.workspace import materialize
 
-# Every level becomes a column, so a table with more than this many cannot be encoded.
-MAX_LEVELS = 10_000
+# Up to this many levels are looked up among literals in the plan, and any more by a join.
+INLINED_LEVELS = 256
 
 _FILE_NAME = "encoder.json"
-_REPORT = (
-    "column_name string, level string, loans bigint, position bigint, indicator string, "
-    "median double"
-)
+_LEVEL_TABLE = "encoder_levels"
+_LEVELS = "column_name string, level string, loans bigint, position bigint, indicator string"
+_MEDIANS = "column_name string, level string, loans bigint, median double"
 
 
-@dataclass(frozen=True)
-class Feature:
-    """A column of an encoded table.
+def fit_levels(rows: DataFrame, names: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """A stored table of each category's levels, with their ``loans`` and ``position`` from 0.
 
-    ``name`` is how reports call it, ``column`` how the table does, and ``source`` is the raw
-    column behind it. The three differ only for indicators.
+    Levels are in code point order, and all but the first name an ``indicator``. In a
+    joint-borrower column the filled 0 comes first, so every real level gets one.
     """
-
-    name: str
-    column: str
-    source: str
-
-    @property
-    def is_indicator(self) -> bool:
-        """Whether the feature marks one level of a category."""
-        return self.name != self.source
-
-
-def features_of(encoded: DataFrame, exclude: Sequence[str] = ()) -> list[Feature]:
-    """Describe the columns of an encoded table, in order."""
-    return [
-        Feature(
-            name=field.metadata.get("indicator", field.name),
-            column=field.name,
-            source=field.metadata.get("source", field.name),
+    category, level, position = F.col(COLUMN_NAME), F.col("value"), F.col("position") - 1
+    is_filler = category.isin(*JOINT_COLUMNS) & (level == str(NO_JOINT_BORROWER))
+    ranked = with_position(tally_cells(rows, names, "string"), [COLUMN_NAME], [~is_filler, level])
+    return materialize(
+        ranked.select(
+            category,
+            level.alias("level"),
+            F.col("count").alias("loans"),
+            position.alias("position"),
+            F.when(position > 0, F.concat_ws("_", category, level)).alias("indicator"),
         )
-        for field in encoded.schema
-        if field.name not in exclude
-    ]
-
-
-def list_indicators(encoded: DataFrame) -> DataFrame:
-    """Fold the indicator columns into ``indicators``, the sorted names of a row's true ones.
-
-    Unlike the wide table, the result has the same schema whatever levels the data holds.
-    """
-    features = features_of(encoded)
-    indicators = sorted((f.name, f.column) for f in features if f.is_indicator)
-    named = F.array(*(F.when(column(stored), name).otherwise("") for name, stored in indicators))
-    return encoded.select(
-        *(quoted(feature.column) for feature in features if not feature.is_indicator),
-        F.array_remove(named.cast("array<string>"), "").alias("indicators"),
     )
 
 
-def _caseless(name: str) -> str:
-    return "".join(letter.upper()[0].lower()[0] for letter in name)
+def fit_medians(prepared: DataFrame) -> dict[str, Median]:
+    """The exact medians of the columns in which a missing value is an unknown one."""
+    return exact_medians(prepared, MEDIAN_FILLED_COLUMNS)
 
 
-def _column_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:
-    """Column names for indicators: the wanted ones wherever a table can hold them.
+def impute(prepared: DataFrame, medians: Mapping[str, Median]) -> DataFrame:
+    """Fill in the medians. The columns become doubles, as a median may end in a half."""
+    doubles = {name: column(name).cast("double") for name in medians}
+    fills = {name: median.value for name, median in medians.items()}
+    return fill_missing(prepared.withColumns(doubles), fills)
 
-    Characters that would break a CSV header become ``_``. Spark and most SQL tools ignore letter
-    case in names, so ``homeownership_rent`` after ``homeownership_RENT`` gets the suffix ``__2``.
-    """
-    taken = set(map(_caseless, existing))
-    names = []
-    for name in wanted:
-        stem = free = re.sub(r"[^\w .()/&+-]", "_", name)
-        copies = 1
-        while _caseless(free) in taken:
-            copies += 1
-            free = f"{stem}__{copies}"
-        taken.add(_caseless(free))
-        names.append(free)
-    return names
-
-
-def fit_levels(
-    rows: DataFrame, names: Sequence[str], max_levels: int = MAX_LEVELS
-) -> dict[str, dict[str, int]]:
-    """Each category's levels with their row counts, in code point order.
-
-    In a joint-borrower column the filled 0 comes first, so every real level gets an indicator.
-    """
-    counts = tally_cells(rows, names, "string")
-    found = counts.limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        widest, levels = counts.groupBy(COLUMN_NAME).count().orderBy(F.desc("count")).first()
-        raise ValueError(f"Over {max_levels} levels cannot be encoded; {widest} has {levels}")
 
-    def place(row: tuple[str, str, int]) -> tuple[bool, str]:
-        name, level, _ = row
-        return not (name in JOINT_COLUMNS and level == str(NO_JOINT_BORROWER)), level
+def _code(category: str) -> str:
+    return f"_code_of_{category}"
+
 
-    levels = {name: {} for name in names}
-    for name, level, count in sorted(found, key=place):
-        levels[name][level] = count
-    return levels
+def _other_columns(prepared: DataFrame) -> list[str]:
+    return [quoted(name) for name in prepared.columns if name not in CATEGORY_COLUMNS]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FeatureEncoder:
     """Medians and levels learned once, and then applied alike to any table or stream.
 
-    They become literals in the plan, so encoding is a projection without joins or shuffles.
+    The levels are a table of any size. Their names leave the executors only where they become a
+    schema: the header of a wide table, or the inputs of a model. In every layout, the first level,
+    an unseen level and null set no indicator.
     """
 
-    levels: dict[str, dict[str, int]]
+    levels: DataFrame
     medians: dict[str, Median]
 
     @classmethod
     def fit(cls, prepared: DataFrame) -> "FeatureEncoder":
         """Learn from rows that went through :func:`~creditloom.operators.features.prepare`."""
-        fits = (
-            partial(fit_levels, prepared, CATEGORY_COLUMNS),
-            partial(exact_medians, prepared, MEDIAN_FILLED_COLUMNS),
-        )
+        fits = (partial(fit, prepared) for fit in (fit_levels, fit_medians))
         return cls(*run_together(prepared.sparkSession, fits))
 
-    def one_hot(self, prepared: DataFrame) -> DataFrame:
-        """Replace each category by a boolean ``<column>_<level>`` per level but the first.
-
-        The first level, an unseen level and null all leave every indicator false.
-        """
-        kept = [(name, level) for name, seen in self.levels.items() for level in list(seen)[1:]]
-        wanted = [f"{name}_{level}" for name, level in kept]
-        stored = _column_names(wanted, prepared.columns)
-        indicators = (
-            column(name)
-            .eqNullSafe(level)
-            .alias(alias, metadata={"indicator": exact, "source": name})
-            for (name, level), exact, alias in zip(kept, wanted, stored)
+    @cached_property
+    def _inlined(self) -> list[Row] | None:
+        found = self.levels.coalesce(1).take(INLINED_LEVELS + 1)
+        return found if len(found) <= INLINED_LEVELS else None
+
+    @cached_property
+    def _indicators(self) -> dict[str, list[Row]]:
+        rows = self.levels.collect() if self._inlined is None else self._inlined
+        kept = sorted((row for row in rows if row.position), key=lambda row: row.position)
+        return {name: [row for row in kept if row.column_name == name] for name in CATEGORY_COLUMNS}
+
+    def _with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add, for each category, the number of the indicator that it sets, or 0."""
+        if self._inlined is None:
+            for name in CATEGORY_COLUMNS:
+                own = self.levels.filter(F.col(COLUMN_NAME) == name).select("level", "position")
+                rows = lookup_join(rows, own.toDF(name, _code(name)), [name], "left")
+            found = {name: F.col(_code(name)) for name in CATEGORY_COLUMNS}
+        else:
+            found = {
+                name: F.array_position(constant_array(row.level for row in kept), column(name))
+                for name, kept in self._indicators.items()
+            }
+        return rows.withColumns({_code(name): F.zeroifnull(code) for name, code in found.items()})
+
+    def _coded(self, rows: DataFrame) -> DataFrame:
+        codes = (
+            code_column(F.col(_code(name)), name, [row.indicator for row in kept])
+            for name, kept in self._indicators.items()
+            if kept
         )
-        return prepared.select("*", *indicators).drop(*self.levels)
+        return self._with_codes(rows).select(*_other_columns(rows), *codes)
+
+    def _numbers(self, prepared: DataFrame) -> DataFrame:
+        filled = fill_missing(impute(prepared, self.medians), dict.fromkeys(ZERO_FILLED_COLUMNS, 0))
+        return encode_ordinal(drop_nonpredictive(filled))
 
-    def impute(self, prepared: DataFrame) -> DataFrame:
-        """Fill in the medians. The columns become doubles, as a median may end in a half."""
-        doubles = {name: column(name).cast("double") for name in self.medians}
-        fills = {name: median.value for name, median in self.medians.items()}
-        return fill_missing(prepared.withColumns(doubles), fills)
+    def one_hot(self, prepared: DataFrame) -> DataFrame:
+        """Replace each category by a boolean ``<column>_<level>`` per level but the first."""
+        return widen(self._coded(prepared))
+
+    def encode_coded(self, prepared: DataFrame) -> DataFrame:
+        """Turn prepared rows into numbers, with one code per category. Models work on these."""
+        return self._coded(self._numbers(prepared))
 
     def encode(self, prepared: DataFrame) -> DataFrame:
-        """Turn prepared rows into numbers and booleans."""
-        filled = fill_missing(self.impute(prepared), dict.fromkeys(ZERO_FILLED_COLUMNS, 0))
-        return self.one_hot(encode_ordinal(drop_nonpredictive(filled)))
+        """Turn prepared rows into numbers, with one boolean per indicator."""
+        return widen(self.encode_coded(prepared))
+
+    def encode_listed(self, prepared: DataFrame) -> DataFrame:
+        """Turn prepared rows into numbers, with the sorted names of their true ``indicators``.
+
+        Unlike the other layouts, this one has the same schema whatever levels the data holds.
+        """
+        numbers = self._numbers(prepared)
+        names = (
+            F.when(F.col(_code(name)) > 0, F.concat(F.lit(f"{name}_"), name)).otherwise("")
+            for name in CATEGORY_COLUMNS
+        )
+        listed = F.sort_array(F.array_remove(F.array(*names), "")).alias("indicators")
+        return self._with_codes(numbers).select(*_other_columns(numbers), listed)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        """Encode raw loans or applications; they need no status, and none is dropped."""
+        """:meth:`encode` raw loans or applications; they need no status, and none is dropped."""
         return self.encode(prepare(raw))
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """What was learned: a row per level, and a row with empty ``level`` per median."""
-        levels = [
-            (name, level, count, position, f"{name}_{level}" if position else None, None)
-            for name, seen in self.levels.items()
-            for position, (level, count) in enumerate(seen.items())
-        ]
-        medians = [(name, "", m.count, None, None, m.value) for name, m in self.medians.items()]
-        return small_table(spark, levels + medians, _REPORT)
+        rows = [(name, "", median.count, median.value) for name, median in self.medians.items()]
+        return self.levels.unionByName(small_table(spark, rows, _MEDIANS), allowMissingColumns=True)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write ``encoder.json`` into a folder."""
-        write_json(spark, child(folder, _FILE_NAME), asdict(self))
+        """Write the table ``encoder_levels`` into a folder, and the medians as ``encoder.json``."""
+        write_table(self.levels, folder, _LEVEL_TABLE)
+        medians = {name: asdict(median) for name, median in self.medians.items()}
+        write_json(spark, child(folder, _FILE_NAME), {"medians": medians})
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -201,13 +183,14 @@ class FeatureEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
-        """Read the encoder saved in a folder."""
-        saved = read_json(spark, child(folder, _FILE_NAME))
-        return cls(saved["levels"], {name: Median(**m) for name, m in saved["medians"].items()})
+        """Read the encoder saved in a folder. It stays usable if that one is then replaced."""
+        medians = read_json(spark, child(folder, _FILE_NAME))["medians"]
+        levels = materialize(spark.read.schema(_LEVELS).parquet(child(folder, _LEVEL_TABLE)))
+        return cls(levels, {name: Median(**median) for name, median in medians.items()})
 
 
 def build_features(loans: DataFrame) -> tuple[DataFrame, FeatureEncoder]:
-    """The labelled feature table of the resolved loans, and the encoder fitted on them."""
+    """The labelled, wide feature table of the resolved loans, and the encoder fitted on them."""
     cohort = prepare_cohort(loans)
     encoder = FeatureEncoder.fit(cohort)
     return encoder.encode(cohort), encoder

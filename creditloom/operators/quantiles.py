@@ -8,15 +8,12 @@ rows that cover its place.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.ordering import running_totals
 from creditloom.operators.reshape import COLUMN_NAME, tally_cells
 
-# This many distinct values fit safely in one aggregation buffer.
-FEW_VALUES = 100_000
-
 
 def ranked_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each distinct ``value`` of each named column, with its ``count``, running total and total."""
@@ -47,23 +44,8 @@ class Median:
     count: int = 0
 
 
-def exact_medians(
-    rows: DataFrame, names: Sequence[str], few_values: int = FEW_VALUES
-) -> dict[str, Median]:
-    """Each column's median: the mean of the middle two values for an even count.
-
-    Years and rounded percentages have few distinct values however many rows there are, and
-    Spark's weighted ``percentile`` settles those at once. If the values turn out to be many, that
-    attempt is discarded and all of them go through the distributed ranking.
-    """
-
-    def medians(counted: DataFrame, median: Column) -> list[Row]:
-        sizes = (F.sum("count").alias("values"), F.count("*").alias("distinct"))
-        return counted.groupBy(COLUMN_NAME).agg(median.alias("median"), *sizes).collect()
-
-    few = tally_cells(rows, names, "double").limit(few_values + 1)
-    found = medians(few, F.percentile("value", 0.5, F.col("count")))
-    if sum(row["distinct"] for row in found) > few_values:
-        found = medians(ranked_values(rows, names), quantile(0.5))
-    known = {row[COLUMN_NAME]: Median(row["median"], row["values"]) for row in found}
+def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, Median]:
+    """Each column's median: the mean of the middle two values for an even count."""
+    found = ranked_values(rows, names).groupBy(COLUMN_NAME).agg(quantile(0.5), F.sum("count"))
+    known = {name: Median(median, count) for name, median, count in found.collect()}
     return dict.fromkeys(names, Median()) | known

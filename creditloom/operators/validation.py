@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType
 from creditloom.functions.columns import columns_of_type, quoted, require_columns, text_columns
 from creditloom.functions.numbers import ratio, sum_or_zero
 from creditloom.operators.cohort import missing_when_joint, present_when_individual
-from creditloom.operators.encoder import features_of
+from creditloom.operators.indicators import reported_name
 from creditloom.operators.features import require_feature_inputs
 from creditloom.operators.selection import is_complete, nan_to_null
 from creditloom.policy import (
@@ -127,10 +127,10 @@ def broken_rules(loans: DataFrame) -> DataFrame:
 def _null_counts(features: DataFrame) -> dict[str, int]:
     """The number of missing values in each column but the key; fails first without a label."""
     require_columns(features, [LABEL], "Training")
-    described = features_of(features, exclude=[LOAN_KEY])
-    missing = (f"count(*) - count({quoted(feature.column)})" for feature in described)
+    fields = features.drop(LOAN_KEY).schema
+    missing = (f"count(*) - count({quoted(field.name)})" for field in fields)
     counts = nan_to_null(features).selectExpr(*missing).first()
-    return {feature.name: count for feature, count in zip(described, counts)}
+    return dict(zip(map(reported_name, fields), counts))
 
 
 def gate_report(features: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.jobs import features as jobs
 from creditloom.models.vectors import assemble_vectors
 from creditloom.operators import splitting
-from creditloom.operators.encoder import FeatureEncoder, build_features, list_indicators
+from creditloom.operators.encoder import FeatureEncoder, build_features
 from creditloom.operators.features import prepare_cohort
 from creditloom.operators.selection import is_complete, labelled_cohort, select_columns
 from creditloom.operators.splitting import SPLIT, TRAIN
@@ -23,8 +23,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the trainer's feature file, and return its rows with the true indicators listed."""
-    features = jobs.build_feature_file(read_loans(spark, data_dir), output_folder(spark, output))
-    return list_indicators(features)
+    loans = read_loans(spark, data_dir)
+    encoder = jobs.write_features(loans, output_folder(spark, output))
+    return encoder.encode_listed(prepare_cohort(loans))
 
 
 def _save_encoder(spark: SparkSession, data_dir: str, folder: str) -> None:
@@ -43,7 +44,7 @@ def encode_applications(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     _save_encoder(spark, data_dir, folder)
     applications = read_table(spark, data_dir, "loan_applications")
-    listed = list_indicators(jobs.encode_applications(applications, folder, folder))
+    listed = jobs.encode_applications(applications, folder, folder)
     return listed.withColumn("complete", is_complete(listed))
 
 
@@ -74,6 +75,5 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_only_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Features whose medians and levels come from the training part alone."""
-    encoded = jobs.build_split_features(read_loans(spark, data_dir), output_folder(spark, output))
-    listed = list_indicators(encoded)
+    listed = jobs.build_split_features(read_loans(spark, data_dir), output_folder(spark, output))
     return select_columns(listed, dict.fromkeys([LOAN_KEY, SPLIT, *listed.columns]))

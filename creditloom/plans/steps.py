@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import column, columns_ending, text_columns
 from creditloom.operators import cohort, features, selection
-from creditloom.operators.encoder import FeatureEncoder
+from creditloom.operators.encoder import FeatureEncoder, fit_medians, impute
 from creditloom.policy import (
     JOINT_COLUMNS,
     JOINT_SUFFIX,
@@ -134,8 +134,8 @@ def categories_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medians_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared cohort with its medians filled in."""
-    prepared, encoder = _prepared_cohort(spark, data_dir)
-    return encoder.impute(prepared)
+    prepared = features.prepare_cohort(read_loans(spark, data_dir))
+    return impute(prepared, fit_medians(prepared))
 
 
 def encoded_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The feature file, which hands the feature table from the build to the trainer.
 
 Its folder holds ``features/`` (headed CSV, in as many parts as it takes), ``schema.json`` and
-``encoder.json``.
+the encoder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import MissingColumnsError, text_columns
 from creditloom.jobs.features import build_feature_file, build_split_features, encode_applications
-from creditloom.models.vectors import assemble_vectors
+from creditloom.models.vectors import assemble_vectors, model_features, with_vector
 from creditloom.operators import features
 from creditloom.operators.audit import readiness_report
-from creditloom.operators.encoder import (
-    FeatureEncoder,
-    build_features,
-    features_of,
-    fit_levels,
-    list_indicators,
-)
+from creditloom.operators.encoder import FeatureEncoder, build_features
+from creditloom.operators.indicators import features_of, fold, widen
 from creditloom.operators.selection import with_label
 from creditloom.operators.validation import (
     TrainingInputError,
     require_trainable,
     split_by_completeness,
 )
+from creditloom.plans.features import build_feature_table, fit_feature_encoder
+from creditloom.plans.steps import medians_filled
 from creditloom.policy import LEAKAGE_COLUMNS, NONPREDICTIVE_COLUMNS
+from creditloom.sources.feature_file import read_feature_file
 from creditloom.sources.tables import read_loans, read_table
 from tests.support import assert_same_rows, column_values, loans_like
 
@@ -109,7 +107,7 @@ def test_an_absent_input_is_named(book):
 
 
 def test_an_unseen_level_sets_no_indicator(book, built):
-    encoded = list_indicators(built[1].transform(book.filter("loan_id = 6").drop("loan_status")))
+    encoded = built[1].encode_listed(features.prepare(book.filter("loan_id = 6")))
     assert column_values(encoded, "indicators") == [[]]
 
 
@@ -138,9 +136,34 @@ def test_a_number_can_be_filled_into_a_text_column(book):
     assert column_values(filled, "homeownership")[3] == "0"
 
 
-def test_too_many_levels_are_refused_naming_the_column(book):
-    with pytest.raises(ValueError, match="grade has 7"):
-        fit_levels(book, ["grade", "homeownership"], max_levels=10)
+def test_ten_thousand_and_one_levels_are_all_kept(spark, tmp_path):
+    purposes = [f"p{number:05d}" for number in range(10_001)]
+    loans = loans_like(spark, *({"loan_purpose": purpose} for purpose in purposes))
+    loans.write.parquet(f"{tmp_path}/loans.parquet")
+    described = fit_feature_encoder(spark, str(tmp_path), str(tmp_path))
+    levels = described.filter("column_name = 'loan_purpose'").select("position", "level")
+    assert sorted(levels.collect()) == list(enumerate(purposes))
+    assert medians_filled(spark, str(tmp_path)).count() == len(purposes)
+
+    encoder = FeatureEncoder.load(spark, str(tmp_path))
+    cohort = features.prepare_cohort(read_loans(spark, str(tmp_path)))
+    listed = column_values(encoder.encode_listed(cohort), "indicators")
+    assert listed == [[], *([f"loan_purpose_{purpose}"] for purpose in purposes[1:])]
+
+    coded = encoder.encode_coded(cohort)
+    vectors = with_vector(coded, model_features(coded), "vector").filter("loan_id IN (1, 10001)")
+    first, last = (row.vector for row in vectors.orderBy("loan_id").collect())
+    assert first.size == 22 + 10_000
+    assert last.indices.tolist() == [*first.indices, last.size - 1]
+
+
+def test_a_further_text_column_is_returned_but_not_written(spark, book, tmp_path, caplog):
+    book.withColumn("note", F.lit("two\nlines")).write.parquet(f"{tmp_path}/loans.parquet")
+    returned = build_feature_table(spark, str(tmp_path), str(tmp_path))
+    assert column_values(returned, "note") == ["two\nlines"] * 5
+    written = read_feature_file(spark, str(tmp_path))
+    assert not text_columns(written) and len(written.collect()) == 5
+    assert "note" in caplog.text
 
 
 def test_the_gate_wants_the_label_first_then_no_nulls_and_no_text(built):
@@ -181,7 +204,10 @@ def test_the_feature_file_and_its_encoder_read_back_unchanged(spark, awkward_boo
         table.toArrow().sort_by("loan_id").to_pylist()
     )
     assert features_of(written) == features_of(table)
-    assert repr(FeatureEncoder.load(spark, str(tmp_path))) == repr(encoder)
+    assert_same_rows(widen(fold(written)), table)
+    loaded = FeatureEncoder.load(spark, str(tmp_path))
+    assert loaded.medians == encoder.medians
+    assert_same_rows(loaded.levels, encoder.levels)
 
 
 def test_a_rebuild_replaces_the_file_and_keeps_case_twins_apart(spark, book, tmp_path):
@@ -205,7 +231,8 @@ def test_a_rebuild_replaces_the_file_and_keeps_case_twins_apart(spark, book, tmp
 def test_applications_get_the_training_columns_in_order(spark, small_book, tmp_path):
     trained = build_feature_file(read_loans(spark, small_book), str(tmp_path))
     applications = read_table(spark, small_book, "loan_applications")
-    encoded = encode_applications(applications, str(tmp_path), str(tmp_path))
+    encode_applications(applications, str(tmp_path), str(tmp_path))
+    encoded = spark.read.parquet(f"{tmp_path}/encoded_applications")
     assert encoded.drop("application_id").dtypes == trained.drop("loan_id", "default").dtypes
 
 

@@ -63,6 +63,7 @@ def test_the_saved_forest_is_a_plain_mllib_model(model, model_dir):
     forest = RandomForestClassificationModel.load(f"{model_dir}/classifier")
     settings = (forest.getNumTrees, forest.getImpurity(), forest.getFeatureSubsetStrategy())
     assert settings == (200, "gini", "sqrt") and forest.getBootstrap() and forest.getSeed() == 42
+    assert forest.getMaxDepth() == 10
     assert forest.numFeatures == len(model.features)
     assert not {"loan_id", "default", "split"} & {feature.name for feature in model.features}
 
@@ -183,7 +184,7 @@ def test_contributions_add_up_to_the_score_and_the_largest_are_the_reasons(
 ):
     loans = open_loans(read_loans(spark, awkward_book))
     reasons = scoring.explain_loan_scores(spark, awkward_book, model_dir=model_dir).collect()
-    explained = score_contributions(loans, model_dir).collect()
+    explained = score_contributions(loans, model_dir, nodes_per_pass=25_000).collect()
     assert explained and {row.loan_id for row in reasons} == {row.loan_id for row in explained}
     for loan in explained:
         credits = sorted(loan.contributions, key=lambda entry: -entry.contribution)

@@ -53,12 +53,11 @@ def test_one_large_group_is_numbered_without_gaps_by_several_tasks(spark):
     assert max(Counter(row.task for row in rows).values()) < 20_000 / 4
 
 
-@pytest.mark.parametrize("few_values", [0, 1_000], ids=["many values", "few values"])
-def test_both_routes_give_the_exact_median(spark, few_values):
+def test_medians_are_exact(spark):
     even, odd = [0.1, 0.7, 0.2, 9.0, 0.1, 3.0], [5.0, 1.0, 5.0, -2.0, 4.0]
     rows = zip(even, [*odd, float("nan")], [None] * 6)
     table = small_table(spark, rows, "even double, odd double, empty double")
-    assert exact_medians(table, table.columns, few_values) == {
+    assert exact_medians(table, table.columns) == {
         "even": Median(statistics.median(even), 6),
         "odd": Median(4.0, 5),
         "empty": Median(None, 0),

@@ -1,11 +1,22 @@
 """The steps whose columns depend on the data, against the SQL of the whole feature build."""
 
-from creditloom.operators.encoder import list_indicators
+from pyspark.sql import functions as F
+
+from creditloom.functions.columns import column
+from creditloom.operators.indicators import features_of
 from creditloom.plans import features, steps, validation
 from creditloom.plans.sql import statement
 from tests.support import assert_same_rows, run_sql
 
 
+def list_indicators(wide):
+    """Replace a wide table's indicator columns by the sorted names of each row's true ones."""
+    features = features_of(wide)
+    named = F.array(*(F.when(column(f.column), f.name) for f in features if f.is_indicator))
+    others = (column(feature.column) for feature in features if not feature.is_indicator)
+    return wide.select(*others, F.sort_array(F.array_compact(named)).alias("indicators"))
+
+
 def select(data_dir, selection):
     tables = f"book AS ({statement('clean_loans')}), cohort AS ({statement('cohort')})"
     built = f"built AS ({statement('build_feature_table')})"
