@@ -9,14 +9,19 @@ from pyspark.sql.types import ArrayType
 
 from creditloom.functions.columns import column, columns_of_type, constant_array, text_columns
 from creditloom.functions.numbers import sum_or_zero
+from creditloom.sources.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # A stream's keys cannot be counted in advance, so they are dealt over this many tasks.
 STREAM_SHARDS = 64
 
+# In a many-to-many join, a task pairs about this many of a key's rows from each side.
+SHARD_ROWS = 2_000
+
 _BUCKETS = 1 << 14
 _SHARD = "_shard"
+_AXES = ("_left_shard", "_right_shard")
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -68,6 +73,39 @@ def lookup_join(
     return dealt.join(copies, [*keys, _SHARD], how).drop(_SHARD)
 
 
+def deal_on_grid(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: Sequence[str], shard_rows: int
+) -> list[DataFrame]:
+    """Place both sides' rows in the cells of a grid per key, so that each pair shares one cell.
+
+    Each side is cut into shards of about ``shard_rows`` by its id in ``ids``, and a row is copied
+    once for each shard of the other side. Most keys have one cell. Keys on one side only are dropped.
+    """
+    shards = F.ceil(F.count("*") / shard_rows)
+    heights, widths = (
+        side.groupBy(*keys).agg(shards.alias(axis)) for side, axis in zip((left, right), _AXES)
+    )
+    grids = materialize(heights.join(widths, list(keys)))
+    return [
+        lookup_join(side, grids, keys)
+        .withColumn(own, F.pmod(F.xxhash64(row_id), own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        for side, row_id, (own, other) in zip((left, right), ids, (_AXES, _AXES[::-1]))
+    ]
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    ids: Sequence[str],
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """An inner join in which a key may be crowded on either side or on both. Each is read twice."""
+    left, right = deal_on_grid(left, right, keys, ids, shard_rows)
+    return left.join(right.hint("merge"), [*keys, *_AXES]).drop(*_AXES)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Use every core for costly per-row work on a scan whose rows lie in only a few splits.
 

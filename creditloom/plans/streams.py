@@ -90,11 +90,6 @@ def stream_estimate_outcomes(
 ) -> DataFrame:
     """Every estimate paired with the default reports that followed it within a year."""
     folder = output_folder(spark, output)
-    names = ("pd_estimates", "loan_updates")
-
-    def find_hot_loans() -> estimates.HotLoans:
-        return estimates.HotLoans.measure(*read_tables(spark, data_dir, *names))
-
-    streams = (stream_table(spark, data_dir, name) for name in names)
-    estimates.start_outcome_matching(*streams, folder, find_hot_loans, every).awaitTermination()
+    streams = (stream_table(spark, data_dir, name) for name in ("pd_estimates", "loan_updates"))
+    estimates.start_outcome_matching(*streams, folder, every).awaitTermination()
     return estimates.read_outcomes(spark, folder)

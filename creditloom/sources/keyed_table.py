@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted
-from creditloom.sources.files import child, exists, list_names
+from creditloom.sources.files import child, exists, list_names, stored_bytes
+from creditloom.sources.key_ranges import sorted_writer
 from creditloom.sources.tables import small_table
 
 # A changed row with this column true removes its key from the table.
@@ -21,9 +22,10 @@ class KeyedTable:
 
     Each write goes to a new numbered folder and counts only once Spark has marked it
     ``_SUCCESS``, so a stopped write leaves the table as it was. An upsert writes just the changed
-    rows; after ``max_changes`` of them the next one writes a fresh snapshot. Nothing is deleted:
-    folders before the newest snapshot are no longer read, and can be expired. There must be one
-    writer at a time.
+    rows. After ``max_changes`` of them, the next one also takes in the newest folders of about
+    their size, so a large snapshot is rewritten only once as much has changed. Files are sorted
+    by key, so a filter on it reads only the pages in its range. Nothing is deleted: folders that
+    were taken in are no longer read, and can be expired. There must be one writer at a time.
 
     A stream passes its batch id as ``version``, which makes a replayed batch change nothing.
     """
@@ -35,17 +37,23 @@ class KeyedTable:
         self.max_changes = max_changes
 
     def _live_versions(self) -> dict[int, str]:
-        """The path of the newest finished snapshot and of each finished change after it."""
+        """The finished folders that make up the table, by the first version that each covers."""
         live = {}
         for name in reversed(list_names(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
+            *numbers, kind = name.split("-")
             path = child(self.folder, name)
-            if kind in (_SNAPSHOT, _CHANGES) and exists(self.spark, child(path, "_SUCCESS")):
-                live[int(number)] = path
+            if kind not in (_SNAPSHOT, _CHANGES) or (live and int(numbers[0]) >= min(live)):
+                continue
+            if exists(self.spark, child(path, "_SUCCESS")):
+                live[int(numbers[-1])] = path
                 if kind == _SNAPSHOT:
                     break
         return dict(sorted(live.items()))
 
+    def _next_version(self) -> int:
+        names = (path.rpartition("/")[2] for path in self._live_versions().values())
+        return max((int(name.partition("-")[0]) for name in names), default=-1) + 1
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_versions())
@@ -62,41 +70,71 @@ class KeyedTable:
         reader = self.spark.read.schema(rows.withColumn(DELETED, F.lit(False)).schema)
         return self._apply(rows, [reader.parquet(path) for path in later])
 
+    def _newest(self, changes: list[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
+        numbered = (batch.withColumn("_order", F.lit(i)) for i, batch in enumerate(changes))
+        changed = reduce(DataFrame.unionByName, numbered)
+        values = F.struct(*map(quoted, changed.drop(*self.keys, "_order").columns))
+        last = F.max_by(values, "_order").alias("_last")
+        return changed.groupBy(*self.keys).agg(last).select(*self.keys, "_last.*")
+
     def _apply(self, rows: DataFrame, changes: list[DataFrame]) -> DataFrame:
         if not changes:
             return rows
-        numbered = (batch.withColumn("_order", F.lit(i)) for i, batch in enumerate(changes))
-        changed = newest = reduce(lambda left, right: left.unionByName(right), numbered)
-        if len(changes) > 1:
-            last = F.max_by(F.struct("*"), "_order").alias("last")
-            newest = changed.groupBy(*self.keys).agg(last).select("last.*")
         names = [quoted(name) for name in rows.columns]
-        untouched = rows.join(changed, self.keys, "left_anti").select(*names)
-        return untouched.union(newest.filter(~F.col(DELETED)).select(*names))
+        untouched = rows.join(reduce(DataFrame.unionByName, changes), self.keys, "left_anti")
+        written = self._newest(changes).filter(~F.col(DELETED))
+        return untouched.select(*names).union(written.select(*names))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
         self._write(rows, _SNAPSHOT, version)
 
+    def reconcile(self, rows: DataFrame) -> None:
+        """Make these rows the whole table, writing only those that differ from the stored ones."""
+        if not self.exists():
+            return self.replace(rows)
+        names = [quoted(name) for name in rows.drop(*self.keys).columns]
+        wanted = rows.select(*self.keys, F.struct(*names).alias("_wanted"))
+        stored = self.read().select(*self.keys, F.struct(*names).alias("_stored"))
+        differing = wanted.join(stored, self.keys, "full").filter("NOT _wanted <=> _stored")
+        self.upsert(differing.select(*self.keys, "_wanted.*", F.isnull("_wanted").alias(DELETED)))
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert, overwrite or delete rows by key; ``changes`` holds each key at most once."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        live = len(self._live_versions())
+        live = self._live_versions()
+        taken_in = self._to_take_in(live)
         if not live:
             self.replace(changes.filter(~F.col(DELETED)).drop(DELETED), version)
-        elif live > self.max_changes:
+        elif not taken_in:
+            self._write(changes, _CHANGES, version)
+        elif len(taken_in) < len(live):
+            earlier = [self.spark.read.parquet(live[first]) for first in taken_in]
+            self._write(self._newest([*earlier, changes]), f"{taken_in[0]}-{_CHANGES}", version)
+        else:
             changes.persist()
             self.replace(self._apply(self.read(), [changes]), version)
             changes.unpersist()
-        else:
-            self._write(changes, _CHANGES, version)
+
+    def _to_take_in(self, live: dict[int, str]) -> list[int]:
+        """The newest folders, back to one that is over twice as large as all after it."""
+        chosen, total = [], 0
+        for first, path in reversed(live.items()) if len(live) > self.max_changes else ():
+            size = stored_bytes(self.spark, path)
+            if chosen and size > 2 * total:
+                break
+            chosen, total = [first, *chosen], total + size
+        return chosen
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        following = max(self._live_versions(), default=-1) + 1
+        following = self._next_version()
         if version is not None and version < following:
             # A replayed batch must still be run through, or the stream's state is not committed.
             rows.write.format("noop").mode("append").save()
             return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(child(self.folder, f"{version or following:012d}-{kind}"))
+        writer = sorted_writer(rows, self.keys)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(child(self.folder, f"{version or following:012d}-{kind}"))

@@ -1,29 +1,27 @@
 """Following the stream of probability estimates: expected loss, and the defaults that follow."""
 
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.concurrency import run_together
-from creditloom.functions.instants import MICROS_PER_DAY, SECONDS_PER_DAY, micros_between
+from creditloom.functions.instants import MICROS_PER_DAY
 from creditloom.functions.numbers import is_probability
 from creditloom.functions.status import is_default
-from creditloom.operators.joins import STREAM_SHARDS
+from creditloom.operators.joins import SHARD_ROWS, grid_join
 from creditloom.operators.losses import exposures, with_expected_loss
-from creditloom.operators.profiling import frequent_values
 from creditloom.operators.scorecards import SCORECARD, latest_estimates
 from creditloom.policy import LOAN_KEY, STATUS
-from creditloom.sources.files import child, read_json, write_json
+from creditloom.sources.files import child, exists
+from creditloom.sources.key_ranges import RANGE_BITS, log_batch, ranges_around
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.tables import small_table, write_table
 from creditloom.sources.workspace import materialize
-from creditloom.streaming.runner import first_deliveries, has_started, start
+from creditloom.streaming.runner import first_deliveries, start
 
 HORIZON_DAYS = 365
 
+_HORIZON = HORIZON_DAYS * MICROS_PER_DAY
+_OUTCOME_TABLE = "outcomes"
 _STATE_LOSSES = (
     "state string, loans bigint, ead double, expected_loss double, last_estimated_at timestamp"
 )
@@ -37,36 +35,49 @@ def _totals_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, child(output, "state_losses"), ["state"])
 
 
+def _summed(losses: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("loans", "ead", "expected_loss"))
+    return losses.groupBy(*keys).agg(*sums, F.max("last_estimated_at").alias("last_estimated_at"))
+
+
 def start_expected_loss(
     estimates: DataFrame,
     loans: DataFrame,
     lgd_rates: DataFrame,
     output: str,
     every: str | None = None,
+    range_bits: int = RANGE_BITS + 4,
 ) -> StreamingQuery:
     """Keep ``loan_losses`` and their totals, ``state_losses``, current as estimates arrive.
 
     The stream remembers one estimate per loan, so an older one that comes late changes nothing.
-    Totals are summed from the per-loan table rather than adjusted by differences, so rounding
-    errors do not build up over the batches.
+    The book's exposures are stored at the first start. Subtotals are kept for each range of
+    ``2**range_bits`` loan ids, and a batch reads and sums again only the ranges that it touches.
+    Nothing is adjusted by differences, so rounding errors do not build up over the batches.
     """
     spark = estimates.sparkSession
-    book = exposures(loans.dropna(subset="state"), lgd_rates, "inner")
-    book = book.select(LOAN_KEY, "state", "lgd", "ead")
+    book = KeyedTable(spark, child(output, "exposures"), [LOAN_KEY])
     loan_losses = KeyedTable(spark, child(output, "loan_losses"), [LOAN_KEY])
+    subtotals = KeyedTable(spark, child(output, "range_losses"), ["id_range", "state"])
+    if not book.exists():
+        at_risk = exposures(loans.dropna(subset="state"), lgd_rates, "inner")
+        book.replace(at_risk.select(LOAN_KEY, "state", "lgd", "ead"))
 
     def reprice(changed: DataFrame, batch_id: int) -> None:
         # A join may skip its input when the other side is empty; storing the batch first makes
         # sure that all of the stream's state is committed.
         latest = materialize(changed)
-        loan_losses.upsert(with_expected_loss(book.join(latest, LOAN_KEY)), batch_id)
-        totals = loan_losses.read().groupBy("state").agg(
-            F.count("*").alias("loans"),
-            F.sum("ead").alias("ead"),
-            F.sum("expected_loss").alias("expected_loss"),
-            F.max("estimated_at").alias("last_estimated_at"),
-        )
-        _totals_table(spark, output).replace(totals, batch_id)
+        touched = ranges_around(latest, LOAN_KEY, range_bits)
+        priced = with_expected_loss(book.read().filter(touched).join(latest, LOAN_KEY))
+        loan_losses.upsert(priced, batch_id)
+        summands = {
+            "id_range": F.shiftright(LOAN_KEY, range_bits),
+            "loans": F.lit(1),
+            "last_estimated_at": F.col("estimated_at"),
+        }
+        nearby = loan_losses.read().filter(touched).withColumns(summands)
+        subtotals.upsert(_summed(nearby, "id_range", "state"), batch_id)
+        _totals_table(spark, output).replace(_summed(subtotals.read(), "state"), batch_id)
 
     writer = latest_estimates(estimates).writeStream.outputMode("update").foreachBatch(reprice)
     return start(spark, writer, output, every)
@@ -77,93 +88,47 @@ def read_state_losses(spark: SparkSession, output: str) -> DataFrame:
     return _totals_table(spark, output).read(_STATE_LOSSES)
 
 
-def _valid_estimates(estimates: DataFrame) -> DataFrame:
-    return estimates.filter(is_probability("pd"))
-
-
-def _default_reports(updates: DataFrame) -> DataFrame:
-    return updates.filter(is_default()).select("update_id", LOAN_KEY, "effective_at", STATUS)
+def loan_events(estimates: DataFrame, updates: DataFrame) -> DataFrame:
+    """The valid estimates and each default report once, as one table with times in ``micros``."""
+    rated = estimates.filter(is_probability("pd")).select(
+        LOAN_KEY, F.unix_micros("estimated_at").alias("micros"), "estimate_id", SCORECARD, "pd"
+    )
+    reported = updates.filter(is_default()).select(
+        LOAN_KEY, F.unix_micros("effective_at").alias("micros"), "update_id", STATUS
+    )
+    return rated.unionByName(first_deliveries(reported, ["update_id"]), allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class HotLoans:
-    """The accounts with so many estimates, or reports, that they are dealt over ``shards`` tasks.
+def new_matches(arrived: DataFrame, earlier: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Pair estimates with the default reports in the 365 days after them, if either just arrived.
 
-    The choice only balances the work; the matches are the same for any.
+    A report meets only the estimates of its own year-long period and of the one before, so its
+    cost does not grow with the length of an account's history.
     """
 
-    in_estimates: list[int] = field(default_factory=list)
-    in_reports: list[int] = field(default_factory=list)
-    shards: int = 1
-
-    @classmethod
-    def measure(
-        cls,
-        estimates: DataFrame,
-        updates: DataFrame,
-        min_share: float = 0.01,
-        min_rows: int = 10_000,
-    ) -> "HotLoans":
-        """Find them in the rows landed so far; a side has at most ``1 / min_share`` of them."""
-        spark = estimates.sparkSession
-
-        def find(rows: DataFrame) -> list[int]:
-            frequent = frequent_values(rows, F.col(LOAN_KEY), min_share).collect()
-            return sorted(row["value"] for row in frequent if row["count"] >= min_rows)
-
-        sides = (_valid_estimates(estimates), _default_reports(updates))
-        found = run_together(spark, (partial(find, rows) for rows in sides))
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(*found, shards=max(STREAM_SHARDS, tasks))
-
-    def own_shard(self, hot: list[int], row_id: str) -> Column:
-        """The one shard that a row of the crowded side goes to."""
-        shard = F.pmod(F.hash(row_id), F.lit(self.shards))
-        return F.when(F.col(LOAN_KEY).isin(hot), shard).otherwise(0)
+    def side(id_column: str, *meetings: DataFrame) -> DataFrame:
+        first, second = (rows.withColumn("meeting", F.lit(n)) for n, rows in enumerate(meetings))
+        return first.unionByName(second).dropna(subset=id_column)
 
-    def every_shard(self, hot: list[int]) -> Column:
-        """A copy of a row of the other side for each shard where it may find a partner."""
-        last = F.when(F.col(LOAN_KEY).isin(hot), self.shards - 1).otherwise(0)
-        return F.explode(F.sequence(F.lit(0), last))
-
-
-def _period(instant: str) -> Column:
-    """The number of the horizon-long period that a timestamp falls in."""
-    return F.floor(F.unix_seconds(instant) / (HORIZON_DAYS * SECONDS_PER_DAY))
-
-
-def match_outcomes(estimates: DataFrame, updates: DataFrame, hot: HotLoans) -> DataFrame:
-    """Pair each valid estimate with the loan's default reports in the 365 days after it.
-
-    A report meets only the estimates of its own period and of the one before, so its cost does
-    not grow with the length of an account's history.
-    """
-    rated = (
-        _valid_estimates(estimates)
-        .withColumn("period", _period("estimated_at"))
-        .withColumn("estimate_shard", hot.own_shard(hot.in_estimates, "estimate_id"))
-        .withColumn("report_shard", hot.every_shard(hot.in_reports))
+    period = F.expr(f"(micros - pmod(micros, {_HORIZON})) div {_HORIZON}")
+    rated = side("estimate_id", arrived, earlier).select(
+        LOAN_KEY, "meeting", period.alias("period"), "estimate_id", SCORECARD, "pd", "micros"
     )
-    own_period = _period("effective_at")
-    reported = (
-        first_deliveries(_default_reports(updates), ["update_id"])
-        .withColumn("period", F.explode(F.array(own_period - 1, own_period)))
-        .withColumn("estimate_shard", hot.every_shard(hot.in_estimates))
-        .withColumn("report_shard", hot.own_shard(hot.in_reports, "update_id"))
+    reported = side("update_id", arrived.unionByName(earlier), arrived).select(
+        LOAN_KEY,
+        "meeting",
+        F.explode(F.array(period - 1, period)).alias("period"),
+        "update_id",
+        STATUS,
+        F.col("micros").alias("reported_micros"),
     )
+    keys, ids = [LOAN_KEY, "meeting", "period"], ("estimate_id", "update_id")
+    days = F.expr(f"waited div {MICROS_PER_DAY}").alias("days_to_default")
     return (
-        rated.join(reported, [LOAN_KEY, "period", "estimate_shard", "report_shard"])
-        .withColumn("waited", micros_between("estimated_at", "effective_at"))
-        .filter(F.col("waited").between(1, HORIZON_DAYS * MICROS_PER_DAY))
-        .select(
-            "estimate_id",
-            "update_id",
-            LOAN_KEY,
-            SCORECARD,
-            "pd",
-            STATUS,
-            F.expr(f"waited div {MICROS_PER_DAY}").alias("days_to_default"),
-        )
+        grid_join(rated, reported, keys, ids, shard_rows)
+        .withColumn("waited", F.col("reported_micros") - F.col("micros"))
+        .filter(F.col("waited").between(1, _HORIZON))
+        .select(*ids, LOAN_KEY, SCORECARD, "pd", STATUS, days)
     )
 
 
@@ -171,23 +136,30 @@ def start_outcome_matching(
     estimates: DataFrame,
     updates: DataFrame,
     output: str,
-    find_hot_loans: Callable[[], HotLoans] = HotLoans,
     every: str | None = None,
+    shard_rows: int = SHARD_ROWS,
 ) -> StreamingQuery:
     """Join both streams, whichever side comes first, and append each match to ``outcomes`` once.
 
-    The join's state is laid out by shard, so the hot loans are looked for only on the first start
-    and are then kept with the checkpoint.
+    Every event is logged once, and a batch reads from the log only its own ranges of loans within
+    a year of its times. Crowded accounts are sharded anew in each batch, by the rows they then have.
     """
-    spark = estimates.sparkSession
-    layout = child(output, "hot_loans.json")
-    if not has_started(spark, output):
-        write_json(spark, layout, asdict(find_hot_loans()))
-    matches = match_outcomes(estimates, updates, HotLoans(**read_json(spark, layout)))
-    writer = matches.writeStream.format("parquet").option("path", child(output, "outcomes"))
-    return start(spark, writer, output, every)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived, earlier = log_batch(batch, LOAN_KEY, child(output, "events"), batch_id)
+        first, last = (time or 0 for time in arrived.agg(F.min("micros"), F.max("micros")).first())
+        in_reach = F.col("micros").between(first - _HORIZON, last + _HORIZON)
+        nearby = earlier.filter(in_reach & ranges_around(arrived, LOAN_KEY))
+        matches = new_matches(arrived, nearby, shard_rows)
+        write_table(matches, output, child(_OUTCOME_TABLE, f"batch={batch_id}"))
+
+    writer = loan_events(estimates, updates).writeStream.foreachBatch(match)
+    return start(estimates.sparkSession, writer, output, every)
 
 
 def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
     """The matches so far."""
-    return spark.read.schema(_OUTCOMES).parquet(child(output, "outcomes"))
+    path = child(output, _OUTCOME_TABLE)
+    if not exists(spark, path):
+        return small_table(spark, [], _OUTCOMES)
+    return spark.read.schema(_OUTCOMES).parquet(path).drop("batch")

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes
-from creditloom.operators.servicing import REPORT_ORDER, loan_labels
-from creditloom.policy import LOAN_KEY, STATUS
+from creditloom.functions.numbers import flag
+from creditloom.functions.status import is_default, known_label
+from creditloom.operators.joins import lookup_join
+from creditloom.operators.servicing import loan_labels
+from creditloom.policy import LABEL, LOAN_KEY, STATUS
 from creditloom.sources.files import child
+from creditloom.sources.key_ranges import log_batch, ranges_around
 from creditloom.sources.keyed_table import KeyedTable
-from creditloom.sources.tables import write_table
+from creditloom.sources.workspace import materialize
 from creditloom.streaming.runner import start
 
 _LABELS = (
@@ -22,38 +25,77 @@ def _label_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, child(output, "labels"), [LOAN_KEY])
 
 
-def labels_of_reported(
-    history: DataFrame, arrived: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """The labels, from all reports, of just the loans that newly arrived reports name.
+def _counted_reports(updates: DataFrame) -> DataFrame:
+    """The report that counts for each loan and instant, and whether that instant ``is_new``.
 
-    If those are few enough to broadcast, no other loan's history is shuffled. Otherwise they are
-    picked after the aggregates, where no key is crowded any more.
+    In a stream ``current_timestamp`` is the batch's own time, which a replay repeats.
     """
-    named = arrived.select(LOAN_KEY)
-    if size_in_bytes(named) <= broadcast_limit:
-        return loan_labels(history.join(F.broadcast(named.distinct()), LOAN_KEY, "left_semi"))
-    return loan_labels(history).join(named.distinct(), LOAN_KEY, "left_semi")
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return (
+        updates.withColumn("batch_time", F.current_timestamp())
+        .groupBy(LOAN_KEY, "effective_at")
+        .agg(F.max(F.struct("update_id", STATUS)).alias("counted"), is_new.alias("is_new"))
+        .select(LOAN_KEY, "effective_at", "counted.*", "is_new")
+    )
+
+
+def _fold(labels: DataFrame, changed: DataFrame) -> DataFrame:
+    """The labels of the loans with changed reports, unless a first default was withdrawn."""
+    as_labels = changed.select(
+        LOAN_KEY,
+        flag(F.col("is_new")).alias("updates"),
+        STATUS,
+        "effective_at",
+        F.when(is_default(), F.col("effective_at")).alias("first_default_at"),
+        F.lit(True).alias("is_change"),
+    )
+    earlier = labels.join(changed.select(LOAN_KEY).distinct(), LOAN_KEY, "left_semi")
+    return (
+        as_labels.unionByName(earlier.drop(LABEL).withColumn("is_change", F.lit(False)))
+        .groupBy(LOAN_KEY)
+        .agg(
+            F.sum("updates").alias("updates"),
+            F.max_by(STATUS, F.struct("effective_at", "is_change")).alias(STATUS),
+            F.max("effective_at").alias("effective_at"),
+            F.min("first_default_at").alias("first_default_at"),
+        )
+        .withColumn(LABEL, known_label())
+        .select(*labels.columns)
+    )
+
+
+def relabel(labels: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
+    """The new labels of the loans whose counted reports have ``changed``.
+
+    ``history`` is read only for a loan whose first default a correction has withdrawn.
+    """
+    cleared = changed.filter(flag(is_default()) == 0)
+    cleared = cleared.select(LOAN_KEY, F.col("effective_at").alias("first_default_at"))
+    withdrawn = materialize(labels.join(cleared, cleared.columns, "left_semi").select(LOAN_KEY))
+    if withdrawn.isEmpty():
+        return _fold(labels, changed)
+    reports = history.filter(ranges_around(withdrawn, LOAN_KEY)).unionByName(changed)
+    afresh = loan_labels(lookup_join(reports, withdrawn, [LOAN_KEY], "left_semi"))
+    return _fold(labels, changed).join(withdrawn, LOAN_KEY, "left_anti").unionByName(afresh)
 
 
 def start_labelling(updates: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Upsert the loans named in each batch into the table ``labels``.
 
-    A correction may withdraw any earlier report, so a loan's whole history has to be kept. One
-    account's history has no bound, so it is kept as rows of a Parquet table rather than as one
-    value in a state store, and the batch's loans are aggregated from it afresh. Every batch scans
-    that four-column table, which suits hourly or daily triggers.
+    The stream remembers one small entry per loan and instant, so an account with a long history is
+    spread over all state stores. Each batch folds its changes into the stored labels, of which it
+    reads only the ranges that it touches.
     """
     spark = updates.sparkSession
-    history_dir = child(output, "report_history")
+    table = _label_table(spark, output)
 
-    def relabel(batch: DataFrame, batch_id: int) -> None:
-        arrived = write_table(batch, history_dir, f"batch={batch_id}")
-        history = spark.read.schema(arrived.schema).parquet(history_dir)
-        _label_table(spark, output).upsert(labels_of_reported(history, arrived), batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed, history = log_batch(batch, LOAN_KEY, child(output, "report_history"), batch_id)
+        labels = table.read(_LABELS).filter(ranges_around(changed, LOAN_KEY))
+        table.upsert(relabel(labels, changed, history), batch_id)
 
-    reports = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS)
-    return start(spark, reports.writeStream.foreachBatch(relabel), output, every)
+    writer = _counted_reports(updates).writeStream.outputMode("update").foreachBatch(apply)
+    return start(spark, writer, output, every)
 
 
 def read_labels(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -9,14 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.joins import lookup_join, shards_per_key, spread
+from creditloom.operators.joins import deal_on_grid, lookup_join, shards_per_key, spread
 from creditloom.operators.selection import distinct_applications
 from creditloom.plans.catalog import QUERIES
-from creditloom.plans.sql import statement
+from creditloom.sources.schemas import TABLE_SCHEMAS
 from creditloom.sources.tables import read_table, small_table
 from creditloom.sources.workspace import shared_folder
-from creditloom.streaming.labels import labels_of_reported
-from tests.support import assert_same_rows, run_sql, session_settings
+from tests.support import assert_same_rows, session_settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -58,17 +58,68 @@ def test_redeliveries_are_dropped_without_sorting(spark, small_book, capsys):
     assert "Sort" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("limit", "last_step"), [(2**20, "Aggregate"), (0, "Join")])
-def test_history_is_pruned_first_only_by_a_batch_that_can_be_broadcast(
-    spark, awkward_book, capsys, limit, last_step
-):
-    history = read_table(spark, awkward_book, "loan_updates")
-    labels = labels_of_reported(history, history.filter("update_id % 9 = 0"), limit)
-    labels.explain()
-    assert re.search("Aggregate|Join", capsys.readouterr().out)[0] == last_step
-    named = "SELECT loan_id FROM loan_updates WHERE update_id % 9 = 0"
-    expected = f"FROM ({statement('stream_loan_labels')}) WHERE loan_id IN ({named})"
-    assert_same_rows(labels, run_sql(awkward_book, expected))
+def rows_scanned(spark, action) -> int:
+    """How many rows the file scans of all queries that an action starts have returned."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    before = newest()
+    action()
+    scanned = {}
+    for execution in range(before + 1, newest() + 1):
+        listed = executions.executionMetrics(execution).mkString("\0").split("\0")
+        values = dict(entry.split(" -> ") for entry in listed if entry)
+        for node in as_list(executions.planGraph(execution).allNodes()):
+            for metric in as_list(node.metrics()) if "Scan parquet" in node.name() else ():
+                if metric.name() == "number of output rows" and str(metric.accumulatorId()) in values:
+                    scanned[metric.accumulatorId()] = values[str(metric.accumulatorId())]
+    return sum(int(count.replace(",", "")) for count in scanned.values())
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_loan_labels", "stream_expected_loss", "stream_estimate_outcomes"]
+)
+def test_a_small_batch_reads_no_more_of_a_ten_times_larger_history(spark, tmp_path, name):
+    def deliver(folder, loans: int, first_id: int, status: str, tables: list[str]) -> None:
+        values = {
+            **dict.fromkeys(["update_id", "estimate_id"], f"id + {first_id}"),
+            **dict.fromkeys(["state", "sub_grade"], "'A'"),
+            **dict.fromkeys(["pd", "lgd", "balance"], "0.5"),
+            "loan_id": "id * 50",
+            "estimated_at": "'2024-01-01'",
+            "effective_at": "'2024-02-01'",
+            "loan_status": f"'{status}'",
+        }
+        for table in tables:
+            fields = TABLE_SCHEMAS[table]
+            cells = (F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in fields)
+            rows = spark.range(1 if table == "lgd_rates" else loans, numPartitions=1).select(*cells)
+            rows.write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+    def cost_of_a_small_batch(loans: int) -> int:
+        folder, streamed = tmp_path / str(loans), ["loan_updates", "pd_estimates"]
+        catch_up = partial(QUERIES[name], spark, str(folder), str(folder / "output"))
+        deliver(folder, loans, 0, "Charged Off", ["loans", "lgd_rates", *streamed])
+        catch_up()
+        deliver(folder, 10, loans, "Current", streamed)
+        return rows_scanned(spark, catch_up)
+
+    assert 100 < cost_of_a_small_batch(200_000) < 1.5 * cost_of_a_small_batch(20_000)
+
+
+@pytest.mark.parametrize("partitions", ["2", "40"])
+def test_a_key_is_sharded_by_its_own_rows_however_small_its_share(spark, partitions):
+    left = spark.range(20_000).selectExpr("id AS left_id", "IF(id < 100, 0, id) AS key")
+    right = spark.range(200).selectExpr("id AS right_id", "id AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        dealt, copied = deal_on_grid(left, right, ["key"], ["left_id", "right_id"], shard_rows=20)
+        assert dealt.filter("key = 0").drop("left_id").distinct().count() == 5
+        copies = Counter(row.key for row in copied.collect())
+    assert copies == {0: 5} | dict.fromkeys(range(100, 200), 1)
 
 
 def test_the_watch_list_is_cut_before_the_shuffle(plan_of):

@@ -14,13 +14,14 @@ from creditloom.operators.joins import lookup_join
 from creditloom.plans import streams
 from creditloom.plans.sql import statement
 from creditloom.sources.schemas import TABLE_SCHEMAS
-from creditloom.sources.tables import read_tables, stream_table
+from creditloom.sources.tables import stream_table
 from creditloom.streaming import applications, estimates, ingest
-from tests.awkward_book import HEADER, HOT_LOAN, SUSPENSE_ACCOUNT, awkward_tables, csv_line
+from tests.awkward_book import HEADER, awkward_tables, csv_line
 from tests.support import (
     assert_same_rows,
     column_values,
     forget_commit,
+    land_file,
     run_in_waves,
     run_sql,
     table,
@@ -101,18 +102,25 @@ def test_level_alerts_are_the_same_when_known_levels_are_too_many_to_broadcast(
     assert_same_rows(streams.stream_unseen_levels(spark, awkward_book), expected)
 
 
-def test_sharding_hot_loans_changes_no_match(spark, awkward_book, tmp_path):
-    names = ("pd_estimates", "loan_updates")
-    found = estimates.HotLoans.measure(*read_tables(spark, awkward_book, *names), 0.03, min_rows=10)
-    assert found.in_estimates == found.in_reports == [HOT_LOAN, SUSPENSE_ACCOUNT]
-
-    hot = estimates.HotLoans([HOT_LOAN, *range(20, 60)], [HOT_LOAN, SUSPENSE_ACCOUNT], shards=3)
-    arriving = (stream_table(spark, awkward_book, name, n) for name, n in zip(names, (2, 1)))
-    estimates.start_outcome_matching(*arriving, str(tmp_path), lambda: hot).awaitTermination()
+def test_sharding_changes_no_match(spark, awkward_book, tmp_path):
+    batch_files = {"pd_estimates": 2, "loan_updates": 1}
+    arriving = (stream_table(spark, awkward_book, *named) for named in batch_files.items())
+    estimates.start_outcome_matching(*arriving, str(tmp_path), shard_rows=3).awaitTermination()
     expected = run_sql(awkward_book, statement("stream_estimate_outcomes"))
     assert_same_rows(estimates.read_outcomes(spark, str(tmp_path)), expected)
 
 
+def test_an_account_that_grows_after_the_start_is_split(spark, like_a_cluster, tmp_path):
+    report = {"update_id": 1, "effective_at": utc("2024-06-01"), "loan_status": "Charged Off"}
+    land_file(tmp_path, "loan_updates", [report | {"loan_id": 7}])
+    estimate = {"loan_id": 7, "estimated_at": utc("2024-05-01"), "pd": 0.5}
+    for keys in (range(10), range(10, 30_000)):
+        land_file(tmp_path, "pd_estimates", [estimate | {"estimate_id": key} for key in keys])
+        matches = streams.stream_estimate_outcomes(spark, str(tmp_path), str(tmp_path / "output"))
+    per_task = [row["count"] for row in matches.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 15_000
+
+
 def test_the_horizon_is_exact_wherever_in_time_it_starts(spark):
     horizon, tick = timedelta(days=estimates.HORIZON_DAYS), timedelta(microseconds=1)
     halves = [utc("1970-01-01") + n * horizon / 2 for n in range(-3, 4)]
@@ -125,11 +133,10 @@ def test_the_horizon_is_exact_wherever_in_time_it_starts(spark):
         {"update_id": key, "loan_id": 1, "effective_at": instant, "loan_status": "Charged Off"}
         for key, instant in enumerate(instants)
     ]
-    matches = estimates.match_outcomes(
-        table(spark, "pd_estimates", rated),
-        table(spark, "loan_updates", reported),
-        estimates.HotLoans(),
+    events = estimates.loan_events(
+        table(spark, "pd_estimates", rated), table(spark, "loan_updates", reported)
     )
+    matches = estimates.new_matches(events, events.limit(0))
     pairs = product(range(len(instants)), repeat=2)
     expected = [(i, j) for i, j in pairs if tick <= instants[j] - instants[i] <= horizon]
     assert sorted(matches.select("estimate_id", "update_id").collect()) == expected
