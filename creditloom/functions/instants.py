@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 24 * 60 * 60
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
-_MONTH_AND_YEAR = r"\A(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-([0-9]{4})\z"
+_MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+_MONTH_AND_YEAR = rf"\A(?:{'|'.join(_MONTHS)})-([0-9]{{4}})\z"
 
 
-def utc_day(instant: str) -> Column:
+def utc_day(instant: Column | str) -> Column:
     """The UTC date on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
@@ -34,3 +35,13 @@ def micros_between(earlier: str, later: str) -> Column:
 def year_of_month_text(text: str) -> Column:
     """The year of a month written exactly like ``Mar-2023``; null for any other form."""
     return F.regexp_extract(text, _MONTH_AND_YEAR, 1).try_cast("bigint")
+
+
+def month_number(day: Column) -> Column:
+    """A date's month on a scale where consecutive months differ by one."""
+    return 12 * F.year(day) + F.month(day)
+
+
+def month_number_of_text(text: str) -> Column:
+    """The :func:`month_number` of a month written exactly like ``Mar-2023``, else null."""
+    return 12 * year_of_month_text(text) + F.array_position(F.lit(_MONTHS), F.substring(text, 1, 3))

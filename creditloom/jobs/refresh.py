@@ -1,17 +1,21 @@
-"""Bringing stored tables up to date with the servicer's reports. Both jobs can be run again."""
+"""Bringing stored tables up to date with the loan book and the servicer's reports.
+
+Each job remembers every account's winning report, known loan or not, and reconciles its table with
+the whole book. So loans and reports may come in any batches and order, or twice, and the table is
+the one that a single run would have made.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
-from creditloom.functions.status import known_label
 from creditloom.operators.encoder import FeatureEncoder, build_features
+from creditloom.operators.features import prepare_cohort
 from creditloom.operators.joins import lookup_join
-from creditloom.operators.servicing import CHANGED, REPORT_ORDER, apply_updates, winning_updates
-from creditloom.policy import LABEL, LOAN_KEY, STATUS
+from creditloom.operators.selection import select_columns
+from creditloom.operators.servicing import REPORT_ORDER, apply_updates, winning_updates
+from creditloom.policy import LOAN_KEY, STATUS
 from creditloom.sources.files import child
-from creditloom.sources.keyed_table import DELETED, KeyedTable
-from creditloom.sources.tables import write_table
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.workspace import materialize
 
 
@@ -30,26 +34,33 @@ def stored_features(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, child(folder, "feature_table"), [LOAN_KEY])
 
 
+def _with_stored(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    return rows.unionByName(table.read()) if table.exists() else rows
+
+
+def _remember_winners(updates: DataFrame, folder: str, name: str) -> DataFrame:
+    """Each account's latest report, of these and of all that the table ``name`` has been given."""
+    winners = KeyedTable(updates.sparkSession, child(folder, name), [LOAN_KEY])
+    winners.reconcile(winning_updates(_with_stored(winners, winning_updates(updates))))
+    return winners.read()
+
+
 def merge_updates(loans: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Merge reports into the stored book, set aside those that name no loan, and return the book.
+    """Merge reports into the stored copy of ``loans``, writing only changed rows, and return it.
 
-    The first merge stores a copy of ``loans`` with its reports applied. Later ones write only the
-    rows that change, and never let an older report overwrite a newer one.
+    Reports that name no loan are set aside, and take effect if that loan joins the book later.
     """
     spark = loans.sparkSession
-    book = stored_book(spark, folder)
-    is_stored = book.exists()
-    before = book.read() if is_stored else loans
-    winners = materialize(winning_updates(updates))
+    book, strays = stored_book(spark, folder), unmatched_updates(spark, folder)
+    winners = _remember_winners(updates, folder, "winning_reports")
 
     def merge() -> None:
-        merged = apply_updates(before, winners)
-        book.upsert((merged.filter(CHANGED) if is_stored else merged).drop(CHANGED))
+        book.reconcile(apply_updates(loans, winners))
 
     def set_aside() -> None:
-        unknown_loans = materialize(winners.select(LOAN_KEY).join(before, LOAN_KEY, "left_anti"))
-        unmatched = lookup_join(updates, unknown_loans, [LOAN_KEY], "left_semi")
-        unmatched_updates(spark, folder).upsert(unmatched.distinct())
+        unknown = materialize(winners.select(LOAN_KEY).join(loans, LOAN_KEY, "left_anti"))
+        waiting = lookup_join(_with_stored(strays, updates), unknown, [LOAN_KEY], "left_semi")
+        strays.reconcile(waiting.distinct())
 
     run_together(spark, [merge, set_aside])
     return book.read()
@@ -59,9 +70,6 @@ def refresh_features(loans: DataFrame, updates: DataFrame, folder: str) -> DataF
     """Insert, relabel and delete rows of the stored feature table, and return it.
 
     The table starts as the features of the book as cut, and keeps that book's medians and levels.
-    ``updates`` must hold all reports so far on each loan that it names. The new labels are stored
-    first, as ``last_relabelled``. Spark then knows their size, and leaves the wide loan rows
-    unshuffled whenever the labels are few enough to broadcast.
     """
     spark = loans.sparkSession
     table = stored_features(spark, folder)
@@ -70,15 +78,8 @@ def refresh_features(loans: DataFrame, updates: DataFrame, folder: str) -> DataF
         encoder.save(spark, folder)
         table.replace(features)
 
-    stored_labels = table.read().select(LOAN_KEY, F.col(LABEL).alias("stored_label"))
-    outdated = (
-        winning_updates(updates.select(LOAN_KEY, *REPORT_ORDER, STATUS))
-        .select(LOAN_KEY, known_label().alias(LABEL))
-        .join(stored_labels, LOAN_KEY, "left")
-        .filter(~F.col(LABEL).eqNullSafe(F.col("stored_label")))
-        .drop("stored_label")
-    )
-    relabelled = loans.drop(STATUS).join(write_table(outdated, folder, "last_relabelled"), LOAN_KEY)
-    changes = FeatureEncoder.load(spark, folder).transform(relabelled)
-    table.upsert(changes.withColumn(DELETED, F.col(LABEL).isNull()))
+    statuses = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS)
+    winners = _remember_winners(statuses, folder, "winning_statuses")
+    current = select_columns(apply_updates(loans, winners), loans.columns)
+    table.reconcile(FeatureEncoder.load(spark, folder).encode(prepare_cohort(current)))
     return table.read()

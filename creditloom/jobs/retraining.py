@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
+from creditloom.functions.instants import utc_month
 from creditloom.jobs.training import trainable_features
 from creditloom.models.estimators import random_forest
-from creditloom.models.registry import Decision, ModelRegistry
+from creditloom.models.registry import Alert, Decision, ModelRegistry
 from creditloom.models.risk_model import RiskModel, fit_model
 from creditloom.models.selection import holdout_auc
 from creditloom.operators.drift import stability_index
@@ -24,7 +25,7 @@ from creditloom.operators.selection import distinct_applications, labelled_cohor
 from creditloom.operators.servicing import with_current_status
 from creditloom.operators.splitting import class_sizes, in_standing_holdout
 from creditloom.operators.validation import split_by_completeness
-from creditloom.policy import APPLICATION_TIMES, LABEL, LOAN_KEY, STATUS
+from creditloom.policy import APPLICATION_KEY, APPLICATION_TIMES, LABEL, LOAN_KEY, STATUS
 from creditloom.sources.files import child
 from creditloom.sources.tables import write_table
 
@@ -37,12 +38,14 @@ _COHORT_TABLE = "cohort"
 class RetrainingPolicy:
     """When to retrain and when to promote.
 
-    ``psi_limit``: an input has drifted when its stability index exceeds this.
+    ``psi_limit``: an input has drifted when its stability index exceeds this in the latest month.
+    ``min_applications``: a month is judged once it has this many; fewer give only noise.
     ``outcome_share``: retrain when this share of the champion's cohort has new outcomes.
     ``min_auc_gain``: the challenger must beat the champion's ROC AUC by more than this.
     """
 
     psi_limit: float = 0.1
+    min_applications: int = 30
     outcome_share: float = 0.02
     min_auc_gain: float = 0.0
 
@@ -55,33 +58,48 @@ class Signals:
     changed_outcomes: int | None = None
     max_psi: float | None = None
     drifted_columns: list[str] = field(default_factory=list)
+    drift_month: str | None = None
 
 
 def _cohort(book: DataFrame) -> DataFrame:
     return drop_nonpredictive(drop_leakage(labelled_cohort(book)))
 
 
-def read_signals(
-    trained_on: DataFrame, cohort: DataFrame, applications: DataFrame, policy: RetrainingPolicy
-) -> Signals:
-    """Compare a champion's cohort with today's outcomes and with incoming applications."""
+def _count_outcomes(trained_on: DataFrame, cohort: DataFrame) -> tuple[int, int]:
+    """The outcomes that a model was trained on, and how many loans' outcomes differ today."""
+    earlier = trained_on.select(LOAN_KEY, F.col(LABEL).alias("earlier"))
+    both = earlier.join(cohort.select(LOAN_KEY, LABEL), LOAN_KEY, "full")
+    differs = ~F.col("earlier").eqNullSafe(F.col(LABEL))
+    return both.agg(F.count("earlier"), F.count_if(differs)).first()
+
 
-    def count_outcomes() -> tuple[int, int]:
-        earlier = trained_on.select(LOAN_KEY, F.col(LABEL).alias("earlier"))
-        both = earlier.join(cohort.select(LOAN_KEY, LABEL), LOAN_KEY, "full")
-        differs = ~F.col("earlier").eqNullSafe(F.col(LABEL))
-        return both.agg(F.count("earlier"), F.count_if(differs)).first()
+def _latest_drift(
+    trained_on: DataFrame, applications: DataFrame, policy: RetrainingPolicy
+) -> tuple[str | None, dict[str, float]]:
+    """The latest month that can be judged, and each input's stability index in it."""
+    dated = applications.withColumn("month", utc_month("submitted_at"))
+    sizes = dated.groupBy("month").agg(F.count_distinct(APPLICATION_KEY).alias("applications"))
+    month = sizes.filter(F.col("applications") >= policy.min_applications).agg(F.max("month")).first()[0]
+    if month is None:
+        return None, {}
+    inputs = drop_nonpredictive(dated.filter(F.col("month") == month)).drop(*APPLICATION_TIMES)
+    indexes = stability_index(trained_on, distinct_applications(inputs))
+    return f"{month:%Y-%m}", dict(indexes.select("column_name", "psi").collect())
 
-    def measure_drift() -> dict[str, float]:
-        inputs = drop_nonpredictive(applications).drop(*APPLICATION_TIMES)
-        indexes = stability_index(trained_on, distinct_applications(inputs))
-        return dict(indexes.select("column_name", "psi").collect())
 
-    (known, changed), psi = run_together(cohort.sparkSession, [count_outcomes, measure_drift])
+def read_signals(
+    trained_on: DataFrame, cohort: DataFrame, applications: DataFrame, policy: RetrainingPolicy
+) -> Signals:
+    """Compare a champion's cohort with today's outcomes and the latest month's applications."""
+    measures = (
+        partial(_count_outcomes, trained_on, cohort),
+        partial(_latest_drift, trained_on, applications, policy),
+    )
+    (known, changed), (month, psi) = run_together(cohort.sparkSession, measures)
     drifted = sorted(name for name, index in psi.items() if index > policy.psi_limit)
     reasons = {"drift": drifted, "outcomes": changed > policy.outcome_share * known}
     trigger = "+".join(reason for reason, applies in reasons.items() if applies)
-    return Signals(trigger, changed, max(psi.values(), default=None), drifted)
+    return Signals(trigger, changed, max(psi.values(), default=None), drifted, month)
 
 
 def _add_version(
@@ -132,11 +150,8 @@ def _add_version(
     )
 
 
-def _already_answered(signals: Signals, last: Decision) -> bool:
-    """Whether the last challenger was trained for these very reasons, and lost."""
-    reasons = (last.trigger, last.changed_outcomes, last.drifted_columns)
-    unchanged = reasons == (signals.trigger, signals.changed_outcomes, signals.drifted_columns)
-    return unchanged and not last.promoted
+def _cohort_of(registry: ModelRegistry, version: int) -> DataFrame:
+    return registry.spark.read.parquet(child(registry.model_dir(version), _COHORT_TABLE))
 
 
 def retrain_if_needed(
@@ -149,19 +164,22 @@ def retrain_if_needed(
 ) -> DataFrame:
     """Run the loop once, and return the registry's history.
 
-    An empty registry first gets a model of the book as cut. A challenger that lost is not trained
-    again until something further changes, so the loop can be run on a schedule.
+    An empty registry first gets a model of the book as cut. Drift is recorded as an alert. A cohort
+    that the newest version was already trained on is never fitted again, since that would give the
+    same model, so the loop can be run on a schedule.
     """
     estimator = estimator or random_forest()
     if registry.deployed_version() is None:
         _add_version(registry, _cohort(loans), Signals("initial"), policy, estimator)
 
-    champion_dir = registry.model_dir(registry.deployed_version())
-    trained_on = registry.spark.read.parquet(child(champion_dir, _COHORT_TABLE))
+    champion, newest = registry.deployed_version(), len(registry.decisions())
     cohort = _cohort(with_current_status(loans, updates))
-    signals = read_signals(trained_on, cohort, applications, policy)
-    if signals.trigger and not _already_answered(signals, registry.decisions()[-1]):
+    signals = read_signals(_cohort_of(registry, champion), cohort, applications, policy)
+    if drifted := signals.drifted_columns:
+        log.warning("Inputs drifted in %s: %s", signals.drift_month, ", ".join(drifted))
+        registry.raise_alert(Alert(signals.drift_month, champion, signals.max_psi, drifted))
+    if signals.trigger and _count_outcomes(_cohort_of(registry, newest), cohort)[1]:
         _add_version(registry, cohort, signals, policy, estimator)
     else:
-        log.info("Nothing calls for retraining: %s", signals)
+        log.info("There is nothing new to learn from: %s", signals)
     return registry.history()

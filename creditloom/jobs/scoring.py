@@ -1,11 +1,20 @@
 """Applying a saved model to the open book."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from creditloom.jobs.training import evaluate_saved_model, saved_holdout
 from creditloom.models.risk_model import PROBABILITY, RiskModel
 from creditloom.operators.joins import spread
-from creditloom.operators.losses import exposures, losses_by_sub_grade, with_expected_loss
+from creditloom.operators.losses import (
+    exposures,
+    losses_by_sub_grade,
+    realized_loss_share,
+    with_expected_loss,
+)
+from creditloom.operators.month_ends import live_accuracy
 from creditloom.operators.selection import open_loans
+from creditloom.operators.servicing import Period
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.files import child, write_json
 from creditloom.sources.tables import write_table
@@ -16,7 +25,8 @@ UNCALIBRATED_NOTICE = (
 )
 TWELVE_MONTH_NOTICE = (
     "The probability is that of being reported late or charged off within 12 months, as learned "
-    "from the year after the cut. Late loans that recover count as defaults, so losses err high."
+    "from the year after the cut. Loss rates are scaled to what the training loans' defaults "
+    "really lost, which allows for recoveries and for principal repaid before a default."
 )
 
 
@@ -46,3 +56,23 @@ def price_open_book(
     totals = losses_by_sub_grade(losses).withMetadata("expected_loss", {"comment": notice})
     write_json(spark, child(output, "notice.json"), {"notice": notice})
     return write_table(totals, output, "sub_grade_losses")
+
+
+def rates_after_recoveries(
+    loans: DataFrame, updates: DataFrame, lgd_rates: DataFrame, horizon: Period, model_dir: str
+) -> DataFrame:
+    """Loss rates that suit a horizon model's probability, learned without the model's holdout."""
+    learned_from = loans.join(saved_holdout(loans.sparkSession, model_dir), LOAN_KEY, "left_anti")
+    share = realized_loss_share(learned_from, updates, lgd_rates, horizon)
+    return lgd_rates.withColumn("lgd", F.col("lgd") * share)
+
+
+def monitor_scores(
+    scores: DataFrame, updates: DataFrame, period: Period, model_dir: str, output: str
+) -> DataFrame:
+    """Write ``monthly_accuracy``: how stored scores held up, beside the model's holdout ROC AUC."""
+    spark = scores.sparkSession
+    holdout_auc = evaluate_saved_model(spark, model_dir, output).first()["roc_auc"]
+    report = live_accuracy(spark, scores.filter("scorable"), PROBABILITY, updates, period)
+    report = report.withColumn("holdout_auc", F.lit(holdout_auc).cast("double"))
+    return write_table(report, output, "monthly_accuracy")

@@ -5,13 +5,14 @@ from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.sources.files import child, exists, read_json, write_json
+from creditloom.sources.files import child, exists, list_names, read_json, write_json
 from creditloom.sources.tables import small_table
 
 _HISTORY = (
     "version bigint, trigger string, changed_outcomes bigint, max_psi double, "
-    "drifted_columns array<string>, train_rows bigint, holdout_rows bigint, holdout_auc double, "
-    "champion_version bigint, champion_auc double, promoted boolean, deployed boolean"
+    "drifted_columns array<string>, drift_month string, train_rows bigint, holdout_rows bigint, "
+    "holdout_auc double, champion_version bigint, champion_auc double, promoted boolean, "
+    "deployed boolean"
 )
 
 
@@ -24,6 +25,7 @@ class Decision:
     changed_outcomes: int | None
     max_psi: float | None
     drifted_columns: list[str]
+    drift_month: str | None
     train_rows: int
     holdout_rows: int
     holdout_auc: float | None
@@ -32,6 +34,16 @@ class Decision:
     promoted: bool
 
 
+@dataclass(frozen=True)
+class Alert:
+    """The inputs that drifted in a month from the cohort of the version then deployed."""
+
+    month: str
+    version: int
+    max_psi: float
+    drifted_columns: list[str]
+
+
 class ModelRegistry:
     """A folder of model versions, numbered from 1.
 
@@ -64,6 +76,17 @@ class ModelRegistry:
         """Finish a version, deploying it if it was promoted."""
         write_json(self.spark, self._decision_path(decision.version), asdict(decision))
 
+    def raise_alert(self, alert: Alert) -> None:
+        """Record drift, in place of an earlier alert on the same month and version."""
+        name = f"{alert.month}-version-{alert.version:06d}.json"
+        write_json(self.spark, child(self.folder, "alerts", name), asdict(alert))
+
+    def alerts(self) -> list[Alert]:
+        """Every recorded drift, oldest month first."""
+        folder = child(self.folder, "alerts")
+        paths = (child(folder, name) for name in list_names(self.spark, folder))
+        return [Alert(**read_json(self.spark, path)) for path in paths]
+
     def deployed_version(self) -> int | None:
         """The version to score with, if there is one."""
         return max((d.version for d in self.decisions() if d.promoted), default=None)

@@ -13,7 +13,6 @@ from creditloom.concurrency import run_together
 from creditloom.functions.columns import constant_array, numeric_columns, quoted, text_columns
 from creditloom.functions.numbers import ratio, sum_or_zero
 from creditloom.operators.ordering import running_totals
-from creditloom.operators.quantiles import ranked_values, value_at
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     EXACT_NUMBER,
@@ -144,18 +143,24 @@ def distribution_shift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return for_every_column(report, names, counts)
 
 
-def _bin_edges(baseline: DataFrame, bins: int) -> dict[str, list[float]]:
+def _bin_edges(baseline: DataFrame, bins: int) -> dict[str, list[int | float]]:
     """For each numeric column, the distinct values that cut it into ``bins`` equal parts."""
-    names = numeric_columns(baseline)
-    cuts = (value_at(F.expr(f"({cut} * count_total - 1) div {bins}")) for cut in range(1, bins))
-    found = dict(ranked_values(baseline, names).groupBy(COLUMN_NAME).agg(F.array(*cuts)).collect())
-    return {name: sorted(set(found.get(name, []))) for name in names}
-
-
-def _bin_label(name: str, edges: Sequence[float]) -> Column:
-    """How many of the edges lie below a column's value, as text."""
-    value = f"double({quoted(name)})"
-    cases = " ".join(f"WHEN {value} <= double('{edge}') THEN '{i}'" for i, edge in enumerate(edges))
+    names, types = numeric_columns(baseline), dict(baseline.dtypes)
+    counted = tally_numbers(baseline, names, [F.count("*").alias("count")])
+    ranked = running_totals(counted, [COLUMN_NAME], EXACT_NUMBER, ["count"])
+    reached = (F.col("count_through") * bins >= cut * F.col("count_total") for cut in range(1, bins))
+    cuts = F.array(*(F.min(F.when(beyond, F.struct(*EXACT_NUMBER))) for beyond in reached))
+    edges = {name: [] for name in names}
+    for name, numbers in ranked.groupBy(COLUMN_NAME).agg(cuts).collect():
+        edges[name] = sorted({whole if types[name] == "bigint" else real for real, whole in numbers})
+    return edges
+
+
+def _bin_label(name: str, edges: Sequence[int | float]) -> Column:
+    """How many of the edges lie below a column's value, as text. Integers compare exactly."""
+    value = quoted(name)
+    limits = (f"{edge}L" if isinstance(edge, int) else f"double('{edge}')" for edge in edges)
+    cases = " ".join(f"WHEN {value} <= {limit} THEN '{i}'" for i, limit in enumerate(limits))
     return F.expr(f"CASE {cases} WHEN {value} IS NOT NULL THEN '{len(edges)}' END")
 
 

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.instants import start_of
 from creditloom.functions.numbers import is_positive, ratio, sum_or_zero
+from creditloom.functions.status import is_default
 from creditloom.operators.joins import lookup_join
 from creditloom.operators.scorecards import SCORECARD, latest_estimates
-from creditloom.operators.selection import open_loans
-from creditloom.operators.servicing import Period, realized_default_losses, with_period_outcome
-from creditloom.policy import LABEL, LOAN_KEY
+from creditloom.operators.selection import nan_to_null, open_loans
+from creditloom.operators.servicing import (
+    REPORT_ORDER,
+    Period,
+    realized_default_losses,
+    winning_updates,
+    with_period_outcome,
+)
+from creditloom.policy import CHARGED_OFF, LABEL, LOAN_KEY, STATUS
 from creditloom.sources.workspace import materialize
 
 # Indexed by Spark's grouping id for a cube over state and grade.
@@ -118,6 +125,29 @@ def loss_backtest(
     )
 
 
+def realized_loss_share(
+    loans: DataFrame, updates: DataFrame, lgd_rates: DataFrame, period: Period
+) -> float:
+    """What the open loans that defaulted in a period lost, over their assumed lgd x balance.
+
+    It is below 1 because late loans recover, and because principal is repaid before a default.
+    Loans that are still late are left out, and without any other default the share is 1.
+    """
+    at_risk = exposures(open_loans(loans), lgd_rates, "inner")
+    defaulted = with_period_outcome(at_risk, updates, period).filter(F.col(LABEL) == 1)
+    reports = nan_to_null(updates.select(LOAN_KEY, *REPORT_ORDER, STATUS, "paid_principal"))
+    unpaid = F.col("loan_amount") - F.col("paid_principal")
+    lost = F.when(F.col(STATUS) == CHARGED_OFF, unpaid).when(~is_default(), 0.0)
+    share = ratio(F.sum(lost), F.sum(F.col("lgd") * F.col("ead")))
+    return (
+        defaulted.select(LOAN_KEY, "loan_amount", "lgd", "ead")
+        .join(winning_updates(reports), LOAN_KEY)
+        .filter(lost.isNotNull())
+        .agg(F.coalesce(share, F.lit(1.0)))
+        .first()[0]
+    )
+
+
 def lgd_backtest(loans: DataFrame, updates: DataFrame, lgd_rates: DataFrame) -> DataFrame:
     """Per sub-grade with a reported default: the assumed loss given default and two realized ones.
 

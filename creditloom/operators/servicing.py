@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.instants import start_of
+from creditloom.functions.instants import month_number, start_of, utc_day
 from creditloom.functions.numbers import flag, ratio
 from creditloom.functions.status import is_default, known_label
 from creditloom.operators.selection import latest_per, nan_to_null, open_loans, select_columns
@@ -21,8 +21,7 @@ from creditloom.sources.schemas import SERVICED_COLUMNS
 # Of two reports on a loan, the later in this order wins. When they arrived does not matter.
 REPORT_ORDER = ("effective_at", "update_id")
 
-# Marks the loans that apply_updates changed.
-CHANGED = "_changed"
+_CHANGED = "_changed"
 
 
 @dataclass(frozen=True)
@@ -37,6 +36,10 @@ class Period:
         years, month = divmod(self.first_month.month - 1 + offset, 12)
         return date(self.first_month.year + years, month + 1, 1)
 
+    def offset_of(self, instant: Column) -> Column:
+        """How many months after the period's first a timestamp falls; negative if before it."""
+        return month_number(utc_day(instant)) - month_number(F.lit(self.first_month))
+
     def contains(self, instant: str) -> Column:
         """Whether a timestamp column falls in the period."""
         moment = F.col(instant)
@@ -46,6 +49,9 @@ class Period:
 # The horizon of a probability of default.
 YEAR_AFTER_CUT = Period(BOOK_CUT, 12)
 
+# The months that the servicer has reported on in full.
+REPORTED_MONTHS = Period(BOOK_CUT, 15)
+
 
 def _serviced(updates: DataFrame) -> list[str]:
     return [name for name in SERVICED_COLUMNS if name in updates.columns]
@@ -73,13 +79,13 @@ def apply_updates(loans: DataFrame, winners: DataFrame) -> DataFrame:
     report = F.col("_report")
     report_order = F.struct(*(report[name].alias(name) for name in REPORT_ORDER))
     is_newer = F.col("update_id").isNull() | (report_order > F.struct(*REPORT_ORDER))
-    current = {name: F.when(F.col(CHANGED), report[name]).otherwise(F.col(name)) for name in types}
+    current = {name: F.when(F.col(_CHANGED), report[name]).otherwise(F.col(name)) for name in types}
     return (
         loans.join(reports, LOAN_KEY, "left")
         .withColumns(absent)
-        .withColumn(CHANGED, report.isNotNull() & is_newer)
+        .withColumn(_CHANGED, report.isNotNull() & is_newer)
         .withColumns(current)
-        .drop("_report")
+        .drop("_report", _CHANGED)
     )
 
 
@@ -93,13 +99,13 @@ def with_current_status(loans: DataFrame, updates: DataFrame) -> DataFrame:
     return current_book(loans, updates.select(LOAN_KEY, *REPORT_ORDER, STATUS))
 
 
-def label_changes(loans: DataFrame, updates: DataFrame) -> DataFrame:
-    """The loans whose label the reports change, and what that asks of a table of resolved loans."""
+def label_changes(loans: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The loans whose label in a table of resolved loans differs from that of their status."""
     old, new = F.col("old_default"), F.col("new_default")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
-        with_current_status(loans.withColumn("old_default", known_label()), updates)
-        .withColumn("new_default", known_label())
+        loans.select(LOAN_KEY, known_label().alias("old_default"))
+        .join(labelled.select(LOAN_KEY, F.col(LABEL).alias("new_default")), LOAN_KEY, "full")
         .filter(~old.eqNullSafe(new))
         .select(LOAN_KEY, action.alias("action"), old, new)
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators import losses
-from creditloom.operators.servicing import YEAR_AFTER_CUT
+from creditloom.operators import losses, month_ends
+from creditloom.operators.servicing import REPORTED_MONTHS, YEAR_AFTER_CUT
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.tables import read_tables, write_table
 from creditloom.sources.workspace import output_folder
@@ -32,6 +32,12 @@ def top_expected_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.largest_losses(_priced(spark, data_dir))
 
 
+def monthly_loss_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly close: each sub-grade's expected loss, and its change split by cause."""
+    tables = read_tables(spark, data_dir, "loans", "loan_updates", "pd_estimates", "lgd_rates")
+    return month_ends.loss_movement(*tables, REPORTED_MONTHS)
+
+
 def expected_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaults and losses each scorecard expected at the cut, against the next 12 months."""
     tables = read_tables(spark, data_dir, "loans", "pd_estimates", "lgd_rates", "loan_updates")

@@ -5,12 +5,18 @@ Each query takes the ``model_dir`` of a saved model. Without one, it first train
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.scoring import TWELVE_MONTH_NOTICE, price_open_book, score_loans
+from creditloom.jobs.scoring import (
+    TWELVE_MONTH_NOTICE,
+    monitor_scores,
+    price_open_book,
+    rates_after_recoveries,
+    score_loans,
+)
 from creditloom.jobs.training import saved_forest, train_horizon_model
 from creditloom.models.explain import score_contributions, top_reasons
 from creditloom.operators.joins import spread
 from creditloom.operators.selection import open_loans
-from creditloom.operators.servicing import YEAR_AFTER_CUT, current_book
+from creditloom.operators.servicing import REPORTED_MONTHS, YEAR_AFTER_CUT, current_book
 from creditloom.policy import LOAN_KEY
 from creditloom.sources.files import child
 from creditloom.sources.tables import read_loans, read_table, read_tables, write_table
@@ -25,6 +31,17 @@ def score_open_loans(
     return score_loans(open_loans(loans), model_dir or saved_forest(loans, folder), folder)
 
 
+def monitor_deployed_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The deployed forest's accuracy at each month's end, on the outcomes known by then."""
+    folder = output_folder(spark, output)
+    model_dir = model_dir or saved_forest(read_loans(spark, data_dir), folder)
+    scores = score_open_loans(spark, data_dir, folder, model_dir)
+    updates = read_table(spark, data_dir, "loan_updates")
+    return monitor_scores(scores, updates, REPORTED_MONTHS, model_dir, folder)
+
+
 def model_expected_loss(
     spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -39,13 +56,15 @@ def twelve_month_expected_loss(
 ) -> DataFrame:
     """By sub-grade, the loss to expect in the next 12 months on the loans that are open today.
 
-    Statuses and balances are the servicer's latest, and the probability is the calibrated one.
+    Statuses and balances are the servicer's latest, the probability is the calibrated one, and
+    ``lgd`` allows for the defaults that recover.
     """
     loans, folder = read_loans(spark, data_dir), output_folder(spark, output)
     updates, rates = read_tables(spark, data_dir, "loan_updates", "lgd_rates")
     if not model_dir:
         model_dir = child(folder, "model")
         train_horizon_model(loans, updates, YEAR_AFTER_CUT, model_dir)
+    rates = rates_after_recoveries(loans, updates, rates, YEAR_AFTER_CUT, model_dir)
     open_today = write_table(open_loans(current_book(loans, updates)), folder, "open_loans")
     return price_open_book(open_today, rates, model_dir, folder, TWELVE_MONTH_NOTICE)
 

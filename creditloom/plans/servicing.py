@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.refresh import merge_updates, refresh_features
-from creditloom.operators import servicing, transitions
-from creditloom.operators.servicing import YEAR_AFTER_CUT, Period
-from creditloom.policy import BOOK_CUT, LOAN_KEY
+from creditloom.operators import servicing, survival, transitions
+from creditloom.operators.servicing import REPORTED_MONTHS, YEAR_AFTER_CUT
+from creditloom.policy import LOAN_KEY
 from creditloom.sources.schemas import SERVICED_COLUMNS
 from creditloom.sources.tables import read_loans, read_table, read_tables
 from creditloom.sources.workspace import output_folder
 
-# The months that the servicer has reported on in full.
-REPORTED_MONTHS = Period(BOOK_CUT, 15)
-
 
 def merge_loan_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge late, repeated and corrected reports into a stored copy of the book."""
@@ -26,8 +23,8 @@ def upsert_feature_table(
 ) -> DataFrame:
     """Refresh the stored feature table, and list the loans whose label changed since the cut."""
     loans, updates = read_loans(spark, data_dir), read_table(spark, data_dir, "loan_updates")
-    refresh_features(loans, updates, output_folder(spark, output))
-    return servicing.label_changes(loans, updates)
+    stored = refresh_features(loans, updates, output_folder(spark, output))
+    return servicing.label_changes(loans, stored)
 
 
 def twelve_month_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +48,9 @@ def charge_off_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a running loan is charged off within 12 months, or ever."""
     loans, updates = read_tables(spark, data_dir, "loans", "loan_updates")
     return transitions.charge_off_outlook(loans, updates, REPORTED_MONTHS)
+
+
+def default_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grade's probability of default by loan age, counting open loans while observed."""
+    loans, updates = read_tables(spark, data_dir, "loans", "loan_updates")
+    return survival.term_structure(loans, updates, REPORTED_MONTHS)

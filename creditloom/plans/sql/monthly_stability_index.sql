@@ -1,15 +1,15 @@
 WITH cells AS MATERIALIZED (
-  SELECT * FROM {{compared_cells}}
+  SELECT *, {'number': number, 'whole': whole} AS exact FROM {{compared_cells}}
   WHERE column_name <> 'emp_title' AND (baseline OR month IS NOT NULL)),
 cuts AS (
   SELECT column_name,
          list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS edges
-  FROM (SELECT column_name, list(number ORDER BY number) AS sorted FROM cells
+  FROM (SELECT column_name, list(exact ORDER BY exact) AS sorted FROM cells
         WHERE baseline AND number IS NOT NULL GROUP BY column_name)),
 shares AS MATERIALIZED (
   SELECT month, column_name,
          CASE WHEN cell IS NULL THEN 'missing' WHEN dtype = 'string' THEN '=' || cell
-              ELSE len([edge FOR edge IN coalesce(edges, []) IF edge < number])::VARCHAR END AS bin,
+              ELSE len([edge FOR edge IN coalesce(edges, []) IF edge < exact])::VARCHAR END AS bin,
          sum(count(*)) OVER (PARTITION BY month, column_name) AS size, count(*) / size AS share
   FROM cells LEFT JOIN cuts USING (column_name)
   GROUP BY month, column_name, bin),

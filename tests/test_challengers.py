@@ -3,16 +3,17 @@
 import numpy as np
 import pytest
 
-from creditloom.jobs.scoring import TWELVE_MONTH_NOTICE
-from creditloom.jobs.training import trainable_features
+from creditloom.jobs.scoring import TWELVE_MONTH_NOTICE, price_open_book, rates_after_recoveries
+from creditloom.jobs.training import saved_holdout, train_horizon_model, trainable_features
 from creditloom.models import selection
 from creditloom.models.estimators import random_forest
 from creditloom.models.logistic import odds_ratios
 from creditloom.models.risk_model import RiskModel
+from creditloom.operators.servicing import YEAR_AFTER_CUT
 from creditloom.operators.splitting import SplitError, stratified_split
 from creditloom.plans import scoring, training
 from creditloom.plans.sql import statement
-from creditloom.sources.tables import read_loans, small_table
+from creditloom.sources.tables import read_loans, read_tables, small_table
 from tests.support import pairwise_auc, run_sql
 
 
@@ -133,13 +134,15 @@ def test_twelve_month_losses_price_the_book_as_last_reported(spark, twelve_month
     chances = RiskModel.load(spark, model_dir).score(read_loans(spark, awkward_book), ["loan_id"])
     owing = run_sql(
         awkward_book,
-        f"""SELECT loan_id, sub_grade, lgd, today.balance
+        f"""SELECT loan_id, sub_grade, today.balance
             FROM ({statement("merge_loan_updates")}) today
-            JOIN loans USING (loan_id) JOIN lgd_rates USING (sub_grade)
+            JOIN loans USING (loan_id)
             WHERE today.loan_status IN ('Current', 'In Grace Period')
               AND today.balance > 0 AND NOT isnan(today.balance)""",
     ).to_pandas()
-    priced = owing.merge(chances.toPandas()).eval("loss = probability * lgd * balance")
+    tables = read_tables(spark, awkward_book, "loans", "loan_updates", "lgd_rates")
+    rates = rates_after_recoveries(*tables, YEAR_AFTER_CUT, model_dir).toPandas()
+    priced = owing.merge(rates).merge(chances.toPandas()).eval("loss = probability * lgd * balance")
     expected = priced.groupby("sub_grade")["loss"].agg(["size", "count", "sum"])
 
     totals = scoring.twelve_month_expected_loss(spark, awkward_book, model_dir=model_dir)
@@ -147,3 +150,22 @@ def test_twelve_month_losses_price_the_book_as_last_reported(spark, twelve_month
     found = totals.toPandas().set_index("sub_grade").sort_index()
     assert list(found.index) == list(expected.index) and expected["sum"].sum() > 0
     np.testing.assert_allclose(found[["loans", "scored_loans", "expected_loss"]], expected)
+
+
+def test_twelve_month_losses_come_near_what_held_out_loans_lost(spark, large_book, tmp_path):
+    loans, updates, rates = read_tables(spark, large_book, "loans", "loan_updates", "lgd_rates")
+    model_dir = str(tmp_path / "model")
+    train_horizon_model(loans, updates, YEAR_AFTER_CUT, model_dir)
+    held_out = loans.join(saved_holdout(spark, model_dir), "loan_id", "left_semi")
+    rates = rates_after_recoveries(loans, updates, rates, YEAR_AFTER_CUT, model_dir)
+    priced = price_open_book(held_out, rates, model_dir, str(tmp_path)).toPandas()
+
+    written_off = run_sql(
+        large_book,
+        f"""SELECT loan_amount - today.paid_principal AS loss
+            FROM ({statement("merge_loan_updates")}) today JOIN loans USING (loan_id)
+            JOIN ({statement("outcomes_of_2024")}) USING (loan_id)
+            SEMI JOIN '{tmp_path}/loan_losses/*.parquet' USING (loan_id)
+            WHERE today.loan_status = 'Charged Off' AND worst = 1""",
+    ).to_pandas()
+    assert 0.85 < priced["expected_loss"].sum() / written_off["loss"].sum() < 1.15

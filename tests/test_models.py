@@ -5,6 +5,7 @@ from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
@@ -193,3 +194,21 @@ def test_contributions_add_up_to_the_score_and_the_largest_are_the_reasons(
         given = [(row.position, row.feature) for row in reasons if row.loan_id == loan.loan_id]
         expected = [entry.feature for entry in credits if entry.contribution > 0][:4]
         assert sorted(given) == (list(enumerate(expected, 1)) or [(None, None)])
+
+
+def test_monthly_accuracy_uses_only_what_was_known(spark, medium_book, model_dir, open_book, scores):
+    report = scoring.monitor_deployed_model(spark, medium_book, model_dir=model_dir).collect()
+    assert sorted(row.month for row in report) == list(pd.date_range("2024", "2025-03", freq="MS").date)
+    updates = pd.read_parquet(f"{medium_book}/loan_updates.parquet")
+    updates = updates.sort_values(["effective_at", "update_id"])
+    labels = {"Fully Paid": 0, "Charged Off": 1, "Late (16-30 days)": 1, "Late (31-120 days)": 1}
+    scored = open_book.query("scorable")[["loan_id", "probability", "predicted"]]
+    holdout_auc = pairwise_auc(scores.query("split == 'test'"))
+    for month, *figures in report:
+        end = pd.Timestamp(month, tz="UTC") + pd.DateOffset(months=1)
+        known = updates[(updates["effective_at"] < end) & (updates["received_at"] < end)]
+        latest = known.drop_duplicates("loan_id", keep="last").set_index("loan_id")["loan_status"]
+        judged = scored.assign(default=scored["loan_id"].map(latest).map(labels)).dropna()
+        tn, fp, fn, tp = np.bincount((2 * judged["default"] + judged["predicted"]).astype(int))
+        counts = [len(scored) - len(judged), len(judged), tp + fn, tp, fp, fn, tn]
+        assert figures == pytest.approx([*counts, pairwise_auc(judged), holdout_auc])

@@ -12,7 +12,8 @@ from creditloom.plans.sql import statement
 from creditloom.sources.keyed_table import DELETED, KeyedTable
 from creditloom.sources.schemas import SERVICED_COLUMNS
 from creditloom.sources.tables import read_tables, small_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, column_values, loans_like, run_sql, utc
+from tests.support import table as lender_table
 
 
 def changes(spark, **values):
@@ -89,3 +90,38 @@ def test_the_refreshed_table_holds_todays_cohort_in_the_old_encoding(spark, awkw
         assert_same_rows(refresh_features(loans, updates, str(tmp_path)), expected)
     last_write = max((tmp_path / "feature_table").iterdir())
     assert spark.read.parquet(str(last_write)).isEmpty()
+
+
+def test_loans_and_older_reports_that_come_later_give_the_tables_of_a_single_run(spark, tmp_path):
+    statuses = ["Fully Paid", "Current", "Current", "Charged Off"]
+    loans = loans_like(spark, *({"loan_status": status} for status in statuses))
+
+    def reports(*rows):
+        names = ("update_id", "loan_id", "effective_at", "loan_status")
+        return lender_table(spark, "loan_updates", [dict(zip(names, row)) for row in rows])
+
+    june, february = utc("2024-06-01"), utc("2024-02-01")
+    runs = [
+        (loans.filter("loan_id < 3"), reports(*((k, k, june, "Charged Off") for k in (2, 3, 9)))),
+        (loans, reports((10, 2, february, "Current"))),
+    ]
+    for book, updates in runs:
+        merged = merge_updates(book, updates, str(tmp_path))
+        features = refresh_features(book, updates, str(tmp_path))
+    assert column_values(merged, "loan_status") == ["Fully Paid", *["Charged Off"] * 3]
+    assert column_values(merged, "update_id") == [None, 2, 3, None]
+    assert column_values(unmatched_updates(spark, str(tmp_path)).read(), "loan_id") == [9]
+    assert sorted(features.select("loan_id", "default").collect()) == [(1, 0), (2, 1), (3, 1), (4, 1)]
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    expected = {f"k{number}": number for number in range(5_000)}
+    table.upsert(changes(spark, **expected))
+    for version in range(1, 8):
+        batch = {f"k{version}": None, "k0": version, f"k{version - 2}": -version}
+        table.upsert(changes(spark, **batch), version)
+        table.upsert(changes(spark, k0=99), version)
+        expected = {key: value for key, value in (expected | batch).items() if value is not None}
+        assert content(table) == expected
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1

@@ -27,8 +27,14 @@ def test_the_loop_retrains_on_change_and_promotes_only_a_better_model(spark, tmp
         | status(borrower(key)["delinq_2y"] == 1)
         for key in range(101, 601)
     ]
-    usual = [PLAIN_LOAN | borrower(key) | {"application_id": key} for key in range(40)]
-    drifted = [application | {"loan_purpose": "boat"} for application in usual]
+    months = ["2024-03-01"] * 4000 + ["2024-04-01"] * 40 + ["2030-01-01"]
+    arrived = [
+        PLAIN_LOAN | borrower(key) | {"application_id": key, "submitted_at": utc(month)}
+        for key, month in enumerate(months)
+    ]
+    # Only April drifts, and it is too small to show among all applications together.
+    usual = arrived[:4000]
+    drifted = usual + [application | {"loan_purpose": "boat"} for application in arrived[4000:]]
     registry = ModelRegistry(spark, str(tmp_path))
     forest = random_forest(trees=3, max_depth=2).setFeatureSubsetStrategy("all")
     loop = partial(retrain_if_needed, loans, registry=registry, estimator=forest)
@@ -45,16 +51,20 @@ def test_the_loop_retrains_on_change_and_promotes_only_a_better_model(spark, tmp
     assert (second.trigger, second.changed_outcomes) == ("outcomes", 500)
     assert second.holdout_auc > second.champion_auc + 0.1
     assert second.deployed and not first.deployed
+    assert registry.alerts() == []
+
+    assert history(outcomes, drifted) == [first, second]
+    (alert,) = registry.alerts()
+    assert (alert.month, alert.version, alert.drifted_columns) == ("2024-04", 2, ["loan_purpose"])
 
-    _, second, third = history(outcomes, drifted)
-    assert (third.trigger, third.drifted_columns) == ("drift", ["loan_purpose"])
-    assert third.holdout_auc == third.champion_auc
+    _, second, third = history(outcomes[:-1], drifted)
+    assert (third.trigger, third.changed_outcomes) == ("drift", 1)
     assert second.deployed and not third.promoted
     assert RiskModel.load(spark, registry.model_dir(registry.deployed_version())).encoder
     assert model_in_use(spark, str(tmp_path)) == registry.model_dir(2)
     assert model_in_use(spark, registry.model_dir(3)) == registry.model_dir(3)
 
-    assert history(outcomes, drifted)[-1] == third
+    assert history(outcomes[:-1], drifted)[-1] == third
 
 
 def test_a_version_with_a_torn_decision_is_not_deployed(spark, tmp_path):
