@@ -18,6 +18,9 @@ NO_TARGET = -1
 _LOGIT_LIMIT = 30.0
 _WINDOWS_AT_ONCE = 128
 
+# A softmax ignores a shift of all its scores, so without a penalty they drift toward that limit.
+_SCORE_PENALTY = 1e-3
+
 
 class Architecture(NamedTuple):
     """The sizes of the network, and of the windows that slide over a text.
@@ -74,27 +77,23 @@ def initial_parameters(
         "key": random.normal(0, 0.1, projection),
         "value": random.normal(0, 0.3, projection),
         "distance": -np.log1p(np.arange(shape.window)),
-        "output": np.zeros((shape.classes, shape.embedding + shape.head)),
+        "own_output": np.zeros((shape.embedding, shape.classes)),
+        "head_output": np.zeros((shape.head, shape.classes)),
         "bias": np.log(class_shares),
     }
     return {name: values.astype(np.float32) for name, values in parameters.items()}
 
 
 class _Pass(NamedTuple):
-    """What a forward pass computed.
-
-    ``attention`` has yet to be divided by ``attention_totals``. ``odds`` has a row per class and a
-    column per target; a probability is odds times exp(bias), divided by ``odds_totals``.
-    """
+    """What a forward pass computed. ``attention`` and ``odds`` are not yet normalised."""
 
     context: np.ndarray
-    own: np.ndarray
+    transposed: np.ndarray
     probes: np.ndarray
     attention: np.ndarray
-    attention_totals: np.ndarray
+    attention_scales: np.ndarray
     mixed: np.ndarray
     odds: np.ndarray
-    odds_totals: np.ndarray
 
 
 def _distances(stride: int, window: int) -> np.ndarray:
@@ -106,85 +105,94 @@ def _exp_in_place(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """As a product, which is several times faster than ``sum`` over short rows."""
-    return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]
+def _row_sums(rows: np.ndarray, copies: int = 1) -> np.ndarray:
+    """Each row's sum, repeated. On short rows a product beats both ``sum`` and broadcasting."""
+    return rows @ np.ones((rows.shape[-1], copies), rows.dtype)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left.mT @ right).sum(axis=0)
 
 
 def _forward(parameters: Parameters, inputs: np.ndarray, stride: int) -> _Pass:
-    """The key and value projections are folded into their neighbours, so the context needs none."""
-    count, window = inputs.shape
+    """The key and value projections are folded into their neighbours, so the context needs none.
+
+    Products are taken window by window, which keeps each of them in the processor's first cache.
+    """
     context = parameters["embedding"].take(inputs, axis=0)
-    width = context.shape[2]
-    own = context[:, -stride:].reshape(-1, width)
-    probes = (own @ (parameters["query"] @ parameters["key"].T)).reshape(count, stride, width)
+    own, transposed = context[:, -stride:], np.ascontiguousarray(context.mT)
+    probes = own @ (parameters["query"] @ parameters["key"].T)
 
-    distances = _distances(stride, window)
-    attention = _exp_in_place(probes @ np.ascontiguousarray(context.mT))
+    distances = _distances(stride, inputs.shape[1])
+    attention = _exp_in_place(probes @ transposed)
     attention *= np.exp(parameters["distance"])[distances] * (distances >= 0)
-    totals = _row_sums(attention.reshape(-1, window))
-    mixed = (attention @ context).reshape(-1, width)
-    mixed /= totals
+    scales = 1 / _row_sums(attention, context.shape[2])
+    mixed = attention @ context
+    mixed *= scales
+
+    logits = own @ parameters["own_output"]
+    logits += mixed @ (parameters["value"] @ parameters["head_output"])
+    logits += np.tile(parameters["bias"], (stride, 1))
+    return _Pass(context, transposed, probes, attention, scales, mixed, _exp_in_place(logits))
+
 
-    own_output, head_output = np.hsplit(parameters["output"], [width])
-    logits = own_output @ own.T
-    logits += (head_output @ parameters["value"].T) @ mixed.T
-    odds = _exp_in_place(logits)
-    return _Pass(context, own, probes, attention, totals, mixed, odds, np.exp(parameters["bias"]) @ odds)
+def _target_cells(targets: np.ndarray, classes: int) -> np.ndarray:
+    return np.arange(targets.size).reshape(targets.shape) * classes + targets.clip(0)
 
 
 def log_probabilities(parameters: Parameters, windows: Windows) -> np.ndarray:
     """The natural log-probability of each target, in order."""
-    logs = np.empty(windows.targets.shape, parameters["bias"].dtype)
-    for start in range(0, len(logs), _WINDOWS_AT_ONCE):
+    shares = np.empty(windows.targets.shape, parameters["bias"].dtype)
+    for start in range(0, len(shares), _WINDOWS_AT_ONCE):
         batch = slice(start, start + _WINDOWS_AT_ONCE)
-        state = _forward(parameters, windows.inputs[batch], logs.shape[1])
-        targets = windows.targets[batch].ravel()
-        chosen = state.odds[targets, np.arange(len(targets))]
-        logs[batch].flat = np.log(chosen / state.odds_totals) + parameters["bias"][targets]
-    return logs[windows.targets != NO_TARGET]
+        odds = _forward(parameters, windows.inputs[batch], shares.shape[1]).odds
+        chosen = odds.take(_target_cells(windows.targets[batch], odds.shape[2]))
+        shares[batch] = chosen / _row_sums(odds)[..., 0]
+    return np.log(shares[windows.targets != NO_TARGET])
 
 
 def loss_gradients(parameters: Parameters, windows: Windows) -> Parameters:
     """The gradient of the targets' mean negative log-probability."""
-    inputs, (count, stride), targets = windows.inputs, windows.targets.shape, windows.targets.ravel()
-    context, own, probes, attention, totals, mixed, odds, odds_totals = _forward(parameters, inputs, stride)
+    inputs, targets = windows
+    stride = targets.shape[1]
+    context, transposed, probes, attention, scales, mixed, odds = _forward(parameters, inputs, stride)
     table, query, key, value = (parameters[name] for name in ("embedding", "query", "key", "value"))
-    own_output, head_output = np.hsplit(parameters["output"], [table.shape[1]])
-    weights = (targets != NO_TARGET).astype(table.dtype)
-    weights /= weights.sum()
+    own, head_output = context[:, -stride:], parameters["head_output"]
 
     d_logits = odds
-    d_logits *= np.exp(parameters["bias"])[:, None]
-    d_logits *= weights / odds_totals
-    d_logits[targets, np.arange(len(targets))] -= weights
-    d_folded_output = d_logits @ mixed
-    d_mixed = d_logits.T @ (head_output @ value.T)
-    d_mixed /= totals
-
-    d_scores = d_mixed.reshape(probes.shape) @ np.ascontiguousarray(context.mT)
-    d_scores -= _row_sums(d_mixed * mixed).reshape(count, stride, 1)
+    d_logits /= _row_sums(odds, odds.shape[2])
+    d_logits.ravel()[_target_cells(targets, odds.shape[2])] -= 1
+    d_logits[targets == NO_TARGET] = 0
+    d_folded_output = _outer_sum(mixed, d_logits)
+    d_mixed = d_logits @ (head_output.T @ value.T)
+    d_mixed *= scales
+
+    d_scores = d_mixed @ transposed
+    d_scores -= _row_sums(d_mixed * mixed, inputs.shape[1])
     d_scores *= attention
-    d_probes = (d_scores @ context).reshape(own.shape)
-    d_folded_query = own.T @ d_probes
+    d_probes = d_scores @ context
+    d_folded_query = _outer_sum(own, d_probes)
 
-    d_context = attention.mT @ d_mixed.reshape(probes.shape)
+    d_context = attention.mT @ d_mixed
     d_context += d_scores.mT @ probes
-    d_own = d_probes @ (key @ query.T) + d_logits.T @ own_output
-    d_context[:, -stride:] += d_own.reshape(probes.shape)
-    rows = inputs.ravel().astype(np.intp)
-    columns = d_context.reshape(len(rows), -1).T.astype(float, order="C")
-    distances = _distances(stride, inputs.shape[1]).clip(0)
-    gradients = {
-        "embedding": np.array([np.bincount(rows, column, len(table)) for column in columns]).T,
+    d_context[:, -stride:] += d_probes @ (key @ query.T)
+    d_context[:, -stride:] += d_logits @ parameters["own_output"].T.copy()
+    d_table, cells = np.zeros_like(table), np.arange(table.size).reshape(table.shape)
+    np.add.at(d_table.ravel(), cells.take(inputs, axis=0).ravel(), d_context.ravel())
+
+    distances = _distances(stride, inputs.shape[1]).clip(0).ravel()
+    sums = {
+        "embedding": d_table,
         "query": d_folded_query @ key,
         "key": d_folded_query.T @ query,
-        "value": d_folded_output.T @ head_output,
-        "distance": np.bincount(distances.ravel(), d_scores.sum(axis=0).ravel()),
-        "output": np.hstack([d_logits @ own, d_folded_output @ value]),
-        "bias": d_logits.sum(axis=1),
+        "value": d_folded_output @ head_output.T,
+        "distance": np.bincount(distances, d_scores.sum(axis=0).ravel()).astype(table.dtype),
+        "own_output": _outer_sum(own, d_logits),
+        "head_output": value.T @ d_folded_output,
+        "bias": d_logits.sum(axis=0).sum(axis=0),
     }
-    return {name: np.ascontiguousarray(values, table.dtype) for name, values in gradients.items()}
+    scored = int((targets != NO_TARGET).sum())
+    return {name: total / scored for name, total in sums.items()}
 
 
 def train(
@@ -197,5 +205,8 @@ def train(
         steps = steps or -(-len(order) // _WINDOWS_AT_ONCE)
         optimiser = Adam(trained, rate, steps)
         for batch in np.resize(order, (steps, _WINDOWS_AT_ONCE)):
-            optimiser.step(loss_gradients(trained, Windows(*(part[batch] for part in windows))))
+            gradients = loss_gradients(trained, Windows(*(part[batch] for part in windows)))
+            for name in ("query", "key"):
+                gradients[name] += _SCORE_PENALTY * trained[name]
+            optimiser.step(gradients)
     return trained

@@ -90,23 +90,29 @@ def _merge_matrix(table: PairRanks, matrix: np.ndarray) -> np.ndarray:
     a column of padding on either side gives every token both neighbours.
     """
     result = np.full_like(matrix, NO_MERGE)
-    tokens = np.pad(matrix, ((0, 0), (1, 1)), constant_values=NO_MERGE)
-    ranks = table.lookup(tokens[:, :-1], tokens[:, 1:])
-    origins = np.arange(len(tokens))
+    # Rows are short and many, so they are held transposed, where NumPy's inner loops are long.
+    tokens = np.full((matrix.shape[1] + 2, len(matrix)), NO_MERGE, np.int32)
+    tokens[1:-1] = matrix.T
+    ranks = np.full_like(tokens[1:], NO_MERGE)
+    ranks[1:-1] = table.lookup(tokens[1:-2], tokens[2:-1])
+    origins = np.arange(len(matrix))
     while len(origins):
-        at = ranks.argmin(axis=1)
-        best = ranks[np.arange(len(at)), at]
-        if not (going := best != NO_MERGE).all():
-            result[origins[~going], : tokens.shape[1] - 2] = tokens[~going, 1:-1]
-            tokens, ranks, origins = tokens[going], ranks[going], origins[going]
-            at, best = at[going], best[going]
-        rows = np.arange(len(at))
-        before = np.arange(ranks.shape[1]) < at[:, None]
-        tokens = np.where(before, tokens[:, :-1], tokens[:, 1:])
-        ranks = np.where(before[:, :-1], ranks[:, :-1], ranks[:, 1:])
-        tokens[rows, at] = best
-        ranks[rows, at - 1] = table.lookup(tokens[rows, at - 1], best)
-        ranks[rows, at] = table.lookup(best, tokens[rows, at + 1])
+        best = ranks.min(axis=0)
+        if len(done := np.flatnonzero(best == NO_MERGE)):
+            result[origins[done], : len(tokens) - 2] = tokens[1:-1].take(done, axis=1).T
+            going = np.flatnonzero(best != NO_MERGE)
+            tokens, ranks, origins, best = (a.take(going, -1) for a in (tokens, ranks, origins, best))
+        places = np.arange(len(ranks), dtype=np.int16)[:, None]
+        at = len(ranks) - ((ranks == best) * (len(ranks) - places)).max(axis=0)
+        before = places < at
+        tokens = tokens[1:] + before * (tokens[:-1] - tokens[1:])
+        ranks = ranks[1:] + before[:-1] * (ranks[:-1] - ranks[1:])
+
+        step = len(origins)
+        cells = at.astype(np.intp) * step + np.arange(step)
+        tokens.put(cells, best)
+        ranks.put(cells - step, table.lookup(tokens.take(cells - step), best))
+        ranks.put(cells, table.lookup(best, tokens.take(cells + step)))
     return result
 
 
