@@ -68,7 +68,7 @@ class SearchIndex:
 
         Returns ``query_id``, ``rank``, ``doc_id`` and ``score``. Each distinct term of a query
         counts once, with idf = ln(1 + (N - df + 0.5) / (df + 0.5)), and its part of the score is
-        rounded up to a multiple of 2**-30. Equal scores rank by id, null last. A document that
+        kept in single precision. Equal scores rank by id, null last. A document that
         shares no term with the query is not a hit, so a null or empty query has none. Each of a
         repeated query's rows is answered.
 
@@ -77,7 +77,10 @@ class SearchIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         spark = queries.sparkSession
-        blocks = self._query_blocks(queries, block_postings)
+        texts = materialize(_texts(queries, "query_id"))
+        # A posting takes about ten bytes of text. A block that turns out too large is cut again.
+        tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 10 // block_postings + 1
+        blocks = self._query_blocks(texts.repartition(tasks), block_postings)
         order = [F.desc("score"), F.asc_nulls_last("doc_id")]
         rank = F.row_number().over(Window.partitionBy("block", "member").orderBy(*order))
         search_pairs = partial(_search_pairs, k, bm25, self.mean_size)
@@ -86,7 +89,8 @@ class SearchIndex:
         for wave in self.waves:
             kth_scores = best.filter(F.col("rank") == k).groupBy("block")
             thresholds = kth_scores.agg(F.collect_list(F.struct("member", "score")).alias("known"))
-            primed = _store(blocks.join(thresholds.hint("merge"), "block", "left"))
+            primed = blocks.join(thresholds.hint("merge"), "block", "left")
+            primed = materialize(primed.repartitionById(tasks, F.shiftright("block", 32).cast("int")))
             shards = self.shards.filter(F.col("wave") == wave).select(F.struct("*").alias("shard"))
             # Each task reads its shards and its blocks from storage: nothing is broadcast or shuffled.
             pairs = shards.join(primed.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
@@ -94,13 +98,9 @@ class SearchIndex:
             best = materialize(hits.withColumn("rank", rank).filter(F.col("rank") <= k))
         return best.select("query_id", "rank", "doc_id", "score")
 
-    def _query_blocks(self, queries: DataFrame, postings: int) -> DataFrame:
+    def _query_blocks(self, texts: DataFrame, postings: int) -> DataFrame:
         """Invert the queries as documents are, and give each block's terms their ``weights``."""
-        texts = materialize(_texts(queries, "query_id"))
-        # A posting takes about ten bytes of text. A block that turns out too large is cut again.
-        estimate = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 10
-        dealt = texts.repartition(estimate // postings + 1)
-        blocks = _store(dealt.mapInArrow(partial(_invert, postings), _SHARDS))
+        blocks = materialize(texts.mapInArrow(partial(_invert, postings), _SHARDS))
         blocks = blocks.select(F.col("shard").alias("block"), "ids", "terms", "lengths", "members")
 
         holders = F.sum("lengths")
@@ -112,7 +112,7 @@ class SearchIndex:
             .groupBy("block")
             .agg(F.collect_list(F.struct("term", "idf")).alias("weights"))
         )
-        return _store(blocks.join(weights.hint("merge"), "block"))
+        return materialize(blocks.join(weights.hint("merge"), "block"))
 
 
 def build_index(
@@ -121,12 +121,15 @@ def build_index(
     """Index every row's terms, its lower-cased runs of letters and digits, and store the index.
 
     Every row is a document, also a repeated one and one with a null or empty text. Only
-    ``doc_id`` and ``text`` are read. A shard closes once it has ``shard_postings``, which bounds
+    ``doc_id`` and ``text`` are read. A shard has about ``shard_postings``, which bounds
     a task's memory and has no effect on results.
     """
     spark = docs.sparkSession
     folder = output_folder(spark, folder)
-    _store(_texts(docs, "doc_id").mapInArrow(partial(_invert, shard_postings), _SHARDS), folder)
+    shards = _texts(docs, "doc_id").mapInArrow(partial(_invert, shard_postings), _SHARDS)
+    # With a file for each, no reader holds several of these large rows at once.
+    writer = shards.write.mode("overwrite").option("maxRecordsPerFile", 1)
+    writer.parquet(own_path(spark, folder, _INDEX))
     return load_index(spark, folder)
 
 
@@ -142,14 +145,6 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).cast("long").alias("id"), whole_text().alias("text"))
 
 
-def _store(large_rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write a file per row, so that no reader holds several of these large rows at once."""
-    spark = large_rows.sparkSession
-    path = own_path(spark, output_folder(spark, folder), _INDEX)
-    large_rows.write.mode("overwrite").option("maxRecordsPerFile", 1).parquet(path)
-    return spark.read.schema(large_rows.schema).parquet(path)
-
-
 class _Bags(NamedTuple):
     ids: pa.Array
     sizes: np.ndarray
@@ -164,22 +159,31 @@ def _invert(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for chunk in chunks(lengths(batch["text"]), min(CHUNK_BYTES, limit)):
             terms = split_terms(batch["text"][chunk])
-            counts = SparseRows(*(part.astype(np.int32) for part in terms.bags()))
+            sizes, columns, counts = terms.bags()
+            bags = SparseRows(sizes, columns.astype(np.int32), _narrowed(counts))
             # A slice would keep the whole batch, with its texts, in memory.
             ids = pa.concat_arrays([batch["id"][chunk]])
-            pending.append(_Bags(ids, terms.sizes, terms.vocabulary, counts))
-            if sum(len(bags.ids) + len(bags.counts.columns) for bags in pending) >= limit:
-                yield _shard_row(pending, number)
-                pending, number = [], number + 1
+            pending.append(_Bags(ids, terms.sizes, terms.vocabulary, bags))
+
+            # Waiting for a third more than a shard's worth leaves no tiny shard at the end.
+            filled = np.cumsum([len(part.ids) + len(part.counts.columns) for part in pending])
+            if 3 * filled[-1] >= 4 * limit:
+                cut = filled.searchsorted(limit) + 1
+                yield _shard_row(pending[:cut], number)
+                pending, number = pending[cut:], number + 1
     if pending:
         yield _shard_row(pending, number)
 
 
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _shard_row(parts: list[_Bags], number: int) -> pa.RecordBatch:
     """One shard: its members in id order, and for each term the members that hold it."""
     ids = pa.concat_arrays([part.ids for part in parts])
     by_id = to_numpy(pc.sort_indices(ids))
-    members = np.argsort(by_id).astype(np.int32)
+    members = _narrowed(np.argsort(by_id))
     members = members.repeat(np.concatenate([part.counts.sizes for part in parts]))
 
     merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
@@ -216,23 +220,24 @@ def _search_pairs(
             yield _search_shard(shard, block, k, bm25, mean_size)
 
 
-def _postings(row: pa.StructScalar, column: str, terms: np.ndarray) -> np.ndarray:
-    """One of a stored row's packed columns, for the lists of the chosen terms."""
-    sizes = to_numpy(row["lengths"].values)
-    packed = np.frombuffer(row[column].as_buffer(), np.int32)
-    return packed[ranges(offsets(sizes)[terms], sizes[terms])]
+def _postings(row: pa.StructScalar, column: str, chosen: np.ndarray) -> np.ndarray:
+    """One of a row's packed columns, for the terms marked in ``chosen``; its size tells its type."""
+    wanted, packed = chosen.repeat(to_numpy(row["lengths"].values)), row[column].as_buffer()
+    return np.frombuffer(packed, f"u{packed.size // len(wanted) if packed.size else 1}")[wanted]
 
 
 def _scored_index(
-    shard: pa.StructScalar, terms: np.ndarray, idf: np.ndarray, bm25: Bm25, mean_size: float
+    shard: pa.StructScalar, idf: np.ndarray, bm25: Bm25, mean_size: float
 ) -> ShardIndex:
-    sizes, list_lengths = to_numpy(shard["sizes"].values), to_numpy(shard["lengths"].values)[terms]
-    members, frequencies = (_postings(shard, name, terms) for name in ("members", "frequencies"))
-    damping = bm25.k1 * (1 - bm25.b + bm25.b * sizes / mean_size)
-    scores = frequencies / (frequencies + damping[members])
-    scores *= np.repeat(idf * (bm25.k1 + 1) * _SCORE_GRID, list_lengths)
-    np.ceil(scores, out=scores)
-    scores /= _SCORE_GRID
+    """The index of the shard's terms that are asked for; the others have an ``idf`` of 0."""
+    asked, sizes = idf > 0, to_numpy(shard["sizes"].values)
+    list_lengths = to_numpy(shard["lengths"].values)[asked]
+    members, frequencies = (_postings(shard, name, asked) for name in ("members", "frequencies"))
+    scores = (bm25.k1 * (1 - bm25.b + bm25.b * sizes / mean_size))[members]
+    scores += frequencies
+    np.divide(frequencies, scores, out=scores)
+    scores *= np.repeat(idf[asked] * (bm25.k1 + 1) * _SCORE_GRID, list_lengths)
+    scores = np.ceil(scores, out=scores).astype(np.float32) / _SCORE_GRID
     return ShardIndex(len(sizes), list_lengths, members, scores)
 
 
@@ -240,16 +245,18 @@ def _search_shard(
     shard: pa.StructScalar, block: pa.StructScalar, k: int, bm25: Bm25, mean_size: float
 ) -> pa.RecordBatch:
     """The hits in one shard for each query of one block."""
-    asked, idf = map(to_numpy, block["weights"].values.flatten())
-    found = pc.index_in(block["terms"].values.take(asked), shard["terms"].values)
-    shared = to_numpy(found.is_valid())
-    index = _scored_index(shard, to_numpy(found.drop_null()), idf[shared], bm25, mean_size)
-
-    query_ids, asked = block["ids"].values, asked[shared]
-    askers = _postings(block, "members", asked).astype(np.int64)
-    lists = owners(to_numpy(block["lengths"].values)[asked])
+    in_shard = to_numpy(pc.index_in(block["terms"].values, shard["terms"].values).fill_null(-1))
+    shared = in_shard >= 0
+    weighed, weights = map(to_numpy, block["weights"].values.flatten())
+    idf = np.zeros(len(shard["terms"]))
+    idf[in_shard[weighed[shared[weighed]]]] = weights[shared[weighed]]
+    index = _scored_index(shard, idf, bm25, mean_size)
+
+    query_ids, askers = block["ids"].values, _postings(block, "members", shared)
+    list_numbers = (np.cumsum(idf > 0) - 1)[in_shard[shared]]
+    lists = list_numbers.repeat(to_numpy(block["lengths"].values)[shared])
+    lists = lists[askers.argsort(kind="stable")]
     edges = offsets(np.bincount(askers, minlength=len(query_ids))).tolist()
-    lists = np.sort(askers << 32 | lists) & 0xFFFFFFFF
     thresholds = np.zeros(len(query_ids))
     if block["known"].is_valid:
         primed, scores = map(to_numpy, block["known"].values.flatten())

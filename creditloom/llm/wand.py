@@ -16,12 +16,15 @@ from creditloom.llm.arrays import offsets, owners
 BLOCK_DOCUMENTS = 64
 
 # A list is long if it holds this share of the shard. It is unpacked, so moving it costs nothing.
-_LONG_SHARE = 1 / 8
+_LONG_SHARE = 1 / 16
+_MOST_LONG_LISTS = 1024
 
 # Lists could lag until their highest scores fill the threshold, but most documents then are pivots.
-_LAG_SHARE = 0.3
+_LAG_SHARE = 0.15
 
 _FIRST_RUN = 64
+_ABOVE_ZERO = np.finfo(float).tiny
+_NO_DOCUMENTS, _NO_SCORES = np.empty(0, np.intp), np.empty(0)
 
 
 class ShardIndex:
@@ -29,21 +32,31 @@ class ShardIndex:
 
     ``documents`` and ``scores`` hold one run per list. Scores are positive and on a fixed binary
     grid, so their sums are exact in any order and a bound is never off by a rounding error.
+    For finding pivots, the long lists are also kept rounded up to whole multiples of ``unit``, in
+    16 bits that all of a document's lists together cannot overflow.
     """
 
     def __init__(self, size: int, lengths: np.ndarray, documents: np.ndarray, scores: np.ndarray):
         blocks = -(-size // BLOCK_DOCUMENTS)
-        is_long = lengths >= _LONG_SHARE * size
+        is_long = lengths >= max(_LONG_SHARE * size, BLOCK_DOCUMENTS / 8)
+        is_long &= np.cumsum(is_long) <= _MOST_LONG_LISTS
         in_long = np.repeat(is_long, lengths)
         self.long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        self.long_scores = np.zeros((is_long.sum(), blocks * BLOCK_DOCUMENTS))
-        self.long_scores[owners(lengths[is_long]), documents[in_long]] = scores[in_long]
-        self.block_maxima = self.long_scores.reshape(-1, blocks, BLOCK_DOCUMENTS).max(axis=2)
+
+        lists, holders, held = owners(lengths[is_long]), documents[in_long], scores[in_long]
+        self.long_scores = np.zeros((blocks * BLOCK_DOCUMENTS, is_long.sum()), scores.dtype)
+        self.long_scores[holders, lists] = held
+        self.unit = 2.0 ** (np.frexp(self.long_scores.sum(axis=1, dtype=float).max())[1] - 15)
+        self.long_bounds = np.zeros(self.long_scores.shape[::-1], np.uint16)
+        self.long_bounds[lists, holders] = np.ceil(held / self.unit)
+        self.block_maxima = self.long_bounds.reshape(-1, blocks, BLOCK_DOCUMENTS).max(axis=2) * self.unit
         self.list_maxima = self.block_maxima.max(axis=1)
 
         short_lengths = np.where(is_long, 0, lengths)
-        self.short_documents = _byte_runs(documents[~in_long].astype(np.int64), short_lengths)
-        self.short_scores = _byte_runs(scores[~in_long], short_lengths)
+        self.short_lists = [
+            (_byte_runs(values[~in_long], short_lengths), values.dtype)
+            for values in (documents, scores)
+        ]
         self.evaluated = 0
 
     def top(self, lists: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -53,45 +66,44 @@ class ShardIndex:
         """
         numbers = self.long_number[lists]
         short, long = lists[numbers < 0], numbers[numbers >= 0]
-        leading = np.zeros(self.long_scores.shape[1])
-        np.add.at(
-            leading,
-            np.frombuffer(b"".join(self.short_documents[short].tolist()), np.int64),
-            np.frombuffer(b"".join(self.short_scores[short].tolist()), np.float64),
-        )
-        threshold = max(threshold or self._opening_threshold(leading, long, k), np.finfo(float).tiny)
-
-        long = long[np.argsort(self.list_maxima[long])]
-        lags = np.cumsum(self.list_maxima[long]) < _LAG_SHARE * threshold
-        for number in long[~lags]:
-            leading += self.long_scores[number]
-        lagging = long[lags]
-
-        pivots = np.flatnonzero(leading >= threshold - self.list_maxima[lagging].sum())
-        bounds = leading[pivots] + self.block_maxima[lagging].sum(axis=0)[pivots // BLOCK_DOCUMENTS]
-        best, best_scores, run = pivots[:0], bounds[:0], max(k, _FIRST_RUN)
-        while len(passed := np.flatnonzero(bounds >= threshold)):
+        postings = (np.frombuffer(b"".join(runs[short].tolist()), kind) for runs, kind in self.short_lists)
+        partial = np.bincount(*postings, len(self.long_scores))
+        threshold = max(threshold or self._opening_threshold(partial, long, k), _ABOVE_ZERO)
+
+        long = long[self.list_maxima[long].argsort()]
+        reach = self.list_maxima[long].cumsum()
+        lags = reach.searchsorted(_LAG_SHARE * threshold)
+        units = np.zeros(len(partial), np.uint16)
+        for number in long[lags:].tolist():
+            units += self.long_bounds[number]
+        leading = units * self.unit + partial
+
+        (pivots,) = (leading >= threshold - (reach[lags - 1] if lags else 0)).nonzero()
+        bounds = leading[pivots] + self.block_maxima[long[:lags]].sum(axis=0)[pivots // BLOCK_DOCUMENTS]
+        best, best_scores, run = _NO_DOCUMENTS, _NO_SCORES, max(k, _FIRST_RUN)
+        while len(passed := (bounds >= threshold).nonzero()[0]):
             taken, later = pivots[passed[:run]], passed[run:]
-            best = np.concatenate([best, taken])
-            best_scores = np.concatenate([best_scores, self._evaluate(taken, leading, lagging)])
-            order = np.argsort(-best_scores, kind="stable")[:k]
-            order = order[best_scores[order] >= threshold]
-            best, best_scores = best[order], best_scores[order]
-            if len(best) == k:
-                threshold = best_scores[-1]
+            scores = self._evaluate(taken, partial, long)
+            if (hits := scores >= threshold).any():
+                best = np.concatenate([best, taken[hits]])
+                best_scores = np.concatenate([best_scores, scores[hits]])
+                order = (-best_scores).argsort(kind="stable")[:k]
+                best, best_scores = best[order], best_scores[order]
+                threshold = best_scores[-1] if len(best) == k else threshold
             pivots, bounds, run = pivots[later], bounds[later], 2 * run
         return best, best_scores
 
-    def _evaluate(self, documents: np.ndarray, leading: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        """Move long lists to some documents, to complete their scores."""
+    def _evaluate(self, documents: np.ndarray, partial: np.ndarray, long: np.ndarray) -> np.ndarray:
+        """Move the long lists to some documents, to complete their scores from the short ones."""
         self.evaluated += len(documents)
-        return leading[documents] + self.long_scores[lists[:, None], documents].sum(axis=0)
+        cells = documents[:, None] * self.long_scores.shape[1] + long
+        return partial[documents] + self.long_scores.take(cells).sum(axis=1, dtype=float)
 
-    def _opening_threshold(self, leading: np.ndarray, long: np.ndarray, k: int) -> float:
+    def _opening_threshold(self, partial: np.ndarray, long: np.ndarray, k: int) -> float:
         """A score that k documents reach: the least among the k that lead on the short lists."""
-        if k > len(leading):
+        if k > len(partial):
             return 0.0
-        return self._evaluate(np.argpartition(leading, -k)[-k:], leading, long).min()
+        return self._evaluate(np.argpartition(-partial, k - 1)[:k], partial, long).min()
 
 
 def _byte_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
