@@ -15,6 +15,7 @@ from creditloom.llm.arrays import from_lists, offsets, run_sums, to_lists, to_nu
 from creditloom.llm.batches import annotate, lengths
 from creditloom.llm.byte_pairs import PairRanks, merge_pieces
 from creditloom.llm.documents import whole_text
+from creditloom.llm.tokens import matches
 from creditloom.sources.files import child
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -22,6 +23,22 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that the published ranks were learned with; no token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+
+
+def _split(pattern: regex.Pattern, text: str, has_recent_characters: bool) -> list[str]:
+    """The matches of the pattern in a text.
+
+    The ``regex`` module adopts new Unicode versions before tokenizer libraries do. Those take a
+    letter or digit that they don't know for a symbol, so one that Arrow doesn't know is one here.
+    """
+    if not has_recent_characters:
+        return pattern.findall(text, concurrent=False)
+    characters = pa.array(set(text))
+    others = "".join(characters.filter(pc.invert(pc.utf8_is_alnum(characters))).to_pylist())
+    as_symbols = dict.fromkeys(map(ord, regex.findall(r"[\p{L}\p{N}]", others)), "?")
+    return [text[slice(*match.span())] for match in pattern.finditer(text.translate(as_symbols))]
+
 
 class Tokenizer:
     """A vocabulary of ranked byte strings, with no special tokens. It is a few megabytes."""
@@ -54,8 +71,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A piece is merged once, however often the batch holds it."""
-        split = regex.compile(self.pattern).findall
-        found = [pa.array(split(text, concurrent=False), pa.string()) for text in to_numpy(texts)]
+        pattern = regex.compile(self.pattern)
+        marked = zip(to_numpy(texts), matches(texts, _RECENT_CHARACTER))
+        found = [pa.array(_split(pattern, text, recent), pa.string()) for text, recent in marked]
         pieces = pa.chunked_array(found, pa.string()).combine_chunks().dictionary_encode()
         ids, sizes = from_lists(self.encode_pieces(pieces.dictionary).take(pieces.indices))
         return to_lists(ids, run_sums(sizes, np.array([len(text) for text in found], int)))

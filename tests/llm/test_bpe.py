@@ -17,8 +17,8 @@ from tests.llm import corpus
 
 def library_encoder(tokenizer: Tokenizer):
     ranks = {token: rank for rank, token in enumerate(tokenizer.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **settings).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,12 @@ def test_every_bucket_and_overlong_pieces_merge_leftmost_first(tokenizer, expect
     assert encode(tokenizer, texts) == [expected_ids(text) for text in texts]
 
 
+def test_characters_of_every_script_and_age_split_as_in_the_library(tokenizer, expected_ids):
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = [f"{chr(point)}'s" for point in points]
+    assert encode(tokenizer, texts) == [expected_ids(text) for text in texts]
+
+
 def test_a_piece_that_is_a_token_needs_no_path_of_merges():
     small = Tokenizer({bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"cd": 257})
     texts = ["abc", "abcd", "cdcd"]
