@@ -62,7 +62,8 @@ def cut_windows(
         padded[places] = values
         return np.lib.stride_tricks.sliding_window_view(padded, width)[starts + first]
 
-    return Windows(cut(inputs, PADDING, 0, shape.window), cut(targets, NO_TARGET, lead, shape.stride))
+    contexts = cut(inputs, PADDING, 0, shape.window)
+    return Windows(contexts, cut(targets, NO_TARGET, lead, shape.stride))
 
 
 def initial_parameters(
@@ -155,7 +156,8 @@ def loss_gradients(parameters: Parameters, windows: Windows) -> Parameters:
     """The gradient of the targets' mean negative log-probability."""
     inputs, targets = windows
     stride = targets.shape[1]
-    context, transposed, probes, attention, scales, mixed, odds = _forward(parameters, inputs, stride)
+    state = _forward(parameters, inputs, stride)
+    context, transposed, probes, attention, scales, mixed, odds = state
     table, query, key, value = (parameters[name] for name in ("embedding", "query", "key", "value"))
     own, head_output = context[:, -stride:], parameters["head_output"]
 

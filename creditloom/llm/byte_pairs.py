@@ -101,7 +101,8 @@ def _merge_matrix(table: PairRanks, matrix: np.ndarray) -> np.ndarray:
         if len(done := np.flatnonzero(best == NO_MERGE)):
             result[origins[done], : len(tokens) - 2] = tokens[1:-1].take(done, axis=1).T
             going = np.flatnonzero(best != NO_MERGE)
-            tokens, ranks, origins, best = (a.take(going, -1) for a in (tokens, ranks, origins, best))
+            tokens, ranks = tokens.take(going, axis=1), ranks.take(going, axis=1)
+            origins, best = origins[going], best[going]
         places = np.arange(len(ranks), dtype=np.int16)[:, None]
         at = len(ranks) - ((ranks == best) * (len(ranks) - places)).max(axis=0)
         before = places < at

@@ -129,7 +129,7 @@ def fit_language_model(
     """Learn from every row of ``docs``, repeated ones too. No text is shuffled.
 
     The counts are exact. The network, like any that is trained by stochastic gradients, differs a
-    little with the order and partitioning of the rows. Without rows, all subwords are equally likely.
+    little with the rows' order and partitioning. Without rows, all subwords are equally likely.
     """
     shape, counts = training.shape, count_words(docs)
     frequencies = _subword_counts(counts, tokenizer) + SMOOTHING
@@ -216,13 +216,13 @@ def _train_everywhere(network: Network, texts: DataFrame, training: NetworkTrain
                 seen += len(ids)
         if seen:
             change = np.concatenate([(trained[name] - start[name]).ravel() for name in start])
-            places = np.arange(len(change))
-            yield pa.record_batch({"place": places, "change": change, "seen": np.full_like(places, seen)})
+            places, weights = np.arange(len(change)), np.full(len(change), seen)
+            yield pa.record_batch({"place": places, "weighted": change * weights, "seen": weights})
 
     changes = (
-        texts.mapInArrow(train_copy, "place long, change float, seen long")
+        texts.mapInArrow(train_copy, "place long, weighted double, seen long")
         .groupBy("place")
-        .agg((F.sum(F.col("change").cast("double") * F.col("seen")) / F.sum("seen")).alias("change"))
+        .agg((F.sum("weighted") / F.sum("seen")).alias("change"))
         .toArrow()
     )
     edges = offsets([values.size for values in start.values()])

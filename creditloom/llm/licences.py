@@ -156,8 +156,9 @@ def fit_licence_classifier(
     """Learn to tell the families of ``notices`` from the ordinary paragraphs of ``docs``."""
     texts = docs.select(whole_text().alias("text"))
     sample = bounded_sample(texts, F.col("text"), training.max_documents, docs.count())
-    paragraphs = dict.fromkeys(part for row in sample.collect() for part in row.text.split(separator))
-    return fit_on_paragraphs([*paragraphs][: training.max_paragraphs], notices, training)
+    paragraphs = (part for row in sample.collect() for part in row.text.split(separator))
+    distinct = list(dict.fromkeys(paragraphs))
+    return fit_on_paragraphs(distinct[: training.max_paragraphs], notices, training)
 
 
 def fit_on_paragraphs(
@@ -221,10 +222,9 @@ def _as_runs(ngrams: Ngrams, texts: Sequence[str]) -> list[np.ndarray]:
 
 def _weigh(families: list[list[np.ndarray]]) -> list[list[Template]]:
     """Weigh each term by the inverse of the number of families that use it."""
-    users = np.bincount(np.concatenate([np.unique(np.concatenate(runs)) for runs in families]))
-    return [
-        [Template(run, 1 / users[run] / (1 / users[run]).sum()) for run in runs] for runs in families
-    ]
+    used = np.concatenate([np.unique(np.concatenate(runs)) for runs in families])
+    rarity = 1 / np.bincount(used).clip(1)
+    return [[Template(run, rarity[run] / rarity[run].sum()) for run in runs] for runs in families]
 
 
 def _holds_notice(paragraph: np.ndarray, templates: list[Template]) -> bool:
@@ -271,7 +271,7 @@ def _fit_softmax(
 
 
 def _calibrate(logits: np.ndarray, truth: np.ndarray, steps: int = 200) -> tuple[float, np.ndarray]:
-    """The scale of all logits, and the shift of the unknown class's, that fit held-out rows best."""
+    """The scale of the logits and the shift of the unknown one that fit held-out rows best."""
     is_unknown = (np.arange(len(truth)) == 0)[:, None]
     scale, shift = np.ones(1), np.zeros(1)
     optimiser = Adam({"scale": scale, "shift": shift}, 0.05, steps)

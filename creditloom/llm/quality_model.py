@@ -161,7 +161,8 @@ def _structure(texts: pa.Array, words: Tokens, bags: SparseRows) -> np.ndarray:
     follows = text[1:] == text[:-1]
     first, second, pair_text = ids[:-1][follows], ids[1:][follows], text[1:][follows]
     hashes = hash_strings(vocabulary)
-    pairs = SparseRows.tally(pair_text, (scramble(hashes)[first] + hashes[second]) >> 32, len(sizes))
+    pair_hashes = scramble(hashes)[first] + hashes[second]
+    pairs = SparseRows.tally(pair_text, pair_hashes >> 32, len(sizes))
     total = np.maximum(sizes, 1)
     counts = [
         *(run_sums(kind[ids], sizes, float) for kind in kinds),

@@ -10,6 +10,7 @@ query's hits grow with the logarithm of the number of shards.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import SparseRows, chunks, offsets, owners, ranges, to_lists, to_numpy
+from creditloom.llm.arrays import SparseRows, chunks, offsets, owners, to_lists, to_numpy
 from creditloom.llm.batches import CHUNK_BYTES, lengths
 from creditloom.llm.documents import whole_text
 from creditloom.llm.tokens import split_terms
 from creditloom.llm.wand import ShardIndex
+from creditloom.operators.joins import size_in_bytes
 from creditloom.sources.files import child, own_path
 from creditloom.sources.tables import small_table
 from creditloom.sources.workspace import materialize, output_folder
@@ -31,6 +33,7 @@ from creditloom.sources.workspace import materialize, output_folder
 SHARD_POSTINGS = 2_500_000
 
 _SCORE_GRID = 2.0**30
+_TEXT_BYTES_PER_POSTING = 10
 _WAVE_GROWTH = 8
 _WAVES = 10
 _INDEX = "index"
@@ -78,9 +81,10 @@ class SearchIndex:
             raise ValueError("k must be at least 1")
         spark = queries.sparkSession
         texts = materialize(_texts(queries, "query_id"))
-        # A posting takes about ten bytes of text. A block that turns out too large is cut again.
-        tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 10 // block_postings + 1
+        # A block that turns out larger than this estimate is cut again inside its task.
+        tasks = size_in_bytes(texts) // (_TEXT_BYTES_PER_POSTING * block_postings) + 1
         blocks = self._query_blocks(texts.repartition(tasks), block_postings)
+        own_task = F.shiftright("block", 32).cast("int")
         order = [F.desc("score"), F.asc_nulls_last("doc_id")]
         rank = F.row_number().over(Window.partitionBy("block", "member").orderBy(*order))
         search_pairs = partial(_search_pairs, k, bm25, self.mean_size)
@@ -90,10 +94,8 @@ class SearchIndex:
             kth_scores = best.filter(F.col("rank") == k).groupBy("block")
             thresholds = kth_scores.agg(F.collect_list(F.struct("member", "score")).alias("known"))
             primed = blocks.join(thresholds.hint("merge"), "block", "left")
-            primed = materialize(primed.repartitionById(tasks, F.shiftright("block", 32).cast("int")))
-            shards = self.shards.filter(F.col("wave") == wave).select(F.struct("*").alias("shard"))
-            # Each task reads its shards and its blocks from storage: nothing is broadcast or shuffled.
-            pairs = shards.join(primed.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
+            primed = materialize(primed.repartitionById(tasks, own_task))
+            pairs = _each_with_each(self.shards.filter(F.col("wave") == wave), primed)
             hits = pairs.mapInArrow(search_pairs, _HITS).unionByName(best.drop("rank"))
             best = materialize(hits.withColumn("rank", rank).filter(F.col("rank") <= k))
         return best.select("query_id", "rank", "doc_id", "score")
@@ -137,7 +139,8 @@ def load_index(spark: SparkSession, folder: str) -> SearchIndex:
     """Open the index that :func:`build_index` stored in a folder."""
     shards = spark.read.schema(_SHARDS).parquet(child(folder, _INDEX))
     sizes = shards.select("wave", F.explode("sizes").alias("size"))
-    documents, mean_size, waves = sizes.agg(F.count("*"), F.avg("size"), F.collect_set("wave")).first()
+    statistics = sizes.agg(F.count("*"), F.avg("size"), F.collect_set("wave"))
+    documents, mean_size, waves = statistics.first()
     return SearchIndex(shards, documents, mean_size or 1.0, sorted(waves))
 
 
@@ -145,6 +148,12 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).cast("long").alias("id"), whole_text().alias("text"))
 
 
+def _each_with_each(shards: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every block of queries beside every shard. Tasks read both from storage, unshuffled."""
+    packed = blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
+    return shards.select(F.struct("*").alias("shard")).join(packed)
+
+
 class _Bags(NamedTuple):
     ids: pa.Array
     sizes: np.ndarray
@@ -188,7 +197,8 @@ def _shard_row(parts: list[_Bags], number: int) -> pa.RecordBatch:
 
     merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
     renumbered, starts = to_numpy(merged.indices), offsets([len(part.vocabulary) for part in parts])
-    terms = np.concatenate([renumbered[at + part.counts.columns] for part, at in zip(parts, starts)])
+    entries = np.concatenate([start + part.counts.columns for part, start in zip(parts, starts)])
+    terms = renumbered[entries]
     by_term = np.argsort(terms.astype(np.int64) << 32 | members)
     frequencies = np.concatenate([part.counts.values for part in parts])[by_term]
 
@@ -221,7 +231,7 @@ def _search_pairs(
 
 
 def _postings(row: pa.StructScalar, column: str, chosen: np.ndarray) -> np.ndarray:
-    """One of a row's packed columns, for the terms marked in ``chosen``; its size tells its type."""
+    """A row's packed column, for the terms marked in ``chosen``; its size tells its type."""
     wanted, packed = chosen.repeat(to_numpy(row["lengths"].values)), row[column].as_buffer()
     return np.frombuffer(packed, f"u{packed.size // len(wanted) if packed.size else 1}")[wanted]
 
@@ -262,8 +272,8 @@ def _search_shard(
         primed, scores = map(to_numpy, block["known"].values.flatten())
         thresholds[primed] = scores
 
-    queries = zip(edges, edges[1:], thresholds.tolist())
-    documents, scores = zip(*(index.top(lists[start:end], k, known) for start, end, known in queries))
+    queries = (lists[start:end] for start, end in pairwise(edges))
+    documents, scores = zip(*map(index.top, queries, repeat(k), thresholds.tolist()))
     members = owners([len(hits) for hits in documents]).astype(np.int32)
     return pa.record_batch(
         {

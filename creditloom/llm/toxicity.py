@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.functions.columns import column
 from creditloom.llm.arrays import SparseRows, owners, run_sums, scramble, to_lists
@@ -151,7 +150,11 @@ def loss_gradients(parameters: Parameters, rows: SparseRows, grades: np.ndarray)
 
 
 def _fit_ordinal(
-    rows: SparseRows, marks: np.ndarray, grades: int, penalties: np.ndarray, training: SeverityTraining
+    rows: SparseRows,
+    marks: np.ndarray,
+    grades: int,
+    penalties: np.ndarray,
+    training: SeverityTraining,
 ) -> tuple[np.ndarray, np.ndarray]:
     weights, cuts = np.zeros(len(penalties)), np.ones(grades - 1)
     optimiser = Adam({"weights": weights, "cuts": cuts}, training.rate, training.steps)

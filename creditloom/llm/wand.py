@@ -9,6 +9,8 @@ document that enters the top k raises the threshold for the pivots after it.
 NumPy is fast only on arrays, so lists advance over a run of pivots at once, not one at a time.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from creditloom.llm.arrays import offsets, owners
@@ -16,6 +18,7 @@ from creditloom.llm.arrays import offsets, owners
 BLOCK_DOCUMENTS = 64
 
 # A list is long if it holds this share of the shard. It is unpacked, so moving it costs nothing.
+# To bound memory, any long lists beyond the most are read in full like short ones.
 _LONG_SHARE = 1 / 16
 _MOST_LONG_LISTS = 1024
 
@@ -27,6 +30,18 @@ _ABOVE_ZERO = np.finfo(float).tiny
 _NO_DOCUMENTS, _NO_SCORES = np.empty(0, np.intp), np.empty(0)
 
 
+class _ByteRuns:
+    """Runs of an array kept as bytes, since hundreds of those join far faster than arrays do."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        data, edges = values.tobytes(), (offsets(sizes) * values.itemsize).tolist()
+        self.runs = np.fromiter((data[start:end] for start, end in pairwise(edges)), object)
+        self.dtype = values.dtype
+
+    def join(self, chosen: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join(self.runs[chosen].tolist()), self.dtype)
+
+
 class ShardIndex:
     """Scored posting lists over documents 0 to ``size - 1``, with their list and block maxima.
 
@@ -49,14 +64,13 @@ class ShardIndex:
         self.unit = 2.0 ** (np.frexp(self.long_scores.sum(axis=1, dtype=float).max())[1] - 15)
         self.long_bounds = np.zeros(self.long_scores.shape[::-1], np.uint16)
         self.long_bounds[lists, holders] = np.ceil(held / self.unit)
-        self.block_maxima = self.long_bounds.reshape(-1, blocks, BLOCK_DOCUMENTS).max(axis=2) * self.unit
+        by_block = self.long_bounds.reshape(-1, blocks, BLOCK_DOCUMENTS)
+        self.block_maxima = by_block.max(axis=2) * self.unit
         self.list_maxima = self.block_maxima.max(axis=1)
 
         short_lengths = np.where(is_long, 0, lengths)
-        self.short_lists = [
-            (_byte_runs(values[~in_long], short_lengths), values.dtype)
-            for values in (documents, scores)
-        ]
+        self.short_documents = _ByteRuns(documents[~in_long], short_lengths)
+        self.short_scores = _ByteRuns(scores[~in_long], short_lengths)
         self.evaluated = 0
 
     def top(self, lists: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +80,8 @@ class ShardIndex:
         """
         numbers = self.long_number[lists]
         short, long = lists[numbers < 0], numbers[numbers >= 0]
-        postings = (np.frombuffer(b"".join(runs[short].tolist()), kind) for runs, kind in self.short_lists)
-        partial = np.bincount(*postings, len(self.long_scores))
+        holders, held = self.short_documents.join(short), self.short_scores.join(short)
+        partial = np.bincount(holders, held, len(self.long_scores))
         threshold = max(threshold or self._opening_threshold(partial, long, k), _ABOVE_ZERO)
 
         long = long[self.list_maxima[long].argsort()]
@@ -79,7 +93,8 @@ class ShardIndex:
         leading = units * self.unit + partial
 
         (pivots,) = (leading >= threshold - (reach[lags - 1] if lags else 0)).nonzero()
-        bounds = leading[pivots] + self.block_maxima[long[:lags]].sum(axis=0)[pivots // BLOCK_DOCUMENTS]
+        block_reach = self.block_maxima[long[:lags]].sum(axis=0)
+        bounds = leading[pivots] + block_reach[pivots // BLOCK_DOCUMENTS]
         best, best_scores, run = _NO_DOCUMENTS, _NO_SCORES, max(k, _FIRST_RUN)
         while len(passed := (bounds >= threshold).nonzero()[0]):
             taken, later = pivots[passed[:run]], passed[run:]
@@ -104,9 +119,3 @@ class ShardIndex:
         if k > len(partial):
             return 0.0
         return self._evaluate(np.argpartition(-partial, k - 1)[:k], partial, long).min()
-
-
-def _byte_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each run as bytes, since joining hundreds of those is far cheaper than joining arrays."""
-    data, edges = values.tobytes(), (offsets(sizes) * values.itemsize).tolist()
-    return np.fromiter((data[start:end] for start, end in zip(edges, edges[1:])), object, len(sizes))

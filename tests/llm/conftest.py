@@ -1,8 +1,5 @@
 """What the tests of the corpus operators share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from creditloom.llm.bpe import Tokenizer, load_tokenizer
@@ -24,5 +21,5 @@ def medium_corpus(medium_book) -> str:
 
 
 @pytest.fixture(scope="session")
-def large_corpus() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def large_corpus(large_book) -> str:
+    return large_book

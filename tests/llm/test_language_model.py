@@ -141,7 +141,8 @@ def test_the_network_learns_from_texts_outside_its_warm_up_sample(spark, tokeniz
 
     def total(rate: float) -> float:
         training = NetworkTraining(warm_texts=2, warm_steps=5, rate=rate)
-        return sum(row.score for row in fit_language_model(docs, tokenizer, training).score(docs).collect())
+        scored = fit_language_model(docs, tokenizer, training).score(docs)
+        return sum(row.score for row in scored.collect())
 
     assert total(0.01) / total(0) < 0.97
 

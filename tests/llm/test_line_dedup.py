@@ -71,7 +71,9 @@ def test_values_and_varying_fields_are_generalised(spark):
 
 
 def test_lines_that_only_look_alike_stay(spark):
-    same_leaf = [f"In the {corpus.prose(i, 12)}\n{i} {i + 7}\n\nIt is {'ab'[i % 2] * i}" for i in range(9)]
+    same_leaf = [
+        f"In the {corpus.prose(i, 12)}\n{i} {i + 7}\n\nIt is {'ab'[i % 2] * i}" for i in range(9)
+    ]
     copies = [corpus.prose(20)] * 5
     self_repeating = ["again and again\n" * 5, "again and again"]
     texts = same_leaf + copies + self_repeating

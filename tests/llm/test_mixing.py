@@ -35,7 +35,8 @@ def test_each_key_selects_a_permutation(size):
     indexes, sizes = np.arange(size), np.full(size, size)
     first, second = (permute(indexes, sizes, np.full(size, key, np.uint64)) for key in (1, 2**63))
     assert sorted(first) == sorted(second) == list(indexes)
-    assert size < 1000 or abs(np.corrcoef([indexes, first, second])[np.triu_indices(3, 1)]).max() < 0.1
+    if size >= 1000:
+        assert np.corrcoef([indexes, first, second]) == pytest.approx(np.eye(3), abs=0.1)
 
 
 def test_shards_vary_as_multinomial_draws_and_add_up_to_the_quotas(spark):

@@ -33,7 +33,8 @@ def test_all_stages_but_the_last_return_documents(spark, medium_corpus, results)
 
 
 def test_the_classifier_drops_junk_and_keeps_clean_documents(medium_corpus, results):
-    kept, labels = texts_of(results["quality_classifier"]), corpus.read_rows(medium_corpus, "labels")
+    kept = texts_of(results["quality_classifier"])
+    labels = corpus.read_rows(medium_corpus, "labels")
     outcomes = Counter((row["quality"], row["doc_id"] in kept) for row in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]

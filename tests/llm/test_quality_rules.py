@@ -76,7 +76,8 @@ def test_lines_are_counted_per_host_and_copies_count_once(spark):
 
 @pytest.mark.parametrize(("share", "ceiling", "removed"), [(0.5, 99, 0), (0.2, 99, 5), (0.5, 4, 5)])
 def test_the_limit_follows_the_size_of_a_host(spark, share, ceiling, removed):
-    rows = [(i, corpus.prose(i) + "\nmenu" * (i < 5), f"https://example.org/{i}") for i in range(20)]
+    texts = (corpus.prose(i) + "\nmenu" * (i < 5) for i in range(20))
+    rows = [(i, text, f"https://example.org/{i}") for i, text in enumerate(texts)]
     host = F.try_parse_url("source", F.lit("HOST"))
     limits = LineLimits(host_share=share, ceiling=ceiling)
     cleaned = remove_frequent_lines(corpus.documents(spark, rows), host, limits)

@@ -37,7 +37,8 @@ def plain_search(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]
 
 
 def assert_same_hits(found: list, expected: list[tuple]) -> None:
-    found, expected = (sorted(hits, key=lambda h: (repr(h[:3]), h[3])) for hits in (found, expected))
+    for hits in (found, expected):
+        hits.sort(key=lambda hit: (repr(hit[:3]), hit[3]))
     assert [hit[:3] for hit in found] == [hit[:3] for hit in expected]
     assert [hit[3] for hit in found] == pytest.approx([hit[3] for hit in expected])
 
@@ -74,7 +75,7 @@ def test_pruning_skips_most_documents_and_changes_nothing():
         threshold = draw.choice([0, totals[ranked[3]], totals[ranked[-1]] / 2])
         expected = ranked[totals[ranked] >= threshold]
         documents, found = index.top(lists, 10, threshold)
-        assert (documents.tolist(), found.tolist()) == (expected.tolist(), totals[expected].tolist())
+        assert np.array_equal(documents, expected) and np.array_equal(found, totals[expected])
         matching += (totals > 0).sum()
     assert index.evaluated < matching / 10
 
