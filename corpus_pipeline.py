@@ -1,9 +1,9 @@
 """From a raw corpus to token ids: filter, clean, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and works on all the
-rows it is given. All but the last return the columns they got, with ``n_chars`` following any change
-of the text. In every stage a null text counts as empty, a null id or source is a value like any
-other, and an empty table gives an empty one.
+rows it is given. All but the last return the columns they got, with ``n_chars`` following any
+change of the text. In every stage a null text counts as empty, a null id or source is a value like
+any other, and an empty table gives an empty one.
 """
 
 from collections.abc import Callable
