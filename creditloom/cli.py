@@ -52,7 +52,7 @@ def _loans(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load CSV files whose columns differ into one table, each by its own header, without a schema."""
+    """Load CSV files into one table without a schema, each by its own header."""
     lines = read_lines(spark, args.input, args.multi_line)
     return ingest_by_header(lines, args.output).rejected.groupBy("reason").count()
 

@@ -79,7 +79,8 @@ def _latest_drift(
     """The latest month that can be judged, and each input's stability index in it."""
     dated = applications.withColumn("month", utc_month("submitted_at"))
     sizes = dated.groupBy("month").agg(F.count_distinct(APPLICATION_KEY).alias("applications"))
-    month = sizes.filter(F.col("applications") >= policy.min_applications).agg(F.max("month")).first()[0]
+    judgeable = sizes.filter(F.col("applications") >= policy.min_applications)
+    month = judgeable.agg(F.max("month")).first()[0]
     if month is None:
         return None, {}
     inputs = drop_nonpredictive(dated.filter(F.col("month") == month)).drop(*APPLICATION_TIMES)

@@ -125,9 +125,8 @@ def score_contributions(
         F.col("texts").alias("value"),
         F.col("credits").alias("contribution"),
     )
-    return credited.select(
-        key, PROBABILITY, F.lit(base).alias("base_probability"), contributions.alias("contributions")
-    )
+    base_probability = F.lit(base).alias("base_probability")
+    return credited.select(key, PROBABILITY, base_probability, contributions.alias("contributions"))
 
 
 def top_reasons(contributions: DataFrame, reasons: int = 4) -> DataFrame:

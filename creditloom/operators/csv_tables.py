@@ -6,7 +6,7 @@ The input has one row per record, with at least ``line_id``, ``file_name`` and `
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import constant_array, distinct_names, quoted, unfused
@@ -84,12 +84,12 @@ def values_by_type(table: DataFrame) -> DataFrame:
 
     Unlike that table, the result has the same schema whatever the files' headers are.
     """
-    fields = [field for field in table.schema if _HEADER_NAME in field.metadata]
-    arrays = {
-        f"{kind}s": array_of((quoted(f.name) for f in fields if f.dataType.simpleString() == kind), kind)
-        for kind in (*NUMBER_TYPES, "string")
-    }
-    return table.select(*_ORIGIN, *(values.alias(name) for name, values in arrays.items()))
+
+    def values(kind: str) -> Column:
+        names = (name for name, own in table.dtypes[len(_ORIGIN) :] if own == kind)
+        return array_of(map(quoted, names), kind).alias(f"{kind}s")
+
+    return table.select(*_ORIGIN, *map(values, [*NUMBER_TYPES, "string"]))
 
 
 def _headers(records: DataFrame) -> DataFrame:

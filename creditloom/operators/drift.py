@@ -148,11 +148,12 @@ def _bin_edges(baseline: DataFrame, bins: int) -> dict[str, list[int | float]]:
     names, types = numeric_columns(baseline), dict(baseline.dtypes)
     counted = tally_numbers(baseline, names, [F.count("*").alias("count")])
     ranked = running_totals(counted, [COLUMN_NAME], EXACT_NUMBER, ["count"])
-    reached = (F.col("count_through") * bins >= cut * F.col("count_total") for cut in range(1, bins))
+    reached = (F.expr(f"count_through * {bins} >= count_total * {cut}") for cut in range(1, bins))
     cuts = F.array(*(F.min(F.when(beyond, F.struct(*EXACT_NUMBER))) for beyond in reached))
     edges = {name: [] for name in names}
     for name, numbers in ranked.groupBy(COLUMN_NAME).agg(cuts).collect():
-        edges[name] = sorted({whole if types[name] == "bigint" else real for real, whole in numbers})
+        exact = "whole_value" if types[name] == "bigint" else "value"
+        edges[name] = sorted({number[exact] for number in numbers})
     return edges
 
 

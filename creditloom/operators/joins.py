@@ -79,7 +79,7 @@ def deal_on_grid(
     """Place both sides' rows in the cells of a grid per key, so that each pair shares one cell.
 
     Each side is cut into shards of about ``shard_rows`` by its id in ``ids``, and a row is copied
-    once for each shard of the other side. Most keys have one cell. Keys on one side only are dropped.
+    once for each shard of the other side. Most keys have one cell, and unmatched ones have none.
     """
     shards = F.ceil(F.count("*") / shard_rows)
     heights, widths = (

@@ -65,9 +65,8 @@ def loss_movement(
     valid, order = estimates.filter(is_probability("pd")), ["estimated_at", "estimate_id"]
     chances = latest_at_month_starts(valid, F.col("estimated_at"), order, "pd", period)
     book = lookup_join(nan_to_null(loans), lgd_rates, ["sub_grade"])
-    monthly = (
-        book.join(chances, LOAN_KEY).join(balances, LOAN_KEY, "left").select("*", _each_month(period))
-    )
+    known = book.join(chances, LOAN_KEY).join(balances, LOAN_KEY, "left")
+    monthly = known.select("*", _each_month(period))
 
     def priced_at(offset: Column) -> tuple[Column, Column]:
         report, pd = F.get("balances", offset), F.get("pds", offset)["pd"]

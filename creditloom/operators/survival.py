@@ -18,9 +18,9 @@ def term_structure(loans: DataFrame, updates: DataFrame, period: Period) -> Data
     payoff. ``survival`` is the chance of neither by that age, and ``cumulative_pd`` that of a
     default (the Aalen-Johansen estimate).
     """
-    reports = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS).filter(period.contains("effective_at"))
+    reports = updates.select(LOAN_KEY, *REPORT_ORDER, STATUS)
     exits = (
-        counted_updates(reports)
+        counted_updates(reports.filter(period.contains("effective_at")))
         .filter(is_resolved())
         .groupBy(LOAN_KEY)
         .agg(

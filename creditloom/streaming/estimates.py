@@ -142,7 +142,7 @@ def start_outcome_matching(
     """Join both streams, whichever side comes first, and append each match to ``outcomes`` once.
 
     Every event is logged once, and a batch reads from the log only its own ranges of loans within
-    a year of its times. Crowded accounts are sharded anew in each batch, by the rows they then have.
+    a year of its times. Each batch shards crowded accounts anew, by the rows they then have.
     """
 
     def match(batch: DataFrame, batch_id: int) -> None:

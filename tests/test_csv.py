@@ -148,7 +148,8 @@ def test_quoted_line_breaks_survive_however_files_are_split(spark, tmp_path, mon
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         assert cli.main(command.split()) == 0
     assert column_values(spark.read.parquet(f"{tmp_path}/loans"), "note") == notes
-    assert column_values(read_csv(spark, f"{tmp_path}/notes.csv", multi_line=True), "note")[:2] == notes[:2]
+    whole_file = read_csv(spark, f"{tmp_path}/notes.csv", multi_line=True)
+    assert column_values(whole_file, "note")[:2] == notes[:2]
 
 
 def test_an_export_of_nothing_but_a_header_loads_as_an_empty_table(spark, tmp_path):
@@ -197,7 +198,8 @@ def test_inference_stops_at_a_malformed_file(spark, tmp_path):
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("\n".join(["n,half", *(f"{n},{n / 2}" for n in range(500))]))
+    lines = ["n,half", *(f"{n},{n / 2}" for n in range(500))]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         read = read_csv(spark, str(tmp_path), key="row")
     assert read.rdd.getNumPartitions() > 8

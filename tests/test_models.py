@@ -196,9 +196,10 @@ def test_contributions_add_up_to_the_score_and_the_largest_are_the_reasons(
         assert sorted(given) == (list(enumerate(expected, 1)) or [(None, None)])
 
 
-def test_monthly_accuracy_uses_only_what_was_known(spark, medium_book, model_dir, open_book, scores):
+def test_monthly_accuracy_uses_what_was_known(spark, medium_book, model_dir, open_book, scores):
     report = scoring.monitor_deployed_model(spark, medium_book, model_dir=model_dir).collect()
-    assert sorted(row.month for row in report) == list(pd.date_range("2024", "2025-03", freq="MS").date)
+    months = pd.date_range("2024-01", "2025-03", freq="MS")
+    assert sorted(row.month for row in report) == list(months.date)
     updates = pd.read_parquet(f"{medium_book}/loan_updates.parquet")
     updates = updates.sort_values(["effective_at", "update_id"])
     labels = {"Fully Paid": 0, "Charged Off": 1, "Late (16-30 days)": 1, "Late (31-120 days)": 1}

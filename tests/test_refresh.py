@@ -111,7 +111,8 @@ def test_loans_and_older_reports_that_come_later_give_the_tables_of_a_single_run
     assert column_values(merged, "loan_status") == ["Fully Paid", *["Charged Off"] * 3]
     assert column_values(merged, "update_id") == [None, 2, 3, None]
     assert column_values(unmatched_updates(spark, str(tmp_path)).read(), "loan_id") == [9]
-    assert sorted(features.select("loan_id", "default").collect()) == [(1, 0), (2, 1), (3, 1), (4, 1)]
+    assert column_values(features, "loan_id") == [1, 2, 3, 4]
+    assert column_values(features, "default") == [0, 1, 1, 1]
 
 
 def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):

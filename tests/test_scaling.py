@@ -75,8 +75,9 @@ def rows_scanned(spark, action) -> int:
         values = dict(entry.split(" -> ") for entry in listed if entry)
         for node in as_list(executions.planGraph(execution).allNodes()):
             for metric in as_list(node.metrics()) if "Scan parquet" in node.name() else ():
-                if metric.name() == "number of output rows" and str(metric.accumulatorId()) in values:
-                    scanned[metric.accumulatorId()] = values[str(metric.accumulatorId())]
+                counter = str(metric.accumulatorId())
+                if metric.name() == "number of output rows" and counter in values:
+                    scanned[counter] = values[counter]
     return sum(int(count.replace(",", "")) for count in scanned.values())
 
 
@@ -96,9 +97,9 @@ def test_a_small_batch_reads_no_more_of_a_ten_times_larger_history(spark, tmp_pa
         }
         for table in tables:
             fields = TABLE_SCHEMAS[table]
-            cells = (F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in fields)
+            cells = (F.expr(values.get(f.name, "NULL")).cast(f.dataType) for f in fields)
             rows = spark.range(1 if table == "lgd_rates" else loans, numPartitions=1).select(*cells)
-            rows.write.mode("append").parquet(f"{folder}/{table}.parquet")
+            rows.toDF(*fields.names).write.mode("append").parquet(f"{folder}/{table}.parquet")
 
     def cost_of_a_small_batch(loans: int) -> int:
         folder, streamed = tmp_path / str(loans), ["loan_updates", "pd_estimates"]
