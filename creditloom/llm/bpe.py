@@ -3,6 +3,7 @@
 import base64
 import os
 from collections.abc import Mapping
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 
 
-def _split(pattern: regex.Pattern, text: str, has_recent_characters: bool) -> list[str]:
+def _split(pattern: str, text: str, has_recent_characters: bool) -> list[str]:
     """The matches of the pattern in a text.
 
     The ``regex`` module adopts new Unicode versions before tokenizer libraries do. Those take a
     letter or digit that they don't know for a symbol, so one that Arrow doesn't know is one here.
     """
     if not has_recent_characters:
-        return pattern.findall(text, concurrent=False)
+        return regex.findall(pattern, text, concurrent=False)
     characters = pa.array(set(text))
     others = "".join(characters.filter(pc.invert(pc.utf8_is_alnum(characters))).to_pylist())
     as_symbols = dict.fromkeys(map(ord, regex.findall(r"[\p{L}\p{N}]", others)), "?")
-    return [text[slice(*match.span())] for match in pattern.finditer(text.translate(as_symbols))]
+    found = regex.finditer(pattern, text.translate(as_symbols))
+    return [text[match.start() : match.end()] for match in found]
 
 
 class Tokenizer:
@@ -71,9 +73,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A piece is merged once, however often the batch holds it."""
-        pattern = regex.compile(self.pattern)
-        marked = zip(to_numpy(texts), matches(texts, _RECENT_CHARACTER))
-        found = [pa.array(_split(pattern, text, recent), pa.string()) for text, recent in marked]
+        recent = matches(texts, _RECENT_CHARACTER)
+        split = map(_split, repeat(self.pattern), to_numpy(texts), recent)
+        found = [pa.array(pieces, pa.string()) for pieces in split]
         pieces = pa.chunked_array(found, pa.string()).combine_chunks().dictionary_encode()
         ids, sizes = from_lists(self.encode_pieces(pieces.dictionary).take(pieces.indices))
         return to_lists(ids, run_sums(sizes, np.array([len(text) for text in found], int)))
