@@ -131,7 +131,7 @@ def build_index(
     shards = _texts(docs, "doc_id").mapInArrow(partial(_invert, shard_postings), _SHARDS)
     # With a file for each, no reader holds several of these large rows at once.
     writer = shards.write.mode("overwrite").option("maxRecordsPerFile", 1)
-    writer.parquet(own_path(spark, folder, _INDEX))
+    writer.partitionBy("wave").parquet(own_path(spark, folder, _INDEX))
     return load_index(spark, folder)
 
 

@@ -19,36 +19,48 @@ BLOCK_DOCUMENTS = 64
 
 # A list is long if it holds this share of the shard. It is unpacked, so moving it costs nothing.
 # To bound memory, any long lists beyond the most are read in full like short ones.
-_LONG_SHARE = 1 / 16
+_LONG_SHARE = 1 / 24
 _MOST_LONG_LISTS = 1024
 
 # Lists could lag until their highest scores fill the threshold, but most documents then are pivots.
-_LAG_SHARE = 0.15
+_LAG_SHARE = 0.2
+
+# A mass below this share of the threshold is bound enough for all of a document's long lists.
+_LIGHT_SHARE = 0.8
 
 _FIRST_RUN = 64
+_DOCUMENT_BITS = 2**29 - 1
 _ABOVE_ZERO = np.finfo(float).tiny
 _NO_DOCUMENTS, _NO_SCORES = np.empty(0, np.intp), np.empty(0)
 
 
-class _ByteRuns:
-    """Runs of an array kept as bytes, since hundreds of those join far faster than arrays do."""
+class _ShortLists:
+    """Lists that are read in full. Each is kept as bytes, which join far faster than arrays do.
+
+    A posting is one double: a single-precision score leaves its low bits free for the document.
+    """
 
-    def __init__(self, values: np.ndarray, sizes: np.ndarray):
-        data, edges = values.tobytes(), (offsets(sizes) * values.itemsize).tolist()
-        self.runs = np.fromiter((data[start:end] for start, end in pairwise(edges)), object)
-        self.dtype = values.dtype
+    def __init__(self, lengths: np.ndarray, documents: np.ndarray, scores: np.ndarray):
+        data = (scores.astype(np.float64).view(np.int64) | documents).tobytes()
+        edges = pairwise((8 * offsets(lengths)).tolist())
+        self.lists = np.array([data[start:end] for start, end in edges], object)
 
-    def join(self, chosen: np.ndarray) -> np.ndarray:
-        return np.frombuffer(b"".join(self.runs[chosen].tolist()), self.dtype)
+    def sums(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        postings = np.frombuffer(b"".join(self.lists[chosen].tolist()), np.int64)
+        documents, sums = postings & _DOCUMENT_BITS, np.zeros(size)
+        np.add.at(sums, documents, (postings ^ documents).view(np.float64))
+        return sums
 
 
 class ShardIndex:
     """Scored posting lists over documents 0 to ``size - 1``, with their list and block maxima.
 
-    ``documents`` and ``scores`` hold one run per list. Scores are positive and on a fixed binary
-    grid, so their sums are exact in any order and a bound is never off by a rounding error.
-    For finding pivots, the long lists are also kept rounded up to whole multiples of ``unit``, in
-    16 bits that all of a document's lists together cannot overflow.
+    ``documents`` and ``scores`` hold one run per list. Scores are positive, of single precision
+    and on a fixed binary grid, so sums are exact in any order and no bound is off by rounding.
+
+    A document's *mass* is its score in all long lists together. The lists are ordered by falling
+    mass, so a query reads the long ones only as far as the mass can matter. For finding pivots,
+    they are also kept rounded up to multiples of ``unit``, in 16 bits that no mass can overflow.
     """
 
     def __init__(self, size: int, lengths: np.ndarray, documents: np.ndarray, scores: np.ndarray):
@@ -58,19 +70,22 @@ class ShardIndex:
         in_long = np.repeat(is_long, lengths)
         self.long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
 
-        lists, holders, held = owners(lengths[is_long]), documents[in_long], scores[in_long]
-        self.long_scores = np.zeros((blocks * BLOCK_DOCUMENTS, is_long.sum()), scores.dtype)
-        self.long_scores[holders, lists] = held
-        self.unit = 2.0 ** (np.frexp(self.long_scores.sum(axis=1, dtype=float).max())[1] - 15)
+        lists, held = owners(lengths[is_long]), scores[in_long]
+        masses = np.bincount(documents[in_long], held, blocks * BLOCK_DOCUMENTS).astype(float)
+        self.documents = np.argsort(-masses)
+        self.masses, self.rising_masses = masses[self.documents], np.sort(masses)
+        places = np.argsort(self.documents).astype(np.int32)[documents]
+
+        self.long_scores = np.zeros((len(masses), is_long.sum()), scores.dtype)
+        self.long_scores[holders := places[in_long], lists] = held
+        self.unit = 2.0 ** (np.frexp(self.masses[0])[1] - 15)
         self.long_bounds = np.zeros(self.long_scores.shape[::-1], np.uint16)
         self.long_bounds[lists, holders] = np.ceil(held / self.unit)
         by_block = self.long_bounds.reshape(-1, blocks, BLOCK_DOCUMENTS)
         self.block_maxima = by_block.max(axis=2) * self.unit
         self.list_maxima = self.block_maxima.max(axis=1)
 
-        short_lengths = np.where(is_long, 0, lengths)
-        self.short_documents = _ByteRuns(documents[~in_long], short_lengths)
-        self.short_scores = _ByteRuns(scores[~in_long], short_lengths)
+        self.short_lists = _ShortLists(lengths * ~is_long, places[~in_long], scores[~in_long])
         self.evaluated = 0
 
     def top(self, lists: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -79,35 +94,45 @@ class ShardIndex:
         Equal scores rank by document. A document in none of the lists is never returned.
         """
         numbers = self.long_number[lists]
-        short, long = lists[numbers < 0], numbers[numbers >= 0]
-        holders, held = self.short_documents.join(short), self.short_scores.join(short)
-        partial = np.bincount(holders, held, len(self.long_scores))
+        long = numbers[numbers >= 0]
+        partial = self.short_lists.sums(lists[numbers < 0], len(self.masses))
         threshold = max(threshold or self._opening_threshold(partial, long, k), _ABOVE_ZERO)
+        pivots, bounds = self._pivots(partial, long, threshold)
 
-        long = long[self.list_maxima[long].argsort()]
-        reach = self.list_maxima[long].cumsum()
-        lags = reach.searchsorted(_LAG_SHARE * threshold)
-        units = np.zeros(len(partial), np.uint16)
-        for number in long[lags:].tolist():
-            units += self.long_bounds[number]
-        leading = units * self.unit + partial
-
-        (pivots,) = (leading >= threshold - (reach[lags - 1] if lags else 0)).nonzero()
-        block_reach = self.block_maxima[long[:lags]].sum(axis=0)
-        bounds = leading[pivots] + block_reach[pivots // BLOCK_DOCUMENTS]
         best, best_scores, run = _NO_DOCUMENTS, _NO_SCORES, max(k, _FIRST_RUN)
         while len(passed := (bounds >= threshold).nonzero()[0]):
             taken, later = pivots[passed[:run]], passed[run:]
             scores = self._evaluate(taken, partial, long)
-            if (hits := scores >= threshold).any():
-                best = np.concatenate([best, taken[hits]])
+            if len(hits := (scores >= threshold).nonzero()[0]):
+                best = np.concatenate([best, self.documents[taken[hits]]])
                 best_scores = np.concatenate([best_scores, scores[hits]])
-                order = (-best_scores).argsort(kind="stable")[:k]
+                order = np.lexsort([best, -best_scores])[:k]
                 best, best_scores = best[order], best_scores[order]
                 threshold = best_scores[-1] if len(best) == k else threshold
             pivots, bounds, run = pivots[later], bounds[later], 2 * run
         return best, best_scores
 
+    def _pivots(
+        self, partial: np.ndarray, long: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pivots by the lists' maxima, and their tighter bounds by the blocks' maxima."""
+        long = long[self.list_maxima[long].argsort()]
+        reaches = self.list_maxima[long].cumsum()
+        lags = reaches.searchsorted(_LAG_SHARE * threshold)
+        lagging, leading, reach = long[:lags], long[lags:], reaches[lags - 1] if lags else 0.0
+
+        heavy = len(partial) - self.rising_masses.searchsorted(_LIGHT_SHARE * threshold)
+        ceilings = partial + self.masses
+        units = np.add.reduce(self.long_bounds[leading, :heavy], dtype=np.uint16)
+        ceilings[:heavy] = units * self.unit + reach + partial[:heavy]
+        (pivots,) = (ceilings >= threshold).nonzero()
+
+        bounds = ceilings[pivots]
+        if checked := pivots.searchsorted(heavy):
+            block_reaches = np.add.reduce(self.block_maxima[lagging])
+            bounds[:checked] += block_reaches[pivots[:checked] // BLOCK_DOCUMENTS] - reach
+        return pivots, bounds
+
     def _evaluate(self, documents: np.ndarray, partial: np.ndarray, long: np.ndarray) -> np.ndarray:
         """Move the long lists to some documents, to complete their scores from the short ones."""
         self.evaluated += len(documents)
