@@ -82,6 +82,17 @@ def test_a_stopped_run_resumes_and_changed_input_starts_it_over(spark, exports,
     assert attempt(trees=6)[0] == ["train", "evaluate"]
 
 
+def test_a_mixed_column_and_a_cut_short_header_lose_no_loan(spark, tmp_path):
+    statuses, postcodes = ["Fully Paid", "Charged Off"] * 10, [*range(1000, 1019), "SW1A"]
+    loans = [f"{csv_line(loan_status=status)},{code}" for status, code in zip(statuses, postcodes)]
+    # The second header is cut short for the test.
+    lines = [f"{HEADER},postcode", *loans[:10], HEADER[:-30], *loans[10:]]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    _, summary = watched_run(spark, tmp_path / "export.csv", tmp_path / "output")
+    assert (summary.skipped, summary.rejected, summary.accepted) == (1, 1, 20)
+    assert summary.train_rows + summary.test_rows == 20
+
+
 def test_the_commands_chain_from_exports_to_scores(spark, exports, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 

@@ -3,10 +3,13 @@
 from functools import partial
 from pathlib import Path
 
-from creditloom.jobs.retraining import retrain_if_needed
+from creditloom.jobs.retraining import RetrainingPolicy, read_signals, retrain_if_needed
 from creditloom.models.estimators import random_forest
 from creditloom.models.registry import ModelRegistry, model_in_use
 from creditloom.models.risk_model import RiskModel
+from creditloom.operators.selection import labelled_cohort
+from creditloom.plans.monitoring import monthly_stability_index
+from creditloom.sources.tables import read_tables
 from tests.support import PLAIN_LOAN, loans_like, table, utc
 
 
@@ -67,6 +70,15 @@ def test_the_loop_retrains_on_change_and_promotes_only_a_better_model(spark, tmp
     assert history(outcomes[:-1], drifted)[-1] == third
 
 
+def test_the_loop_sees_all_drift_that_the_monthly_report_shows(spark, large_book):
+    loans, applications = read_tables(spark, large_book, "loans", "loan_applications")
+    cohort = labelled_cohort(loans)
+    signals = read_signals(cohort, cohort, applications, RetrainingPolicy())
+    report = monthly_stability_index(spark, large_book).filter("month = '2024-12-01' AND psi > 0.1")
+    assert signals.drift_month == "2024-12" and len(signals.drifted_columns) == 5
+    assert signals.drifted_columns == sorted(row.column_name for row in report.collect())
+
+
 def test_a_version_with_a_torn_decision_is_not_deployed(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     Path(registry.model_dir(1)).mkdir()
