@@ -102,6 +102,21 @@ def test_level_alerts_are_the_same_when_known_levels_are_too_many_to_broadcast(
     assert_same_rows(streams.stream_unseen_levels(spark, awkward_book), expected)
 
 
+def test_a_late_correction_withdraws_a_first_default(spark, tmp_path):
+    late, current = "Late (16-30 days)", "Current"
+    waves = [[("02", late), ("03", late), ("04", late)], [("03", current)], [("02", None)]]
+    for wave, reports in enumerate(waves):
+        rows = [
+            {"update_id": 10 * wave + i, "loan_id": 1, "loan_status": status}
+            | {"effective_at": utc(f"2024-{month}-01")}
+            for i, (month, status) in enumerate(reports)
+        ]
+        land_file(tmp_path, "loan_updates", rows)
+        labels = streams.stream_loan_labels(spark, str(tmp_path), str(tmp_path / "output"))
+    assert column_values(labels, "updates") == [3]
+    assert column_values(labels, "first_default_at") == [utc("2024-04-01")]
+
+
 def test_sharding_changes_no_match(spark, awkward_book, tmp_path):
     batch_files = {"pd_estimates": 2, "loan_updates": 1}
     arriving = (stream_table(spark, awkward_book, *named) for named in batch_files.items())
