@@ -38,9 +38,11 @@ _WAVE_GROWTH = 8
 _WAVES = 10
 _INDEX = "index"
 _SHARDS = (
-    "shard long, wave int, ids array<long>, sizes array<int>, terms array<string>, "
-    "lengths array<int>, members binary, frequencies binary"
+    "shard long, wave int, ids array<long>, sizes array<int>, "
+    "lexicon binary, members binary, frequencies binary"
 )
+# A shard's terms are stored in Arrow's own format, so that the JVM only copies their bytes.
+_LEXICON = pa.schema({"term": pa.string(), "length": pa.int32()})
 _HITS = "block long, member int, query_id long, doc_id long, score double"
 
 
@@ -71,9 +73,9 @@ class SearchIndex:
 
         Returns ``query_id``, ``rank``, ``doc_id`` and ``score``. Each distinct term of a query
         counts once, with idf = ln(1 + (N - df + 0.5) / (df + 0.5)), and its part of the score is
-        kept in single precision. Equal scores rank by id, null last. A document that
-        shares no term with the query is not a hit, so a null or empty query has none. Each of a
-        repeated query's rows is answered.
+        kept in single precision. Equal scores rank by id, null last. A document that shares no term
+        with the query is not a hit, so a null or empty query has none. Each of a repeated query's
+        rows is answered.
 
         Queries meet the shards in blocks, so the work is at worst queries times documents.
         """
@@ -103,18 +105,17 @@ class SearchIndex:
     def _query_blocks(self, texts: DataFrame, postings: int) -> DataFrame:
         """Invert the queries as documents are, and give each block's terms their ``weights``."""
         blocks = materialize(texts.mapInArrow(partial(_invert, postings), _SHARDS))
-        blocks = blocks.select(F.col("shard").alias("block"), "ids", "terms", "lengths", "members")
-
-        holders = F.sum("lengths")
+        holders = F.sum("length")
         idf = F.log1p((self.documents - holders + 0.5) / (holders + 0.5))
-        lists = self.shards.select(F.inline(F.arrays_zip("terms", "lengths")))
+        statistics = _terms(self.shards).groupBy("term").agg(idf.alias("idf"))
         weights = (
-            blocks.select("block", F.posexplode("terms").alias("term", "terms"))
-            .join(lists.groupBy("terms").agg(idf.alias("idf")).hint("merge"), "terms")
-            .groupBy("block")
-            .agg(F.collect_list(F.struct("term", "idf")).alias("weights"))
+            _terms(blocks)
+            .join(statistics.hint("merge"), "term")
+            .groupBy("shard")
+            .agg(F.collect_list(F.struct("place", "idf")).alias("weights"))
         )
-        return materialize(blocks.join(weights.hint("merge"), "block"))
+        weighted = blocks.join(weights.hint("merge"), "shard").withColumnRenamed("shard", "block")
+        return materialize(weighted.select("block", "ids", "lexicon", "members", "weights"))
 
 
 def build_index(
@@ -148,6 +149,23 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).cast("long").alias("id"), whole_text().alias("text"))
 
 
+def _terms(shards: DataFrame) -> DataFrame:
+    """A row per shard and ``term``, with its ``place`` in the lexicon and its list's ``length``."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            lexicon = _lexicon(row)
+            shard, places = pa.repeat(row["shard"], len(lexicon)), pa.array(np.arange(len(lexicon)))
+            yield lexicon.append_column("shard", shard).append_column("place", places)
+
+    schema = "term string, length int, shard long, place long"
+    return shards.select("shard", "lexicon").mapInArrow(unpack, schema)
+
+
+def _lexicon(row: pa.StructScalar) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(row["lexicon"].as_buffer(), _LEXICON)
+
+
 def _each_with_each(shards: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every block of queries beside every shard. Tasks read both from storage, unshuffled."""
     packed = blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
@@ -203,19 +221,17 @@ def _shard_row(parts: list[_Bags], number: int) -> pa.RecordBatch:
     frequencies = np.concatenate([part.counts.values for part in parts])[by_term]
 
     partition = TaskContext.get().partitionId()
-    lists = {
-        "ids": ids.take(by_id),
-        "sizes": np.concatenate([part.sizes for part in parts])[by_id],
-        "terms": merged.dictionary,
-        "lengths": np.bincount(terms).astype(np.int32),
-    }
+    sizes = np.concatenate([part.sizes for part in parts])
+    lexicon = pa.record_batch([merged.dictionary, np.bincount(terms)], schema=_LEXICON)
     # Every eighth shard is searched a wave before the others, every eighth of those earlier still.
     wave = sum((partition + number) % _WAVE_GROWTH**power > 0 for power in range(_WAVES))
     return pa.record_batch(
         {
             "shard": [partition << 32 | number],
             "wave": pa.array([wave], pa.int32()),
-            **{name: to_lists(values, [len(values)]) for name, values in lists.items()},
+            "ids": to_lists(ids.take(by_id), [len(ids)]),
+            "sizes": to_lists(sizes[by_id], [len(ids)]),
+            "lexicon": [lexicon.serialize().to_pybytes()],
             "members": [members[by_term].tobytes()],
             "frequencies": [frequencies.tobytes()],
         }
@@ -232,7 +248,7 @@ def _search_pairs(
 
 def _postings(row: pa.StructScalar, column: str, chosen: np.ndarray) -> np.ndarray:
     """A row's packed column, for the terms marked in ``chosen``; its size tells its type."""
-    wanted, packed = chosen.repeat(to_numpy(row["lengths"].values)), row[column].as_buffer()
+    wanted, packed = chosen.repeat(to_numpy(_lexicon(row)["length"])), row[column].as_buffer()
     return np.frombuffer(packed, f"u{packed.size // len(wanted) if packed.size else 1}")[wanted]
 
 
@@ -241,7 +257,7 @@ def _scored_index(
 ) -> ShardIndex:
     """The index of the shard's terms that are asked for; the others have an ``idf`` of 0."""
     asked, sizes = idf > 0, to_numpy(shard["sizes"].values)
-    list_lengths = to_numpy(shard["lengths"].values)[asked]
+    list_lengths = to_numpy(_lexicon(shard)["length"])[asked]
     members, frequencies = (_postings(shard, name, asked) for name in ("members", "frequencies"))
     scores = (bm25.k1 * (1 - bm25.b + bm25.b * sizes / mean_size))[members]
     scores += frequencies
@@ -255,16 +271,17 @@ def _search_shard(
     shard: pa.StructScalar, block: pa.StructScalar, k: int, bm25: Bm25, mean_size: float
 ) -> pa.RecordBatch:
     """The hits in one shard for each query of one block."""
-    in_shard = to_numpy(pc.index_in(block["terms"].values, shard["terms"].values).fill_null(-1))
+    asked, terms = _lexicon(block), _lexicon(shard)["term"]
+    in_shard = to_numpy(pc.index_in(asked["term"], terms).fill_null(-1))
     shared = in_shard >= 0
     weighed, weights = map(to_numpy, block["weights"].values.flatten())
-    idf = np.zeros(len(shard["terms"]))
+    idf = np.zeros(len(terms))
     idf[in_shard[weighed[shared[weighed]]]] = weights[shared[weighed]]
     index = _scored_index(shard, idf, bm25, mean_size)
 
     query_ids, askers = block["ids"].values, _postings(block, "members", shared)
     list_numbers = (np.cumsum(idf > 0) - 1)[in_shard[shared]]
-    lists = list_numbers.repeat(to_numpy(block["lengths"].values)[shared])
+    lists = list_numbers.repeat(to_numpy(asked["length"])[shared])
     lists = lists[askers.argsort(kind="stable")]
     edges = offsets(np.bincount(askers, minlength=len(query_ids))).tolist()
     thresholds = np.zeros(len(query_ids))
