@@ -26,7 +26,7 @@ class Architecture(NamedTuple):
     """The sizes of the network, and of the windows that slide over a text.
 
     Each window scores its last ``stride`` positions, so after the start of a text every token has
-    from ``window - stride + 1`` to ``window`` tokens of context.
+    from ``window - stride + 1`` to ``window`` tokens of context. ``embedding`` must be even.
     """
 
     window: int = 32
@@ -115,6 +115,15 @@ def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.mT @ right).sum(axis=0)
 
 
+def _sum_by_id(vectors: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
+    """Add up each id's vectors. Seen as complex numbers, their entries are added two at a time."""
+    pairs = vectors.view(np.result_type(vectors, 1j))
+    sums = np.zeros((size, pairs.shape[-1]), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(ids, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return sums.view(vectors.dtype)
+
+
 def _forward(parameters: Parameters, inputs: np.ndarray, stride: int) -> _Pass:
     """The key and value projections are folded into their neighbours, so the context needs none.
 
@@ -179,12 +188,10 @@ def loss_gradients(parameters: Parameters, windows: Windows) -> Parameters:
     d_context += d_scores.mT @ probes
     d_context[:, -stride:] += d_probes @ (key @ query.T)
     d_context[:, -stride:] += d_logits @ parameters["own_output"].T.copy()
-    d_table, cells = np.zeros_like(table), np.arange(table.size).reshape(table.shape)
-    np.add.at(d_table.ravel(), cells.take(inputs, axis=0).ravel(), d_context.ravel())
 
     distances = _distances(stride, inputs.shape[1]).clip(0).ravel()
     sums = {
-        "embedding": d_table,
+        "embedding": _sum_by_id(d_context, inputs, len(table)),
         "query": d_folded_query @ key,
         "key": d_folded_query.T @ query,
         "value": d_folded_output @ head_output.T,

@@ -21,8 +21,8 @@ from creditloom.llm.arrays import (
     chunks,
     from_lists,
     offsets,
-    ranges,
     run_sums,
+    to_lists,
     to_numpy,
 )
 from creditloom.llm.attention import (
@@ -37,7 +37,7 @@ from creditloom.llm.batches import CHUNK_BYTES, annotate, lengths
 from creditloom.llm.bpe import Tokenizer
 from creditloom.llm.documents import whole_text
 from creditloom.llm.learning import Parameters, bounded_sample
-from creditloom.llm.tokens import Tokens
+from creditloom.llm.tokens import Tokens, places_in
 from creditloom.llm.word_counts import (
     COMMON_TOKENS,
     LOOKUP_SCHEMA,
@@ -49,6 +49,7 @@ from creditloom.llm.word_counts import (
 
 _CONTEXT_SUBWORDS = 512
 _CLUSTER_PASSES = 12
+_SPELLED_WORDS = 2**22
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,23 @@ class NetworkTraining:
     seed: int = 42
 
 
+class Speller(NamedTuple):
+    """A tokenizer, with the ``spellings`` of the frequent ``words`` worked out once for all."""
+
+    tokenizer: Tokenizer
+    words: pa.Array
+    spellings: pa.ListArray
+
+    @classmethod
+    def knowing(cls, tokenizer: Tokenizer, words: pa.Array) -> "Speller":
+        """A speller that looks these words up, and merges any others from their bytes."""
+        return cls(tokenizer, words, to_lists(*_spell_vocabulary(tokenizer, words)))
+
+
 class Subwords(NamedTuple):
     """For each subword id: its input id, its class, and its natural log-probability in that."""
 
-    tokenizer: Tokenizer
+    speller: Speller
     inputs: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
@@ -115,7 +129,7 @@ class LanguageModel:
 
         def kernel(texts: pa.Array) -> list[np.ndarray | pa.Array]:
             tokens = corpus_tokens(texts)
-            ids, sizes = spell(network.subwords.tokenizer, tokens)
+            ids, sizes = spell(network.subwords.speller, tokens)
             return [*common.look_up(tokens), network.log10_probabilities(ids, sizes)]
 
         schema = f"{LOOKUP_SCHEMA}, score double"
@@ -135,9 +149,10 @@ def fit_language_model(
     frequencies = _subword_counts(counts, tokenizer) + SMOOTHING
     texts = docs.select(whole_text().alias("text"))
     sample = bounded_sample(texts, F.col("text"), training.warm_texts, counts.texts).toArrow()
-    ids, sizes = spell(tokenizer, corpus_tokens(sample["text"].combine_chunks()))
+    speller = Speller.knowing(tokenizer, counts.common(_SPELLED_WORDS).tokens)
+    ids, sizes = spell(speller, corpus_tokens(sample["text"].combine_chunks()))
 
-    subwords = _describe_subwords(tokenizer, frequencies, ids, training)
+    subwords = _describe_subwords(speller, frequencies, ids, training)
     class_shares = np.bincount(subwords.classes, frequencies) / frequencies.sum()
     start = initial_parameters(subwords.inputs.max() + 1, class_shares, shape, training.seed)
     windows = subwords.windows(ids, sizes, shape)
@@ -145,11 +160,15 @@ def fit_language_model(
     return LanguageModel(_train_everywhere(Network(subwords, shape, warm), texts, training), counts)
 
 
-def spell(tokenizer: Tokenizer, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+def spell(speller: Speller, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Each text as a run of subword ids: every word after one space, then an id for the end."""
-    ids, sizes = _spell_vocabulary(tokenizer, tokens.vocabulary)
-    starts, sizes = offsets(sizes)[tokens.ids], sizes[tokens.ids]
-    return ids[ranges(starts, sizes)], run_sums(sizes, tokens.sizes)
+    places = places_in(speller.words, tokens.vocabulary)
+    is_new = places < 0
+    spelled = to_lists(*_spell_vocabulary(speller.tokenizer, tokens.vocabulary.filter(is_new)))
+    places[is_new] = len(speller.words) + np.arange(len(spelled))
+    spellings = pa.concat_arrays([speller.spellings, spelled]).take(places)
+    ids, sizes = from_lists(spellings.take(tokens.ids))
+    return to_numpy(ids), run_sums(sizes, tokens.sizes)
 
 
 def _spell_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,14 +194,14 @@ def _subword_counts(counts: WordCounts, tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _describe_subwords(
-    tokenizer: Tokenizer, frequencies: np.ndarray, sample: np.ndarray, training: NetworkTraining
+    speller: Speller, frequencies: np.ndarray, sample: np.ndarray, training: NetworkTraining
 ) -> Subwords:
     ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
     classes = _cluster(ranks, sample, training.shape.classes)
     own = training.own_embeddings
     inputs = 1 + np.where(ranks < own, ranks, own + classes)
     log_shares = np.log(frequencies / np.bincount(classes, frequencies)[classes])
-    return Subwords(tokenizer, inputs.astype(np.int32), classes.astype(np.int32), log_shares)
+    return Subwords(speller, inputs.astype(np.int32), classes.astype(np.int32), log_shares)
 
 
 def _cluster(ranks: np.ndarray, sample: np.ndarray, n_classes: int) -> np.ndarray:
@@ -210,7 +229,7 @@ def _train_everywhere(network: Network, texts: DataFrame, training: NetworkTrain
         trained, seen = start, 0
         for batch in batches:
             for chunk in chunks(lengths(batch["text"]), CHUNK_BYTES):
-                ids, sizes = spell(subwords.tokenizer, corpus_tokens(batch["text"][chunk]))
+                ids, sizes = spell(subwords.speller, corpus_tokens(batch["text"][chunk]))
                 windows = subwords.windows(ids, sizes, shape)
                 trained = train(trained, windows, training.rate, training.seed)
                 seen += len(ids)

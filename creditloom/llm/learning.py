@@ -36,9 +36,12 @@ class Adam:
         rate *= (1 - 0.99**self.taken) ** 0.5 / (1 - 0.9**self.taken)
         for name, gradient in gradients.items():
             mean, square = self.means[name], self.squares[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            self.parameters[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            # Both are kept as decayed sums; their factors 0.1 and sqrt(0.01) would cancel.
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += gradient * gradient
+            self.parameters[name] -= rate * mean / (np.sqrt(square) + 1e-7)
 
 
 def bounded_sample(rows: DataFrame, identity: Column, limit: int, total: int) -> DataFrame:

@@ -46,6 +46,17 @@ def split_terms(texts: pa.Array) -> Tokens:
     return split_words(pa.Array.from_buffers(lowered.type, len(lowered), [validity, edges, spaced]))
 
 
+def places_in(table: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Where each entry of a vocabulary is in a table of distinct strings, or -1.
+
+    The vocabulary is what gets hashed, as it is the smaller of the two.
+    """
+    entries = pc.index_in(table, vocabulary)
+    places = np.full(len(vocabulary), -1)
+    places[to_numpy(entries.drop_null())] = np.flatnonzero(to_numpy(entries.is_valid()))
+    return places
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     encoded = to_numpy(strings.cast(pa.large_binary()))

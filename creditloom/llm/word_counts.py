@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import chunks, offsets, run_sums, to_lists, to_numpy
 from creditloom.llm.batches import lengths
 from creditloom.llm.documents import whole_text
-from creditloom.llm.tokens import Tokens, split_words
+from creditloom.llm.tokens import Tokens, places_in, split_words
 from creditloom.sources.workspace import materialize
 
 # No word is empty, so the end of a text cannot be mistaken for one.
@@ -46,8 +46,8 @@ class CommonTokens(NamedTuple):
     def look_up(self, tokens: Tokens) -> list[np.ndarray | pa.Array]:
         """The columns of ``LOOKUP_SCHEMA``: common tokens are summed, and the others listed."""
         vocabulary, ids, sizes = tokens
-        logs = self.log_counts.take(pc.index_in(vocabulary, self.tokens))
-        is_rare = to_numpy(logs.is_null())[ids]
+        places = places_in(self.tokens, vocabulary)
+        logs, is_rare = self.log_counts.take(pa.array(places, mask=places < 0)), (places < 0)[ids]
         n_rare = run_sums(is_rare, sizes, np.int64)
         common_sum = run_sums(to_numpy(logs.fill_null(0))[ids], sizes)
         return [sizes, sizes - n_rare, common_sum, to_lists(vocabulary.take(ids[is_rare]), n_rare)]
