@@ -36,7 +36,7 @@ from creditloom.llm.attention import (
 from creditloom.llm.batches import CHUNK_BYTES, annotate, lengths
 from creditloom.llm.bpe import Tokenizer
 from creditloom.llm.documents import whole_text
-from creditloom.llm.learning import Parameters, bounded_sample
+from creditloom.llm.learning import Parameters, sample_texts
 from creditloom.llm.tokens import Tokens, places_in
 from creditloom.llm.word_counts import (
     COMMON_TOKENS,
@@ -56,15 +56,16 @@ _SPELLED_WORDS = 2**22
 class NetworkTraining:
     """How the network is trained.
 
-    It warms up for ``warm_steps`` on a sample of at most ``warm_texts``, which also sorts the
-    subwords into classes. Then every partition of the corpus trains a copy on all of its texts,
-    and the copies are averaged. The ``own_embeddings`` most frequent subwords have an embedding
-    each, and the others share their class's.
+    It warms up for ``warm_steps`` on a sample of at most ``warm_texts`` and ``warm_bytes``, which
+    also sorts the subwords into classes. Then every partition of the corpus trains a copy on all
+    of its texts, and the copies are averaged. The ``own_embeddings`` most frequent subwords have an
+    embedding each, and the others share their class's.
     """
 
     shape: Architecture = Architecture()
     own_embeddings: int = 2048
     warm_texts: int = 1000
+    warm_bytes: int = 16 * 2**20
     warm_steps: int = 400
     warm_rate: float = 0.03
     rate: float = 0.01
@@ -148,9 +149,9 @@ def fit_language_model(
     shape, counts = training.shape, count_words(docs)
     frequencies = _subword_counts(counts, tokenizer) + SMOOTHING
     texts = docs.select(whole_text().alias("text"))
-    sample = bounded_sample(texts, F.col("text"), training.warm_texts, counts.texts).toArrow()
+    sample = sample_texts(docs, counts.texts, training.warm_texts, training.warm_bytes)
     speller = Speller.knowing(tokenizer, counts.common(_SPELLED_WORDS).tokens)
-    ids, sizes = spell(speller, corpus_tokens(sample["text"].combine_chunks()))
+    ids, sizes = spell(speller, corpus_tokens(sample))
 
     subwords = _describe_subwords(speller, frequencies, ids, training)
     class_shares = np.bincount(subwords.classes, frequencies) / frequencies.sum()

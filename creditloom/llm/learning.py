@@ -1,4 +1,4 @@
-"""What the trained operators share: a bounded training sample, and an optimiser."""
+"""What the trained operators share: samples bounded in rows and in bytes, and an optimiser."""
 
 from collections.abc import Callable, Mapping
 
@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import SparseRows, from_lists, to_lists, to_numpy
 from creditloom.llm.batches import annotate
+from creditloom.llm.documents import whole_text
+from creditloom.sources.tables import small_table
 from creditloom.sources.workspace import materialize
 
 Parameters = dict[str, np.ndarray]
 
+LABELLED_BYTES = 128 * 2**20
+
 _DRAWS = 2**40
 
 
@@ -44,14 +48,15 @@ class Adam:
             self.parameters[name] -= rate * mean / (np.sqrt(square) + 1e-7)
 
 
-def bounded_sample(rows: DataFrame, identity: Column, limit: int, total: int) -> DataFrame:
-    """At most ``limit`` distinct rows out of ``total``: those whose ``identity`` hashes lowest.
+def sample_texts(docs: DataFrame, total: int, max_rows: int, max_bytes: int) -> pa.Array:
+    """A repeatable sample of the distinct whole texts of ``docs``, which has ``total`` rows.
 
-    Rows are thinned where they lie, so only about twice the limit are ever sorted.
+    It holds at most ``max_rows`` texts and ``max_bytes`` bytes. A null text counts as empty.
     """
-    draw = F.pmod(F.xxhash64(identity, F.lit("sample")), F.lit(_DRAWS))
-    likely = rows.filter(draw < min(1.0, (2 * limit + 50) / max(total, 1)) * _DRAWS)
-    return likely.distinct().orderBy(draw).limit(limit)
+    likely = _likely_draws(docs.select(whole_text().alias("text")), "text", max_rows, total)
+    chosen = _lowest_draws(likely.distinct(), "text", max_rows, max_bytes).toArrow()
+    ordered = chosen.sort_by([("draw", "ascending"), ("text", "ascending")])
+    return ordered["text"][:max_rows].combine_chunks()
 
 
 def training_examples(
@@ -60,15 +65,18 @@ def training_examples(
     featurise: Callable[..., SparseRows],
     inputs: list[Column],
     max_rows: int,
+    max_bytes: int = LABELLED_BYTES,
 ) -> tuple[SparseRows, np.ndarray]:
     """The features and labels of at most ``max_rows`` labelled documents, in a repeatable order.
 
+    The first of ``inputs`` is the text, of which the examples hold at most ``max_bytes`` together.
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. An id counts
     once, with its highest label, and so do exact copies. Features are computed on the executors.
     """
     known = labels.select("doc_id", "label").dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = materialize(bounded_sample(known, F.col("doc_id"), max_rows, known.count()))
+    likely = _likely_draws(known, "doc_id", max_rows, known.count())
+    chosen = materialize(likely.orderBy("draw", "doc_id").limit(max_rows))
 
     names = [f"input_{i}" for i in range(len(inputs))]
     packed = F.struct(*(value.alias(name) for value, name in zip(inputs, names)))
@@ -77,8 +85,9 @@ def training_examples(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("inputs").alias("inputs"))
-        .select("label", F.xxhash64("inputs", "label").alias("content"), "inputs.*")
+        .select("label", F.xxhash64("inputs", "label").alias("draw"), "inputs.*")
     )
+    examples = _lowest_draws(examples, names[0], max_rows, max_bytes)
 
     def kernel(*arrays: pa.Array) -> list[pa.Array]:
         sizes, columns, values = featurise(*arrays)
@@ -86,7 +95,33 @@ def training_examples(
 
     schema = "columns array<int>, values array<float>"
     table = annotate(examples, kernel, schema, *map(F.col, names)).drop(*names).toArrow()
-    table = table.take(np.unique(table["content"].to_numpy(), return_index=True)[1])
+    table = table.take(np.unique(table["draw"].to_numpy(), return_index=True)[1])
     columns, sizes = from_lists(table["columns"].combine_chunks())
     values, _ = from_lists(table["values"].combine_chunks())
     return SparseRows(sizes, to_numpy(columns), to_numpy(values)), table["label"].to_numpy()
+
+
+def _likely_draws(rows: DataFrame, identity: str, limit: int, total: int) -> DataFrame:
+    """Add a ``draw`` that depends on ``identity``, and keep about twice the ``limit`` lowest.
+
+    Rows are thinned where they lie, so no more than those are ever shuffled or sorted.
+    """
+    draw = F.pmod(F.xxhash64(identity, F.lit("sample")), F.lit(_DRAWS))
+    share = min(1.0, (2 * limit + 50) / max(total, 1))
+    return rows.withColumn("draw", draw).filter(F.col("draw") < share * _DRAWS)
+
+
+def _lowest_draws(rows: DataFrame, text: str, limit: int, max_bytes: int) -> DataFrame:
+    """The rows of the ``limit`` lowest draws, passing over those whose ``text`` no longer fits.
+
+    The choice is made on sizes alone, so the texts that it leaves out never meet in one place.
+    """
+    stored = materialize(rows)
+    sizes = stored.groupBy("draw").agg(F.sum(F.octet_length(text)))
+    chosen, room = [], max_bytes
+    for draw, size in sizes.orderBy("draw").take(limit):
+        if size <= room:
+            chosen.append((draw,))
+            room -= size
+    wanted = small_table(rows.sparkSession, chosen, "draw long")
+    return stored.join(F.broadcast(wanted), "draw", "left_semi")

@@ -29,7 +29,7 @@ from creditloom.llm.arrays import (
 )
 from creditloom.llm.batches import annotate
 from creditloom.llm.documents import whole_text
-from creditloom.llm.learning import Adam, bounded_sample
+from creditloom.llm.learning import Adam, sample_texts
 from creditloom.llm.licence_notices import NEAR_MISSES, NOTICES
 from creditloom.llm.tokens import split_terms
 
@@ -49,10 +49,11 @@ class LicenceTraining:
     """How the classifier is fitted.
 
     Each notice gives ``variants`` examples. The unknown class gets at most ``max_paragraphs``
-    from a sample of at most ``max_documents``.
+    from a sample of at most ``max_documents`` and ``max_bytes``.
     """
 
     max_documents: int = 300
+    max_bytes: int = 16 * 2**20
     max_paragraphs: int = 2000
     variants: int = 40
     steps: int = 150
@@ -154,9 +155,8 @@ def fit_licence_classifier(
     training: LicenceTraining = LicenceTraining(),
 ) -> LicenceClassifier:
     """Learn to tell the families of ``notices`` from the ordinary paragraphs of ``docs``."""
-    texts = docs.select(whole_text().alias("text"))
-    sample = bounded_sample(texts, F.col("text"), training.max_documents, docs.count())
-    paragraphs = (part for row in sample.collect() for part in row.text.split(separator))
+    sample = sample_texts(docs, docs.count(), training.max_documents, training.max_bytes)
+    paragraphs = (part for text in sample.to_pylist() for part in text.split(separator))
     distinct = list(dict.fromkeys(paragraphs))
     return fit_on_paragraphs(distinct[: training.max_paragraphs], notices, training)
 

@@ -19,7 +19,7 @@ from creditloom.functions.columns import column
 from creditloom.llm.arrays import SparseRows, from_lists, owners, run_sums, scramble, to_numpy
 from creditloom.llm.batches import annotate
 from creditloom.llm.documents import whole_text
-from creditloom.llm.learning import Adam, Parameters, sigmoid, training_examples
+from creditloom.llm.learning import LABELLED_BYTES, Adam, Parameters, sigmoid, training_examples
 from creditloom.llm.tokens import Tokens, hash_strings, matches, split_words
 
 WORD_BUCKETS = 2**15
@@ -36,9 +36,13 @@ _STATISTIC_SCALE = 4.0
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """How the machine is fitted. ``max_rows`` bounds the labelled documents that it learns from."""
+    """How the machine is fitted.
+
+    ``max_rows`` and ``max_bytes`` bound the labelled documents that it learns from.
+    """
 
     max_rows: int = 10_000
+    max_bytes: int = LABELLED_BYTES
     rank: int = 8
     steps: int = 400
     batch_rows: int = 64
@@ -82,7 +86,7 @@ def fit_quality_model(
     """
     marked = labels.select("doc_id", (column(label).cast("int") > 0).cast("int").alias("label"))
     features, targets = training_examples(
-        docs, marked, quality_features, _inputs(metadata), training.max_rows
+        docs, marked, quality_features, _inputs(metadata), training.max_rows, training.max_bytes
     )
     return QualityModel(fit_machine(features, targets, _WIDTH, training), tuple(metadata))
 

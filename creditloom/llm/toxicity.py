@@ -17,7 +17,7 @@ from creditloom.functions.columns import column
 from creditloom.llm.arrays import SparseRows, owners, run_sums, scramble, to_lists
 from creditloom.llm.batches import annotate
 from creditloom.llm.documents import whole_text
-from creditloom.llm.learning import Adam, Parameters, sigmoid, training_examples
+from creditloom.llm.learning import LABELLED_BYTES, Adam, Parameters, sigmoid, training_examples
 from creditloom.llm.tokens import hash_strings, split_terms
 
 GRADES = ("none", "mild", "strong", "severe")
@@ -27,7 +27,7 @@ STEM_CHARS = 5
 
 @dataclass(frozen=True)
 class SeverityTraining:
-    """How the regression is fitted. ``max_rows`` bounds the labelled documents it learns from.
+    """How the regression is fitted, on at most ``max_rows`` and ``max_bytes`` of labelled texts.
 
     A feature is a candidate if its excess in toxic documents has a log-likelihood ratio of at least
     ``min_evidence``. ``penalty`` is the lasso penalty on a weight, against the summed loss. Each
@@ -36,6 +36,7 @@ class SeverityTraining:
     """
 
     max_rows: int = 8_000
+    max_bytes: int = LABELLED_BYTES
     min_evidence: float = 3.5
     penalty: float = 1.5
     dropout: float = 0.5
@@ -92,7 +93,9 @@ def fit_severity_model(
     if grades < 2:
         raise ValueError("An ordinal scale needs at least two grades")
     marked = labels.select("doc_id", column(label).cast("int").alias("label"))
-    counts, marks = training_examples(docs, marked, term_counts, [whole_text()], training.max_rows)
+    counts, marks = training_examples(
+        docs, marked, term_counts, [whole_text()], training.max_rows, training.max_bytes
+    )
     return fit_severity(counts, marks.clip(0, grades - 1), graded, grades, training)
 
 
