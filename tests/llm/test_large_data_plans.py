@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from creditloom.llm import queries
 from creditloom.llm.bpe import encode_texts
@@ -22,7 +23,46 @@ def skewed_corpus(tmp_path_factory) -> str:
         return [corpus.prose(0), near_copy, corpus.prose(i)][i % 3]
 
     rows = [(i, f"{body(i)}\nSee all our pages") for i in range(300)]
-    return corpus.write_corpus(tmp_path_factory.mktemp("skewed"), rows)
+    labels = [(i, i % 2, int(i % 3 == 1)) for i in range(300)]
+    return corpus.write_corpus(tmp_path_factory.mktemp("skewed"), rows, labels)
+
+
+def lose_executors(spark) -> None:
+    """Discard all that a lost executor takes with it: shuffle output and cached blocks."""
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.simhash_groups,
+        queries.similar_documents,
+        queries.source_mix,
+        queries.quality_verdicts,
+        queries.quality_scores,
+        queries.deduplicated_lines,
+        queries.language_model_scores,
+    ],
+)
+def test_losing_every_executor_at_every_step_changes_no_row(
+    spark, skewed_corpus, monkeypatch, query
+):
+    expected = Counter(map(repr, query(spark, skewed_corpus).collect()))
+    checkpoint = DataFrame.checkpoint
+
+    def checkpoint_then_lose(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        lose_executors(spark)
+        return stored
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_then_lose)
+    result = query(spark, skewed_corpus)
+    for _ in range(2):
+        assert Counter(map(repr, result.collect())) == expected
+        lose_executors(spark)
 
 
 @pytest.mark.parametrize(
