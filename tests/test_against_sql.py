@@ -18,6 +18,12 @@ _BOOKS = {
 }
 
 
+def selected_names(request) -> list[str]:
+    """The queries whose tests this run includes, so that ``-k`` does not wait for the others."""
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    return sorted({test.callspec.params["name"] for test in tests})
+
+
 @pytest.fixture(scope="module", params=_BOOKS)
 def comparisons(request, spark):
     """Each query's comparison on one book. Several run at once, as none can fill the cores."""
@@ -31,7 +37,7 @@ def comparisons(request, spark):
             assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
 
     with session_settings(spark, _BOOKS[request.param]), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(compare, name) for name in statement_names()}
+        return {name: pool.submit(compare, name) for name in selected_names(request)}
 
 
 @pytest.mark.parametrize("name", statement_names())
