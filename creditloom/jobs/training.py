@@ -6,7 +6,8 @@ from fractions import Fraction
 from functools import partial
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
 from creditloom.jobs.features import without_text
@@ -18,10 +19,14 @@ from creditloom.operators.features import prepare, prepare_cohort
 from creditloom.operators.indicators import fold
 from creditloom.operators.joins import spread
 from creditloom.operators.metrics import evaluate_scores
-from creditloom.operators.selection import open_loans, select_columns
+from creditloom.operators.selection import is_complete, open_loans, select_columns
 from creditloom.operators.servicing import Period, with_period_outcome
 from creditloom.operators.splitting import TEST, TRAIN, Holdout, stratified_split
-from creditloom.operators.validation import require_trainable, split_by_completeness
+from creditloom.operators.validation import (
+    require_trainable,
+    require_trainable_schema,
+    split_by_completeness,
+)
 from creditloom.policy import LABEL, LOAN_KEY, STATUS
 from creditloom.sources.feature_file import read_feature_file
 from creditloom.sources.files import child
@@ -63,15 +68,18 @@ def train(
     estimator: Estimator | None = None,
     balanced: bool = True,
     max_fit_rows: int | None = None,
+    known_complete: bool = False,
 ) -> TrainingRun:
     """Check a feature table, split it 80/20 by class and fit the training part.
 
     The estimator defaults to the random forest. With ``balanced``, both classes weigh the same.
     A forest holds about 20 bytes per row and tree while it is fitted. ``max_fit_rows`` bounds that
     by fitting on a stratified sample of the training part; by default all of it is used.
+    ``known_complete`` says that incomplete rows were already removed, which saves a pass.
     """
+    gate = require_trainable_schema if known_complete else require_trainable
     # If both of these fail, it is the gate's refusal that is raised.
-    passes = (partial(require_trainable, features), partial(stratified_split, features))
+    passes = (partial(gate, features), partial(stratified_split, features))
     _, split = run_together(features.sparkSession, passes)
     inputs = len(model_features(features))
     for part in (TRAIN, TEST):
@@ -103,7 +111,7 @@ def train_on_loans(
     loans: DataFrame, output: str, estimator: Estimator | None = None
 ) -> TrainingRun:
     """Train straight from raw loans. The model equals one trained on their feature file."""
-    return train(*trainable_features(loans, output), estimator)
+    return train(*trainable_features(loans, output), estimator, known_complete=True)
 
 
 def saved_forest(loans: DataFrame, output: str) -> str:
@@ -127,15 +135,19 @@ def train_on_feature_file(
     such a row stops the run.
     """
     # The CSV is parsed once; the passes that follow read only the columns they need.
-    features = write_table(fold(read_feature_file(spark, features_path)), model_dir, _FEATURE_TABLE)
-    set_aside = 0
+    parsed, seen = fold(read_feature_file(spark, features_path)), Observation()
+    counted = parsed.observe(seen, F.count_if(~is_complete(parsed)).alias("incomplete"))
+    features = write_table(counted, model_dir, _FEATURE_TABLE)
+    set_aside = seen.get["incomplete"]
     if set_aside_incomplete:
         features, incomplete = split_by_completeness(features)
-        set_aside = write_table(incomplete, model_dir, "incomplete_rows").count()
+        write_table(incomplete if set_aside else incomplete.limit(0), model_dir, "incomplete_rows")
         log.info("Set aside %d rows that hold a null", set_aside)
+    elif set_aside:
+        require_trainable(features)
     has_encoder = FeatureEncoder.is_saved(spark, features_path)
     encoder = FeatureEncoder.load(spark, features_path) if has_encoder else None
-    run = train(features, encoder, estimator, max_fit_rows=max_fit_rows)
+    run = train(features, encoder, estimator, max_fit_rows=max_fit_rows, known_complete=True)
     run.save(model_dir)
     return replace(run, set_aside=set_aside)
 
@@ -172,6 +184,6 @@ def train_horizon_model(
     labelled = with_period_outcome(scorable, updates, horizon)
     features = select_columns(labelled, [*scorable.columns, LABEL])
     features = write_table(features, model_dir, _FEATURE_TABLE)
-    run = train(features, encoder, logistic_regression(), balanced=False)
+    run = train(features, encoder, logistic_regression(), balanced=False, known_complete=True)
     run.save(model_dir)
     return run

@@ -10,8 +10,8 @@ from pyspark.sql.types import LongType
 from creditloom.functions.columns import columns_of_type, quoted, require_columns, text_columns
 from creditloom.functions.numbers import ratio, sum_or_zero
 from creditloom.operators.cohort import missing_when_joint, present_when_individual
-from creditloom.operators.indicators import reported_name
 from creditloom.operators.features import require_feature_inputs
+from creditloom.operators.indicators import reported_name
 from creditloom.operators.selection import is_complete, nan_to_null
 from creditloom.policy import (
     GRADES,
@@ -151,6 +151,12 @@ def require_trainable(features: DataFrame) -> None:
     with_nulls = [f"{name} ({count})" for name, count in _null_counts(features).items() if count]
     if with_nulls:
         raise TrainingInputError(f"Training input holds nulls in: {', '.join(with_nulls)}")
+    require_trainable_schema(features)
+
+
+def require_trainable_schema(features: DataFrame) -> None:
+    """The part of :func:`require_trainable` that reads no row: a label, and no text."""
+    require_columns(features, [LABEL], "Training")
     if text := text_columns(features):
         raise TrainingInputError(f"Training input holds text in: {', '.join(text)}")
 
