@@ -1,6 +1,7 @@
 """Reports on the loan book's statuses, joint applications and the resolved cohort."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from creditloom.operators.ordering import with_position
 from creditloom.operators.reshape import (
     COLUMN_NAME,
     EXACT_NUMBER,
-    cells,
     for_every_column,
     summarize_columns,
     tally_cells,
@@ -166,20 +166,26 @@ def leakage_screen(loans: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def cohort_selection_bias(loans: DataFrame, names: Sequence[str]) -> DataFrame:
     """Standardized difference of each numeric column between open and resolved loans."""
+
+    def moments(value: Column) -> dict[str, Column]:
+        number = value.cast("double")
+        return {"n": F.count(number), "mean": F.avg(number), "variance": sample_variance(number)}
+
+    def figure(name: str, of_open: bool) -> Column:
+        return F.max(F.when(F.col("_open") == of_open, F.col(name)))
+
     compared = loans.filter(is_resolved() | is_open()).withColumn("_open", is_open())
-    running = F.when(F.col("_open"), F.col("value"))
-    resolved = F.when(~F.col("_open"), F.col("value"))
-    gap = F.avg(running) - F.avg(resolved)
-    pooled_deviation = F.sqrt((sample_variance(running) + sample_variance(resolved)) / 2)
+    running, resolved = (partial(figure, of_open=side) for side in (True, False))
+    gap = running("mean") - resolved("mean")
+    pooled_deviation = F.sqrt((running("variance") + resolved("variance")) / 2)
     report = (
-        cells(compared, names, "double", keep=["_open"])
-        .dropna(subset="value")
+        summarize_columns(compared, names, moments, by=["_open"])
         .groupBy(COLUMN_NAME)
         .agg(
-            F.count(resolved).alias("resolved_count"),
-            F.count(running).alias("open_count"),
-            F.avg(resolved).alias("resolved_mean"),
-            F.avg(running).alias("open_mean"),
+            resolved("n").alias("resolved_count"),
+            running("n").alias("open_count"),
+            resolved("mean").alias("resolved_mean"),
+            running("mean").alias("open_mean"),
             ratio(gap, pooled_deviation).alias("standardized_difference"),
         )
     )
