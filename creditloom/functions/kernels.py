@@ -83,10 +83,11 @@ def pool_adjacent_violators(steps: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def first_of_each(batch: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
-    """The batch's first row for each key."""
-    repeated = batch.select(keys).to_pandas().duplicated().to_numpy()
-    return batch.filter(pa.array(~repeated))
+def first_of_each(keys: pa.Array) -> pa.Array:
+    """Whether each of a batch's keys, which are structs, occurs there for the first time."""
+    codes = (field.dictionary_encode(null_encoding="encode").indices for field in keys.flatten())
+    repeated = pd.DataFrame(np.column_stack(list(codes))).duplicated().to_numpy()
+    return pa.array(~repeated)
 
 
 class TreeNodes(NamedTuple):

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creditloom.functions.kernels import first_of_each
@@ -67,8 +68,7 @@ def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
 
     Streaming deduplication shuffles every row it is given. Copies are therefore thinned out
     inside each input task first, so a row redelivered millions of times does not flood one task.
+    Only the keys leave the JVM for that.
     """
-    thinned = stream.mapInArrow(
-        lambda batches: (first_of_each(batch, keys) for batch in batches), stream.schema
-    )
-    return thinned.dropDuplicates(keys)
+    is_first = F.arrow_udf(first_of_each, "boolean").asNondeterministic()
+    return stream.filter(is_first(F.struct(*keys))).dropDuplicates(keys)

@@ -165,4 +165,11 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_book):
 
 def test_copies_are_thinned_out_within_a_batch():
     batch = pa.record_batch({"key": [2**60, 2**60 + 1, 2**60, 2**60], "value": list("abaa")})
-    assert first_of_each(batch, ["key"])["value"].to_pylist() == ["a", "b"]
+    is_first = first_of_each(batch.select(["key"]).to_struct_array())
+    assert batch.filter(is_first)["value"].to_pylist() == ["a", "b"]
+
+
+def test_large_keys_stay_apart_beside_a_null_one():
+    keys = [(2**60, "a"), (None, "a"), (2**60 + 1, "a"), (None, "a"), (2**60, "b"), (2**60, "a")]
+    structs = pa.array(keys, pa.struct({"id": pa.int64(), "name": pa.string()}))
+    assert first_of_each(structs).to_pylist() == [True, True, True, False, True, False]
