@@ -49,6 +49,7 @@ from creditloom.llm.word_counts import (
 
 _CONTEXT_SUBWORDS = 512
 _CLUSTER_PASSES = 12
+_PAIRS_AT_ONCE = 2**16
 _SPELLED_WORDS = 2**22
 
 
@@ -56,10 +57,10 @@ _SPELLED_WORDS = 2**22
 class NetworkTraining:
     """How the network is trained.
 
-    It warms up for ``warm_steps`` on a sample of at most ``warm_texts`` and ``warm_bytes``, which
-    also sorts the subwords into classes. Then every partition of the corpus trains a copy on all
-    of its texts, and the copies are averaged. The ``own_embeddings`` most frequent subwords have an
-    embedding each, and the others share their class's.
+    It warms up for ``warm_steps`` on a sample of at most ``warm_texts`` and ``warm_bytes``. Then
+    every partition of the corpus trains a copy on all of its texts, and the copies are averaged.
+    The ``own_embeddings`` most frequent subwords have an embedding each, and the others share their
+    class's.
     """
 
     shape: Architecture = Architecture()
@@ -143,17 +144,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every row of ``docs``, repeated ones too. No text is shuffled.
 
-    The counts are exact. The network, like any that is trained by stochastic gradients, differs a
-    little with the rows' order and partitioning. Without rows, all subwords are equally likely.
+    The counts are exact, including those that sort the subwords into classes. The network, like any
+    that is trained by stochastic gradients, differs a little with the rows' order and partitioning.
+    Without rows, all subwords are equally likely.
     """
     shape, counts = training.shape, count_words(docs)
     frequencies = _subword_counts(counts, tokenizer) + SMOOTHING
     texts = docs.select(whole_text().alias("text"))
-    sample = sample_texts(docs, counts.texts, training.warm_texts, training.warm_bytes)
     speller = Speller.knowing(tokenizer, counts.common(_SPELLED_WORDS).tokens)
-    ids, sizes = spell(speller, corpus_tokens(sample))
+    subwords = _describe_subwords(speller, frequencies, texts, training)
 
-    subwords = _describe_subwords(speller, frequencies, ids, training)
+    sample = sample_texts(docs, counts.texts, training.warm_texts, training.warm_bytes)
+    ids, sizes = spell(speller, corpus_tokens(sample))
     class_shares = np.bincount(subwords.classes, frequencies) / frequencies.sum()
     start = initial_parameters(subwords.inputs.max() + 1, class_shares, shape, training.seed)
     windows = subwords.windows(ids, sizes, shape)
@@ -178,6 +180,14 @@ def _spell_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array) -> tuple[np.nd
     return np.where(is_end, len(tokenizer.tokens), to_numpy(ids)).astype(np.intp), sizes
 
 
+def _spell_batches(
+    speller: Speller, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for chunk in chunks(lengths(batch["text"]), CHUNK_BYTES):
+            yield spell(speller, corpus_tokens(batch["text"][chunk]))
+
+
 def _subword_counts(counts: WordCounts, tokenizer: Tokenizer) -> np.ndarray:
     """How often each subword occurs in the corpus, found by spelling each distinct word once."""
     size = len(tokenizer.tokens) + 1
@@ -195,30 +205,50 @@ def _subword_counts(counts: WordCounts, tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _describe_subwords(
-    speller: Speller, frequencies: np.ndarray, sample: np.ndarray, training: NetworkTraining
+    speller: Speller, frequencies: np.ndarray, texts: DataFrame, training: NetworkTraining
 ) -> Subwords:
     ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
-    classes = _cluster(ranks, sample, training.shape.classes)
+    classes = _cluster(ranks, _context_counts(speller, ranks, texts), training.shape.classes)
     own = training.own_embeddings
     inputs = 1 + np.where(ranks < own, ranks, own + classes)
     log_shares = np.log(frequencies / np.bincount(classes, frequencies)[classes])
     return Subwords(speller, inputs.astype(np.int32), classes.astype(np.int32), log_shares)
 
 
-def _cluster(ranks: np.ndarray, sample: np.ndarray, n_classes: int) -> np.ndarray:
+def _context_counts(speller: Speller, ranks: np.ndarray, texts: DataFrame) -> SparseRows:
+    """How often each subword (row) follows each context (column), over all texts.
+
+    A context is the rank of the subword before; the rarer ones share the last. So the table is
+    bounded by the vocabulary, whatever the size of the corpus.
+    """
+    contexts = np.minimum(ranks, _CONTEXT_SUBWORDS - 1).astype(np.int32)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, _ in _spell_batches(speller, batches):
+            # Every text closes with the end id, so rolling puts that before each text's first.
+            cells = ids.astype(np.int32) * _CONTEXT_SUBWORDS + np.roll(contexts[ids], 1)
+            yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "count"])
+
+    found = texts.mapInArrow(tally, "cell int, count long").groupBy("cell").sum("count")
+    cells, totals = (column.to_numpy() for column in found.toArrow().sort_by("cell").columns)
+    sizes = np.bincount(cells // _CONTEXT_SUBWORDS, minlength=len(ranks))
+    return SparseRows(sizes, cells % _CONTEXT_SUBWORDS, totals)
+
+
+def _cluster(ranks: np.ndarray, follows: SparseRows, n_classes: int) -> np.ndarray:
     """Put subwords that follow the same subwords in one class: k-means under KL divergence.
 
-    The most frequent subwords seed the classes. Class 0 takes those that the sample lacks.
+    The most frequent subwords seed the classes. Class 0 takes those that the corpus lacks.
     """
-    contexts = np.minimum(ranks[sample[:-1]], _CONTEXT_SUBWORDS - 1)
-    follows = SparseRows.tally(sample[1:], contexts, len(ranks))
+    blocks = [np.arange(rows.start, rows.stop) for rows in chunks(follows.sizes, _PAIRS_AT_ONCE)]
     is_seed = ranks < n_classes - 1
     classes = np.where(is_seed, ranks + 1, 0)
     for _ in range(_CLUSTER_PASSES):
         profiles = np.full((n_classes, _CONTEXT_SUBWORDS), SMOOTHING)
         np.add.at(profiles, (classes.repeat(follows.sizes), follows.columns), follows.values)
-        fits = follows.dot(np.log(profiles / profiles.sum(axis=1, keepdims=True)))
-        classes = np.where(is_seed, classes, fits.argmax(axis=0))
+        weights = np.log(profiles / profiles.sum(axis=1, keepdims=True))
+        best = [follows.take(rows).dot(weights).argmax(axis=0) for rows in blocks]
+        classes = np.where(is_seed, classes, np.concatenate(best))
     return classes
 
 
@@ -228,12 +258,10 @@ def _train_everywhere(network: Network, texts: DataFrame, training: NetworkTrain
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained, seen = start, 0
-        for batch in batches:
-            for chunk in chunks(lengths(batch["text"]), CHUNK_BYTES):
-                ids, sizes = spell(subwords.speller, corpus_tokens(batch["text"][chunk]))
-                windows = subwords.windows(ids, sizes, shape)
-                trained = train(trained, windows, training.rate, training.seed)
-                seen += len(ids)
+        for ids, sizes in _spell_batches(subwords.speller, batches):
+            windows = subwords.windows(ids, sizes, shape)
+            trained = train(trained, windows, training.rate, training.seed)
+            seen += len(ids)
         if seen:
             change = np.concatenate([(trained[name] - start[name]).ravel() for name in start])
             places, weights = np.arange(len(change)), np.full(len(change), seen)

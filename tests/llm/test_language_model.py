@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditloom.llm.attention import (
@@ -147,6 +148,23 @@ def test_the_network_learns_from_texts_outside_its_warm_up_sample(spark, tokeniz
     assert total(0.01) / total(0) < 0.97
 
 
+def test_classes_depend_on_all_texts_and_not_on_the_warm_up_sample(spark, tokenizer):
+    # The one text with words of its own is made up for the test.
+    texts = ["the cat and a dog " * (i + 1) for i in range(20)] + ["the horse and a river"]
+    docs = corpus.documents(spark, enumerate(texts))
+
+    def classes(warm_texts: int, partitions: int) -> np.ndarray:
+        training = NetworkTraining(TINY, warm_texts=warm_texts, warm_steps=1)
+        fitted = fit_language_model(docs.repartition(partitions), tokenizer, training)
+        return fitted.network.subwords.classes
+
+    found = classes(1, 3)
+    ids = tokenizer.encode_pieces(pa.array([" cat", " horse", " dog", " river"])).flatten()
+    cat, horse, dog, river = found[ids.to_numpy()]
+    assert horse == cat != dog == river
+    assert (found == classes(len(texts), 1)).all()
+
+
 def test_without_training_texts_every_subword_is_equally_likely(spark, tokenizer):
     untrained = fit_language_model(corpus.documents(spark, []), tokenizer)
     row = untrained.score(corpus.documents(spark, [(1, "The of")])).first()
