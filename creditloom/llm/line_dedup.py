@@ -34,14 +34,13 @@ _LINES = "lines array<struct<position int, leaf long, fields array<int>>>"
 class TemplateTree:
     """How lines are parsed into templates.
 
-    ``leading_tokens`` route a line to its leaf. The others form up to ``fields`` fields: one token
-    each, or equal runs of tokens in a longer line. A token that matches ``value_pattern`` is a
-    wildcard, unless all of the line's tokens do. Fields are generalised only while ``similarity``
-    of a line's leading tokens and fields, and at least ``min_constants`` of them, stay as they are.
+    ``leading_tokens`` route a line to its leaf. Each of the others is a field, however long the
+    line is. A token that matches ``value_pattern`` is a wildcard, unless all of the line's tokens
+    do. Fields are generalised only while ``similarity`` of a line's tokens, and at least
+    ``min_constants`` of them, stay as they are.
     """
 
     leading_tokens: int = 2
-    fields: int = 16
     value_pattern: str = r"[0-9]|.@.|://"
     similarity: float = 0.7
     min_constants: int = 5
@@ -86,10 +85,10 @@ def recurring_lines(
     the template's number of ``documents``, and ``in_first`` if this text is the first to hold it.
     """
     parsed = annotate(docs.select("doc_id", "text"), partial(_parse, tree), _LINES, whole_text())
-    parsed = materialize(parsed.select(document_key().alias("key"), "lines"))
-    lines = parsed.select("key", F.inline("lines"))
+    lines = parsed.select(document_key().alias("key"), "lines").select("key", F.inline("lines"))
 
-    # Most lines of prose are alone in their leaf, and go no further.
+    # Most lines of prose are alone in their leaf, and go no further. Their fields are about as
+    # large as their text, so the texts are parsed again and only the other lines are stored.
     leaves = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf")
     lines = lookup_join(lines, materialize(leaves), ["leaf"], "left_semi")
     lines = materialize(lines.withColumn("variant", F.xxhash64("leaf", "fields")))
@@ -128,13 +127,10 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
     rest = np.maximum(sizes - tree.leading_tokens, 0)
     leaves = scramble(run_sums(hashes[leads], sizes - rest)) + scramble(sizes)
 
-    n_fields = np.minimum(rest, tree.fields)
-    field, tokens, parts = ranges(0, n_fields), rest.repeat(n_fields), n_fields.repeat(n_fields)
-    fields = run_sums(hashes[~leads], (field + 1) * tokens // parts - field * tokens // parts)
     described = to_structs(
         position=ranges(0, lines_per_text)[filled],
         leaf=leaves.view(np.int64),
-        fields=to_lists(fields.astype(np.int32), n_fields),
+        fields=to_lists(hashes[~leads].astype(np.int32), rest),
     )
     return [to_lists(described, run_sums(filled, lines_per_text, np.int64))]
 

@@ -15,9 +15,7 @@ def parse(line: str) -> tuple[tuple, tuple]:
     words = corpus.words_of(line)
     masked = [None if re.search(r"[0-9]|.@.|://", word) else word for word in words]
     tokens = masked if any(masked) else words
-    rest, parts = tokens[2:], min(len(tokens[2:]), 16)
-    cuts = [(i * len(rest) // parts, (i + 1) * len(rest) // parts) for i in range(parts)]
-    return (len(tokens), *tokens[:2]), tuple(tuple(rest[start:end]) for start, end in cuts)
+    return (len(tokens), *tokens[:2]), tuple(tokens[2:])
 
 
 def plain_removals(texts: list[str]) -> list[list[int]]:
@@ -70,6 +68,18 @@ def test_values_and_varying_fields_are_generalised(spark):
     assert cleaned(spark, texts) == bodies
 
 
+@pytest.mark.parametrize("varying, removed", [(6, True), (30, True), (31, False)])
+def test_similarity_counts_the_tokens_of_a_long_line(spark, varying, removed):
+    # The notices are made up for the test: 100 words, with a site's name spread among them.
+    places = range(2, 100, 98 // varying)[:varying]
+    words = corpus.prose(60, 100).split()
+    notices = [
+        " ".join(site if i in places else word for i, word in enumerate(words))
+        for site in ("north", "south", "west")
+    ]
+    assert cleaned(spark, notices) == ([""] * 3 if removed else notices)
+
+
 def test_lines_that_only_look_alike_stay(spark):
     same_leaf = [
         f"In the {corpus.prose(i, 12)}\n{i} {i + 7}\n\nIt is {'ab'[i % 2] * i}" for i in range(9)
