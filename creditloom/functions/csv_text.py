@@ -69,6 +69,12 @@ def split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
 
 
+def is_one_record(text: Column) -> Column:
+    """Whether text is soundly quoted, and has line breaks only inside its quotes."""
+    field = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+    return text.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def split_sound_record(line: Column, width: int) -> Column:
     """:func:`split_record`, quicker, for a line known to be sound and to have ``width`` fields.
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.functions.columns import quoted
-from creditloom.functions.csv_text import unless_missing
+from creditloom.functions.csv_text import is_one_record, split_record, unless_missing
 from creditloom.operators.csv_tables import NUMBER_AND_BOOLEAN_TYPES, infer_types
 from creditloom.operators.joins import lookup_join
-from creditloom.operators.ordering import running_totals
+from creditloom.operators.ordering import running_totals, with_position
 from creditloom.operators.reshape import array_of
 from creditloom.sources.tables import file_stream
 from creditloom.sources.workspace import materialize
@@ -26,6 +26,7 @@ STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False}
 
 _BLOCK = "_block"
 _RAGGED = "_ragged"
+_LONG_ROW = "More fields than the header has: "
 
 
 def _with_block(scan: DataFrame) -> DataFrame:
@@ -81,7 +82,11 @@ def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> Data
     """
     if not multi_line:
         return number_rows(_lines(spark.read.text(path)), "line_id")
-    lines = number_rows(_lines(spark.read.text(path, lineSep="\n")), "line_id")
+    return _join_quoted_lines(_lines(spark.read.text(path, lineSep="\n")))
+
+
+def _join_quoted_lines(scanned: DataFrame) -> DataFrame:
+    lines = number_rows(scanned, "line_id")
     counted = lines.withColumn("quotes", F.regexp_count("line_text", F.lit('"')))
     is_outside_quotes = (F.col("quotes_through") - F.col("quotes")) % 2 == 0
     marked = running_totals(counted, ["file_name"], ["line_id"], ["quotes"]).select(
@@ -106,10 +111,48 @@ def _stop_at_long_rows(rows: DataFrame, width: int) -> DataFrame:
     wider = ", ".join(f"field_{place} string" for place in range(width + 1))
     dialect = {"escape": CSV_DIALECT["escape"]}
     is_long = F.from_csv(_RAGGED, wider, dialect)[f"field_{width}"].isNotNull()
-    refusal = F.raise_error(F.concat(F.lit("More fields than the header has: "), _RAGGED))
+    refusal = F.raise_error(F.concat(F.lit(_LONG_ROW), _RAGGED))
     return rows.filter(F.when(is_long, refusal).otherwise(True))
 
 
+def _multi_line_rows(spark: SparkSession, path: str, names: list[str]) -> DataFrame | None:
+    """The records below the headers, found by many tasks: ``line_id``, ``line_text``, ``cells``.
+
+    Counting quotes tells where records end only if quoting is sound and lines end in a line feed.
+    Otherwise, or if the files' headers differ, this returns None.
+    """
+    lines = _lines(spark.read.text(path, lineSep="\n"))
+    records = _join_quoted_lines(lines.withColumn("file_name", F.col(_BLOCK)["file_path"]))
+    records = materialize(records.filter(F.trim("line_text") != "").drop("landed_at"))
+    if not records.filter(~is_one_record(F.col("line_text"))).isEmpty():
+        return None
+
+    fields = split_record(F.col("line_text"))
+    cells = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    split = records.select("line_id", "line_text", cells.alias("cells"))
+    firsts = materialize(records.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
+    headers = lookup_join(split, firsts, ["line_id"], "left_semi").select("cells").distinct()
+    if [len(header.cells) for header in headers.take(2)] != [len(names)]:
+        return None
+    return lookup_join(split, firsts, ["line_id"], "left_anti")
+
+
+def _typed_rows(rows: DataFrame, names: list[str], key: str | None) -> DataFrame:
+    width = len(names)
+    padded = F.slice(F.concat("cells", F.array_repeat(F.lit(""), width)), 1, width)
+    refusal = F.raise_error(F.concat(F.lit(_LONG_ROW), "line_text"))
+    checked = F.when(F.get("cells", width) != "", refusal).otherwise(padded)
+    kinds = infer_types(rows.select(checked.alias("cells")), width, NUMBER_AND_BOOLEAN_TYPES)
+    values = [
+        unless_missing(f"get(cells, {place})").cast(kind).alias(name)
+        for place, (name, kind) in enumerate(zip(names, kinds))
+    ]
+    if not key or key in names:
+        return rows.select(*values)
+    numbered = with_position(rows.drop("line_text"), [], ["line_id"])
+    return numbered.select(F.col("position").alias(key), *values)
+
+
 def read_csv(
     spark: SparkSession, path: str, key: str | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -118,13 +161,17 @@ def read_csv(
     Numbers may be padded with spaces or be infinite, and a whole-number column with gaps becomes
     a double. A short row is padded with nulls, and a row with further values stops the load.
     If ``key`` names a column that the file lacks, the rows are numbered under that name.
-    ``multi_line`` allows line breaks inside quotes, at the cost of one task per file.
+    ``multi_line`` allows line breaks inside quotes. Files stay splittable, at the cost of shuffling
+    their text. Only with stray quotes, bare carriage returns or differently spelled headers are
+    such files read from start to end, by one task each.
     """
     reader = spark.read.options(
         **CSV_DIALECT, enforceSchema=False, multiLine=multi_line, columnNameOfCorruptRecord=_RAGGED
     )
     header = reader.csv(path).schema
     names = header.names
+    if multi_line and (rows := _multi_line_rows(spark, path, names)) is not None:
+        return _typed_rows(rows, names, key)
     raw = reader.schema(StructType([*header]).add(_RAGGED, "string")).csv(path)
 
     cells = array_of(map(quoted, names), "string").alias("cells")

@@ -206,6 +206,45 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert column_values(read, "n", "row") == list(range(500))
 
 
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    notes = ["plain", 'two\n"lines"', "\r\n\nthree,", "a\rb\\", None] * 40
+    rows = [(note, n, n % 2 == 0) for n, note in enumerate(notes)]
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("the.note", "n", "even"), *rows, (), ("short",)])
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_splits):
+        read = read_csv(spark, str(tmp_path), key="row", multi_line=True)
+        parts = read.rdd.glom().collect()
+    assert max(map(len, parts)) < len(rows) / 2
+    assert read.columns == ["row", "the.note", "n", "even"]
+    assert [kind for _, kind in read.dtypes] == ["bigint", "string", "double", "boolean"]
+    expected = [(i, *row) for i, row in enumerate([*rows, ("short", None, None)], 1)]
+    assert sorted(row for part in parts for row in part) == expected
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ('note\n"a\nb"\nnote\n', ["a\nb", "note"]),
+        ('note\n5" disk\n"a\nb"\n3" disk\n', ['3" disk', '5" disk', "a\nb"]),
+    ],
+    ids=["row like the header", "stray quotes"],
+)
+def test_multi_line_reading_loses_no_row(spark, tmp_path, text, expected):
+    (tmp_path / "notes.csv").write_text(text)
+    read = read_csv(spark, str(tmp_path), multi_line=True)
+    assert sorted(row.note for row in read.collect()) == expected
+
+
+def test_multi_line_reading_stops_at_a_long_row(spark, tmp_path):
+    (tmp_path / "ragged.csv").write_text('a,b\n"x\ny",2\n1,2,3\n')
+    with pytest.raises(PySparkException, match="More fields than the header has: 1,2,3"):
+        read_csv(spark, str(tmp_path), multi_line=True)
+
+
 def test_a_bare_feature_csv_is_given_a_key(spark, tmp_path):
     (tmp_path / "features.csv").write_text("income,default,owns\n10.5,0,True\n20,1,False\n")
     features = read_feature_file(spark, str(tmp_path / "features.csv"))
