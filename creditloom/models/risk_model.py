@@ -123,6 +123,15 @@ def training_instances(rows: DataFrame, sizes: ClassRows, balanced: bool = True)
     return materialize(vectors.select(LABEL, VECTOR, weight.alias(WEIGHT)))
 
 
+def _drop_summary(classifier: Classifier, spark: SparkSession) -> None:
+    """Detach MLlib's training summary, which would be sent to every scoring task.
+
+    It refers to the session, and a session that has observed a metric cannot be serialized.
+    """
+    if getattr(classifier, "hasSummary", False):
+        classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
 def fit_model(
     estimator: Estimator,
     rows: DataFrame,
@@ -132,5 +141,6 @@ def fit_model(
 ) -> RiskModel:
     """Fit an estimator on complete feature rows; ``sizes`` saves counting the classes again."""
     classifier = estimator.fit(training_instances(rows, sizes or class_sizes(rows), balanced))
+    _drop_summary(classifier, rows.sparkSession)
     classifier.setProbabilityCol(_CHANCES).setRawPredictionCol("").setPredictionCol("")
     return RiskModel(classifier, model_features(rows), encoder)
