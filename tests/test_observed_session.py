@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from creditloom.models import selection
 from creditloom.models.estimators import boosted_trees, logistic_regression, random_forest
 from creditloom.models.importance import permutation_importance
 from creditloom.models.risk_model import fit_model
@@ -31,3 +32,8 @@ def rows(spark):
 def test_an_unsaved_model_scores_shuffled_inputs(rows, new):
     (report,) = permutation_importance(fit_model(new(), rows), rows).collect()
     assert report.baseline_auc == 1 and report.auc_drop > 0.3
+
+
+def test_every_fold_is_scored(rows):
+    scores = selection.out_of_fold_scores(rows, small_forest).collect()
+    assert len(scores) == 200 and all(row.probability == row.default for row in scores)
