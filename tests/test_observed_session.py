@@ -37,3 +37,9 @@ def test_an_unsaved_model_scores_shuffled_inputs(rows, new):
 def test_every_fold_is_scored(rows):
     scores = selection.out_of_fold_scores(rows, small_forest).collect()
     assert len(scores) == 200 and all(row.probability == row.default for row in scores)
+
+
+def test_every_candidate_is_validated_and_the_winner_tested(rows):
+    report = selection.tune_forest(rows, None, (1, 2), (5,), trees=3).report
+    results = report.orderBy("max_depth").select("validation_auc", "chosen", "test_auc")
+    assert results.collect() == [(1, True, 1), (1, False, None)]
