@@ -43,3 +43,10 @@ def test_every_candidate_is_validated_and_the_winner_tested(rows):
     report = selection.tune_forest(rows, None, (1, 2), (5,), trees=3).report
     results = report.orderBy("max_depth").select("validation_auc", "chosen", "test_auc")
     assert results.collect() == [(1, True, 1), (1, False, None)]
+
+
+def test_the_newest_period_is_scored(rows):
+    dated = rows.withColumn("year", F.expr("loan_id div 50"))
+    scores = selection.out_of_time_scores(dated, "year", small_forest())
+    tested = scores.filter("split = 'test'").collect()
+    assert len(tested) == 50 and all(row.probability == row.default for row in tested)
