@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from creditloom.jobs.retraining import retrain_if_needed
 from creditloom.models import selection
 from creditloom.models.estimators import boosted_trees, logistic_regression, random_forest
 from creditloom.models.importance import permutation_importance
+from creditloom.models.registry import ModelRegistry
 from creditloom.models.risk_model import fit_model
+from creditloom.sources.tables import read_tables
 
 small_forest = partial(random_forest, trees=3, max_depth=3)
 
@@ -50,3 +53,11 @@ def test_the_newest_period_is_scored(rows):
     scores = selection.out_of_time_scores(dated, "year", small_forest())
     tested = scores.filter("split = 'test'").collect()
     assert len(tested) == 50 and all(row.probability == row.default for row in tested)
+
+
+def test_a_challenger_is_compared_with_the_champion(spark, small_book, tmp_path):
+    tables = read_tables(spark, small_book, "loans", "loan_updates", "loan_applications")
+    registry = ModelRegistry(spark, str(tmp_path))
+    history = retrain_if_needed(*tables, registry, estimator=small_forest())
+    champion, challenger = history.orderBy("version").collect()
+    assert None not in (champion.holdout_auc, challenger.holdout_auc, challenger.champion_auc)
