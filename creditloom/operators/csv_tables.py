@@ -67,10 +67,12 @@ def read_by_header(lines: DataFrame) -> SortedRecords:
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.array_size("fields") > F.col("width"), "too_many_fields")
     )
+    # A generator runs once a record. A plain column would be inlined, and split again per cell.
+    fields = F.explode(F.array(split_record(F.col("line_text"))))
     judged = (
         lookup_join(records, layouts, ["file_name"])
         .filter(F.col("line_text") != F.col("header"))
-        .withColumn("fields", split_record(F.col("line_text")))
+        .withColumn("fields", fields)
         .withColumn("reason", reason)
     )
     cells = F.transform("places", lambda place: F.get("fields", place))

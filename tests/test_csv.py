@@ -14,6 +14,7 @@ from creditloom import cli
 from creditloom.functions.csv_text import MISSING_MARKERS
 from creditloom.jobs.ingest import as_loan_book, ingest_exports, ingest_lines, read_exports
 from creditloom.operators.csv_lines import accepted_records, rejected_lines
+from creditloom.operators.csv_tables import read_by_header
 from creditloom.plans.ingestion import load_csv_by_header
 from creditloom.sources.csv_files import read_csv, read_lines
 from creditloom.sources.feature_file import read_feature_file
@@ -152,6 +153,16 @@ def test_quoted_line_breaks_survive_however_files_are_split(spark, tmp_path, mon
     assert column_values(whole_file, "note")[:2] == notes[:2]
 
 
+def test_a_record_read_by_its_header_is_split_once_and_not_per_cell(spark):
+    read = read_by_header(lines_of(spark, ["a,b", '1,"x"', "2,y,z"]))
+    for rows in (read.table, read.rejected):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        (step,) = (line for line in plan.splitlines() if "regexp_extract_all" in line)
+        assert step.count("regexp_extract_all") == 1 and "lambda" not in step
+    assert read.table.collect() == [(1, "f", 1, "x")]
+    assert read.rejected.collect() == [(2, "f", "too_many_fields", "2,y,z")]
+
+
 def test_an_export_of_nothing_but_a_header_loads_as_an_empty_table(spark, tmp_path):
     (tmp_path / "empty.csv").write_text(f"{HEADER},region\n")
     ingested = ingest_exports(spark, str(tmp_path / "empty.csv"), str(tmp_path))
