@@ -73,8 +73,8 @@ def train(
     """Check a feature table, split it 80/20 by class and fit the training part.
 
     The estimator defaults to the random forest. With ``balanced``, both classes weigh the same.
-    A forest holds about 20 bytes per row and tree while it is fitted. ``max_fit_rows`` bounds that
-    by fitting on a stratified sample of the training part; by default all of it is used.
+    ``max_fit_rows`` saves time by fitting on a stratified sample of the training part; by default
+    all of it is used.
     ``known_complete`` says that incomplete rows were already removed, which saves a pass.
     """
     gate = require_trainable_schema if known_complete else require_trainable

@@ -10,10 +10,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import require_columns
+from creditloom.functions.columns import require_columns, unfused
 from creditloom.models.estimators import VECTOR, WEIGHT
 from creditloom.models.forest import ForestModel
-from creditloom.models.vectors import input_array, input_names, model_features, with_vector
+from creditloom.models.growing import can_grow, grow_forest
+from creditloom.models.vectors import (
+    feature_array,
+    input_array,
+    input_names,
+    model_features,
+    with_vector,
+)
 from creditloom.operators.encoder import FeatureEncoder
 from creditloom.operators.features import prepare
 from creditloom.operators.indicators import Feature, fold
@@ -33,6 +40,9 @@ _CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 _DESCRIPTION = "model.json"
 _CHANCES = "_chances"
 
+# A forest on more rows than this is grown from histograms, as MLlib would cache 2 kB for each.
+MLLIB_FOREST_ROWS = 100_000
+
 _ROWS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 8
 
@@ -140,7 +150,15 @@ def fit_model(
     balanced: bool = True,
 ) -> RiskModel:
     """Fit an estimator on complete feature rows; ``sizes`` saves counting the classes again."""
-    classifier = estimator.fit(training_instances(rows, sizes or class_sizes(rows), balanced))
-    _drop_summary(classifier, rows.sparkSession)
+    sizes, features = sizes or class_sizes(rows), model_features(rows)
+    size = sum(sizes.values())
+    if size > MLLIB_FOREST_ROWS and can_grow(estimator, len(features)):
+        weights = balanced_weights(sizes) if balanced else dict.fromkeys(sizes, 1.0)
+        numbers = feature_array(features).alias("numbers")
+        labelled = fold(rows, features).select(unfused(LOAN_KEY), LABEL, numbers)
+        classifier = grow_forest(estimator, labelled, size, len(features), weights)
+    else:
+        classifier = estimator.fit(training_instances(rows, sizes, balanced))
+        _drop_summary(classifier, rows.sparkSession)
     classifier.setProbabilityCol(_CHANCES).setRawPredictionCol("").setPredictionCol("")
-    return RiskModel(classifier, model_features(rows), encoder)
+    return RiskModel(classifier, features, encoder)

@@ -35,13 +35,18 @@ def input_array(features: Sequence[Feature]) -> Column:
     return _doubles(map(quoted, input_names(features)))
 
 
+def feature_array(features: Sequence[Feature]) -> Column:
+    """A coded row's features as an array of doubles, with 1 or 0 for each indicator."""
+    categories = indicators_by_category(features)
+    codes = {f: code for group in categories.values() for code, f in enumerate(group, 1)}
+    return _doubles(quoted(f.source) + (f" = {codes[f]}" if f in codes else "") for f in features)
+
+
 def with_vector(coded: DataFrame, features: Sequence[Feature], name: str) -> DataFrame:
     """Add the features of coded rows as an MLlib vector, with 1 or 0 for each indicator."""
     categories, inputs = indicators_by_category(features), input_names(features)
     if len(features) <= DENSE_FEATURES:
-        codes = {f: code for group in categories.values() for code, f in enumerate(group, 1)}
-        values = (quoted(f.source) + (f" = {codes[f]}" if f in codes else "") for f in features)
-        return coded.withColumn(name, array_to_vector(_doubles(values)))
+        return coded.withColumn(name, array_to_vector(feature_array(features)))
 
     parts = [f"_part_{place}" for place in range(len(inputs))]
     for source, part in zip(inputs, parts):
