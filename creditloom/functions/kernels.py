@@ -121,3 +121,25 @@ def path_contributions(nodes: TreeNodes, vectors: np.ndarray) -> np.ndarray:
             moved[cell] += nodes.default_share[below] - nodes.default_share[at]
             at = below
     return moved.reshape(vectors.shape)
+
+
+def forest_probabilities(nodes: dict[str, np.ndarray], depth: int, vectors: pa.Array) -> pa.Array:
+    """Each row's mean share of defaults in the leaves it reaches, added up in MLlib's order.
+
+    The arrays of ``nodes`` have two entries per node: ``onward`` has its children's places, or its
+    own if it is a leaf, and ``share`` its two classes. ``feature`` and ``threshold`` repeat.
+    """
+    size = len(vectors)
+    if not size:
+        return pa.array([], pa.float64())
+    by_feature = vectors.flatten().to_numpy().reshape(size, -1).T.ravel()
+    rows, starts, votes = np.arange(size), nodes["feature"] * size, np.zeros((2, size))
+    for root in nodes["roots"]:
+        at = np.full(size, root)
+        for _ in range(depth):
+            values = by_feature.take(starts.take(at, mode="wrap") + rows, mode="wrap")
+            at += values > nodes["threshold"].take(at, mode="wrap")
+            at = nodes["onward"].take(at, mode="wrap")
+        votes[0] += nodes["share"].take(at)
+        votes[1] += nodes["share"].take(at + 1)
+    return pa.array(votes[1] / (votes[0] + votes[1]))

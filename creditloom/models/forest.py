@@ -5,16 +5,53 @@ For 200 trees that takes seconds each time a forest is fitted or loaded. These c
 and save exactly as MLlib's do, and wrap the trees only when asked.
 """
 
+import numpy as np
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditloom.functions.kernels import forest_probabilities
+from creditloom.sources.files import child
+
+
+def _node_arrays(saved: DataFrame) -> dict[str, np.ndarray]:
+    """A saved forest's node table in the layout of :func:`forest_probabilities`."""
+    table = (
+        saved.select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID",
+            "id",
+            "bigint(greatest(split.featureIndex, 0)) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "greatest(leftChild - id, 0) AS to_left",
+            "greatest(rightChild - id, 0) AS to_right",
+            "impurityStats[0] AS goods",
+            "impurityStats[1] AS defaults",
+        )
+        .toArrow()
+        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+    )
+    _, ids, feature, threshold, to_left, to_right, goods, defaults = map(np.array, table.columns)
+    places, totals = np.arange(len(table)), np.maximum(goods + defaults, np.finfo(float).tiny)
+    return {
+        "roots": 2 * places[ids == 0],
+        "feature": feature.repeat(2),
+        "threshold": threshold.repeat(2),
+        "onward": 2 * np.column_stack([places + to_left, places + to_right]).ravel(),
+        "share": np.column_stack([goods / totals, defaults / totals]).ravel(),
+    }
 
 
 class ForestModel(RandomForestClassificationModel):
-    """A fitted forest."""
+    """A fitted forest. One that was loaded also has its ``nodes`` as flat arrays."""
+
+    nodes: dict[str, np.ndarray] | None = None
 
     @property
     def trees(self) -> list[DecisionTreeClassificationModel]:
@@ -24,10 +61,26 @@ class ForestModel(RandomForestClassificationModel):
     @classmethod
     def load(cls, path: str) -> "ForestModel":
         """Read a forest that MLlib saved."""
-        model = cls(RandomForestClassificationModel.read()._jread.load(path))
+        reader = RandomForestClassificationModel.read()
+        model = cls(reader._jread.load(path))
         model._transfer_params_from_java()
+        model.nodes = _node_arrays(reader.sparkSession.read.parquet(child(path, "data")))
         return model
 
+    def probability_of(self, spark: SparkSession, vectors: Column) -> Column:
+        """The probability of class 1 for arrays of features, bit for bit as ``transform`` gives it.
+
+        MLlib rebuilds the forest's objects in every task and walks them row by row. Sending a whole
+        batch down one tree at a time keeps that tree in the processor's cache.
+        """
+        shared, depth = spark.sparkContext.broadcast(self.nodes), self.getMaxDepth()
+
+        @F.arrow_udf("double")
+        def probability(batch: pa.Array) -> pa.Array:
+            return forest_probabilities(shared.value, depth, batch)
+
+        return probability(vectors)
+
 
 class Forest(RandomForestClassifier):
     """The estimator of a :class:`ForestModel`."""

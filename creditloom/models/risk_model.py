@@ -15,6 +15,7 @@ from creditloom.models.estimators import VECTOR, WEIGHT
 from creditloom.models.forest import ForestModel
 from creditloom.models.growing import can_grow, grow_forest
 from creditloom.models.vectors import (
+    DENSE_FEATURES,
     feature_array,
     input_array,
     input_names,
@@ -65,11 +66,14 @@ class RiskModel:
         # A higher-order function also keeps this wide projection out of whole-stage code
         # generation, where it runs at a third of the speed.
         scorable = ~F.exists(input_array(self.features), F.isnan)
-        inputs = with_vector(coded, self.features, VECTOR).withColumn("scorable", scorable)
-        probability = F.when(F.col("scorable"), vector_to_array(F.col(_CHANCES))[1])
+        if getattr(self.classifier, "nodes", None) and len(self.features) <= DENSE_FEATURES:
+            inputs, numbers = coded.withColumn("scorable", scorable), feature_array(self.features)
+            chance = self.classifier.probability_of(coded.sparkSession, numbers)
+        else:
+            vectors = with_vector(coded, self.features, VECTOR).withColumn("scorable", scorable)
+            inputs, chance = self.classifier.transform(vectors), vector_to_array(F.col(_CHANCES))[1]
         return (
-            self.classifier.transform(inputs)
-            .withColumn(PROBABILITY, probability)
+            inputs.withColumn(PROBABILITY, F.when(F.col("scorable"), chance))
             .withColumn("predicted", (F.col(PROBABILITY) > DECISION_THRESHOLD).cast("bigint"))
             .drop(VECTOR, _CHANCES)
         )

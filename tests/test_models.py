@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.jobs.scoring import UNCALIBRATED_NOTICE
 from creditloom.jobs.training import evaluate_saved_model, train_on_loans
 from creditloom.models.explain import score_contributions
+from creditloom.models.forest import ForestModel
 from creditloom.models.importance import impurity_importance, permutation_importance, with_donors
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.selection import open_loans
@@ -97,6 +98,15 @@ def test_row_order_other_open_loans_and_saving_do_not_change_scores(
     )
 
 
+def test_a_loaded_forest_scores_in_batches_exactly_as_mllib(spark, medium_book, model, monkeypatch):
+    loans = open_loans(read_loans(spark, medium_book))
+    with monkeypatch.context() as patch:
+        patch.setattr(model.classifier, "nodes", None)
+        expected = model.score(loans, ["loan_id"]).orderBy("loan_id").collect()
+    monkeypatch.setattr(ForestModel, "transform", None)
+    assert model.score(loans, ["loan_id"]).orderBy("loan_id").collect() == expected
+
+
 def test_evaluation_agrees_with_counting_by_hand(spark, scores, model_dir, tmp_path):
     holdout = scores.query("split == 'test'")
     tn, fp, fn, tp = np.bincount(2 * holdout["default"] + holdout["predicted"])
