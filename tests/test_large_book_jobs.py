@@ -29,3 +29,9 @@ def rows(spark):
 def test_folds_are_grown_side_by_side(rows):
     scores = selection.out_of_fold_scores(rows, small_forest).collect()
     assert len(scores) == 200 and all(row.probability == row.default for row in scores)
+
+
+def test_candidates_are_grown_with_their_own_leaf_size(rows):
+    report = selection.tune_forest(rows, None, (2,), (5, 500), trees=3).report
+    results = report.orderBy("min_leaf_rows").select("validation_auc", "chosen", "test_auc")
+    assert results.collect() == [(1, True, 1), (0.5, False, None)]
