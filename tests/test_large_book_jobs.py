@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.models import risk_model, selection
 from creditloom.models.estimators import random_forest
@@ -35,3 +36,11 @@ def test_candidates_are_grown_with_their_own_leaf_size(rows):
     report = selection.tune_forest(rows, None, (2,), (5, 500), trees=3).report
     results = report.orderBy("min_leaf_rows").select("validation_auc", "chosen", "test_auc")
     assert results.collect() == [(1, True, 1), (0.5, False, None)]
+
+
+def test_the_newest_period_is_scored_and_never_counted(rows):
+    misleading = F.expr("IF(loan_id < 150, signal, 1 - signal)")
+    dated = rows.withColumns({"year": F.expr("loan_id div 50"), "signal": misleading})
+    scores = selection.out_of_time_scores(dated, "year", small_forest()).collect()
+    assert len(scores) == 200
+    assert all(row.probability == row.default ^ (row.split == "test") for row in scores)
