@@ -5,9 +5,12 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.jobs.retraining import retrain_if_needed
 from creditloom.models import risk_model, selection
 from creditloom.models.estimators import random_forest
 from creditloom.models.forest import Forest
+from creditloom.models.registry import ModelRegistry
+from creditloom.sources.tables import read_tables
 
 small_forest = partial(random_forest, trees=3, max_depth=2)
 
@@ -44,3 +47,11 @@ def test_the_newest_period_is_scored_and_never_counted(rows):
     scores = selection.out_of_time_scores(dated, "year", small_forest()).collect()
     assert len(scores) == 200
     assert all(row.probability == row.default ^ (row.split == "test") for row in scores)
+
+
+def test_both_versions_are_grown_and_compared(spark, small_book, tmp_path):
+    tables = read_tables(spark, small_book, "loans", "loan_updates", "loan_applications")
+    registry = ModelRegistry(spark, str(tmp_path))
+    history = retrain_if_needed(*tables, registry, estimator=small_forest())
+    champion, challenger = history.orderBy("version").collect()
+    assert None not in (champion.holdout_auc, challenger.holdout_auc, challenger.champion_auc)
