@@ -5,12 +5,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.jobs.features import build_feature_file
 from creditloom.jobs.retraining import retrain_if_needed
+from creditloom.jobs.training import train_on_feature_file, train_on_loans
 from creditloom.models import risk_model, selection
 from creditloom.models.estimators import random_forest
 from creditloom.models.forest import Forest
 from creditloom.models.registry import ModelRegistry
-from creditloom.sources.tables import read_tables
+from creditloom.sources.tables import read_loans, read_tables
 
 small_forest = partial(random_forest, trees=3, max_depth=2)
 
@@ -55,3 +57,17 @@ def test_both_versions_are_grown_and_compared(spark, small_book, tmp_path):
     history = retrain_if_needed(*tables, registry, estimator=small_forest())
     champion, challenger = history.orderBy("version").collect()
     assert None not in (champion.holdout_auc, challenger.holdout_auc, challenger.champion_auc)
+
+
+@pytest.fixture(scope="module")
+def run(spark, small_book, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("run"))
+    return train_on_loans(read_loans(spark, small_book), folder, small_forest())
+
+
+def test_the_feature_file_gives_the_same_forest_as_the_loans(spark, small_book, run, tmp_path):
+    features, folder = str(tmp_path / "features"), str(tmp_path / "model")
+    build_feature_file(read_loans(spark, small_book), features)
+    other = train_on_feature_file(spark, features, folder, small_forest())
+    trees = {each.model.classifier.toDebugString.partition("\n")[2] for each in (run, other)}
+    assert len(trees) == 1
