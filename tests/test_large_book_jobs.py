@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.jobs.features import build_feature_file
 from creditloom.jobs.retraining import retrain_if_needed
 from creditloom.jobs.training import train_on_feature_file, train_on_loans
-from creditloom.models import risk_model, selection
+from creditloom.models import importance, risk_model, selection
 from creditloom.models.estimators import random_forest
 from creditloom.models.forest import Forest
 from creditloom.models.registry import ModelRegistry
@@ -71,3 +71,8 @@ def test_the_feature_file_gives_the_same_forest_as_the_loans(spark, small_book,
     other = train_on_feature_file(spark, features, folder, small_forest())
     trees = {each.model.classifier.toDebugString.partition("\n")[2] for each in (run, other)}
     assert len(trees) == 1
+
+
+def test_impurity_shares_sum_to_one(spark, run):
+    shares = [row[1] for row in importance.impurity_importance(spark, run.model).collect()]
+    assert min(shares) >= 0 and sum(shares) == pytest.approx(1)
