@@ -13,6 +13,7 @@ from creditloom.models.estimators import random_forest
 from creditloom.models.forest import Forest
 from creditloom.models.registry import ModelRegistry
 from creditloom.sources.tables import read_loans, read_tables
+from tests.support import pairwise_auc
 
 small_forest = partial(random_forest, trees=3, max_depth=2)
 
@@ -76,3 +77,9 @@ def test_the_feature_file_gives_the_same_forest_as_the_loans(spark, small_book,
 def test_impurity_shares_sum_to_one(spark, run):
     shares = [row[1] for row in importance.impurity_importance(spark, run.model).collect()]
     assert min(shares) >= 0 and sum(shares) == pytest.approx(1)
+
+
+def test_shuffled_inputs_are_compared_with_the_holdout(run):
+    report = importance.permutation_importance(run.model, run.holdout).collect()
+    baseline = pairwise_auc(run.model.score_features(run.holdout).toPandas())
+    assert [row.baseline_auc for row in report] == pytest.approx([baseline] * 29)
