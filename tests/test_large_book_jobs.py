@@ -10,8 +10,10 @@ from creditloom.jobs.retraining import retrain_if_needed
 from creditloom.jobs.training import train_on_feature_file, train_on_loans
 from creditloom.models import importance, risk_model, selection
 from creditloom.models.estimators import random_forest
+from creditloom.models.explain import score_contributions
 from creditloom.models.forest import Forest
 from creditloom.models.registry import ModelRegistry
+from creditloom.operators.selection import open_loans
 from creditloom.sources.tables import read_loans, read_tables
 from tests.support import pairwise_auc
 
@@ -83,3 +85,18 @@ def test_shuffled_inputs_are_compared_with_the_holdout(run):
     report = importance.permutation_importance(run.model, run.holdout).collect()
     baseline = pairwise_auc(run.model.score_features(run.holdout).toPandas())
     assert [row.baseline_auc for row in report] == pytest.approx([baseline] * 29)
+
+
+@pytest.fixture(scope="module")
+def model_dir(run, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    run.save(folder)
+    return folder
+
+
+def test_contributions_add_up_to_the_score(spark, small_book, model_dir):
+    explained = score_contributions(open_loans(read_loans(spark, small_book)), model_dir).collect()
+    assert explained
+    for loan in explained:
+        total = loan.base_probability + sum(entry.contribution for entry in loan.contributions)
+        assert total == pytest.approx(loan.probability, abs=1e-12)
