@@ -14,6 +14,7 @@ from creditloom.models.explain import score_contributions
 from creditloom.models.forest import Forest
 from creditloom.models.registry import ModelRegistry
 from creditloom.operators.selection import open_loans
+from creditloom.plans import scoring
 from creditloom.sources.tables import read_loans, read_tables
 from tests.support import pairwise_auc
 
@@ -100,3 +101,9 @@ def test_contributions_add_up_to_the_score(spark, small_book, model_dir):
     for loan in explained:
         total = loan.base_probability + sum(entry.contribution for entry in loan.contributions)
         assert total == pytest.approx(loan.probability, abs=1e-12)
+
+
+def test_expected_losses_lie_below_the_largest_possible(spark, small_book, model_dir):
+    totals = scoring.model_expected_loss(spark, small_book, model_dir=model_dir).collect()
+    assert all(0 <= row.expected_loss <= row.max_loss for row in totals)
+    assert 0 < sum(row.expected_loss for row in totals) < sum(row.max_loss for row in totals)
