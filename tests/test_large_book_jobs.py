@@ -107,3 +107,9 @@ def test_expected_losses_lie_below_the_largest_possible(spark, small_book, model
     totals = scoring.model_expected_loss(spark, small_book, model_dir=model_dir).collect()
     assert all(0 <= row.expected_loss <= row.max_loss for row in totals)
     assert 0 < sum(row.expected_loss for row in totals) < sum(row.max_loss for row in totals)
+
+
+def test_each_month_is_shown_beside_the_holdout(spark, small_book, run, model_dir):
+    report = scoring.monitor_deployed_model(spark, small_book, model_dir=model_dir).collect()
+    expected = pairwise_auc(run.model.score_features(run.holdout).toPandas())
+    assert [row.holdout_auc for row in report] == pytest.approx([expected] * 15)
