@@ -14,9 +14,9 @@ from creditloom.models.explain import score_contributions
 from creditloom.models.forest import Forest
 from creditloom.models.registry import ModelRegistry
 from creditloom.operators.selection import open_loans
-from creditloom.plans import scoring
-from creditloom.sources.tables import read_loans, read_tables
-from tests.support import pairwise_auc
+from creditloom.plans import scoring, streams
+from creditloom.sources.tables import read_loans, read_table, read_tables
+from tests.support import assert_same_rows, pairwise_auc
 
 small_forest = partial(random_forest, trees=3, max_depth=2)
 
@@ -113,3 +113,9 @@ def test_each_month_is_shown_beside_the_holdout(spark, small_book, run, model_di
     report = scoring.monitor_deployed_model(spark, small_book, model_dir=model_dir).collect()
     expected = pairwise_auc(run.model.score_features(run.holdout).toPandas())
     assert [row.holdout_auc for row in report] == pytest.approx([expected] * 15)
+
+
+def test_streamed_scores_equal_batch_scores(spark, small_book, run, model_dir):
+    streamed = streams.stream_score_applications(spark, small_book, model_dir=model_dir)
+    applications = read_table(spark, small_book, "loan_applications").distinct()
+    assert_same_rows(streamed, run.model.score(applications, ["application_id", "received_at"]))
