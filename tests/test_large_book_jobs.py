@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.jobs.features import build_feature_file
+from creditloom.jobs.full_run import FullRun
+from creditloom.jobs.ingest import Exports
 from creditloom.jobs.retraining import retrain_if_needed
 from creditloom.jobs.training import train_on_feature_file, train_on_loans
 from creditloom.models import importance, risk_model, selection
@@ -15,7 +17,8 @@ from creditloom.models.forest import Forest
 from creditloom.models.registry import ModelRegistry
 from creditloom.operators.selection import open_loans
 from creditloom.plans import scoring, streams
-from creditloom.sources.tables import read_loans, read_table, read_tables
+from creditloom.sources.schemas import LOAN_RECORD
+from creditloom.sources.tables import read_loans, read_table, read_tables, table_path
 from tests.support import assert_same_rows, pairwise_auc
 
 small_forest = partial(random_forest, trees=3, max_depth=2)
@@ -119,3 +122,13 @@ def test_streamed_scores_equal_batch_scores(spark, small_book, run, model_dir):
     streamed = streams.stream_score_applications(spark, small_book, model_dir=model_dir)
     applications = read_table(spark, small_book, "loan_applications").distinct()
     assert_same_rows(streamed, run.model.score(applications, ["application_id", "received_at"]))
+
+
+def test_the_run_from_raw_lines_accounts_for_every_loan(spark, small_book, tmp_path):
+    def read(session, path):
+        return Exports(session.read.parquet(path), LOAN_RECORD)
+
+    source = table_path(small_book, "loan_csv_lines")
+    (row,) = FullRun(spark, source, str(tmp_path), read, small_forest()).run().collect()
+    assert row.resolved == row.incomplete + row.train_rows + row.test_rows
+    assert 0 <= row.test_auc <= 1
