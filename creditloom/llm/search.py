@@ -10,7 +10,7 @@ query's hits grow with the logarithm of the number of shards.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from creditloom.llm.arrays import SparseRows, chunks, offsets, owners, to_lists,
 from creditloom.llm.batches import CHUNK_BYTES, lengths
 from creditloom.llm.documents import whole_text
 from creditloom.llm.tokens import split_terms
-from creditloom.llm.wand import ShardIndex
+from creditloom.llm.wand import PIECE_POSTINGS, ShardIndex
 from creditloom.operators.joins import size_in_bytes
 from creditloom.sources.files import child, own_path
 from creditloom.sources.tables import small_table
@@ -103,7 +103,7 @@ class SearchIndex:
         return best.select("query_id", "rank", "doc_id", "score")
 
     def _query_blocks(self, texts: DataFrame, postings: int) -> DataFrame:
-        """Invert the queries as documents are, and give each block's terms their ``weights``."""
+        """Invert the queries as documents are, with the ``idf`` of the terms at ``places``."""
         blocks = materialize(texts.mapInArrow(partial(_invert, postings), _SHARDS))
         holders = F.sum("length")
         idf = F.log1p((self.documents - holders + 0.5) / (holders + 0.5))
@@ -113,9 +113,10 @@ class SearchIndex:
             .join(statistics.hint("merge"), "term")
             .groupBy("shard")
             .agg(F.collect_list(F.struct("place", "idf")).alias("weights"))
+            .selectExpr("shard", "CAST(weights.place AS array<int>) AS places", "weights.idf")
         )
         weighted = blocks.join(weights.hint("merge"), "shard").withColumnRenamed("shard", "block")
-        return materialize(weighted.select("block", "ids", "lexicon", "members", "weights"))
+        return materialize(weighted.select("block", "ids", "lexicon", "members", "places", "idf"))
 
 
 def build_index(
@@ -206,6 +207,21 @@ def _narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts keys below 2**31, found in place in the array that is returned."""
+    order = keys.astype(np.int64)
+    order <<= 32
+    order |= np.arange(len(keys), dtype=np.uint32)
+    order.sort()
+    order &= 0xFFFFFFFF
+    return order
+
+
+def _release_arrow_memory() -> None:
+    """Arrow's allocator holds on to what it has freed, and NumPy cannot reuse that."""
+    pa.default_memory_pool().release_unused()
+
+
 def _shard_row(parts: list[_Bags], number: int) -> pa.RecordBatch:
     """One shard: its members in id order, and for each term the members that hold it."""
     ids = pa.concat_arrays([part.ids for part in parts])
@@ -215,14 +231,16 @@ def _shard_row(parts: list[_Bags], number: int) -> pa.RecordBatch:
 
     merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
     renumbered, starts = to_numpy(merged.indices), offsets([len(part.vocabulary) for part in parts])
-    entries = np.concatenate([start + part.counts.columns for part, start in zip(parts, starts)])
-    terms = renumbered[entries]
-    by_term = np.argsort(terms.astype(np.int64) << 32 | members)
+    _release_arrow_memory()
+    terms = np.concatenate(
+        [renumbered[start + part.counts.columns] for part, start in zip(parts, starts)]
+    )
+    lexicon = pa.record_batch([merged.dictionary, np.bincount(terms)], schema=_LEXICON)
+    by_term = _stable_order(terms)
     frequencies = np.concatenate([part.counts.values for part in parts])[by_term]
 
     partition = TaskContext.get().partitionId()
     sizes = np.concatenate([part.sizes for part in parts])
-    lexicon = pa.record_batch([merged.dictionary, np.bincount(terms)], schema=_LEXICON)
     # Every eighth shard is searched a wave before the others, every eighth of those earlier still.
     wave = sum((partition + number) % _WAVE_GROWTH**power > 0 for power in range(_WAVES))
     return pa.record_batch(
@@ -259,38 +277,47 @@ def _scored_index(
     asked, sizes = idf > 0, to_numpy(shard["sizes"].values)
     list_lengths = to_numpy(_lexicon(shard)["length"])[asked]
     members, frequencies = (_postings(shard, name, asked) for name in ("members", "frequencies"))
-    scores = (bm25.k1 * (1 - bm25.b + bm25.b * sizes / mean_size))[members]
-    scores += frequencies
-    np.divide(frequencies, scores, out=scores)
-    scores *= np.repeat(idf[asked] * (bm25.k1 + 1) * _SCORE_GRID, list_lengths)
-    scores = np.ceil(scores, out=scores).astype(np.float32) / _SCORE_GRID
+    damping = bm25.k1 * (1 - bm25.b + bm25.b * sizes / mean_size)
+    weights = idf[asked] * (bm25.k1 + 1) * _SCORE_GRID
+    edges, scores = offsets(list_lengths), np.empty(len(members), np.float32)
+    for piece in chunks(list_lengths, PIECE_POSTINGS):
+        run = slice(edges[piece.start], edges[piece.stop])
+        saturation = frequencies[run] / (damping.take(members[run]) + frequencies[run])
+        scores[run] = np.ceil(saturation * weights[piece].repeat(list_lengths[piece]))
+    scores /= _SCORE_GRID
     return ShardIndex(len(sizes), list_lengths, members, scores)
 
 
-def _search_shard(
-    shard: pa.StructScalar, block: pa.StructScalar, k: int, bm25: Bm25, mean_size: float
-) -> pa.RecordBatch:
-    """The hits in one shard for each query of one block."""
+def _match(shard: pa.StructScalar, block: pa.StructScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The idf of the shard's terms that a block asks for, and each query's lists among those."""
     asked, terms = _lexicon(block), _lexicon(shard)["term"]
     in_shard = to_numpy(pc.index_in(asked["term"], terms).fill_null(-1))
+    _release_arrow_memory()
     shared = in_shard >= 0
-    weighed, weights = map(to_numpy, block["weights"].values.flatten())
+    weighed, weights = (to_numpy(block[name].values) for name in ("places", "idf"))
     idf = np.zeros(len(terms))
     idf[in_shard[weighed[shared[weighed]]]] = weights[shared[weighed]]
-    index = _scored_index(shard, idf, bm25, mean_size)
 
-    query_ids, askers = block["ids"].values, _postings(block, "members", shared)
-    list_numbers = (np.cumsum(idf > 0) - 1)[in_shard[shared]]
-    lists = list_numbers.repeat(to_numpy(asked["length"])[shared])
-    lists = lists[askers.argsort(kind="stable")]
-    edges = offsets(np.bincount(askers, minlength=len(query_ids))).tolist()
+    askers = _postings(block, "members", shared)
+    edges = offsets(np.bincount(askers, minlength=len(block["ids"]))).tolist()
+    list_numbers = (np.cumsum(idf > 0, dtype=np.int32) - 1)[in_shard[shared]]
+    by_asker = _stable_order(askers)
+    lists = list_numbers.repeat(to_numpy(asked["length"])[shared])[by_asker]
+    return idf, [lists[start:end] for start, end in pairwise(edges)]
+
+
+def _search_shard(
+    shard: pa.StructScalar, block: pa.StructScalar, k: int, bm25: Bm25, mean_size: float
+) -> pa.RecordBatch:
+    """The hits in one shard for each query of one block."""
+    idf, queries = _match(shard, block)
+    index, query_ids = _scored_index(shard, idf, bm25, mean_size), block["ids"].values
     thresholds = np.zeros(len(query_ids))
     if block["known"].is_valid:
         primed, scores = map(to_numpy, block["known"].values.flatten())
         thresholds[primed] = scores
 
-    queries = (lists[start:end] for start, end in pairwise(edges))
-    documents, scores = zip(*map(index.top, queries, repeat(k), thresholds.tolist()))
+    documents, scores = zip(*index.tops(queries, k, thresholds.tolist()))
     members = owners([len(hits) for hits in documents]).astype(np.int32)
     return pa.record_batch(
         {

@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 import regex
 
+from creditloom.llm import wand
 from creditloom.llm.queries import similar_documents
 from creditloom.llm.search import build_index, load_index
 from creditloom.llm.wand import ShardIndex
@@ -80,6 +82,33 @@ def test_pruning_skips_most_documents_and_changes_nothing():
     assert index.evaluated < matching / 10
 
 
+def test_opening_a_shard_takes_little_more_memory_than_it_keeps():
+    draw, lengths = np.random.default_rng(0), np.array([2000] * 200 + [200] * 3000)
+    documents = np.concatenate([draw.choice(8000, n, replace=False) for n in lengths]).astype("u2")
+    scores = draw.integers(1, 9, len(documents)).astype(np.float32)
+    tracemalloc.start()
+    try:
+        index = ShardIndex(8000, lengths, documents, scores)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.3 * kept
+    assert index.top(np.arange(len(lengths)), 1, 0)[1] == np.bincount(documents, scores).max()
+
+
+def test_rounded_bounds_keep_a_hit_that_just_reaches_the_threshold(monkeypatch):
+    monkeypatch.setattr(wand, "_GROUP_PAIRS", 5000)
+    draw = np.random.default_rng(0)
+    held = draw.random((400, 500)) < 8 / np.arange(10, 410)[:, None]
+    scores = held * draw.uniform(1, 8, held.shape).astype(np.float32)
+    index = ShardIndex(500, held.sum(axis=1), np.nonzero(held)[1], scores[held])
+    queries = [draw.choice(400, size, replace=False) for size in range(1, 400)]
+    totals = np.array([scores[lists].sum(axis=0, dtype=float) for lists in queries])
+    documents, found = map(np.concatenate, zip(*index.tops(queries, 1, totals.max(axis=1))))
+    assert np.array_equal(documents, totals.argmax(axis=1))
+    assert np.array_equal(found, totals.max(axis=1))
+
+
 def test_odd_rows_are_searched_and_are_queries(spark):
     docs = corpus.with_clashes(corpus.documents(spark, corpus.odd_rows()), "score", "rank", "id")
     found = build_index(docs).search(docs.withColumnRenamed("doc_id", "query_id"), k=100)
