@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from creditloom.functions.split_counts import Frontier, binned, bootstrap, histograms
-from creditloom.models import growing, risk_model
+from creditloom.models import growing, risk_model, selection
 from creditloom.models.estimators import random_forest
 from creditloom.models.forest import Forest
 from creditloom.models.risk_model import RiskModel, fit_model
@@ -63,6 +63,32 @@ def test_a_large_book_is_fitted_in_bounded_tasks_whatever_its_layout(spark, monk
     assert len(set(trees)) == 1
 
 
+@pytest.mark.parametrize("last_seed", [42, 7])
+def test_forests_fitted_together_are_those_fitted_alone(spark, monkeypatch, last_seed):
+    monkeypatch.setattr(risk_model, "MLLIB_FOREST_ROWS", 0)
+    rows = book(spark, 2_000)
+    forests = [random_forest(4, 1), random_forest(3, 3), random_forest(4, 3, 300, last_seed)]
+    together, alone = (
+        [model.classifier.toDebugString.partition("\n")[2] for model in models]
+        for models in (risk_model.fit_models(forests, rows), [fit_model(f, rows) for f in forests])
+    )
+    assert together == alone and len(set(together)) == 3
+
+
+def test_tuning_counts_a_tree_once_for_all_candidates_that_share_it(spark, monkeypatch):
+    counted, level = [], growing._level
+
+    def measured(blocks, frontiers, *rest):
+        counted.append(len(frontiers))
+        return level(blocks, frontiers, *rest)
+
+    monkeypatch.setattr(risk_model, "MLLIB_FOREST_ROWS", 0)
+    monkeypatch.setattr(growing, "_level", measured)
+    tuning = selection.tune_forest(book(spark, 2_000), None, (1, 2), (1, 2), trees=3)
+    assert tuning.report.filter("validation_auc IS NOT NULL").count() == 4
+    assert counted == [3] * (2 + tuning.model.classifier.getMaxDepth())
+
+
 def test_trees_draw_independent_poisson_samples():
     draw = np.random.default_rng(0)
     lots = draw.integers(2**64, size=200_000, dtype=np.uint64)
