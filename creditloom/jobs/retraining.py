@@ -179,7 +179,10 @@ def retrain_if_needed(
     if drifted := signals.drifted_columns:
         log.warning("Inputs drifted in %s: %s", signals.drift_month, ", ".join(drifted))
         registry.raise_alert(Alert(signals.drift_month, champion, signals.max_psi, drifted))
-    if signals.trigger and _count_outcomes(_cohort_of(registry, newest), cohort)[1]:
+    unlearned = signals.changed_outcomes
+    if signals.trigger and newest != champion:
+        _, unlearned = _count_outcomes(_cohort_of(registry, newest), cohort)
+    if signals.trigger and unlearned:
         _add_version(registry, cohort, signals, policy, estimator)
     else:
         log.info("There is nothing new to learn from: %s", signals)

@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 
+from creditloom.jobs import retraining
 from creditloom.jobs.retraining import RetrainingPolicy, read_signals, retrain_if_needed
 from creditloom.models.estimators import random_forest
 from creditloom.models.registry import ModelRegistry, model_in_use
@@ -84,3 +85,19 @@ def test_a_version_with_a_torn_decision_is_not_deployed(spark, tmp_path):
     Path(registry.model_dir(1)).mkdir()
     Path(registry.model_dir(1), "decision.json").write_text('{"version": 1, "prom')
     assert registry.deployed_version() is None and registry.history().isEmpty()
+
+
+def test_outcomes_are_counted_once_if_the_champion_is_the_newest(spark, tmp_path, monkeypatch):
+    counts, count = [], retraining._count_outcomes
+
+    def counted(*cohorts):
+        counts.append(count(*cohorts))
+        return counts[-1]
+
+    monkeypatch.setattr(retraining, "_count_outcomes", counted)
+    loans = loans_like(spark, *(borrower(key) | status(key % 2) for key in range(1, 41)))
+    report = {"update_id": 1, "loan_id": 2, "effective_at": utc("2024-06-01")} | status(True)
+    updates, arrived = table(spark, "loan_updates", [report]), table(spark, "loan_applications", [])
+    registry = ModelRegistry(spark, str(tmp_path))
+    history = retrain_if_needed(loans, updates, arrived, registry, estimator=random_forest(2, 1))
+    assert history.count() == 2 and counts == [(40, 1)]
