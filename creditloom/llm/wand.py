@@ -6,11 +6,12 @@ leading score plus those highest scores reaches the threshold. A pivot is checke
 maxima of the lagging lists' blocks, and only if it passes are those lists moved to it. Every
 document that enters the top k raises the threshold for the pivots after it.
 
-NumPy is fast only on arrays, so lists advance over a run of pivots at once, not one at a time, and
-the leading long lists are read once for a group of queries.
+NumPy is fast only on arrays, so lists advance over a run of pivots at once, not one at a time. The
+leading long lists are read as *levels*, which are scores rounded up to fit in part of a byte.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,12 @@ _LAG_SHARE = 0.2
 # A mass below this share of the threshold is bound enough for all of a document's long lists.
 _LIGHT_SHARE = 0.8
 
-# A group has as many queries as give this many pairs with the shard's documents or long lists.
-_GROUP_PAIRS = 2**21
+# This many lists are added up in bytes, which the highest level leaves room for.
+_STACK = 8
+_TOP_LEVEL = 255 // _STACK
+
+# A group has as many queries as give this many pairs with the shard's blocks or long lists.
+_GROUP_PAIRS = 2**16
 
 # A single-precision sum over the long lists is never too low by as much as this factor.
 _ROUNDED_UP = 1 + _MOST_LONG_LISTS * np.finfo(np.float32).eps
@@ -123,6 +128,14 @@ class ShardIndex:
         self.block_maxima = self.long_scores.reshape(-1, blocks, BLOCK_DOCUMENTS).max(axis=2)
         self.list_maxima = self.block_maxima.max(axis=1)
 
+        # Each document has its own step between levels. An empty last list fills up the stacks.
+        steps = self.long_scores.max(axis=0, initial=0) * (_ROUNDED_UP / _TOP_LEVEL)
+        self.levels = np.zeros((len(long) + 1, len(masses)), np.uint8)
+        for levels, run in zip(self.levels, runs):
+            holders = places.take(documents[run])
+            levels[holders] = np.ceil(scores[run] / steps.take(holders))
+        self.steps = steps * _ROUNDED_UP
+
         self.short_lists = _ShortLists(lengths, documents, scores, places, self.long_number < 0)
         self.evaluated = 0
 
@@ -146,7 +159,7 @@ class ShardIndex:
         )
         # Queries with the same commonest term and like thresholds read much the same postings.
         order = np.lexsort([floors, [long.min(initial=_MOST_LONG_LISTS) for long in longs]])
-        step = max(1, _GROUP_PAIRS // max(self.long_scores.shape))
+        step = max(1, _GROUP_PAIRS // max(self.block_maxima.shape))
         found = [(_NO_DOCUMENTS, _NO_SCORES)] * len(queries)
         for start in range(0, len(order), step):
             group = order[start : start + step].tolist()
@@ -161,15 +174,24 @@ class ShardIndex:
         asked[owners([len(long) for long in longs]), np.concatenate(longs)] = _ROUNDED_UP
         reaches = (asked * self.list_maxima).cumsum(axis=1)
         lagging = asked * (reaches < _LAG_SHARE * thresholds[:, None])
-        leading = asked - lagging
 
-        heavy = np.count_nonzero(self.masses >= _LIGHT_SHARE * thresholds.min())
-        # Picking lists copies them, which pays only if most are left out.
-        read = np.flatnonzero(leading.any(axis=0))
-        read = read if 2 * len(read) < len(self.long_scores) else slice(None)
-        sums = leading[:, read] @ self.long_scores[read, :heavy]
+        leads = asked > lagging
+        sizes = leads.sum(axis=1)
+        fillers = -sizes % _STACK
+        stacked = np.hstack([leads, np.arange(_STACK) < fillers[:, None]])
+        lists = np.minimum(np.flatnonzero(stacked) % stacked.shape[1], len(self.long_scores))
+        runs = pairwise(offsets(sizes + fillers).tolist())
+        heavy = (-self.masses).searchsorted(-_LIGHT_SHARE * thresholds, "right").tolist()
+        # Reading for the whole group in one go keeps the levels in the processor's cache.
+        sums = [self._read(lists[start:end], far) for (start, end), far in zip(runs, heavy)]
         return map(_Reach, sums, (lagging @ self.list_maxima).tolist(), lagging @ self.block_maxima)
 
+    def _read(self, lists: np.ndarray, heavy: int) -> np.ndarray:
+        """The most that whole stacks of long lists give each of the first ``heavy`` documents."""
+        stacks = self.levels[lists, :heavy].reshape(_STACK, len(lists) // _STACK, heavy)
+        levels = np.add.reduce(np.add.reduce(stacks, 0, np.uint8), 0, np.uint16)
+        return levels * self.steps[:heavy]
+
     def _best(
         self, partial: np.ndarray, long: np.ndarray, reach: _Reach, k: int, threshold: float
     ) -> Hits:

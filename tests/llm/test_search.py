@@ -109,6 +109,33 @@ def test_rounded_bounds_keep_a_hit_that_just_reaches_the_threshold(monkeypatch):
     assert np.array_equal(found, totals.max(axis=1))
 
 
+def test_a_query_reads_long_lists_only_as_far_as_its_own_threshold_needs(monkeypatch):
+    scores = np.tile(np.arange(1, 641, dtype=np.float32), 3)
+    index = ShardIndex(640, np.full(3, 640), np.tile(np.arange(640), 3), scores)
+    read, pivots = {}, index._pivots
+
+    def measured(partial, reach, threshold):
+        read[threshold] = len(reach.leading)
+        return pivots(partial, reach, threshold)
+
+    monkeypatch.setattr(index, "_pivots", measured)
+    found = index.tops([np.arange(3)] * 2, 1, [1, 1920])
+    assert [(*documents, *totals) for documents, totals in found] == [(639, 1920)] * 2
+    assert read[1920] < read[1] / 4
+
+
+@pytest.mark.parametrize("lists", [1, 7, 8, 9, 1024, 1100])
+def test_documents_at_the_top_level_of_every_list_are_found(lists):
+    weights = 2.0 ** np.arange(-30, 5)
+    size = len(weights)
+    documents, scores = np.tile(np.arange(size), lists), np.tile(weights.astype("f4"), lists)
+    index = ShardIndex(size, np.full(lists, size), documents, scores)
+    found = index.tops([np.arange(lists)] * size, size, lists * weights)
+    for last, (hits, totals) in enumerate(found):
+        assert hits.tolist() == list(range(size - 1, last - 1, -1))
+        assert np.array_equal(totals, lists * weights[hits])
+
+
 def test_odd_rows_are_searched_and_are_queries(spark):
     docs = corpus.with_clashes(corpus.documents(spark, corpus.odd_rows()), "score", "rank", "id")
     found = build_index(docs).search(docs.withColumnRenamed("doc_id", "query_id"), k=100)
